@@ -1,0 +1,156 @@
+"""Nearest-neighbour joins: the closest address to a point, and the closest zone."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cabcompass.functions import polygons
+from cabcompass.functions.geo import GlobeGrid, great_circle_km, is_on_globe
+from cabcompass.functions.missing import is_finite
+from cabcompass.operators.dedup import dedup_keep_first
+from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.operators.spatial import ZoneIndex
+from cabcompass.sources.scratch import checkpoint
+
+# Zones whose distances from a point differ by no more than this many degrees are equally near.
+ZONE_TIE_DEGREES = 1e-9
+
+_CELLS_PER_RADIUS = 3
+_TILES_PER_SIDE = 8
+
+
+def with_cells_in_reach(df: DataFrame, grid: GlobeGrid, longitude: str, latitude: str, km: float) -> DataFrame:
+    """Repeat each row for every grid cell (`_row`, `_column`) that comes within `km` of its position."""
+    x, y, row = F.col(longitude), F.col(latitude), F.col("_row")
+    return (
+        df.where(is_on_globe(x, y))
+        .withColumn("_row", F.explode(grid.rows_within(y, km)))
+        .withColumn("_column", F.explode(grid.columns_within(x, y, row, km)))
+        .withColumn("_column", grid.wrap(F.col("_column"), row))
+    )
+
+
+def with_own_cell(df: DataFrame, grid: GlobeGrid, longitude: str, latitude: str) -> DataFrame:
+    """Add the grid cell (`_row`, `_column`) of each row's position; null if that is not on the globe."""
+    x, y = F.col(longitude), F.col(latitude)
+    return df.withColumn("_row", F.when(is_on_globe(x, y), grid.row(y))).withColumn(
+        "_column", grid.column(x, F.col("_row"))
+    )
+
+
+def _places_by_cell(places: DataFrame, grid: GlobeGrid, max_km: float) -> DataFrame:
+    """For each cell, the places that can be the nearest one to some point in it.
+
+    By the triangle inequality, a place cannot if it is a whole cell diagonal farther from the
+    cell's centre than the centre's own nearest place. Dense districts thus keep short lists.
+    """
+    spots = places.groupBy("longitude", "latitude").agg(F.min("place_id").alias("place_id"))
+    spots = spots.repartition(places.sparkSession.sparkContext.defaultParallelism, "place_id")
+    centre = grid.centre(F.col("_column"), F.col("_row"))
+    reach = with_cells_in_reach(spots, grid, "longitude", "latitude", max_km).withColumn(
+        "km", great_circle_km(F.col("longitude"), F.col("latitude"), *centre)
+    )
+    in_range = reach.where(F.col("km") <= max_km + grid.diagonal_km / 2)
+    contenders = in_range.withColumn("least_km", F.min("km").over(Window.partitionBy("_row", "_column"))).where(
+        F.col("km") <= F.col("least_km") + grid.diagonal_km
+    )
+    place = F.struct("longitude", "latitude", "place_id")
+    return contenders.groupBy("_row", "_column").agg(F.collect_list(place).alias("_places"))
+
+
+def reverse_geocode(points: DataFrame, places: DataFrame, longitude: str, latitude: str, max_km: float) -> DataFrame:
+    """Add `place_id`, `address` and `distance_km` of the nearest place within `max_km`, or nulls.
+
+    Equally near places go to the lowest `place_id`. The points are not shuffled while the address
+    list fits a broadcast.
+    """
+    grid = GlobeGrid(max_km / _CELLS_PER_RADIUS)
+    by_cell = broadcast_if_small(_places_by_cell(places, grid, max_km))
+
+    def measured(place: Column) -> Column:
+        km = great_circle_km(F.col(longitude), F.col(latitude), place.longitude, place.latitude)
+        return F.struct(km.alias("km"), place.place_id.alias("place_id"))
+
+    nearest = F.when(F.col("_nearest.km") <= max_km, F.col("_nearest"))
+    return (
+        with_own_cell(points, grid, longitude, latitude)
+        .join(by_cell, ["_row", "_column"], "left")
+        .withColumn("_nearest", F.array_min(F.transform("_places", measured)))
+        .withColumns({"place_id": nearest.place_id, "distance_km": nearest.km})
+        .join(broadcast_if_small(places.select("place_id", "address")), "place_id", "left")
+        .select(*points.columns, "place_id", "address", "distance_km")
+    )
+
+
+def _boxes_worth_opening(boxes: str, x: Column, y: Column) -> tuple[Column, Column]:
+    """A distance within which some edge lies, and the boxes that come as near as `_within`.
+
+    Every box names one vertex inside it, and the nearest edge is no farther than any vertex.
+    """
+
+    def gap(box: Column) -> Column:
+        zero = F.lit(0.0)
+        return F.hypot(F.greatest(box.west - x, x - box.east, zero), F.greatest(box.south - y, y - box.north, zero))
+
+    to_vertex = F.array_min(F.transform(boxes, lambda box: F.hypot(box.vertex.x1 - x, box.vertex.y1 - y)))
+    return to_vertex + 2 * ZONE_TIE_DEGREES, F.filter(boxes, lambda box: gap(box) <= F.col("_within"))
+
+
+def _distances_to_borders(points: DataFrame, zones: DataFrame, zone_id: str, x: Column, y: Column) -> DataFrame:
+    """Points paired with zones at a `_distance`, including each point's nearest edge and all that tie with it.
+
+    Edges are grouped into a fixed number of tiles, and those into a fixed number of patches. A
+    point opens only the tiles, then the patches, whose bounding box can hold its nearest edge.
+    """
+    edges = checkpoint(zones.select(zone_id, F.explode(polygons.edges(F.col("geometry"))).alias("_edge")))
+    edge = F.col("_edge")
+    west, east, south, north = edges.agg(F.min(edge.x1), F.max(edge.x1), F.min(edge.y1), F.max(edge.y1)).first()
+    extent = max(east - west, north - south, ZONE_TIE_DEGREES) if west is not None else 1.0
+
+    def square(per_side: int) -> Column:
+        column, row = (F.floor((at - F.lit(low)) / extent * per_side) for at, low in ((edge.x1, west), (edge.y1, south)))
+        return row * (per_side + 1) + column
+
+    def box(level: str) -> Column:
+        return F.struct(
+            F.col(level).alias("id"),
+            F.min(polygons.west_end(edge)).alias("west"),
+            F.max(polygons.east_end(edge)).alias("east"),
+            F.min(edge.y1).alias("south"),
+            F.max(edge.y2).alias("north"),
+            F.min(edge).alias("vertex"),
+        ).alias("box")
+
+    edges = edges.withColumns({"_tile": square(_TILES_PER_SIDE), "_patch": square(_TILES_PER_SIDE**2)})
+    tiles = edges.groupBy("_tile").agg(box("_tile")).agg(F.collect_list("box"))
+    patches = edges.groupBy("_tile", "_patch").agg(box("_patch")).groupBy("_tile").agg(F.collect_list("box").alias("_boxes"))
+
+    within, opened = _boxes_worth_opening("_boxes", x, y)
+
+    def descend(rows: DataFrame, level: str) -> DataFrame:
+        return rows.withColumn("_within", within).select(*points.columns, F.explode(opened["id"]).alias(level))
+
+    in_tiles = descend(points.withColumn("_boxes", tiles.scalar()), "_tile")
+    in_patches = descend(in_tiles.join(broadcast_if_small(patches), "_tile"), "_patch")
+    near_edges = in_patches.join(broadcast_if_small(edges.drop("_tile")), "_patch")
+    return near_edges.select(*points.columns, zone_id, polygons.distance_to_edge(edge, x, y).alias("_distance"))
+
+
+def nearest_zone(points: DataFrame, zones: DataFrame, point_id: str, zone_id: str, x: str, y: str) -> DataFrame:
+    """`point_id`, `zone_id` and `distance_degrees` of each point's nearest zone, however far it is.
+
+    The distance is 0 inside a zone or on its border. Of equally near zones the lowest id wins.
+    A point without finite coordinates gives no row.
+    """
+    shapes = zones.select(zone_id, "geometry")
+    located = points.select(point_id, x, y).where(is_finite(F.col(x)) & is_finite(F.col(y)))
+    index = ZoneIndex(shapes)
+    close_by = index.candidates(located, x, y).select(*located.columns, zone_id, index.distance(x, y).alias("_distance"))
+    outside = index.candidates(located, x, y, "left_anti", where=index.distance(x, y) == 0)
+    distances = (
+        close_by.unionByName(_distances_to_borders(outside, shapes, zone_id, F.col(x), F.col(y)))
+        .groupBy(point_id, zone_id)
+        .agg(F.min("_distance").alias("distance_degrees"))
+        .withColumn("_least", F.min("distance_degrees").over(Window.partitionBy(point_id)))
+    )
+    tied = distances.where(F.col("distance_degrees") <= F.col("_least") + ZONE_TIE_DEGREES)
+    return dedup_keep_first(tied, [point_id], [zone_id]).drop("_least")

@@ -1,0 +1,65 @@
+"""Folders on any file system that Spark can reach: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location, addressed through the session's Hadoop settings and credentials."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
+        self.uri = str(uri).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """Sorted names of the folder's entries; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+
+    def contains(self, other: "Folder") -> bool:
+        """Whether `other` is this folder or lies below it."""
+        return other._absolute().startswith(self._absolute())
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in the folder."""
+        self._file_system.create((self / name)._path, True).close()
+
+    def move_to(self, target: "Folder") -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def temporary_child(self, name: str) -> "Folder":
+        """Create a new folder in this one that is removed again when the application ends."""
+        child = self / name
+        if child.exists():
+            raise FileExistsError(child.uri)
+        child.create()
+        self._file_system.deleteOnExit(child._path)
+        return child
+
+    def _absolute(self) -> str:
+        return self._file_system.makeQualified(self._path).toString().rstrip("/") + "/"
+
+
+class Ledger:
+    """A durable record of finished steps: one empty file per step, created after its output."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._folder = Folder(spark, uri)
+
+    def entries(self) -> list[str]:
+        return [name for name in self._folder.names() if not name.startswith((".", "_"))]
+
+    def record(self, entry: str) -> None:
+        self._folder.touch(entry)

@@ -1,0 +1,52 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from cabcompass.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="cabcompass-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).temporary_child(f"{label}-{uuid.uuid4().hex}").uri
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write a large intermediate result as Parquet, so that later steps read only what they need."""
+    path = scratch_folder(df.sparkSession, label)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a modest intermediate result once and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def checkpoint_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `checkpoint`, and evaluate aggregates over the rows in the same pass."""
+    observation = Observation()
+    saved = checkpoint(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return saved, observation.get
