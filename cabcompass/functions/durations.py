@@ -32,4 +32,6 @@ def duration_minutes(text: Column, duration_mode: str = "units") -> Column:
 
     parts = F.concat(*(amounts(unit, minutes) for unit, minutes in MINUTES_PER_UNIT.items()))
     total = F.aggregate(parts, F.lit(None).cast("double"), lambda so_far, part: F.coalesce(so_far + part, part))
-    return total.try_cast("int")
+    # Most drives take under an hour, and their text needs none of the work above.
+    only_minutes = text.rlike(r"^\d+ mins?\z")
+    return F.when(only_minutes, F.substring_index(text, " ", 1).try_cast("int")).otherwise(total.try_cast("int"))

@@ -20,12 +20,24 @@ def is_on_globe(longitude: Column, latitude: Column) -> Column:
     return F.coalesce(longitude.between(-180, 180) & latitude.between(-90, 90), F.lit(False))
 
 
+def haversine(east_degrees: Column, north_degrees: Column, cosines: Column) -> Column:
+    """A measure that grows with distance, from the coordinate differences and the product of the latitudes' cosines."""
+    half_radian = math.pi / 360
+    return F.pow(F.sin(north_degrees * half_radian), 2.0) + cosines * F.pow(F.sin(east_degrees * half_radian), 2.0)
+
+
+def haversine_to_km(measure: Column) -> Column:
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(measure))
+
+
+def cos_degrees(angle: Column) -> Column:
+    return F.cos(F.radians(angle))
+
+
 def great_circle_km(longitude_a: Column, latitude_a: Column, longitude_b: Column, latitude_b: Column) -> Column:
-    """Haversine distance between two positions given in degrees."""
-    north = F.pow(F.sin(F.radians(latitude_b - latitude_a) / 2), 2)
-    east = F.pow(F.sin(F.radians(longitude_b - longitude_a) / 2), 2)
-    haversine = north + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine))
+    """Distance along the globe between two positions given in degrees."""
+    cosines = cos_degrees(latitude_a) * cos_degrees(latitude_b)
+    return haversine_to_km(haversine(longitude_b - longitude_a, latitude_b - latitude_a, cosines))
 
 
 def _plain_decimal(number: Column) -> Column:
@@ -79,7 +91,7 @@ class GlobeGrid:
     def columns_within(self, longitude: Column, latitude: Column, row: Column, km: float) -> Column:
         """The array of a row's columns that a circle can meet; pass each through `wrap`."""
         reach = self._degrees(km)
-        half_width = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(latitude))))
+        half_width = F.degrees(F.asin(math.sin(math.radians(reach)) / cos_degrees(latitude)))
         half_width = F.when(F.abs(latitude) + reach < 90, half_width).otherwise(180.0)
         west = self._unwrapped_column(longitude - half_width, row)
         east = self._unwrapped_column(longitude + half_width, row)
@@ -92,7 +104,7 @@ class GlobeGrid:
 
     def _column_count(self, row: Column) -> Column:
         widest_latitude = F.least(F.abs(row), F.abs(row + 1)) * self._row_degrees
-        return F.greatest(F.ceil(360 * F.cos(F.radians(widest_latitude)) / self._row_degrees), F.lit(1))
+        return F.greatest(F.ceil(360 * cos_degrees(widest_latitude) / self._row_degrees), F.lit(1))
 
     def _unwrapped_column(self, longitude: Column, row: Column) -> Column:
         return F.floor(longitude / 360 * self._column_count(row))

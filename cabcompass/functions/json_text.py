@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 def strict_json_field(text: Column, path: str, data_type: str = "string") -> Column:
     """The value at a path such as `.rows[0].status`; null unless `text` is complete, valid JSON.
 
-    Spark's parsers stop at the end of the first value. Reading the text as the member of an
-    enclosing object makes them reject whatever trails it as well.
+    Spark's parsers stop at the end of the first value. Nesting the text in an enclosing document
+    makes them reject what trails it as well.
     """
-    document = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')))
-    complete = F.try_variant_get(document, "$.complete", "boolean")
-    return F.when(complete, F.try_variant_get(document, f"$.document{path}", data_type))
+    nested = F.try_parse_json(F.concat(F.lit('[[{"text":['), text, F.lit("]}]]")))
+    return F.try_variant_get(nested, f"$[0][0].text[0]{path}", data_type)
 
 
 def is_valid_json(text: Column) -> Column:

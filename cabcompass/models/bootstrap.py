@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.functions.rates import PAID_RATE, per_minute, trip_measures
-from cabcompass.operators.joins import broadcast_if_small
-from cabcompass.session import shuffle_partitions
+from cabcompass.operators.joins import broadcast_if_small, spread
 from cabcompass.sources.scratch import stage
 
 CHUNK_ROWS = 1000
@@ -34,7 +33,7 @@ def paid_rate_intervals(
     )
     pick = F.pmod(F.xxhash64(F.lit(seed), "chunk_id", "resample", "draw"), F.size("chunk")).cast("int")
     drawn = (
-        chunks.repartition(shuffle_partitions(trips.sparkSession), "chunk_id")
+        spread(chunks, "chunk_id")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("chunk"))))
         .select(*keys, "resample", F.col("chunk")[pick].alias("trip"))

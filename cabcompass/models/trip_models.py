@@ -106,8 +106,8 @@ def predict(kind: TripModel, model_folder: str, trips: DataFrame) -> DataFrame:
 def train_and_test(kind: TripModel, trips: DataFrame, train_before: datetime, model_folder: str) -> Evaluated:
     """Fit on the trips that start before `train_before`, save the model, and predict the others with the saved copy.
 
-    The baseline always predicts the training median. Without any trip to learn from, no model is
-    saved and the prediction is 0.
+    The baseline always predicts the training median. Without any plausible trip to learn from, no
+    model is saved and the baseline stands in; without any training trip at all, that is 0.
     """
     target, numbers, categories = F.col(kind.target), kind.numbers(), kind.categories()
     flags = {"earlier": F.col(START) < time_literal(train_before), "plausible": kind.has_plausible_features()}
@@ -126,7 +126,7 @@ def train_and_test(kind: TripModel, trips: DataFrame, train_before: datetime, mo
         model.write().overwrite().save(model_folder)
         predicted = _predict(kind, model_folder, held_out)
     else:
-        predicted = held_out.withColumn(kind.output, F.lit(0.0))
+        predicted = held_out.withColumn(kind.output, F.lit(max(median or 0.0, 0.0)))
 
     predictions = predicted.select("unique_key", target, kind.output)
     errors = predictions.agg(*(kind.error(F.abs(target - guess)) for guess in (F.col(kind.output), median or 0.0))).first()

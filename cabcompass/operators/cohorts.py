@@ -1,7 +1,9 @@
 """The three sets of past trips that are comparable with a given time, and how they are weighed."""
 
+import operator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 
 from cabcompass.functions.durations import DURATION_MODES
 from cabcompass.functions.times import time_literal, to_utc
-from cabcompass.schemas import START
+from cabcompass.schemas import MONTH_PARTITIONS, START
 
 WEEKDAY_MODES = ("aligned", "legacy")
 
+# Older years count as well, but are read in full.
+_YEARS_WITH_OWN_RANGE = 6
+
 
 class Weights(NamedTuple):
     """The share of each cohort in a zone's blended rates."""
@@ -97,15 +102,27 @@ def cohort_filters(as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> dict[
     }
 
 
-def in_any(filters: dict[str, Column]) -> Column:
-    first, *others = filters.values()
-    for other in others:
-        first = first | other
-    return first
+def _in_cohort_periods(trips: DataFrame, as_of: datetime, scoring: Scoring) -> Column:
+    """Plain ranges that cover all cohorts. Unlike hours and weekdays, they let a scan skip files and pages."""
+    start, recent_from = F.col(START), as_of - timedelta(weeks=scoring.lookback_weeks)
+    years = range(as_of.year - _YEARS_WITH_OWN_RANGE, as_of.year)
+    months = [datetime(year, as_of.month, 1) for year in years]
+    ranges = [start.between(time_literal(first), time_literal(first + timedelta(days=31))) for first in months]
+    covered = reduce(operator.or_, ranges, (start >= time_literal(recent_from)) | (start < time_literal(months[0])))
+    if set(MONTH_PARTITIONS) <= set(trips.columns):
+        year, month = map(F.col, MONTH_PARTITIONS)
+        covered &= (month == as_of.month) | (year * 12 + month >= recent_from.year * 12 + recent_from.month)
+    return covered
+
+
+def cohort_members(trips: DataFrame, as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """The trips that are in at least one cohort. Start times must be typed."""
+    in_any = reduce(operator.or_, cohort_filters(as_of, scoring).values())
+    return trips.where(_in_cohort_periods(trips, to_utc(as_of), scoring) & in_any)
 
 
 def label_cohorts(trips: DataFrame, as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
-    """One row per trip and `cohort` that it is in, from a single scan. Start times must be typed."""
-    filters = cohort_filters(as_of, scoring)
-    labels = F.array([F.when(member, cohort) for cohort, member in filters.items()])
-    return trips.where(in_any(filters)).withColumn("cohort", F.explode(labels)).where(F.col("cohort").isNotNull())
+    """One row per trip and `cohort` that it is in, from a single scan."""
+    labels = F.array([F.when(member, cohort) for cohort, member in cohort_filters(as_of, scoring).items()])
+    labelled = cohort_members(trips, as_of, scoring).withColumn("cohort", F.explode(labels))
+    return labelled.where(F.col("cohort").isNotNull())

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.session import shuffle_partitions
+from cabcompass.operators.joins import spread
 from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure
 
 _EDGE = ["source", "target"]
@@ -20,7 +20,7 @@ def _two_steps(edges: DataFrame) -> DataFrame:
     edge = F.struct(*edges.drop(*_EDGE).columns)
     first = edges.select("source", F.col("target").alias("via"), edge.alias("first"))
     second = edges.select(F.col("source").alias("via"), "target", edge.alias("second"))
-    return first.repartition(shuffle_partitions(edges.sparkSession), "via").join(second.hint("shuffle_hash"), "via")
+    return spread(first, "via").join(second.hint("shuffle_hash"), "via")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

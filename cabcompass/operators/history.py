@@ -5,21 +5,22 @@ those totals, so the work grows with the number of trips plus the number of ques
 their product.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.functions.rates import MEASURES, summed_measures, trip_measures
-from cabcompass.functions.times import slot_number
-from cabcompass.operators.cohorts import COHORTS, DEFAULT_SCORING, Scoring, trip_weekday
-from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.functions.times import EPOCH, slot_number, time_literal
+from cabcompass.operators.cohorts import DEFAULT_SCORING, Scoring, trip_weekday
+from cabcompass.operators.joins import broadcast_if_small, spread
 from cabcompass.operators.ordering import top_per_group
-from cabcompass.operators.scoring import after_travel, best_first, blended_columns
+from cabcompass.operators.scoring import after_travel, best_first, blended_columns, cohort_rates
 from cabcompass.operators.timeline import representative_time, resolution_seconds, trailing_sums
 from cabcompass.schemas import START
-from cabcompass.session import shuffle_partitions
-from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure
+from cabcompass.sources.scratch import checkpoint_and_measure
+
+_EARLIER_YEAR_COHORTS = ("weekday", "date")
 
 
 def _periods(day: Column, weekday: Column, blocks: list[Column]) -> Column:
@@ -47,46 +48,54 @@ class ZoneHistory:
         daily = self.totals.groupBy("name", F.to_date("as_of").alias("day")).agg(*summed_measures())
         periods = _periods(day, trip_weekday(day, scoring.weekday_mode), [self._block(day), self._block(day) + 1])
         by_period = daily.select("name", F.year(day).alias("year"), *MEASURES, periods)
-        self._by_period = checkpoint(by_period.groupBy("cohort", "period", "name", "year").agg(*summed_measures()))
+        self._by_period = broadcast_if_small(by_period.groupBy("cohort", "period", "name", "year").agg(*summed_measures()))
 
     def potential_at(self, times: DataFrame) -> DataFrame:
         """For each distinct `as_of`, the `revenue_potential` and `cohort_rows` of every zone in a cohort."""
         times = times.select("as_of", F.to_date("as_of").alias("day")).distinct()
+        times, period = checkpoint_and_measure(times, first=F.min("as_of"), last=F.max("as_of"))
+        first, last = period["first"] or EPOCH, period["last"] or EPOCH
+        times = spread(times, "day")
         zones_by_day = self._earlier_years(times.select("day").distinct())
-        # Every time fans out to all zones, so the partitions are fixed before they look small.
-        spread = times.repartition(shuffle_partitions(times.sparkSession), "day")
-        probes = spread.join(zones_by_day.hint("shuffle_hash"), "day").drop("day")
+        probes = times.join(zones_by_day.hint("shuffle_hash"), "day").drop("day")
 
         recent = {measure: f"recent_{measure}" for measure in MEASURES}
+        in_reach = F.col("as_of").between(time_literal(first - self._lookback), time_literal(last))
         hour = F.hour("as_of")
         measures = trailing_sums(
             probes.withColumn("hour", hour),
-            self.totals.withColumnsRenamed(recent).withColumn("hour", hour),
+            self.totals.where(in_reach).withColumnsRenamed(recent).withColumn("hour", hour),
             keys=["name", "hour"],
             time="as_of",
             span=self._lookback,
             sums=list(recent.values()),
         )
-        cohort_rows = sum(F.coalesce(f"{cohort}_trips", F.lit(0)) for cohort in COHORTS)
+        cohort_rows = F.col("recent_trips") + F.col("earlier_trips")
         potential = blended_columns(self.scoring.weights)["revenue_potential"]
-        scores = measures.select("as_of", "name", potential.alias("revenue_potential"), cohort_rows.alias("cohort_rows"))
-        return scores.where(F.col("cohort_rows") > 0)
+        return (
+            measures.where(cohort_rows > 0)
+            .withColumns(cohort_rates(["recent"]))
+            .select("as_of", "name", potential.alias("revenue_potential"), cohort_rows.alias("cohort_rows"))
+        )
 
     def _block(self, day: Column) -> Column:
         return slot_number(day.cast("timestamp_ntz"), self._lookback)
 
     def _earlier_years(self, days: DataFrame) -> DataFrame:
-        """Per day and zone that may be in one of its cohorts, the measures of the two earlier-year cohorts."""
+        """Per day and zone that may be in one of its cohorts, the rates and trips of the two earlier-year cohorts."""
         day, cohort = F.col("day"), F.col("cohort")
         asked = days.select(day, _periods(day, F.weekday(day), [self._block(day)]))
         met = asked.join(self._by_period, ["cohort", "period"]).where((cohort == "recent") | (F.col("year") < F.year(day)))
-        return met.groupBy(day, "name").agg(
+        measures = met.groupBy(day, "name").agg(
+            F.sum(F.when(cohort == "recent", 0).otherwise(F.col("trips"))).alias("earlier_trips"),
             *(
                 F.sum(F.when(cohort == earlier, F.col(measure))).alias(f"{earlier}_{measure}")
-                for earlier in ("weekday", "date")
+                for earlier in _EARLIER_YEAR_COHORTS
                 for measure in MEASURES
-            )
+            ),
         )
+        rates = cohort_rates(_EARLIER_YEAR_COHORTS)
+        return measures.withColumns(rates).select(day, "name", "earlier_trips", *rates)
 
 
 class ZoneAdviser:
@@ -103,11 +112,11 @@ class ZoneAdviser:
         the same two ticks of the trips' clock are answered once, so a rush adds no scoring work.
         """
         keyed = questions.withColumn("_moment", representative_time(F.col("as_of"), self._history.resolution))
-        asked = keyed.select("_moment", "origin").join(self._travel, "origin", "left_semi").distinct()
+        asked = keyed.select("_moment", "origin").distinct()
         scores = (
             self._history.potential_at(asked.select(F.col("_moment").alias("as_of")))
-            .where(F.col("revenue_potential").isNotNull())
             .select(F.col("as_of").alias("_moment"), "name", "revenue_potential")
+            .where(F.col("revenue_potential").isNotNull())
         )
         options = (
             scores.join(asked.hint("shuffle_hash"), "_moment")

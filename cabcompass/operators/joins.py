@@ -1,4 +1,4 @@
-"""Choosing how a lookup table reaches the rows that are joined with it."""
+"""Choosing how the two sides of a join are distributed."""
 
 import operator
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cabcompass.functions.missing import named
+from cabcompass.session import shuffle_partitions
 from cabcompass.sources.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.cabcompass.broadcastLimitBytes"
@@ -39,3 +40,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     row_size = reduce(operator.add, (_size_in_bytes(named(field.name), field.dataType) for field in lookup.schema))
     saved, measured = checkpoint_and_measure(lookup, size=F.sum(row_size + _SLOT_BYTES))
     return saved.hint("broadcast" if (measured["size"] or 0) <= limit else "merge")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to fan out in a join or an explode.
+
+    Adaptive execution sizes tasks by their input, and would hand a small input with a large output
+    to a single task. A stated number of partitions keeps it from doing so.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)

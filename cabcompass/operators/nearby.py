@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cabcompass.functions.geo import EARTH_RADIUS_KM, GlobeGrid
 from cabcompass.functions.times import slot_number
+from cabcompass.operators.joins import spread
 from cabcompass.operators.nearest import with_cells_in_reach, with_own_cell
 from cabcompass.schemas import PICKUP, START
-from cabcompass.session import shuffle_partitions
 
 _QUESTION = ["as_of", "longitude", "latitude"]
 _BUCKET = ["_slot", "_row", "_column"]
@@ -45,7 +45,7 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
     gaps = [F.col(f"_from_{axis}") - F.col(f"_at_{axis}") for axis in "xyz"]
     in_range = sum(gap * gap for gap in gaps) <= (2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2
     in_time = (F.col(START) > F.col("_since")) & (F.col(START) <= as_of)
-    questions = questions.withColumn("_since", as_of - span).repartition(shuffle_partitions(trips.sparkSession), *_BUCKET)
+    questions = spread(questions.withColumn("_since", as_of - span), *_BUCKET)
     answers = (
         pickups.join(questions.hint("shuffle_hash"), _BUCKET)
         .where(in_time & in_range)

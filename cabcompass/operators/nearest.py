@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.functions import polygons
-from cabcompass.functions.geo import GlobeGrid, great_circle_km, is_on_globe
+from cabcompass.functions.geo import GlobeGrid, cos_degrees, great_circle_km, haversine, haversine_to_km, is_on_globe
 from cabcompass.functions.missing import is_finite
 from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.operators.joins import broadcast_if_small
@@ -53,8 +53,8 @@ def _places_by_cell(places: DataFrame, grid: GlobeGrid, max_km: float) -> DataFr
     contenders = in_range.withColumn("least_km", F.min("km").over(Window.partitionBy("_row", "_column"))).where(
         F.col("km") <= F.col("least_km") + grid.diagonal_km
     )
-    place = F.struct("longitude", "latitude", "place_id")
-    return contenders.groupBy("_row", "_column").agg(F.collect_list(place).alias("_places"))
+    place = F.struct("place_id", "longitude", "latitude", cos_degrees(F.col("latitude")).alias("cosine"))
+    return contenders.groupBy("_row", "_column").agg(F.sort_array(F.collect_list(place)).alias("_places"))
 
 
 def reverse_geocode(points: DataFrame, places: DataFrame, longitude: str, latitude: str, max_km: float) -> DataFrame:
@@ -66,16 +66,18 @@ def reverse_geocode(points: DataFrame, places: DataFrame, longitude: str, latitu
     grid = GlobeGrid(max_km / _CELLS_PER_RADIUS)
     by_cell = broadcast_if_small(_places_by_cell(places, grid, max_km))
 
-    def measured(place: Column) -> Column:
-        km = great_circle_km(F.col(longitude), F.col(latitude), place.longitude, place.latitude)
-        return F.struct(km.alias("km"), place.place_id.alias("place_id"))
+    def remoteness(place: Column) -> Column:
+        return haversine(place.longitude - F.col(longitude), place.latitude - F.col(latitude), place.cosine * F.col("_cosine"))
 
-    nearest = F.when(F.col("_nearest.km") <= max_km, F.col("_nearest"))
+    least = F.array_min("_remoteness")
+    km = haversine_to_km(least)
+    nearest = F.get("_places", (F.array_position("_remoteness", least) - 1).cast("int"))
     return (
         with_own_cell(points, grid, longitude, latitude)
+        .withColumn("_cosine", cos_degrees(F.col(latitude)))
         .join(by_cell, ["_row", "_column"], "left")
-        .withColumn("_nearest", F.array_min(F.transform("_places", measured)))
-        .withColumns({"place_id": nearest.place_id, "distance_km": nearest.km})
+        .withColumn("_remoteness", F.transform("_places", remoteness))
+        .withColumns({"place_id": F.when(km <= max_km, nearest.place_id), "distance_km": F.when(km <= max_km, km)})
         .join(broadcast_if_small(places.select("place_id", "address")), "place_id", "left")
         .select(*points.columns, "place_id", "address", "distance_km")
     )

@@ -8,8 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import NumericType
 
+from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.missing import all_present, is_present, named, value_or_null
 from cabcompass.operators.ordering import with_position
 from cabcompass.operators.quantiles import exact_quantiles
@@ -138,22 +139,27 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
 def distinct_sketch(value: Column) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values, which can be merged with others."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+    return F.hll_sketch_agg(_fingerprint(value), SKETCH_PRECISION)
 
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """The number of values per column and an estimate of the distinct ones, in one pass and fixed memory."""
-
-    def estimates(name: str) -> list[Column]:
-        value = value_or_null(df, name)
-        if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-            # Adding zero turns -0.0 into 0.0.
-            value = value + 0.0
-        return [F.count(value).alias("value_count"), F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate")]
-
-    return _per_column(df, df.columns, estimates)
+    # Sketches interpret their input expressions, so the hashing is done beforehand in compiled code.
+    row = F.struct([_fingerprint(value_or_null(df, name)).alias(name) for name in df.columns])
+    return _per_column(
+        df.select(evaluated_once(row).alias("row")).select("row.*"),
+        df.columns,
+        lambda name: [
+            F.count(named(name)).alias("value_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(named(name), SKETCH_PRECISION)).alias("distinct_estimate"),
+        ],
+    )
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

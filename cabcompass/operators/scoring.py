@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.functions.rates import PAID_RATE, RIDE_RATE, per_minute, rates, trip_measures
-from cabcompass.operators.cohorts import COHORTS, DEFAULT_SCORING, Scoring, Weights, cohort_filters, in_any
+from cabcompass.operators.cohorts import COHORTS, DEFAULT_SCORING, Scoring, Weights, cohort_filters, cohort_members
 
 TOTAL_PAID = "total_weighted_paid_per_minute"
 TOTAL_RIDES = "total_weighted_rides_per_minute"
@@ -38,26 +38,33 @@ def cohort_measures(filters: Mapping[str, Column]) -> list[Column]:
     ]
 
 
-def blended_columns(weights: Sequence[float | Column]) -> dict[str, Column]:
-    """Both weighted totals and the revenue potential, from a row of `cohort_measures`."""
+def cohort_rates(cohorts: Iterable[str] = COHORTS) -> dict[str, Column]:
+    """`<cohort>_paid_rate` and `<cohort>_ride_rate`, from a row of `cohort_measures`."""
+    return {
+        f"{cohort}_{rate}": per_minute(f"{cohort}_{measure}", f"{cohort}_seconds")
+        for cohort in cohorts
+        for rate, measure in (("paid_rate", "paid"), ("ride_rate", "trips"))
+    }
 
-    def weighted(measure: str) -> list[Column]:
-        return [per_minute(f"{cohort}_{measure}", f"{cohort}_seconds") * weight for cohort, weight in zip(COHORTS, weights)]
 
-    def total(terms: list[Column]) -> Column:
-        return reduce(operator.add, (F.coalesce(term, F.lit(0.0)) for term in terms))
+def blended_columns(weights: Sequence[float | Column]) -> dict[str, Column]:
+    """Both weighted totals and the revenue potential, from a row of `cohort_rates`."""
+
+    def total(rate: str) -> Column:
+        terms = (F.coalesce(f"{cohort}_{rate}", F.lit(0.0)) * weight for cohort, weight in zip(COHORTS, weights))
+        return reduce(operator.add, terms)
 
-    ride_terms = weighted("trips")
-    paid, rides = total(weighted("paid")), F.when(F.coalesce(*ride_terms).isNotNull(), total(ride_terms))
+    has_rides = F.coalesce(*(f"{cohort}_ride_rate" for cohort in COHORTS)).isNotNull()
+    paid, rides = total("paid_rate"), F.when(has_rides, total("ride_rate"))
     return {TOTAL_PAID: paid, TOTAL_RIDES: rides, "revenue_potential": rides * paid}
 
 
 def zone_potential(pickups: DataFrame, as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """The weighted totals and revenue potential of each zone that is in a cohort, in one aggregation."""
-    filters = cohort_filters(as_of, scoring)
-    measures = pickups.where(in_any(filters)).groupBy("name").agg(*cohort_measures(filters))
+    zones = cohort_members(pickups, as_of, scoring).groupBy("name")
+    measures = zones.agg(*cohort_measures(cohort_filters(as_of, scoring)))
     blended = blended_columns(scoring.weights)
-    return measures.withColumns(blended).select("name", *blended)
+    return measures.withColumns(cohort_rates()).withColumns(blended).select("name", *blended)
 
 
 def paid_per_minute(pickups: DataFrame) -> DataFrame:
@@ -74,19 +81,19 @@ def apply_weight(zone_rates: DataFrame, column: str, weight: float, output: str)
     return zone_rates.withColumn(output, F.col(column) * weight)
 
 
-def weighted_paid_side_by_side(cohort_rates: Mapping[str, DataFrame], weights: Weights) -> DataFrame:
+def weighted_paid_side_by_side(rate_tables: Mapping[str, DataFrame], weights: Weights) -> DataFrame:
     """One `weighted_<cohort>` column per cohort; 0 where the zone has no rate in it."""
     weighted = [
-        apply_weight(cohort_rates[cohort], PAID_RATE, weight, f"weighted_{cohort}").select("name", f"weighted_{cohort}")
+        apply_weight(rate_tables[cohort], PAID_RATE, weight, f"weighted_{cohort}").select("name", f"weighted_{cohort}")
         for cohort, weight in zip(COHORTS, weights)
     ]
     return reduce(lambda left, right: left.join(right, "name", "full"), weighted).na.fill(0.0)
 
 
-def blend_paid(cohort_rates: Mapping[str, DataFrame], weights: Weights) -> DataFrame:
+def blend_paid(rate_tables: Mapping[str, DataFrame], weights: Weights) -> DataFrame:
     """The weighted total of the cohorts' paid rates."""
     total = reduce(operator.add, (F.col(f"weighted_{cohort}") for cohort in COHORTS))
-    return weighted_paid_side_by_side(cohort_rates, weights).select("name", total.alias(TOTAL_PAID))
+    return weighted_paid_side_by_side(rate_tables, weights).select("name", total.alias(TOTAL_PAID))
 
 
 def union_cohorts(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -95,10 +102,10 @@ def union_cohorts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def blend_rides(cohort_rates: Mapping[str, DataFrame], weights: Weights) -> DataFrame:
+def blend_rides(rate_tables: Mapping[str, DataFrame], weights: Weights) -> DataFrame:
     """The weighted total of the cohorts' ride rates; null if all of them are."""
     weighted = {
-        cohort: apply_weight(cohort_rates[cohort], RIDE_RATE, weight, "weighted") for cohort, weight in zip(COHORTS, weights)
+        cohort: apply_weight(rate_tables[cohort], RIDE_RATE, weight, "weighted") for cohort, weight in zip(COHORTS, weights)
     }
     return union_cohorts(weighted).groupBy("name").agg(F.sum("weighted").alias(TOTAL_RIDES))
 

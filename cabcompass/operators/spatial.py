@@ -2,45 +2,42 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.functions import polygons
 from cabcompass.functions.missing import named
 from cabcompass.operators.joins import broadcast_if_small
 
-# A cell also lists the edges that pass within this many degrees of it.
+# A stretch of border also lists the edges that pass within this many degrees of it.
 MARGIN = 1e-8
-CELLS_PER_ZONE = 100
+BANDS_PER_CELL = 32
 
 
-def _cell_size(boxes: DataFrame) -> float:
-    """A power of two at which a zone's bounding box holds `CELLS_PER_ZONE` cells or a few times more."""
-    width, height = F.col("max_longitude") - F.col("min_longitude"), F.col("max_latitude") - F.col("min_latitude")
-    mean_square = boxes.agg(F.avg(F.pow(F.greatest(width, height), 2))).first()[0]
-    if not mean_square:
-        return 1.0
-    return 2.0 ** math.floor(math.log2(max(math.sqrt(mean_square / CELLS_PER_ZONE), MARGIN)))
+def _cell_size(zones: DataFrame) -> float:
+    """A power of two near the extent of a typical zone, which keeps the index linear in the number of zones."""
+    box = polygons.bounding_box(F.col("geometry"))
+    extent = F.greatest(box["max_longitude"] - box["min_longitude"], box["max_latitude"] - box["min_latitude"])
+    mean_square = zones.agg(F.avg(F.pow(extent, 2))).first()[0]
+    return 2.0 ** math.floor(math.log2(max(math.sqrt(mean_square or 1), BANDS_PER_CELL * MARGIN)))
 
 
 class ZoneIndex:
-    """Zones cut into square cells, which turns the spatial join into an equi-join on the cell.
+    """Zones cut into small pieces, which turns the spatial join into an equi-join.
 
-    A cell that no border touches is settled once, when the index is built: it is dropped if it is
-    outside the zone and matches without a test if it is inside. A border cell keeps only the edges
-    that a ray from within it can meet. Points need no shuffle while the index fits a broadcast, so
-    a stand with a large share of all pickups costs no more than any other point.
+    A zone is sliced into thin bands of latitude, and each band from west to east into stretches.
+    Most points fall into a stretch that is wholly inside and match without a test. A stretch that
+    the border runs through keeps its own few edges, and whether the zone continues east of it.
+    Points need no shuffle while the index fits a broadcast, so a stand with a large share of all
+    pickups costs no more than any other point.
 
     `zones` needs a `geometry`; its other columns are added to the points that it holds. Results do
     not depend on `cell_size`, which by default follows the size of the zones.
     """
 
     def __init__(self, zones: DataFrame, cell_size: float | None = None):
-        properties = [named(name) for name in zones.columns if name != "geometry"]
-        box = polygons.bounding_box(F.col("geometry"))
-        shapes = zones.select(F.struct(*properties).alias("zone"), "geometry").withColumns(box)
-        self.cell_size = cell_size or _cell_size(shapes)
-        self._cells = broadcast_if_small(self._cut(shapes))
+        self.cell_size = cell_size or _cell_size(zones)
+        self._stretches = broadcast_if_small(self._cut(zones))
 
     def join(self, points: DataFrame, x: str, y: str, how: str = "inner", only: Column | None = None) -> DataFrame:
         """Pair each point with every zone that holds it strictly inside: not on a border, not in a hole.
@@ -48,18 +45,24 @@ class ZoneIndex:
         `how` is a join type. Rows for which `only` is false match no zone.
         """
         inside = self.strictly_inside(x, y)
-        return self.candidates(points, x, y, how, inside if only is None else only & inside).drop("_edges")
+        return self.candidates(points, x, y, how, inside if only is None else only & inside).drop("_edges", "_continues")
 
     def candidates(self, points: DataFrame, x: str, y: str, how: str = "inner", where: Column | None = None) -> DataFrame:
-        """Pair each point with the zones that reach its cell, for the tests below to be applied to."""
-        same_cell = (self._cell(F.col(x)) == F.col("_cell_x")) & (self._cell(F.col(y)) == F.col("_cell_y"))
-        joined = points.join(self._cells, same_cell if where is None else same_cell & where, how)
-        return joined.drop("_cell_x", "_cell_y")
+        """Pair each point with the zones that have a stretch around it, for the tests below to be applied to."""
+        in_stretch = (
+            (self._band(F.col(y)) == F.col("_band"))
+            & (self._cell(F.col(x)) == F.col("_cell"))
+            & (F.col("_west") <= F.col(x))
+            & (F.col(x) < F.col("_east"))
+        )
+        joined = points.join(self._stretches, in_stretch if where is None else in_stretch & where, how)
+        return joined.drop("_band", "_cell", "_west", "_east")
 
     @staticmethod
     def strictly_inside(x: str, y: str) -> Column:
-        edges, point = F.col("_edges"), (F.col(x), F.col(y))
-        return (F.array_size(edges) == 0) | (polygons.encloses(edges, *point) & ~polygons.on_border(edges, *point))
+        edges, continues, point = F.col("_edges"), F.col("_continues"), (F.col(x), F.col(y))
+        tested = (polygons.encloses(edges, *point) != continues) & ~polygons.on_border(edges, *point)
+        return F.when(edges.isNull(), continues).otherwise(tested)
 
     @staticmethod
     def on_border(x: str, y: str) -> Column:
@@ -67,38 +70,59 @@ class ZoneIndex:
 
     @classmethod
     def distance(cls, x: str, y: str) -> Column:
-        """0 inside or on the border. Outside, it is exact up to `MARGIN` and too large beyond."""
+        """0 inside or on the border. Outside, it is exact up to `MARGIN` and may be too large beyond."""
         to_edges = F.transform("_edges", lambda edge: polygons.distance_to_edge(edge, F.col(x), F.col(y)))
         return F.when(cls.strictly_inside(x, y) | cls.on_border(x, y), 0.0).otherwise(F.array_min(to_edges))
 
-    def _cell(self, coordinate: Column) -> Column:
-        return F.floor(F.nanvl(coordinate, F.lit(None).cast("double")) / self.cell_size)
+    def _cell(self, x: Column) -> Column:
+        return F.floor(x / self.cell_size)
 
-    def _cells_between(self, low: Column, high: Column) -> Column:
-        return F.sequence(self._cell(low - MARGIN), self._cell(high + MARGIN))
+    def _band(self, y: Column) -> Column:
+        return F.floor(y / (self.cell_size / BANDS_PER_CELL))
 
-    def _cut(self, shapes: DataFrame) -> DataFrame:
-        """One row per zone and cell, with the `_edges` to test; none for a cell wholly inside."""
-        cell_x, cell_y, edges = F.col("_cell_x"), F.col("_cell_y"), F.col("_edges")
-
-        def in_band(edge: Column) -> Column:
-            return cell_y.between(self._cell(edge.y1 - MARGIN), self._cell(edge.y2 + MARGIN))
+    def _cut(self, zones: DataFrame) -> DataFrame:
+        """One row per stretch and cell that it reaches; `_edges` is null for a stretch wholly inside."""
+        edge, band, west, east = map(F.col, ("edge", "_band", "_west", "_east"))
+        properties = [named(name) for name in zones.columns if name != "geometry"]
+        # The serial only tells equal zones apart within a band, so a retried task may number them anew.
+        zone = F.struct(F.monotonically_increasing_id().alias("_serial"), *properties)
+        banded = (
+            zones.select(zone.alias("zone"), "geometry")
+            .select("zone", F.explode(polygons.edges(F.col("geometry"))).alias("edge"))
+            .select(
+                "zone",
+                edge,
+                (polygons.west_end(edge) - MARGIN).alias("_west"),
+                (polygons.east_end(edge) + MARGIN).alias("_east"),
+                F.explode(F.sequence(self._band(edge.y1 - MARGIN), self._band(edge.y2 + MARGIN))).alias("_band"),
+            )
+            .repartition(band)
+        )
 
-        spread = shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, "min_longitude", "min_latitude")
-        bands = (
-            spread.withColumn("_edges", polygons.edges(F.col("geometry")))
-            .withColumn("_cell_y", F.explode(self._cells_between(F.col("min_latitude"), F.col("max_latitude"))))
-            .select("zone", "_cell_y", F.filter(edges, in_band).alias("_edges"))
+        # Edges that overlap in longitude form a stretch of border. No edge crosses the band between
+        # two such stretches, so the crossings along its middle line settle the whole gap.
+        eastwards = Window.partitionBy(band, "zone").orderBy(west)
+        middle = (band + 0.5) * (self.cell_size / BANDS_PER_CELL)
+        reach = F.max(east).over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
+        borders = (
+            banded.withColumn("after_gap", (west > reach).cast("int"))
+            .withColumn("stretch", F.sum(F.coalesce("after_gap", F.lit(0))).over(eastwards))
+            .groupBy(band, "zone", "stretch")
+            .agg(
+                F.min(west).alias("_west"),
+                F.max(east).alias("_east"),
+                F.collect_list(edge).alias("_edges"),
+                F.sum(((edge.y1 <= middle) & (middle < edge.y2)).cast("int")).alias("crossings"),
+            )
+            .withColumns({"_continues": F.sum("crossings").over(eastwards) % 2 == 1, "next": F.lead(west).over(eastwards)})
         )
-        west = F.array_min(F.transform(edges, polygons.west_end))
-        east = F.array_max(F.transform(edges, polygons.east_end))
-        cells = bands.withColumn("_cell_x", F.explode(self._cells_between(west, east))).withColumn(
-            "_edges", F.filter(edges, lambda edge: self._cell(polygons.east_end(edge) + MARGIN) >= cell_x)
+        interior = F.struct(east.alias("_west"), F.col("next").alias("_east"), F.lit(None).alias("_edges"))
+        stretches = F.inline(F.array(F.struct(west, east, "_edges"), F.when(F.col("_continues"), interior)))
+        return (
+            borders.select("zone.*", band, "_continues", stretches)
+            .withColumn("_cell", F.explode(F.sequence(self._cell(west), self._cell(east))))
+            .drop("_serial")
         )
-        touched = F.exists(edges, lambda edge: self._cell(polygons.west_end(edge) - MARGIN) <= cell_x)
-        centre_inside = polygons.encloses(edges, (cell_x + 0.5) * self.cell_size, (cell_y + 0.5) * self.cell_size)
-        to_test = F.when(touched, edges).when(centre_inside, F.array())
-        return cells.select("zone.*", "_cell_x", "_cell_y", to_test.alias("_edges")).where(edges.isNotNull())
 
 
 def join_point_in_polygon(

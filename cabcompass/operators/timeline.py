@@ -17,7 +17,9 @@ RESOLUTION_SECONDS = (3600, 900, 300, 60, 1)
 
 
 def _so_far(keys: Sequence[str], *order: Column | str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Spark sorts fastest on its first column, so that is a hash which tells all groups apart.
+    groups = Window.partitionBy(F.xxhash64(*keys), *keys)
+    return groups.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def asof_join(
@@ -86,9 +88,10 @@ def sessions(df: DataFrame, key: str, start: str, end: str, gap: timedelta, sums
     """
     merged = [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums)]
     slots = df.groupBy(key, slot_number(F.col(start), gap).alias("_slot")).agg(*merged)
-    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.coalesce(F.col(start) > F.max(end).over(earlier) + gap, F.lit(True))
-    numbered = slots.withColumn("_opens", opens).withColumn("_session", F.count_if("_opens").over(_so_far([key], "_slot")))
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    latest_end = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = slots.withColumn("_opens", F.col(start) > latest_end + gap)
+    numbered = marked.withColumn("_session", F.count_if("_opens").over(in_order))
     return numbered.groupBy(key, "_session").agg(*merged).drop("_session")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.functions.durations import duration_minutes, route_duration_text
+from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.geo import format_coordinates
 from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.operators.trips import in_named_zones
@@ -53,13 +54,12 @@ def between_named_zones(responses: DataFrame) -> DataFrame:
 
 def with_duration_text(responses: DataFrame) -> DataFrame:
     """Replace the JSON `response` with its `duration_text`."""
-    # The generator keeps Spark from copying the JSON parse into each later use of the text.
-    return responses.withColumn("duration_text", F.explode(F.array(route_duration_text(F.col("response"))))).drop("response")
+    return responses.withColumn("duration_text", evaluated_once(route_duration_text(F.col("response")))).drop("response")
 
 
 def with_travel_minutes(responses: DataFrame, duration_mode: str = "units") -> DataFrame:
     """Replace the JSON `response` with its `travel_minutes`, null if it states none."""
-    minutes = duration_minutes(F.col("duration_text"), duration_mode)
+    minutes = evaluated_once(duration_minutes(F.col("duration_text"), duration_mode))
     return with_duration_text(responses).withColumn("travel_minutes", minutes).drop("duration_text")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
+from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.times import EPOCH, parse_time_text, time_literal
 from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.schemas import END, LEFTOVER_COLUMNS, START
@@ -28,12 +29,8 @@ def cast_timestamps(df: DataFrame, columns: Sequence[str] = (START, END)) -> Dat
 def with_readable_times(df: DataFrame, columns: Sequence[str] = (START,)) -> DataFrame:
     """Like `cast_timestamps`, but drop the rows in which one of the times is unreadable."""
     for name in columns:
-        time = _utc_time(df, name)
-        if isinstance(df.schema[name].dataType, StringType):
-            # Spark would copy the parse into every later predicate on the column and run each copy.
-            # It does not move predicates through a generator, so this parses the text once.
-            time = F.explode(F.array(time))
-        df = df.withColumn(name, time).where(F.col(name).isNotNull())
+        time, is_text = _utc_time(df, name), isinstance(df.schema[name].dataType, StringType)
+        df = df.withColumn(name, evaluated_once(time) if is_text else time).where(F.col(name).isNotNull())
     return df
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cabcompass.functions.times import HOUR, slot_start, time_literal
 from cabcompass.models.bootstrap import paid_rate_intervals
 from cabcompass.models.cohort_weights import fit_weights, hourly_observations
-from cabcompass.operators.cohorts import COHORTS, Scoring, cohort_filters, in_any, label_cohorts
+from cabcompass.operators.cohorts import COHORTS, Scoring, cohort_filters, cohort_members, label_cohorts
 from cabcompass.operators.history import ZoneHistory
 from cabcompass.operators.ordering import top_per_group
-from cabcompass.operators.scoring import best_first, blended_columns, cohort_measures
+from cabcompass.operators.scoring import best_first, blended_columns, cohort_measures, cohort_rates
 from cabcompass.operators.trips import zone_pickups
 from cabcompass.plans.defaults import AS_OF, SEED
 from cabcompass.sources.parquet import sink_parquet
@@ -61,10 +61,11 @@ def best_zone_by_setting(pickups: DataFrame, as_of: datetime, lookbacks: tuple[i
     longest = filters[max(lookbacks)]
     recent = F.coalesce(*(F.when(F.col("lookback_weeks") == weeks, filters[weeks]["recent"]) for weeks in lookbacks))
     measures = (
-        pickups.where(in_any(longest))
+        cohort_members(pickups, as_of, Scoring(lookback_weeks=max(lookbacks)))
         .withColumn("lookback_weeks", F.explode(F.lit(list(lookbacks))))
         .groupBy("lookback_weeks", "name")
         .agg(*cohort_measures({**longest, "recent": recent}))
+        .withColumns(cohort_rates())
     )
     tenths = [f"{cohort}_tenths" for cohort in COHORTS]
     settings = (

@@ -11,15 +11,15 @@ from cabcompass.functions.geo import EARTH_RADIUS_KM
 from cabcompass.functions.times import seconds_between
 from cabcompass.operators import travel
 from cabcompass.operators.graph import shortest_paths
-from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.operators.joins import broadcast_if_small, spread
 from cabcompass.operators.routing import CallPolicy, Router, StraightLineRouter, call_router
 from cabcompass.operators.timeline import asof_join
 from cabcompass.operators.travel import PAIR
-from cabcompass.session import run_together, shuffle_partitions
+from cabcompass.session import run_together
 from cabcompass.sources.batches import BatchLog
 from cabcompass.sources.parquet import sink_parquet
 from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure, scratch_folder, stage
-from cabcompass.sources.tables import read_table
+from cabcompass.sources.tables import read_table, read_table_to_parse
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +75,7 @@ def complete_travel_times(
 def travel_times_known_at(requests: DataFrame, route_log: DataFrame) -> DataFrame:
     """For each request and destination, the latest successful call from its origin that preceded it."""
     calls = stage(travel.successful_calls(route_log), "calls")
-    asked = requests.select("request_id", "origin", "as_of").distinct()
-    # Every request fans out to all destinations, so the partitions are fixed before they look small.
-    asked = asked.repartition(shuffle_partitions(requests.sparkSession), "request_id")
+    asked = spread(requests.select("request_id", "origin", "as_of").distinct(), "request_id")
     probes = asked.join(broadcast_if_small(calls.select(PAIR).distinct()), "origin")
     return asof_join(probes, calls, PAIR, "as_of", ["called_at", "call_id"]).select(
         "request_id",
@@ -114,7 +112,7 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call's duration in minutes, beside the legacy reading of only its first word."""
-    calls = travel.with_duration_text(read_table(spark, data_dir, "route_log")).select("call_id", "duration_text")
+    calls = travel.with_duration_text(read_table_to_parse(spark, data_dir, "route_log")).select("call_id", "duration_text")
     text = F.col("duration_text")
     return calls.distinct().withColumns(
         {"travel_minutes": duration_minutes(text), "first_word_minutes": duration_minutes(text, "first_token")}
@@ -139,9 +137,9 @@ def fetch_missing_routes(spark: SparkSession, data_dir: str, router: Router | No
 
 def request_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past request, the travel times that were known when it was made."""
-    return travel_times_known_at(read_table(spark, data_dir, "driver_requests"), read_table(spark, data_dir, "route_log"))
+    return travel_times_known_at(read_table(spark, data_dir, "driver_requests"), read_table_to_parse(spark, data_dir, "route_log"))
 
 
 def fastest_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest chain of known drives between zones, which fills gaps and undercuts detours."""
-    return fastest_chains(read_table(spark, data_dir, "route_log"))
+    return fastest_chains(read_table_to_parse(spark, data_dir, "route_log"))

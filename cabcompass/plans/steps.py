@@ -24,7 +24,7 @@ from cabcompass.schemas import AREA_COLUMNS, END, PICKUP, START, TRIP_COLUMNS, T
 from cabcompass.sources.csv import read_export, sink_csv
 from cabcompass.sources.parquet import publish_dataset, sink_parquet
 from cabcompass.sources.scratch import checkpoint, scratch_folder
-from cabcompass.sources.tables import read_table, scratch_database, sink_table
+from cabcompass.sources.tables import read_table, read_table_to_parse, scratch_database, sink_table
 
 _ARCHIVE_KEY = ("unique_key", "index_right")
 _WEIGHTS = DEFAULT_SCORING.weights
@@ -248,14 +248,14 @@ def request_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_duration_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration text in each logged response."""
-    return travel.with_duration_text(read_table(spark, data_dir, "route_log"))
+    return travel.with_duration_text(read_table_to_parse(spark, data_dir, "route_log"))
 
 
 def call_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in each logged response."""
-    return travel.with_travel_minutes(read_table(spark, data_dir, "route_log"))
+    return travel.with_travel_minutes(read_table_to_parse(spark, data_dir, "route_log"))
 
 
 def legacy_call_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first word of each logged response's duration, taken as minutes."""
-    return travel.with_travel_minutes(read_table(spark, data_dir, "route_log"), LEGACY_SCORING.duration_mode)
+    return travel.with_travel_minutes(read_table_to_parse(spark, data_dir, "route_log"), LEGACY_SCORING.duration_mode)

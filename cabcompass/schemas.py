@@ -64,6 +64,9 @@ AREA_COLUMNS = (
 # By-products of zone tagging that analysis has no use for.
 LEFTOVER_COLUMNS = ("geometry", "index_right", "cartodb_id", "created_at", "updated_at", "__index_level_0__")
 
+# The folders of a dataset that is published by the month of its UTC start.
+MONTH_PARTITIONS = ("start_year", "start_month")
+
 CLEAN_TRIP_SCHEMA = StructType([field for field in TRIP_SCHEMA if field.name not in AREA_COLUMNS])
 TRIP_COLUMNS = tuple(TRIP_SCHEMA.names)
 CLEAN_TRIP_COLUMNS = tuple(CLEAN_TRIP_SCHEMA.names)

@@ -24,9 +24,8 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
-    def contains(self, other: "Folder") -> bool:
-        """Whether `other` is this folder or lies below it."""
-        return other._absolute().startswith(self._absolute())
+    def size_in_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -48,9 +47,6 @@ class Folder:
         self._file_system.deleteOnExit(child._path)
         return child
 
-    def _absolute(self) -> str:
-        return self._file_system.makeQualified(self._path).toString().rstrip("/") + "/"
-
 
 class Ledger:
     """A durable record of finished steps: one empty file per step, created after its output."""

@@ -12,8 +12,12 @@ from pyspark.sql.types import StructType
 from cabcompass.errors import SchemaMismatch
 from cabcompass.functions.times import to_utc
 from cabcompass.session import run_together
+from cabcompass.sources.files import Folder
 from cabcompass.sources.scratch import scratch_folder
 
+_BYTES_WORTH_A_TASK = 64 << 10
+_BYTES_PER_SPLIT = 16 << 20
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -24,6 +28,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_table_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like `read_table`, for a table of text that is costly to parse.
+
+    Such text compresses so well that minutes of work fit in one split. A table that is too small
+    to give every core a split is therefore dealt out to the cores; a larger one is not shuffled.
+    """
+    rows = read_table(spark, data_dir, table)
+    size, cores = Folder(spark, table_path(data_dir, table)).size_in_bytes(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
+
+
 def scan_time_range(source: DataFrame, time_column: str, start: datetime, end: datetime) -> DataFrame:
     """The rows with `start <= time < end`, from any source that Spark can read.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabcompass.functions.rates import PAID_RATE, RIDE_RATE, rates, trip_measures
 from cabcompass.functions.times import HOUR, slot_start
 from cabcompass.operators.cohorts import DEFAULT_SCORING, Scoring, cohort_filters
-from cabcompass.operators.scoring import blended_columns, cohort_measures
+from cabcompass.operators.scoring import blended_columns, cohort_measures, cohort_rates
 from cabcompass.operators.travel import PAIR, between_named_zones, centroid_measures, with_travel_minutes
 from cabcompass.operators.trips import cast_timestamps, in_named_zones, zone_pickups
 from cabcompass.plans.defaults import AS_OF
@@ -63,7 +63,7 @@ class ZoneScoreboard(LiveTable):
     def transform(self, trips: DataFrame) -> DataFrame:
         zones = cast_timestamps(in_named_zones(trips), [START]).groupBy("name")
         measures = zones.agg(*centroid_measures(), *cohort_measures(cohort_filters(self.as_of, self.scoring)))
-        return measures.withColumns(blended_columns(self.scoring.weights))
+        return measures.withColumns(cohort_rates()).withColumns(blended_columns(self.scoring.weights))
 
 
 class LatestRoutes(LiveTable):
