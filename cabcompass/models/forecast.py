@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcompass.functions.times import DAY
 from cabcompass.models.evaluated import Evaluated
 from cabcompass.schemas import START
 from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure
@@ -72,7 +73,7 @@ def forecast_pickups(pickups: DataFrame, first: date, last: date) -> Evaluated:
     known = day < F.lit(first)
     daily = pickups.groupBy("name", F.to_date(START).alias("day")).agg(F.count("*").alias("trips"))
     daily, history = checkpoint_and_measure(daily, began=F.min(F.when(known, day)), total=F.sum(F.when(known, F.col("trips"))))
-    began, total = history["began"] or date.min, history["total"] or 1
+    began, total = history["began"] or first - DAY, history["total"] or 1
 
     city = checkpoint(daily.where(known).groupBy(day).agg(F.sum("trips").alias("trips")))
     zones = daily.where(known).groupBy("name").agg(F.sum("trips").alias("zone_trips"))

@@ -61,21 +61,20 @@ def steady_state(edges: DataFrame, follow_probability: float, tolerance: float =
         raise ValueError("follow_probability must lie strictly between 0 and 1")
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     chance = follow_probability * F.col("weight") / F.col("leaving")
-    steps = checkpoint(edges.join(leaving, "source").select(*_EDGE, chance.alias("chance")))
-    visits = edges.select(F.explode(F.array(*_EDGE)).alias("source")).distinct().withColumn("visits", F.lit(1.0))
+    steps = edges.join(leaving, "source").select(*_EDGE, chance.alias("amount"))
+
+    # A node's visits so far ride along as an edge without a source, so one join advances both.
+    is_visits = F.col("source").isNull()
+    nodes = edges.select(F.explode(F.array(*_EDGE)).alias("target")).distinct()
+    walks = checkpoint(steps.unionByName(nodes.withColumn("amount", F.lit(1.0)), allowMissingColumns=True))
 
     longest_walk = math.log(tolerance * (1 - follow_probability), follow_probability)
-    for doubling in range(math.ceil(math.log2(longest_walk))):
-        if doubling:
-            both = F.sum(F.col("first.chance") * F.col("second.chance"))
-            steps = checkpoint(_two_steps(steps).groupBy(_EDGE).agg(both.alias("chance")))
-        onward = visits.join(steps, "source").select(
-            F.col("target").alias("source"), (F.col("visits") * F.col("chance")).alias("visits")
-        )
-        visits, measured = checkpoint_and_measure(
-            visits.unionByName(onward).groupBy("source").agg(F.sum("visits").alias("visits")), total=F.sum("visits")
-        )
-    return visits.select(F.col("source").alias("node"), (F.col("visits") / measured["total"]).alias("share"))
+    for _ in range(max(1, math.ceil(math.log2(longest_walk)))):
+        doubled = _two_steps(walks).select(*_EDGE, (F.col("first.amount") * F.col("second.amount")).alias("amount"))
+        summed = doubled.unionByName(walks.where(is_visits)).groupBy(_EDGE).agg(F.sum("amount").alias("amount"))
+        walks, total = checkpoint_and_measure(summed, visits=F.sum(F.when(is_visits, F.col("amount"))))
+    share = F.col("amount") / total["visits"]
+    return walks.where(is_visits).select(F.col("target").alias("node"), share.alias("share"))
 
 
 def _link_to_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:

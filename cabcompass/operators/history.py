@@ -119,7 +119,7 @@ class ZoneAdviser:
             .where(F.col("revenue_potential").isNotNull())
         )
         options = (
-            scores.join(asked.hint("shuffle_hash"), "_moment")
+            scores.join(asked.hint("merge"), "_moment")
             .join(self._travel, ["origin", "name"])
             .withColumn("final_potential", after_travel(self._history.scoring.horizon_minutes))
             .drop("revenue_potential")

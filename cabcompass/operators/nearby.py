@@ -32,9 +32,13 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
     as_of = F.col("as_of")
     requests = requests.select("request_id", *_QUESTION).distinct()
 
-    slots = F.array(slot_number(as_of, span) - 1, slot_number(as_of, span))
-    questions = requests.select(_QUESTION).distinct().withColumns(_unit_vector("_from_", "longitude", "latitude"))
-    questions = with_cells_in_reach(questions, grid, "longitude", "latitude", km).withColumn("_slot", F.explode(slots))
+    slot = slot_number(as_of, span)
+    questions = (
+        spread(requests.select(_QUESTION).distinct(), *_QUESTION)
+        .withColumns({"_since": as_of - span, **_unit_vector("_from_", "longitude", "latitude")})
+        .withColumn("_slot", F.explode(F.array(slot - 1, slot)))
+    )
+    questions = with_cells_in_reach(questions, grid, "longitude", "latitude", km)
 
     pickups = trips.groupBy(START, *PICKUP, "taxi_id").agg(F.count("*").alias("trips"), F.sum("trip_total").alias("paid"))
     pickups = with_own_cell(pickups, grid, *PICKUP).withColumns(
@@ -45,9 +49,8 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
     gaps = [F.col(f"_from_{axis}") - F.col(f"_at_{axis}") for axis in "xyz"]
     in_range = sum(gap * gap for gap in gaps) <= (2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2
     in_time = (F.col(START) > F.col("_since")) & (F.col(START) <= as_of)
-    questions = spread(questions.withColumn("_since", as_of - span), *_BUCKET)
     answers = (
-        pickups.join(questions.hint("shuffle_hash"), _BUCKET)
+        pickups.join(questions.hint("merge"), _BUCKET)
         .where(in_time & in_range)
         .groupBy(_QUESTION)
         .agg(F.sum("trips").alias("trips"), F.count_distinct("taxi_id").alias("taxis"), F.sum("paid").alias("total_paid"))

@@ -12,7 +12,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -67,12 +67,11 @@ def call_router(pairs: DataFrame, router: Router, policy: CallPolicy) -> DataFra
     A task makes one call at a time, so the number of partitions limits the calls in flight.
     """
 
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            responses = [_ask(router, policy, *texts) for texts in zip(batch.origin_text, batch.destination_text)]
-            yield batch[["origin", "destination"]].assign(response=responses)
+            responses = [_ask(router, policy, row["origin_text"], row["destination_text"]) for row in batch.to_pylist()]
+            yield batch.select(["origin", "destination"]).append_column("response", pa.array(responses, pa.string()))
 
     requests = pairs.select("origin", "destination", "origin_text", "destination_text")
-    return requests.repartition(policy.max_in_flight, "origin", "destination").mapInPandas(
-        answer, "origin string, destination string, response string"
-    )
+    lanes = requests.repartition(policy.max_in_flight, "origin", "destination")
+    return lanes.mapInArrow(answer, "origin string, destination string, response string")

@@ -62,7 +62,7 @@ def asof_join(
 
 
 def with_previous(
-    df: DataFrame, key: str, order_by: Sequence[str], column: str, output: str, slice_width: timedelta = 7 * DAY
+    df: DataFrame, key: str, order_by: Sequence[str], column: str, output: str, slice_width: timedelta = DAY
 ) -> DataFrame:
     """Add `column` of the key's previous row in a total order whose first column is a time."""
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order_by)

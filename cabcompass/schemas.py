@@ -1,15 +1,6 @@
 """Declared layouts of the trip data."""
 
-from pyspark.sql.types import (
-    BinaryType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 TEXT = StringType()
 NUMBER = DoubleType()
@@ -78,16 +69,14 @@ REQUEST_SCHEMA = StructType(
     fields(request_id=ID, taxi_id=TEXT, as_of=TIME, origin=TEXT, latitude=NUMBER, longitude=NUMBER)
 )
 
-# The archive of zoned trips keeps its times as text.
-ZONED_TRIP_SCHEMA = StructType(
-    [StructField(field.name, TEXT) if field.dataType == TIME else field for field in CLEAN_TRIP_SCHEMA]
-    + fields(
-        geometry=BinaryType(),
-        index_right=ID,
+# What the rates and centroids need of the zoned trips. The archive keeps its times as text.
+ZONED_PICKUP_SCHEMA = StructType(
+    fields(
         name=TEXT,
-        cartodb_id=ID,
-        created_at=TIME,
-        updated_at=TIME,
-        __index_level_0__=ID,
+        trip_start_timestamp=TEXT,
+        trip_seconds=NUMBER,
+        trip_total=NUMBER,
+        pickup_latitude=NUMBER,
+        pickup_longitude=NUMBER,
     )
 )

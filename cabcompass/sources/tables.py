@@ -28,18 +28,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def read_table_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Like `read_table`, for a table of text that is costly to parse.
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from `path` out to the cores, if its files are too small to give each a split.
 
-    Such text compresses so well that minutes of work fit in one split. A table that is too small
-    to give every core a split is therefore dealt out to the cores; a larger one is not shuffled.
+    Text compresses so well that minutes of parsing fit in one split. A larger table is not shuffled.
     """
-    rows = read_table(spark, data_dir, table)
-    size, cores = Folder(spark, table_path(data_dir, table)).size_in_bytes(), spark.sparkContext.defaultParallelism
+    size, cores = Folder(rows.sparkSession, path).size_in_bytes(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
 
 
+def read_table_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like `read_table`, for a table of text that is costly to parse."""
+    return on_all_cores(read_table(spark, data_dir, table), table_path(data_dir, table))
+
+
 def scan_time_range(source: DataFrame, time_column: str, start: datetime, end: datetime) -> DataFrame:
     """The rows with `start <= time < end`, from any source that Spark can read.
 

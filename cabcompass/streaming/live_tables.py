@@ -12,7 +12,7 @@ from cabcompass.operators.scoring import blended_columns, cohort_measures, cohor
 from cabcompass.operators.travel import PAIR, between_named_zones, centroid_measures, with_travel_minutes
 from cabcompass.operators.trips import cast_timestamps, in_named_zones, zone_pickups
 from cabcompass.plans.defaults import AS_OF
-from cabcompass.schemas import ROUTE_CALL_SCHEMA, START, ZONED_TRIP_SCHEMA
+from cabcompass.schemas import ROUTE_CALL_SCHEMA, START, ZONED_PICKUP_SCHEMA
 from cabcompass.sources.batches import KeyedTable
 from cabcompass.sources.scratch import scratch_folder
 from cabcompass.streaming.job import StreamJob
@@ -39,7 +39,7 @@ class LiveTable(StreamJob):
 class ZoneHourRates(LiveTable):
     """Trips and rates per zone and clock hour. The map and the calendar bound its state."""
 
-    inputs = {"zoned_trips": ZONED_TRIP_SCHEMA}
+    inputs = {"zoned_trips": ZONED_PICKUP_SCHEMA}
     schema = f"name string, window_start timestamp_ntz, trips bigint, {PAID_RATE} double, {RIDE_RATE} double"
     keys = ["name", "window_start"]
 
@@ -51,7 +51,7 @@ class ZoneHourRates(LiveTable):
 class ZoneScoreboard(LiveTable):
     """Each zone's centroid and its revenue potential at one time. Its state is one row per zone."""
 
-    inputs = {"zoned_trips": ZONED_TRIP_SCHEMA}
+    inputs = {"zoned_trips": ZONED_PICKUP_SCHEMA}
     schema = "name string, trips bigint, average_longitude double, average_latitude double, revenue_potential double"
     keys = ["name"]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabcompass.sources.files import Folder
 from cabcompass.sources.scratch import scratch_folder
-from cabcompass.sources.tables import table_path
+from cabcompass.sources.tables import on_all_cores, table_path
 from cabcompass.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -20,9 +20,9 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     spark = job.spark
     folder = Folder(spark, scratch_folder(spark, "replay"))
     for table, schema in job.inputs.items():
-        rows = spark.read.schema(schema).parquet(table_path(data_dir, table))
-        dealt = rows.withColumn("delivery", F.col("_metadata.row_index") % deliveries)
-        dealt.write.partitionBy("delivery").parquet(f"{folder.uri}/waiting/{table}")
+        path = table_path(data_dir, table)
+        dealt = spark.read.schema(schema).parquet(path).withColumn("delivery", F.col("_metadata.row_index") % deliveries)
+        on_all_cores(dealt, path).write.partitionBy("delivery").parquet(f"{folder.uri}/waiting/{table}")
         (folder / table).create()
 
     for delivery in range(deliveries):
