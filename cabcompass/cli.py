@@ -22,6 +22,8 @@ from cabcompass.sources.parquet import sink_parquet
 
 Arguments = argparse.Namespace
 
+_INPUTS = ("source", "trips", "zones", "csv", "geojson", "data")
+
 
 def _source(spark: SparkSession, args: Arguments) -> DataFrame:
     options = dict(option.split("=", 1) for option in args.option)
@@ -55,7 +57,8 @@ def _prepare(spark: SparkSession, args: Arguments) -> None:
 
 def _prepare_files(spark: SparkSession, args: Arguments) -> None:
     """Prepare and publish the trips of CSV files, with the zones of GeoJSON files."""
-    prepare_from_files(read_numbered_lines(spark, args.csv), read_documents(spark, args.geojson), args.work, args.output)
+    lines, borders = read_numbered_lines(spark, args.csv), read_documents(spark, args.geojson)
+    prepare_from_files(lines, borders, args.work, args.output)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -154,8 +157,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _overwrites_an_input(args: Arguments) -> bool:
+    paths = {name: f"{uri.rstrip('/')}/" for name, uri in vars(args).items() if isinstance(uri, str)}
+    return "output" in paths and any(paths.get(name, "").startswith(paths["output"]) for name in _INPUTS)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if _overwrites_an_input(args):
+        parser.error("--output is replaced, so it must not hold an input")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cabcompass").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(args.master), args)

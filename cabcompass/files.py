@@ -1,7 +1,12 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a dataset's folder: part files, partition folders, markers, checksums, unfinished attempts.
+_DATASET_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+
 
 class Folder:
     """A location, addressed through the session's Hadoop settings and credentials."""
@@ -27,6 +32,17 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def require_replaceable(self) -> None:
+        """Raise `FileExistsError` if the location holds anything but an earlier dataset.
+
+        Spark's overwrite mode empties whatever folder it is given, even one named by mistake.
+        """
+        if (self / "_SUCCESS").exists():
+            return
+        foreign = [name for name in self.names() if not _DATASET_ENTRY.fullmatch(name)]
+        if foreign:
+            raise FileExistsError(f"will not replace {self.uri}: {foreign[0]} is not part of a dataset")
+
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 

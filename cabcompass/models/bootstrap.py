@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcompass.functions.rates import PAID_RATE, per_minute, trip_measures
 from cabcompass.operators.joins import broadcast_if_small, spread
-from cabcompass.sources.scratch import stage
+from cabcompass.scratch import stage
 
 CHUNK_ROWS = 1000
 
@@ -38,7 +38,9 @@ def paid_rate_intervals(
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("chunk"))))
         .select(*keys, "resample", F.col("chunk")[pick].alias("trip"))
     )
-    rates = drawn.groupBy(*keys, "resample").agg(per_minute(F.sum("trip.trip_total"), F.sum("trip.trip_seconds")).alias("rate"))
+    resampled_rate = per_minute(F.sum("trip.trip_total"), F.sum("trip.trip_seconds"))
+    rates = drawn.groupBy(*keys, "resample").agg(resampled_rate.alias("rate"))
     tail = (1 - level) / 2
-    ranges = rates.groupBy(keys).agg(F.percentile("rate", tail).alias("low"), F.percentile("rate", 1 - tail).alias("high"))
-    return ranges.join(groups, keys).select(*keys, "trips", per_minute("paid", "seconds").alias(PAID_RATE), "low", "high")
+    low, high = F.percentile("rate", tail), F.percentile("rate", 1 - tail)
+    ranges = rates.groupBy(keys).agg(low.alias("low"), high.alias("high")).join(groups, keys)
+    return ranges.select(*keys, "trips", per_minute("paid", "seconds").alias(PAID_RATE), "low", "high")

@@ -10,7 +10,7 @@ from cabcompass.functions.rates import per_minute, trip_measures
 from cabcompass.functions.times import day_number
 from cabcompass.operators.cohorts import COHORTS, DEFAULT_SCORING, Scoring
 from cabcompass.schemas import START
-from cabcompass.sources.scratch import checkpoint
+from cabcompass.scratch import checkpoint
 
 _INDEXES = range(len(COHORTS))
 
@@ -18,19 +18,22 @@ _INDEXES = range(len(COHORTS))
 def hourly_observations(pickups: DataFrame, year: int, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Each zone and clock hour of `year`: its paid rate as `target`, and each cohort's rate beforehand or 0."""
     day = F.col("day")
-    hourly = checkpoint(pickups.groupBy("name", F.to_date(START).alias("day"), F.hour(START).alias("hour")).agg(*trip_measures()))
-    hourly = hourly.withColumns({"month": F.month(day), "day_of_week": F.weekday(day), "day_of_month": F.dayofmonth(day)})
+    hours = pickups.groupBy("name", F.to_date(START).alias("day"), F.hour(START).alias("hour"))
+    calendar = {"month": F.month(day), "day_of_week": F.weekday(day), "day_of_month": F.dayofmonth(day)}
+    hourly = checkpoint(hours.agg(*trip_measures())).withColumns(calendar)
 
-    preceding = Window.partitionBy("name", "hour").orderBy(day_number(day)).rangeBetween(-7 * scoring.lookback_weeks, -1)
+    lookback_days = 7 * scoring.lookback_weeks
+    preceding = Window.partitionBy("name", "hour").orderBy(day_number(day)).rangeBetween(-lookback_days, -1)
     recent = per_minute(F.sum("paid").over(preceding), F.sum("seconds").over(preceding))
     observations = (
-        hourly.where(F.year(F.date_add(day, 7 * scoring.lookback_weeks)) >= year)
+        hourly.where(F.year(F.date_add(day, lookback_days)) >= year)
         .withColumns({"target": per_minute("paid", "seconds"), "recent": recent})
         .where((F.year(day) == year) & F.col("target").isNotNull())
     )
     for cohort, same_day in (("weekday", "day_of_week"), ("date", "day_of_month")):
         keys = ["name", "month", same_day]
-        earlier = hourly.where(F.year(day) < year).groupBy(keys).agg(per_minute(F.sum("paid"), F.sum("seconds")).alias(cohort))
+        rate = per_minute(F.sum("paid"), F.sum("seconds"))
+        earlier = hourly.where(F.year(day) < year).groupBy(keys).agg(rate.alias(cohort))
         observations = observations.join(earlier, keys, "left")
     return observations.select("target", *(F.coalesce(cohort, F.lit(0.0)).alias(cohort) for cohort in COHORTS))
 

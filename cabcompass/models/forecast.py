@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabcompass.functions.times import DAY
 from cabcompass.models.evaluated import Evaluated
 from cabcompass.schemas import START
-from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure
+from cabcompass.scratch import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,8 @@ LEVEL_DAYS = 26 * 7
 PRIOR_TRIPS = 10.0
 
 
-def _factor(seen: Column, expected: Column | float) -> Column:
-    return (F.coalesce(seen, F.lit(0)) + PRIOR_TRIPS) / (F.coalesce(F.lit(expected), F.lit(0)) + PRIOR_TRIPS)
+def _factor(seen: Column, expected: Column) -> Column:
+    return (F.coalesce(seen, F.lit(0)) + PRIOR_TRIPS) / (F.coalesce(expected, F.lit(0)) + PRIOR_TRIPS)
 
 
 def _city_forecast(city: DataFrame, began: date, total: int, first: date, last: date) -> DataFrame:
@@ -37,7 +37,8 @@ def _city_forecast(city: DataFrame, began: date, total: int, first: date, last:
     seen = city.groupBy(F.weekday(day).alias("weekday")).agg(F.sum("trips").alias("trips"))
     dates_with_weekday = F.ceil(((first - began).days - F.pmod(F.col("weekday") - began.weekday(), 7)) / 7)
     weekdays = spark.range(7, numPartitions=1).toDF("weekday").join(seen, "weekday", "left")
-    weekdays = weekdays.select("weekday", _factor(F.col("trips"), dates_with_weekday * total / (first - began).days).alias("factor"))
+    if_all_alike = dates_with_weekday * total / (first - began).days
+    weekdays = weekdays.select("weekday", _factor(F.col("trips"), if_all_alike).alias("factor"))
 
     anniversary = F.add_months(F.lit(first), -12 * years_back)
     covered_days = F.least(F.datediff(anniversary, F.lit(began)), F.lit(LEVEL_DAYS))
@@ -72,7 +73,9 @@ def forecast_pickups(pickups: DataFrame, first: date, last: date) -> Evaluated:
     day = F.col("day")
     known = day < F.lit(first)
     daily = pickups.groupBy("name", F.to_date(START).alias("day")).agg(F.count("*").alias("trips"))
-    daily, history = checkpoint_and_measure(daily, began=F.min(F.when(known, day)), total=F.sum(F.when(known, F.col("trips"))))
+    daily, history = checkpoint_and_measure(
+        daily, began=F.min(F.when(known, day)), total=F.sum(F.when(known, F.col("trips")))
+    )
     began, total = history["began"] or first - DAY, history["total"] or 1
 
     city = checkpoint(daily.where(known).groupBy(day).agg(F.sum("trips").alias("trips")))
@@ -93,6 +96,8 @@ def forecast_pickups(pickups: DataFrame, first: date, last: date) -> Evaluated:
     def squared_error(guess: str) -> Column:
         return F.avg(F.pow(F.col(guess) - F.col("actual_trips"), 2))
 
-    rows, errors = checkpoint_and_measure(rows, model=squared_error("predicted_trips"), baseline=squared_error("baseline"))
+    rows, errors = checkpoint_and_measure(
+        rows, model=squared_error("predicted_trips"), baseline=squared_error("baseline")
+    )
     log.info("mean squared error of daily pickups: model %s, baseline %s", errors["model"], errors["baseline"])
     return Evaluated(rows.drop("baseline"), errors["model"], errors["baseline"])

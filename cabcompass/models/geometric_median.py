@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.operators.joins import broadcast_if_small
-from cabcompass.sources.scratch import checkpoint_and_measure, stage
+from cabcompass.scratch import checkpoint_and_measure, stage
 
 # The solver travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,7 +105,8 @@ def geometric_medians(points: DataFrame, key: str, x: str, y: str, tolerance: fl
     weight = F.col("weight")
     spots = points.groupBy(key, F.col(x).alias("spot_x"), F.col(y).alias("spot_y")).agg(F.count("*").alias("weight"))
     spots = stage(spots, "spots")
-    guesses = spots.groupBy(key).agg(*((F.sum(weight * F.col(f"spot_{axis}")) / F.sum(weight)).alias(axis) for axis in "xy"))
+    mean_point = [(F.sum(weight * F.col(f"spot_{axis}")) / F.sum(weight)).alias(axis) for axis in "xy"]
+    guesses = spots.groupBy(key).agg(*mean_point)
 
     proven = F.col("mean_distance") <= F.col("solution.floor") * (1 + tolerance) + 10 * _NEGLIGIBLE_DISTANCE
     settled = []

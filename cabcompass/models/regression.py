@@ -24,13 +24,14 @@ def fit_linear(
     stages, inputs = [], list(numbers)
     if categories:
         names = list(categories)
-        stages.append(FeatureHasher(inputCols=names, categoricalCols=names, outputCol="_categories", numFeatures=buckets))
+        hasher = FeatureHasher(inputCols=names, categoricalCols=names, outputCol="_categories", numFeatures=buckets)
+        stages.append(hasher)
         inputs.append("_categories")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
-    stages.append(
-        LinearRegression(featuresCol="_features", labelCol=label, regParam=penalty, standardization=False, solver="normal")
+    regression = LinearRegression(
+        featuresCol="_features", labelCol=label, regParam=penalty, standardization=False, solver="normal"
     )
-    return Pipeline(stages=stages).fit(rows.select(label, *numbers, *categories))
+    return Pipeline(stages=[*stages, regression]).fit(rows.select(label, *numbers, *categories))
 
 
 def with_prediction(model: PipelineModel, rows: DataFrame, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cabcompass.functions.times import time_literal
 from cabcompass.models.evaluated import Evaluated
 from cabcompass.models.regression import fit_linear, with_prediction
 from cabcompass.schemas import DROPOFF, PICKUP, START
-from cabcompass.sources.scratch import stage
+from cabcompass.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -106,8 +106,9 @@ def predict(kind: TripModel, model_folder: str, trips: DataFrame) -> DataFrame:
 def train_and_test(kind: TripModel, trips: DataFrame, train_before: datetime, model_folder: str) -> Evaluated:
     """Fit on the trips that start before `train_before`, save the model, and predict the others with the saved copy.
 
-    The baseline always predicts the training median. Without any plausible trip to learn from, no
-    model is saved and the baseline stands in; without any training trip at all, that is 0.
+    `model_folder` must be new. The baseline always predicts the training median. Without any
+    plausible trip to learn from, no model is saved and the baseline stands in; without any
+    training trip at all, that is 0.
     """
     target, numbers, categories = F.col(kind.target), kind.numbers(), kind.categories()
     flags = {"earlier": F.col(START) < time_literal(train_before), "plausible": kind.has_plausible_features()}
@@ -117,18 +118,21 @@ def train_and_test(kind: TripModel, trips: DataFrame, train_before: datetime, mo
 
     learnable = F.col("plausible") & (target > 0)
     median, ceiling, examples = training.agg(
-        F.percentile_approx(target, 0.5), F.percentile_approx(F.when(learnable, target), _TRUSTED_QUANTILE), F.count_if(learnable)
+        F.percentile_approx(target, 0.5),
+        F.percentile_approx(F.when(learnable, target), _TRUSTED_QUANTILE),
+        F.count_if(learnable),
     ).first()
     if examples:
         trusted = training.where(learnable & (target <= ceiling)).withColumn("log_target", F.log(target))
         # The penalty weighs as much as a few trips, which holds back only rarely seen categories.
         model = fit_linear(trusted, "log_target", numbers, categories, penalty=5 / examples)
-        model.write().overwrite().save(model_folder)
+        model.save(model_folder)
         predicted = _predict(kind, model_folder, held_out)
     else:
         predicted = held_out.withColumn(kind.output, F.lit(max(median or 0.0, 0.0)))
 
     predictions = predicted.select("unique_key", target, kind.output)
-    errors = predictions.agg(*(kind.error(F.abs(target - guess)) for guess in (F.col(kind.output), median or 0.0))).first()
+    guesses = F.col(kind.output), F.lit(median or 0.0)
+    errors = predictions.agg(*(kind.error(F.abs(target - guess)) for guess in guesses)).first()
     log.info("error in %s on held-out trips: model %s, baseline %s", kind.target, *errors)
     return Evaluated(predictions, *errors)

@@ -1,14 +1,15 @@
 """Scores for meter faults: readings that do not fit the trip's other readings."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.models.regression import fit_linear
+from cabcompass.scratch import stage
 from cabcompass.session import run_together
-from cabcompass.sources.scratch import stage
 
 # A trip is unusual when a reading is off by more than this many typical deviations.
 UNUSUAL_SCORE = 6.0
@@ -63,7 +64,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
     if usual.isEmpty():
         scores = {relation.name: F.lit(0.0) for relation in RELATIONS}
     else:
-        fits = [lambda relation=relation: fit_linear(usual, relation.reading, relation.follows_from) for relation in RELATIONS]
+        fits = [partial(fit_linear, usual, relation.reading, relation.follows_from) for relation in RELATIONS]
         residuals = [_residual(*fitted) for fitted in zip(RELATIONS, run_together(trips.sparkSession, *fits))]
         typical = rows.agg(*(F.percentile_approx(residual, 0.5, 1000) for residual in residuals)).first()
         scores = {
@@ -71,7 +72,8 @@ def score_trips(trips: DataFrame) -> DataFrame:
             for relation, residual, deviation in zip(RELATIONS, residuals, typical)
         }
 
-    worst = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("relation")) for name, score in scores.items()))
+    labelled = [F.struct(score.alias("score"), F.lit(name).alias("relation")) for name, score in scores.items()]
+    worst = F.greatest(*labelled)
     unusual = worst.score > UNUSUAL_SCORE
     return rows.select(
         "unique_key",

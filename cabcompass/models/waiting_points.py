@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.sources.scratch import checkpoint_and_measure
+from cabcompass.scratch import checkpoint_and_measure
 
 Point = tuple[float, float]
 

@@ -54,7 +54,8 @@ def rejected_records(records: DataFrame, zones: DataFrame, order_by: str = "inge
         F.when(~is_complete(records), "incomplete"),
         F.when(F.col("first_seq") < F.col(order_by), "duplicate"),
     )
-    judged = records.join(broadcast_if_small(repeated.drop("copies")), "unique_key", "left").withColumn("reason", reason)
+    firsts = broadcast_if_small(repeated.drop("copies"))
+    judged = records.join(firsts, "unique_key", "left").withColumn("reason", reason)
     rejected = ZoneIndex(zones.select("geometry")).join(judged, *PICKUP, "left_anti", only=F.col("reason").isNull())
     return rejected.select(
         *(records[name] for name in records.columns),
@@ -66,12 +67,13 @@ def rejected_records(records: DataFrame, zones: DataFrame, order_by: str = "inge
 def plausibility_rules(records: DataFrame) -> dict[str, Column]:
     """Whether a record breaks each rule, by name. A rule is not broken by a missing value."""
     longitude, latitude = map(F.col, PICKUP)
+    off_globe = (F.abs(latitude) > 90) | (F.abs(longitude) > 180)
     parts = F.col("fare") + F.col("tips") + F.col("extras")
     rules = {
         "no_duration": (["trip_seconds"], F.col("trip_seconds") <= 0),
         "negative_total": (["trip_total"], F.col("trip_total") < 0),
         "ends_before_start": ([START, END], F.col(END) < F.col(START)),
         "wrong_sum": (["trip_total", "fare", "tips", "extras"], F.abs(F.col("trip_total") - parts) > SUM_TOLERANCE),
-        "bad_pickup": (PICKUP, (F.abs(latitude) > 90) | (F.abs(longitude) > 180) | ((latitude == 0) & (longitude == 0))),
+        "bad_pickup": (PICKUP, off_globe | ((latitude == 0) & (longitude == 0))),
     }
     return {name: all_present(records, columns) & broken for name, (columns, broken) in rules.items()}

@@ -21,7 +21,7 @@ def _quotas(choices: DataFrame, zones: int) -> DataFrame:
     """
     whole_window = Window.partitionBy("window_start")
     queue, zone = Window.partitionBy(*_QUEUE), Window.partitionBy("window_start", "name")
-    by_gain = zone.orderBy(F.desc("final_potential"), "origin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_gain = zone.orderBy(F.desc("final_potential"), "origin").rowsBetween(Window.unboundedPreceding, 0)
     rank, applying = F.col("rank"), F.col("applying")
 
     capacity = F.ceil(F.sum(F.when(rank == 1, F.col("waiting"))).over(whole_window) / zones)

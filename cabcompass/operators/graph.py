@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.operators.joins import spread
-from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure
+from cabcompass.scratch import checkpoint, checkpoint_and_measure
 
 _EDGE = ["source", "target"]
 
@@ -29,9 +29,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     `edges` has one non-negative `cost` per pair. Each pass joins the known paths end to end, which
     doubles the legs allowed; the search is over when no best path needs all of them.
     """
-    paths = checkpoint(
-        edges.where(F.col("source") != F.col("target")).select(*_EDGE, F.col("cost").cast("bigint"), F.lit(1).alias("legs"))
-    )
+    is_loop = F.col("source") == F.col("target")
+    paths = checkpoint(edges.where(~is_loop).select(*_EDGE, F.col("cost").cast("bigint"), F.lit(1).alias("legs")))
     allowed = needed = 1
     while needed == allowed:
         allowed *= 2
@@ -39,11 +38,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             *_EDGE, *((F.col("first")[name] + F.col("second")[name]).alias(name) for name in ("cost", "legs"))
         )
         # One number orders paths by cost, then legs, which keeps the aggregation hash-based.
-        order = F.min(F.col("cost") * (allowed + 1) + F.col("legs"))
+        base = F.lit(allowed + 1)
+        least = F.min(F.col("cost") * base + F.col("legs"))
         best = (
-            paths.unionByName(chained.where(F.col("source") != F.col("target")))
+            paths.unionByName(chained.where(~is_loop))
             .groupBy(_EDGE)
-            .agg(F.call_function("div", order, F.lit(allowed + 1)).alias("cost"), (order % (allowed + 1)).cast("int").alias("legs"))
+            .agg(F.call_function("div", least, base).alias("cost"), (least % base).cast("int").alias("legs"))
         )
         paths, measured = checkpoint_and_measure(best, legs=F.max("legs"))
         needed = measured["legs"]

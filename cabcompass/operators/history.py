@@ -5,7 +5,7 @@ those totals, so the work grows with the number of trips plus the number of ques
 their product.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from cabcompass.operators.ordering import top_per_group
 from cabcompass.operators.scoring import after_travel, best_first, blended_columns, cohort_rates
 from cabcompass.operators.timeline import representative_time, resolution_seconds, trailing_sums
 from cabcompass.schemas import START
-from cabcompass.sources.scratch import checkpoint_and_measure
+from cabcompass.scratch import checkpoint_and_measure
 
 _EARLIER_YEAR_COHORTS = ("weekday", "date")
 
@@ -27,9 +27,8 @@ def _periods(day: Column, weekday: Column, blocks: list[Column]) -> Column:
     """Explode a day into the `cohort` and `period` under which trips and questions meet."""
     month = F.month(day) * 100
     periods = [("weekday", month + weekday), ("date", month + F.dayofmonth(day)), *(("recent", b) for b in blocks)]
-    return F.inline(
-        F.array([F.struct(F.lit(name).alias("cohort"), period.cast("bigint").alias("period")) for name, period in periods])
-    )
+    rows = [F.struct(F.lit(name).alias("cohort"), period.cast("bigint").alias("period")) for name, period in periods]
+    return F.inline(F.array(rows))
 
 
 class ZoneHistory:
@@ -48,7 +47,8 @@ class ZoneHistory:
         daily = self.totals.groupBy("name", F.to_date("as_of").alias("day")).agg(*summed_measures())
         periods = _periods(day, trip_weekday(day, scoring.weekday_mode), [self._block(day), self._block(day) + 1])
         by_period = daily.select("name", F.year(day).alias("year"), *MEASURES, periods)
-        self._by_period = broadcast_if_small(by_period.groupBy("cohort", "period", "name", "year").agg(*summed_measures()))
+        by_period = by_period.groupBy("cohort", "period", "name", "year").agg(*summed_measures())
+        self._by_period = broadcast_if_small(by_period)
 
     def potential_at(self, times: DataFrame) -> DataFrame:
         """For each distinct `as_of`, the `revenue_potential` and `cohort_rows` of every zone in a cohort."""
@@ -85,7 +85,8 @@ class ZoneHistory:
         """Per day and zone that may be in one of its cohorts, the rates and trips of the two earlier-year cohorts."""
         day, cohort = F.col("day"), F.col("cohort")
         asked = days.select(day, _periods(day, F.weekday(day), [self._block(day)]))
-        met = asked.join(self._by_period, ["cohort", "period"]).where((cohort == "recent") | (F.col("year") < F.year(day)))
+        counts = (cohort == "recent") | (F.col("year") < F.year(day))
+        met = asked.join(self._by_period, ["cohort", "period"]).where(counts)
         measures = met.groupBy(day, "name").agg(
             F.sum(F.when(cohort == "recent", 0).otherwise(F.col("trips"))).alias("earlier_trips"),
             *(

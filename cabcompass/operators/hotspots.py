@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.operators.graph import connected_components
-from cabcompass.sources.scratch import checkpoint_and_measure
+from cabcompass.scratch import checkpoint_and_measure
 
 # Half of a cell's eight neighbours; the other half finds the cell from its own side.
 _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -27,8 +27,10 @@ def dense_areas(points: DataFrame, x: str, y: str, cells_per_degree: int) -> Dat
     touching = dense.select(F.col("node").alias("source"), F.explode(around).alias("target")).join(
         dense.select(F.col("node").alias("target")), "target", "left_semi"
     )
-    members = dense.join(connected_components(touching), "node", "left").withColumn("hotspot", F.coalesce("component", "node"))
-    hotspots = members.groupBy("hotspot").agg(F.count("*").alias("hotspot_cells"), F.sum("trips").alias("hotspot_trips"))
+    linked = dense.join(connected_components(touching), "node", "left")
+    members = linked.withColumn("hotspot", F.coalesce("component", "node"))
+    totals = F.count("*").alias("hotspot_cells"), F.sum("trips").alias("hotspot_trips")
+    hotspots = members.groupBy("hotspot").agg(*totals)
     return members.join(hotspots, "hotspot").select(
         cell_x,
         cell_y,

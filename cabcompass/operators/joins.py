@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cabcompass.functions.missing import named
+from cabcompass.scratch import checkpoint_and_measure
 from cabcompass.session import shuffle_partitions
-from cabcompass.sources.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.cabcompass.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.functions.geo import EARTH_RADIUS_KM, GlobeGrid
+from cabcompass.functions.rates import trip_measures
 from cabcompass.functions.times import slot_number
 from cabcompass.operators.joins import spread
 from cabcompass.operators.nearest import with_cells_in_reach, with_own_cell
@@ -18,7 +19,8 @@ _BUCKET = ["_slot", "_row", "_column"]
 
 def _unit_vector(prefix: str, longitude: str, latitude: str) -> dict[str, Column]:
     east, north = F.radians(longitude), F.radians(latitude)
-    return {f"{prefix}x": F.cos(north) * F.cos(east), f"{prefix}y": F.cos(north) * F.sin(east), f"{prefix}z": F.sin(north)}
+    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+    return {prefix + axis: value for axis, value in axes.items()}
 
 
 def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span: timedelta) -> DataFrame:
@@ -40,7 +42,7 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
     )
     questions = with_cells_in_reach(questions, grid, "longitude", "latitude", km)
 
-    pickups = trips.groupBy(START, *PICKUP, "taxi_id").agg(F.count("*").alias("trips"), F.sum("trip_total").alias("paid"))
+    pickups = trips.groupBy(START, *PICKUP, "taxi_id").agg(*trip_measures())
     pickups = with_own_cell(pickups, grid, *PICKUP).withColumns(
         {"_slot": slot_number(F.col(START), span), **_unit_vector("_at_", *PICKUP)}
     )
@@ -53,7 +55,11 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
         pickups.join(questions.hint("merge"), _BUCKET)
         .where(in_time & in_range)
         .groupBy(_QUESTION)
-        .agg(F.sum("trips").alias("trips"), F.count_distinct("taxi_id").alias("taxis"), F.sum("paid").alias("total_paid"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.count_distinct("taxi_id").alias("taxis"),
+            F.sum("paid").alias("total_paid"),
+        )
     )
     counted = {name: F.coalesce(name, F.lit(0)) for name in ("trips", "taxis", "total_paid")}
     return requests.join(answers, _QUESTION, "left").withColumns(counted).select("request_id", *counted)

@@ -9,7 +9,7 @@ from cabcompass.functions.missing import is_finite
 from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.operators.spatial import ZoneIndex
-from cabcompass.sources.scratch import checkpoint
+from cabcompass.scratch import checkpoint
 
 # Zones whose distances from a point differ by no more than this many degrees are equally near.
 ZONE_TIE_DEGREES = 1e-9
@@ -67,7 +67,8 @@ def reverse_geocode(points: DataFrame, places: DataFrame, longitude: str, latitu
     by_cell = broadcast_if_small(_places_by_cell(places, grid, max_km))
 
     def remoteness(place: Column) -> Column:
-        return haversine(place.longitude - F.col(longitude), place.latitude - F.col(latitude), place.cosine * F.col("_cosine"))
+        east, north = place.longitude - F.col(longitude), place.latitude - F.col(latitude)
+        return haversine(east, north, place.cosine * F.col("_cosine"))
 
     least = F.array_min("_remoteness")
     km = haversine_to_km(least)
@@ -109,7 +110,7 @@ def _distances_to_borders(points: DataFrame, zones: DataFrame, zone_id: str, x:
     extent = max(east - west, north - south, ZONE_TIE_DEGREES) if west is not None else 1.0
 
     def square(per_side: int) -> Column:
-        column, row = (F.floor((at - F.lit(low)) / extent * per_side) for at, low in ((edge.x1, west), (edge.y1, south)))
+        column, row = (F.floor(offset / extent * per_side) for offset in (edge.x1 - west, edge.y1 - south))
         return row * (per_side + 1) + column
 
     def box(level: str) -> Column:
@@ -124,7 +125,8 @@ def _distances_to_borders(points: DataFrame, zones: DataFrame, zone_id: str, x:
 
     edges = edges.withColumns({"_tile": square(_TILES_PER_SIDE), "_patch": square(_TILES_PER_SIDE**2)})
     tiles = edges.groupBy("_tile").agg(box("_tile")).agg(F.collect_list("box"))
-    patches = edges.groupBy("_tile", "_patch").agg(box("_patch")).groupBy("_tile").agg(F.collect_list("box").alias("_boxes"))
+    patches = edges.groupBy("_tile", "_patch").agg(box("_patch"))
+    patches = patches.groupBy("_tile").agg(F.collect_list("box").alias("_boxes"))
 
     within, opened = _boxes_worth_opening("_boxes", x, y)
 
@@ -146,8 +148,9 @@ def nearest_zone(points: DataFrame, zones: DataFrame, point_id: str, zone_id: st
     shapes = zones.select(zone_id, "geometry")
     located = points.select(point_id, x, y).where(is_finite(F.col(x)) & is_finite(F.col(y)))
     index = ZoneIndex(shapes)
-    close_by = index.candidates(located, x, y).select(*located.columns, zone_id, index.distance(x, y).alias("_distance"))
-    outside = index.candidates(located, x, y, "left_anti", where=index.distance(x, y) == 0)
+    distance = index.distance(x, y)
+    close_by = index.candidates(located, x, y).select(*located.columns, zone_id, distance.alias("_distance"))
+    outside = index.candidates(located, x, y, "left_anti", where=distance == 0)
     distances = (
         close_by.unionByName(_distances_to_borders(outside, shapes, zone_id, F.col(x), F.col(y)))
         .groupBy(point_id, zone_id)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.operators.joins import broadcast_if_small
-from cabcompass.sources.scratch import stage
+from cabcompass.scratch import stage
 
 # Up to this many leading rows, a page is cheaper to find with a top-k heap than by numbering all rows.
 TOP_K_LIMIT = 10_000

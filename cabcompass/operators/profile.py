@@ -14,7 +14,7 @@ from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.missing import all_present, is_present, named, value_or_null
 from cabcompass.operators.ordering import with_position
 from cabcompass.operators.quantiles import exact_quantiles
-from cabcompass.sources.scratch import checkpoint_and_measure
+from cabcompass.scratch import checkpoint_and_measure
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -75,7 +75,8 @@ def missing_by_step(df: DataFrame, steps: Sequence[tuple[Sequence[str], Sequence
     """
     failed_at = [F.when(~all_present(df, required), step) for step, (required, _) in enumerate(steps)]
     missing = F.array([F.count("*") - F.count(value_or_null(df, name)) for name in df.columns])
-    by_fate = df.groupBy(F.coalesce(*failed_at).alias("failed_at")).agg(F.count("*").alias("rows"), missing.alias("missing"))
+    fates = df.groupBy(F.coalesce(*failed_at).alias("failed_at"))
+    by_fate = fates.agg(F.count("*").alias("rows"), missing.alias("missing"))
     no_rows = df.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
 
     positions = F.lit([[df.columns.index(name) for name in left] for _, left in steps])
@@ -135,7 +136,10 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _per_column(
         df,
         df.columns,
-        lambda name: [F.count_distinct(value_or_null(df, name)).alias("distinct_count"), F.count("*").alias("row_count")],
+        lambda name: [
+            F.count_distinct(value_or_null(df, name)).alias("distinct_count"),
+            F.count("*").alias("row_count"),
+        ],
     )
 
 
@@ -172,7 +176,8 @@ def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and `value` as text, with its `frequency` and its `rank` from 1 in the column."""
     counts = _long_form(df, columns, "string").groupBy("position", "value").agg(F.count("*").alias("frequency"))
     ranked = with_position(counts, [F.desc("frequency"), "value"], "rank", within=["position"])
-    return ranked.select(_column_name(columns).alias("column_name"), "value", "frequency", (F.col("rank") + 1).alias("rank"))
+    rank = (F.col("rank") + 1).alias("rank")
+    return ranked.select(_column_name(columns).alias("column_name"), "value", "frequency", rank)
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -184,7 +189,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     fingerprint = F.xxhash64(*columns)
     candidates = df.select(fingerprint.alias("fingerprint")).freqItems(["fingerprint"], min_share / 2).first()[0]
     is_candidate = fingerprint.isin(candidates)
-    counts = df.groupBy(is_candidate.alias("_candidate"), *(F.when(is_candidate, F.col(name)).alias(name) for name in columns))
+    candidate_values = [F.when(is_candidate, F.col(name)).alias(name) for name in columns]
+    counts = df.groupBy(is_candidate.alias("_candidate"), *candidate_values)
     counts, measured = checkpoint_and_measure(counts.agg(F.count("*").alias("frequency")), rows=F.sum("frequency"))
     rows = measured["rows"] or 0
     frequent = counts.where(F.col("_candidate") & (F.col("frequency") / max(rows, 1) >= min_share))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.operators.joins import broadcast_if_small
-from cabcompass.sources.scratch import stage
+from cabcompass.scratch import stage
 
 
 def value_distribution(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:

@@ -105,7 +105,8 @@ def union_cohorts(frames: Mapping[str, DataFrame]) -> DataFrame:
 def blend_rides(rate_tables: Mapping[str, DataFrame], weights: Weights) -> DataFrame:
     """The weighted total of the cohorts' ride rates; null if all of them are."""
     weighted = {
-        cohort: apply_weight(rate_tables[cohort], RIDE_RATE, weight, "weighted") for cohort, weight in zip(COHORTS, weights)
+        cohort: apply_weight(rate_tables[cohort], RIDE_RATE, weight, "weighted")
+        for cohort, weight in zip(COHORTS, weights)
     }
     return union_cohorts(weighted).groupBy("name").agg(F.sum("weighted").alias(TOTAL_RIDES))
 

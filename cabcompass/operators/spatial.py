@@ -45,9 +45,12 @@ class ZoneIndex:
         `how` is a join type. Rows for which `only` is false match no zone.
         """
         inside = self.strictly_inside(x, y)
-        return self.candidates(points, x, y, how, inside if only is None else only & inside).drop("_edges", "_continues")
+        matched = self.candidates(points, x, y, how, inside if only is None else only & inside)
+        return matched.drop("_edges", "_continues")
 
-    def candidates(self, points: DataFrame, x: str, y: str, how: str = "inner", where: Column | None = None) -> DataFrame:
+    def candidates(
+        self, points: DataFrame, x: str, y: str, how: str = "inner", where: Column | None = None
+    ) -> DataFrame:
         """Pair each point with the zones that have a stretch around it, for the tests below to be applied to."""
         in_stretch = (
             (self._band(F.col(y)) == F.col("_band"))
@@ -114,7 +117,11 @@ class ZoneIndex:
                 F.collect_list(edge).alias("_edges"),
                 F.sum(((edge.y1 <= middle) & (middle < edge.y2)).cast("int")).alias("crossings"),
             )
-            .withColumns({"_continues": F.sum("crossings").over(eastwards) % 2 == 1, "next": F.lead(west).over(eastwards)})
+            .select(
+                "*",
+                (F.sum("crossings").over(eastwards) % 2 == 1).alias("_continues"),
+                F.lead(west).over(eastwards).alias("next"),
+            )
         )
         interior = F.struct(east.alias("_west"), F.col("next").alias("_east"), F.lit(None).alias("_edges"))
         stretches = F.inline(F.array(F.struct(west, east, "_edges"), F.when(F.col("_continues"), interior)))

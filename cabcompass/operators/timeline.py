@@ -163,6 +163,7 @@ def next_within(
     events = probes.withColumn("_time", F.col(probe_time)).withColumn("_slot", slot)
     events = events.unionByName(earliest, allowMissingColumns=True)
     backwards = _so_far([key, "_slot"], F.desc("_time"), F.col("_fact").isNotNull())
-    answered = events.withColumn("_next", F.last("_fact", ignorenulls=True).over(backwards)).where(F.col("_fact").isNull())
+    upcoming = F.last("_fact", ignorenulls=True).over(backwards)
+    answered = events.withColumn("_next", upcoming).where(F.col("_fact").isNull())
     soon_enough = F.when(F.col("_next")[fact_order[0]] <= F.col(probe_time) + span, F.col("_next"))
     return answered.withColumn("_next", soon_enough).select(*probes.columns, "_next.*")

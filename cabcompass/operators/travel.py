@@ -43,7 +43,8 @@ def origin_destination_pairs(centroids: DataFrame, origins: DataFrame | None = N
         )
 
     strips = shuffle_partitions(centroids.sparkSession)
-    starts = side(centroids if origins is None else origins, "origin").withColumn("_strip", F.pmod(F.hash("origin"), strips))
+    starts = side(centroids if origins is None else origins, "origin")
+    starts = starts.withColumn("_strip", F.pmod(F.hash("origin"), strips))
     ends = side(centroids, "destination").withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
     return starts.hint("shuffle_hash").join(ends, "_strip").drop("_strip")
 
@@ -54,7 +55,8 @@ def between_named_zones(responses: DataFrame) -> DataFrame:
 
 def with_duration_text(responses: DataFrame) -> DataFrame:
     """Replace the JSON `response` with its `duration_text`."""
-    return responses.withColumn("duration_text", evaluated_once(route_duration_text(F.col("response")))).drop("response")
+    text = evaluated_once(route_duration_text(F.col("response")))
+    return responses.withColumn("duration_text", text).drop("response")
 
 
 def with_travel_minutes(responses: DataFrame, duration_mode: str = "units") -> DataFrame:

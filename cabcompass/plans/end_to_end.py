@@ -7,15 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabcompass.files import Ledger
 from cabcompass.operators.cohorts import DEFAULT_SCORING, Scoring
 from cabcompass.plans.defaults import AS_OF, EXTRACT_END, EXTRACT_START, ORIGIN
 from cabcompass.plans.extract import export_time_range, range_label
 from cabcompass.plans.prepare import run_preparation
 from cabcompass.plans.recommend import recommend
+from cabcompass.scratch import scratch_folder
 from cabcompass.sources.csv import read_export
-from cabcompass.sources.files import Ledger
 from cabcompass.sources.parquet import sink_parquet
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.sources.tables import read_table
 
 log = logging.getLogger(__name__)

@@ -14,8 +14,8 @@ from cabcompass.operators.ordering import top_per_group
 from cabcompass.operators.scoring import best_first, blended_columns, cohort_measures, cohort_rates
 from cabcompass.operators.trips import zone_pickups
 from cabcompass.plans.defaults import AS_OF, SEED
+from cabcompass.scratch import scratch_folder
 from cabcompass.sources.parquet import sink_parquet
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.sources.tables import read_table
 
 LOOKUP_WEEK = (date(2023, 10, 16), date(2023, 10, 22))
@@ -35,7 +35,8 @@ def store_potential_lookup(history: ZoneHistory, first_day: date, last_day: date
     times = every_hour(spark, datetime.combine(first_day, time(0, 30)), datetime.combine(last_day, time(23, 30)))
     # The bare times go in too, so that a day that no longer has any scores is replaced as well.
     rows = history.potential_at(times).unionByName(times, allowMissingColumns=True)
-    stored = sink_parquet(rows.withColumn("date", F.to_date("as_of")), destination, ["date"], keep_other_partitions=True)
+    dated = rows.withColumn("date", F.to_date("as_of"))
+    stored = sink_parquet(dated, destination, ["date"], keep_other_partitions=True)
     return stored.where(F.col("date").between(first_day, last_day) & F.col("name").isNotNull()).drop("date")
 
 
@@ -46,12 +47,14 @@ def backtest(history: ZoneHistory, first: datetime, last: datetime) -> DataFrame
     chosen = top_per_group(scored, ["as_of"], best_first("revenue_potential"), 1)
 
     hour_before = slot_start(F.col("as_of") - timedelta(microseconds=1), HOUR)
-    takings = history.totals.groupBy(hour_before.alias("as_of"), F.col("name").alias("zone")).agg(F.sum("paid").alias("paid"))
+    hours = history.totals.groupBy(hour_before.alias("as_of"), F.col("name").alias("zone"))
+    takings = hours.agg(F.sum("paid").alias("paid"))
     realised = F.max(F.when(F.col("zone") == F.col("name"), F.col("paid")))
     return (
         chosen.join(takings, "as_of", "left")
         .groupBy("as_of", "name", "revenue_potential")
-        .agg(F.coalesce(realised, F.lit(0.0)).alias("realised_total"), F.coalesce(F.max("paid"), F.lit(0.0)).alias("best_total"))
+        .agg(realised.alias("realised_total"), F.max("paid").alias("best_total"))
+        .na.fill(0.0, ["realised_total", "best_total"])
     )
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcompass.errors import ReconciliationError
-from cabcompass.functions.times import month_start, to_utc
+from cabcompass.files import Folder, Ledger
+from cabcompass.functions.times import DAY, month_start, to_utc
 from cabcompass.operators.ordering import head, ordered_page, with_position
 from cabcompass.plans.defaults import EXTRACT_END, EXTRACT_START, PAGE_ROWS, PREVIEW_ROWS
 from cabcompass.schemas import START
+from cabcompass.scratch import scratch_folder
 from cabcompass.sources.csv import read_export, sink_csv
-from cabcompass.sources.files import Ledger
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.sources.tables import read_table, scan_time_range
 
 log = logging.getLogger(__name__)
@@ -55,22 +55,17 @@ class ResumableExport:
         finished = self._ledger.entries()
         return datetime.strptime(finished[-1].split("-")[1], _LABEL_FORMAT) if finished else self.start
 
-    def run(self, batch_span: timedelta = timedelta(days=30), max_batches: int | None = None, fresh: bool = False) -> bool:
+    def run(self, batch_span: timedelta = 30 * DAY, max_batches: int | None = None, fresh: bool = False) -> bool:
         """Export the outstanding batches, at most `max_batches` of them, and say whether all are done.
 
         Older output is replaced if it is of another time range, or if `fresh` is set.
         """
         if batch_span <= timedelta():
             raise ValueError("batch_span must be positive")
-        if fresh or not self._ledger.entries():
-            sink_csv(self.source.limit(0).withColumn("batch", F.lit("")), self.destination, partition_by=("batch",))
-        low, written = self.exported_until(), 0
+        low, written = self.start if fresh else self.exported_until(), 0
         while low < self.end and written != max_batches:
             high = min(low + batch_span, self.end)
-            label = range_label(low, high)
-            sink_csv(scan_time_range(self.source, START, low, high), self._batch_folder(label))
-            self._ledger.record(label)
-            log.info("exported trips from %s up to %s", low, high)
+            self._export_batch(low, high)
             low, written = high, written + 1
         if low < self.end:
             return False
@@ -82,6 +77,18 @@ class ResumableExport:
         folders = [self._batch_folder(label) for label in self._ledger.entries()]
         return read_export(self.source.sparkSession, folders, self.source.schema) if folders else self.source.limit(0)
 
+    def _export_batch(self, low: datetime, high: datetime) -> None:
+        rows, label = scan_time_range(self.source, START, low, high), range_label(low, high)
+        if low == self.start:
+            # Written as the only partition of the whole dataset, the first batch replaces older output.
+            first = rows.withColumn("batch", F.lit(f"{low:{_LABEL_FORMAT}}"))
+            sink_csv(first, self.destination, partition_by=("batch",))
+            Folder(rows.sparkSession, self._batch_folder(label)).create()
+        else:
+            sink_csv(rows, self._batch_folder(label))
+        self._ledger.record(label)
+        log.info("exported trips from %s up to %s", low, high)
+
     def _batch_folder(self, label: str) -> str:
         return f"{self.destination}/batch={label.split('-')[0]}"
 
@@ -104,11 +111,10 @@ def extract_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_trips_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month of an export that was stopped after its first batch and then resumed."""
-    arguments = (read_table(spark, data_dir, "taxi_trips"), EXTRACT_START, EXTRACT_END, scratch_folder(spark, "extract"))
-    year = timedelta(days=365)
-    ResumableExport(*arguments).run(year, max_batches=1)
-    resumed = ResumableExport(*arguments)
-    resumed.run(year)
+    source, folder = read_table(spark, data_dir, "taxi_trips"), scratch_folder(spark, "extract")
+    ResumableExport(source, EXTRACT_START, EXTRACT_END, folder).run(365 * DAY, max_batches=1)
+    resumed = ResumableExport(source, EXTRACT_START, EXTRACT_END, folder)
+    resumed.run(365 * DAY)
     return (
         resumed.read()
         .groupBy(month_start(F.col(START)).alias("start_month"))

@@ -10,7 +10,7 @@ from cabcompass.operators.quantiles import exact_quantiles
 from cabcompass.operators.spatial import ZoneIndex
 from cabcompass.operators.travel import PAIR, travel_times
 from cabcompass.schemas import DROPOFF, PICKUP
-from cabcompass.sources.scratch import checkpoint
+from cabcompass.scratch import checkpoint
 from cabcompass.sources.tables import read_table
 
 # How often a taxi takes its next fare where it dropped off, instead of moving elsewhere.
@@ -22,7 +22,8 @@ def with_end_zones(trips: DataFrame, zones: DataFrame, label: str, keep_unzoned_
     """One row per trip, pickup zone (`source`) and dropoff zone (`target`), each given by its `label` column."""
     index = ZoneIndex(zones.select(label, "geometry"))
     picked_up = index.join(trips, *PICKUP).withColumnRenamed(label, "source")
-    return index.join(picked_up, *DROPOFF, "left" if keep_unzoned_dropoffs else "inner").withColumnRenamed(label, "target")
+    how = "left" if keep_unzoned_dropoffs else "inner"
+    return index.join(picked_up, *DROPOFF, how).withColumnRenamed(label, "target")
 
 
 def flow_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def transitions(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def driving_times(trips: DataFrame, zones: DataFrame, responses: DataFrame) -> DataFrame:
     """The median and 90th percentile of metered minutes between named zones, beside the routed minutes."""
     between = with_end_zones(trips.where(F.col("trip_seconds") > 0), zones.where(F.col("name").isNotNull()), "name")
-    once = between.select("unique_key", "trip_seconds", "source", "target").distinct().toDF("unique_key", "seconds", *PAIR)
+    drives = between.select("unique_key", "trip_seconds", "source", "target")
+    once = drives.distinct().toDF("unique_key", "seconds", *PAIR)
     observed = exact_quantiles(once, PAIR, F.col("seconds") / 60, {"median_minutes": 0.5, "p90_minutes": 0.9})
     return travel_times(observed, responses).select(
         *PAIR,
@@ -83,7 +85,9 @@ def value_of_next_fares(moves: DataFrame, fares: int = FARES_AHEAD) -> DataFrame
 
     for _ in range(fares):
         values = onward.groupBy(F.col("source").alias("cartodb_id")).agg(
-            F.sum("trips").alias("trips"), mean(F.col("paid"), "expected_paid"), mean(F.col("seconds") / 60, "expected_minutes")
+            F.sum("trips").alias("trips"),
+            mean(F.col("paid"), "expected_paid"),
+            mean(F.col("seconds") / 60, "expected_minutes"),
         )
         onward = moves.join(values.drop("trips").withColumnRenamed("cartodb_id", "target"), "target", "left")
     return values.withColumn("paid_per_minute", F.try_divide("expected_paid", "expected_minutes"))

@@ -3,7 +3,8 @@
 from cabcompass.plans.shared_sql import CLEAN, ROUTES, containment, statement
 
 _BOTH_ENDS = """
-    SELECT pickup_longitude, pickup_latitude FROM clean UNION ALL SELECT dropoff_longitude, dropoff_latitude FROM clean"""
+    SELECT pickup_longitude, pickup_latitude FROM clean
+    UNION ALL SELECT dropoff_longitude, dropoff_latitude FROM clean"""
 
 _ENDS = f"""{CLEAN}, {containment(_BOTH_ENDS)}, ends AS (
     SELECT unique_key, trip_total, trip_seconds, pickup.zone_id AS source, dropoff.zone_id AS target
@@ -60,7 +61,8 @@ MULTI_FARE_ZONE_VALUE = statement(
     "after_0 AS (SELECT cartodb_id, 0.0::DOUBLE AS expected_paid, 0.0::DOUBLE AS expected_minutes FROM zones)",
     *(
         f"""after_{fares} AS (
-            SELECT source AS cartodb_id, count(*) AS trips, avg(trip_total + coalesce(later.expected_paid, 0)) AS expected_paid,
+            SELECT source AS cartodb_id, count(*) AS trips,
+                avg(trip_total + coalesce(later.expected_paid, 0)) AS expected_paid,
                 avg(trip_seconds / 60 + coalesce(later.expected_minutes, 0)) AS expected_minutes
             FROM moves LEFT JOIN after_{fares - 1} AS later ON later.cartodb_id = target GROUP BY source)"""
         for fares in range(1, 6)

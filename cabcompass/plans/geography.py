@@ -40,7 +40,8 @@ def audit_zone_matches(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     status = F.when(F.col("zone_count") > 1, "overlap").when(F.col("on_border"), "border").otherwise("outside")
-    return matched.where(F.col("zone_count") != 1).select(*PICKUP, status.alias("status"), "zone_count", "trips", "total_paid")
+    mismatched = matched.where(F.col("zone_count") != 1)
+    return mismatched.select(*PICKUP, status.alias("status"), "zone_count", "trips", "total_paid")
 
 
 def pickup_density(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -107,9 +108,12 @@ def locate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return origin_zones(read_table(spark, data_dir, "driver_requests"), read_table(spark, data_dir, "zones"))
 
 
-def pickups_near_requests(spark: SparkSession, data_dir: str, km: float = NEARBY_KM, span: timedelta = HOUR) -> DataFrame:
+def pickups_near_requests(
+    spark: SparkSession, data_dir: str, km: float = NEARBY_KM, span: timedelta = HOUR
+) -> DataFrame:
     """For each request, the fares that began nearby shortly before it."""
-    return recent_pickups_nearby(read_table(spark, data_dir, "driver_requests"), _clean_trips(spark, data_dir), km, span)
+    requests = read_table(spark, data_dir, "driver_requests")
+    return recent_pickups_nearby(requests, _clean_trips(spark, data_dir), km, span)
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ ZONE_PICKUP_DENSITY = statement(
     CLEAN,
     pickups_held("clean"),
     f"""means AS (
-        SELECT zone_id, count(*) AS pickups, avg(x) AS x, avg(y) AS y FROM clean JOIN holds ON {AT_PICKUP} GROUP BY zone_id)""",
+        SELECT zone_id, count(*) AS pickups, avg(x) AS x, avg(y) AS y
+        FROM clean JOIN holds ON {AT_PICKUP} GROUP BY zone_id)""",
     """placed AS (
         SELECT zone_id, pickups,
             count_if((y1 > y) <> (y2 > y) AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1 AS centroid_inside
@@ -86,6 +87,7 @@ PICKUPS_NEAR_REQUESTS = statement(
         SELECT request_id, fares.taxi_id AS taxi, trip_total
         FROM located JOIN fares ON trip_start_timestamp > as_of - INTERVAL 1 HOUR AND trip_start_timestamp <= as_of
         WHERE {km_between("longitude", "latitude", "pickup_longitude", "pickup_latitude")} <= 2)""",
-    """SELECT request_id, count(taxi) AS trips, count(DISTINCT taxi) AS taxis, coalesce(sum(trip_total), 0) AS total_paid
+    """SELECT request_id, count(taxi) AS trips, count(DISTINCT taxi) AS taxis,
+        coalesce(sum(trip_total), 0) AS total_paid
     FROM requests LEFT JOIN near USING (request_id) GROUP BY request_id""",
 )

@@ -11,8 +11,8 @@ from cabcompass.operators.cleaning import clean_trips
 from cabcompass.operators.trips import one_row_per_trip, with_readable_times, zone_pickups
 from cabcompass.plans.defaults import SEED
 from cabcompass.schemas import PICKUP
+from cabcompass.scratch import scratch_folder, stage
 from cabcompass.sources.parquet import sink_parquet
-from cabcompass.sources.scratch import scratch_folder, stage
 from cabcompass.sources.tables import read_table
 
 TRAIN_BEFORE = datetime(2023, 5, 1)
@@ -30,21 +30,26 @@ def store_waiting_points(trips: DataFrame, count: int, seed: int, destination: s
     )
 
 
+def _held_out_predictions(kind: trip_models.TripModel, trips: DataFrame) -> DataFrame:
+    folder = f"{scratch_folder(trips.sparkSession, 'models')}/{kind.target}"
+    return trip_models.train_and_test(kind, trips, TRAIN_BEFORE, folder).predictions
+
+
 def predict_trip_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving time of the later trips, predicted from their start time and end points."""
-    trips = clean_trips(read_table(spark, data_dir, "taxi_trips"))
-    return trip_models.train_and_test(trip_models.TripSeconds(), trips, TRAIN_BEFORE, scratch_folder(spark, "model")).predictions
+    return _held_out_predictions(trip_models.TripSeconds(), clean_trips(read_table(spark, data_dir, "taxi_trips")))
 
 
 def predict_trip_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the later trips pay, predicted from where and when they begin."""
     trips = with_readable_times(one_row_per_trip(read_table(spark, data_dir, "zoned_trips")))
-    return trip_models.train_and_test(trip_models.TripTotal(), trips, TRAIN_BEFORE, scratch_folder(spark, "model")).predictions
+    return _held_out_predictions(trip_models.TripTotal(), trips)
 
 
 def forecast_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily pickups for a month, forecast from the time before it."""
-    return forecast.forecast_pickups(zone_pickups(read_table(spark, data_dir, "zoned_trips")), *FORECAST_DAYS).predictions
+    pickups = zone_pickups(read_table(spark, data_dir, "zoned_trips"))
+    return forecast.forecast_pickups(pickups, *FORECAST_DAYS).predictions
 
 
 def cluster_waiting_points(spark: SparkSession, data_dir: str, count: int = WAITING_POINTS) -> DataFrame:

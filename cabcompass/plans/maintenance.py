@@ -7,15 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabcompass.files import Ledger
 from cabcompass.operators.cleaning import clean_trips, complete_records, incomplete_records
 from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.operators.spatial import ZoneIndex
 from cabcompass.schemas import CLEAN_TRIP_SCHEMA, ID, PICKUP, START, TEXT, TIME, TRIP_UPDATE_SCHEMA, fields
+from cabcompass.scratch import scratch_folder
 from cabcompass.session import run_together
 from cabcompass.sources.batches import KeyedTable
-from cabcompass.sources.files import Ledger
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,11 @@ class TripStore:
             .withColumns({"outcome": outcome, "previous_start": F.col("stored")[START]})
         )
         turned_away = dedup_keep_first(incomplete_records(updates), ["update_id"], ["arrived_at"])
-        run_together(updates.sparkSession, lambda: self.trips.append(changes), lambda: self.quarantine.append(turned_away))
+        run_together(
+            updates.sparkSession,
+            lambda: self.trips.append(changes),
+            lambda: self.quarantine.append(turned_away),
+        )
 
 
 class DailyZoneTotals:

@@ -7,8 +7,8 @@ from cabcompass.operators import profile
 from cabcompass.operators.cleaning import POSITION_CHECKS, complete_records, drop_missing
 from cabcompass.operators.trips import zone_pickups
 from cabcompass.schemas import AREA_COLUMNS, PICKUP, START
+from cabcompass.scratch import scratch_folder
 from cabcompass.sources.parquet import sink_parquet
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.sources.tables import read_table
 
 CATEGORY_COLUMNS = ("unique_key", "taxi_id", "company", "payment_type")

@@ -29,13 +29,33 @@ _STEPS = [
     (IS_COMPLETE, _KEPT_COLUMNS),
 ]
 
+_ARCHIVE_TYPES = {
+    **{name: "string" if name in TIME_COLUMNS else _TYPES[name] for name in CLEAN_COLUMNS},
+    "geometry": "binary",
+    "index_right": "bigint",
+    "name": "string",
+    "cartodb_id": "bigint",
+    "created_at": "timestamp",
+    "updated_at": "timestamp",
+    "__index_level_0__": "bigint",
+}
+
+
+def _column_summary(table: str, types: dict[str, str]) -> str:
+    is_filled = {"string": "{} <> ''", "double": "NOT isnan({})"}
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS column_name, {position} AS position, '{data_type}' AS data_type,
+            count(*) FILTER ({is_filled.get(data_type, "{} IS NOT NULL").format(name)}) AS filled_count,
+            count(*) AS row_count, {len(types)} AS column_count FROM {table}"""
+        for position, (name, data_type) in enumerate(types.items())
+    )
+
+
 PROFILE_SHAPE = "SELECT count(*) AS row_count, 22 AS column_count FROM taxi_trips"
 
-PROFILE_COLUMNS = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, {position} AS position, '{_TYPES[name]}' AS data_type,
-        count(*) FILTER ({present(name)}) AS filled_count, count(*) AS row_count, 22 AS column_count FROM taxi_trips"""
-    for position, name in enumerate(_RAW_COLUMNS)
-)
+PROFILE_COLUMNS = _column_summary("taxi_trips", {name: _TYPES[name] for name in _RAW_COLUMNS})
+
+PROFILE_ARCHIVE_COLUMNS = _column_summary("zoned_trips", _ARCHIVE_TYPES)
 
 PROFILE_NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, count(*) FILTER (NOT {present(name)}) AS missing_count FROM taxi_trips"

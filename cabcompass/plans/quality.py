@@ -12,8 +12,8 @@ from cabcompass.operators.ordering import with_position
 from cabcompass.operators.profile import value_counts
 from cabcompass.plans.defaults import SEED
 from cabcompass.schemas import TRIP_SCHEMA
+from cabcompass.scratch import scratch_folder
 from cabcompass.sources.parquet import sink_parquet
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.sources.tables import read_table, require_columns
 
 log = logging.getLogger(__name__)

@@ -31,7 +31,8 @@ QUARANTINE_REJECTED_TRIPS = statement(
 
 VALIDATE_TRIPS = statement(
     f"""readings AS (
-        SELECT * REPLACE ({", ".join(f"{value_or_null(name)} AS {name}" for name in NUMBER_COLUMNS)}) FROM taxi_trips)""",
+        SELECT * REPLACE ({", ".join(f"{value_or_null(name)} AS {name}" for name in NUMBER_COLUMNS)})
+        FROM taxi_trips)""",
     """rules AS (
         SELECT nullif(company, '') AS company, trip_seconds <= 0 AS a, trip_total < 0 AS b,
             trip_end_timestamp < trip_start_timestamp AS c, abs(trip_total - (fare + tips + extras)) > 0.005 AS d,
@@ -56,7 +57,8 @@ DUPLICATE_TRIP_KEYS = statement(
 MOST_REPEATED_TRIP_COPIES = statement(
     COMPLETE,
     f"""SELECT ingest_seq, row_number() OVER (ORDER BY ingest_seq)::INT AS copy_no, {CLEAN_LIST} FROM complete
-    WHERE unique_key = (SELECT unique_key FROM complete GROUP BY unique_key ORDER BY count(*) DESC, unique_key LIMIT 1)""",
+    WHERE unique_key = (
+        SELECT unique_key FROM complete GROUP BY unique_key ORDER BY count(*) DESC, unique_key LIMIT 1)""",
 )
 
 DEDUP_KEEP_FIRST = statement(CLEAN, "SELECT * FROM clean")

@@ -19,8 +19,8 @@ from cabcompass.operators.trips import for_analysis, in_named_zones, with_readab
 from cabcompass.plans.defaults import AS_OF, ORIGIN
 from cabcompass.plans.routes import complete_travel_times
 from cabcompass.schemas import START
+from cabcompass.scratch import checkpoint, checkpoint_and_measure, scratch_folder, stage
 from cabcompass.session import run_together
-from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure, scratch_folder, stage
 from cabcompass.sources.tables import read_table, scratch_database, sink_table, sink_tables
 
 log = logging.getLogger(__name__)
@@ -118,7 +118,8 @@ def best_zone_per_origin(
 ) -> DataFrame:
     """The best zone from every origin at one time, with the `message` for the taxi."""
     revenue = score.zone_potential(zone_pickups(prepared), as_of, scoring)
-    scores = score.final_potential(revenue, saved_travel_times(responses, scoring.duration_mode), scoring.horizon_minutes)
+    travel = saved_travel_times(responses, scoring.duration_mode)
+    scores = score.final_potential(revenue, travel, scoring.horizon_minutes)
     best = top_per_group(scores.where(F.col("final_potential").isNotNull()), ["origin"], score.best_first(), 1)
     message = format_recommendation(F.col("name"), F.col("final_potential"))
     return best.select("origin", "name", "travel_minutes", "final_potential", message.alias("message"))
@@ -126,7 +127,8 @@ def best_zone_per_origin(
 
 def build_adviser(prepared: DataFrame, responses: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> ZoneAdviser:
     """Reduce the trips and the saved responses to what it takes to answer any request."""
-    return ZoneAdviser(ZoneHistory(zone_pickups(prepared), scoring), saved_travel_times(responses, scoring.duration_mode))
+    history = ZoneHistory(zone_pickups(prepared), scoring)
+    return ZoneAdviser(history, saved_travel_times(responses, scoring.duration_mode))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -142,7 +144,9 @@ def recommend_zone(spark: SparkSession, data_dir: str, origin: str = ORIGIN, as_
     return recommend(*_inputs(spark, data_dir), origin, as_of, database=scratch_database(spark)).ranking
 
 
-def recommend_zone_legacy(spark: SparkSession, data_dir: str, origin: str = ORIGIN, as_of: datetime = AS_OF) -> DataFrame:
+def recommend_zone_legacy(
+    spark: SparkSession, data_dir: str, origin: str = ORIGIN, as_of: datetime = AS_OF
+) -> DataFrame:
     """The ranking with a shifted weekday, an open-ended recent period and first-word durations."""
     return recommend(*_inputs(spark, data_dir), origin, as_of, LEGACY_SCORING).ranking
 
@@ -157,7 +161,8 @@ def build_cohort_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def build_rate_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Money and rides per trip minute for each cohort and zone, from the stored rate tables."""
-    pickups = zone_pickups(read_table(spark, data_dir, "zoned_trips")).select("name", START, "trip_seconds", "trip_total")
+    pickups = zone_pickups(read_table(spark, data_dir, "zoned_trips"))
+    pickups = pickups.select("name", START, "trip_seconds", "trip_total")
     rates = store_rate_tables(_split_cohorts(pickups, as_of, DEFAULT_SCORING), scratch_database(spark))
     return score.union_cohorts(rates[PAID_RATE]).join(score.union_cohorts(rates[RIDE_RATE]), ["cohort", "name"])
 

@@ -13,7 +13,7 @@ from cabcompass.operators.quantiles import exact_quantiles
 from cabcompass.operators.timeline import sessions, with_previous
 from cabcompass.operators.trips import in_named_zones, one_row_per_trip, with_readable_times, zone_pickups
 from cabcompass.schemas import END, START
-from cabcompass.sources.scratch import checkpoint_and_measure
+from cabcompass.scratch import checkpoint_and_measure
 from cabcompass.sources.tables import read_table
 
 # A taxi that is empty for longer than this is taken to be off duty.
@@ -104,7 +104,7 @@ def shifts(trips: DataFrame, gap: timedelta = OFF_DUTY_GAP) -> DataFrame:
 
 def waits_before_pickup(archive: DataFrame, longest: timedelta = OFF_DUTY_GAP) -> DataFrame:
     """Per zone and hour of day, the mean and median minutes from a taxi's previous dropoff to its pickup."""
-    trips = with_readable_times(one_row_per_trip(archive), [START, END]).select("taxi_id", START, END, "unique_key", "name")
+    trips = with_readable_times(one_row_per_trip(archive), [START, END])
     ordered = with_previous(trips, "taxi_id", [START, END, "unique_key"], END, "previous_end")
     idle = F.col(START) - F.col("previous_end")
     counted = in_named_zones(ordered).where(idle.between(timedelta(), longest)).withColumn("start_hour", F.hour(START))

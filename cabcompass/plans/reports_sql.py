@@ -65,8 +65,8 @@ TAXI_SHIFTS = statement(
     """numbered AS (
         SELECT *, sum(opens::INT) OVER (PARTITION BY taxi_id ORDER BY trip_start_timestamp, ingest_seq) AS shift
         FROM marked)""",
-    """SELECT taxi_id, min(trip_start_timestamp) AS shift_start, max(trip_end_timestamp) AS shift_end, count(*) AS trips,
-        sum(trip_total) AS total_paid, sum(trip_seconds) AS busy_seconds,
+    """SELECT taxi_id, min(trip_start_timestamp) AS shift_start, max(trip_end_timestamp) AS shift_end,
+        count(*) AS trips, sum(trip_total) AS total_paid, sum(trip_seconds) AS busy_seconds,
         total_paid / nullif(epoch(shift_end - shift_start) / 3600, 0) AS paid_per_hour
     FROM numbered GROUP BY taxi_id, shift""",
 )
@@ -78,6 +78,7 @@ WAIT_FOR_NEXT_FARE = statement(
             epoch(trip_start_timestamp - lag(trip_end_timestamp) OVER (
                 PARTITION BY taxi_id ORDER BY trip_start_timestamp, trip_end_timestamp, unique_key)) / 60 AS minutes
         FROM archived_trips WHERE trip_start_timestamp IS NOT NULL AND trip_end_timestamp IS NOT NULL)""",
-    """SELECT name, start_hour, count(*) AS waits, avg(minutes) AS mean_wait_minutes, median(minutes) AS median_wait_minutes
+    """SELECT name, start_hour, count(*) AS waits, avg(minutes) AS mean_wait_minutes,
+        median(minutes) AS median_wait_minutes
     FROM gaps WHERE name IS NOT NULL AND minutes BETWEEN 0 AND 120 GROUP BY ALL""",
 )

@@ -15,10 +15,10 @@ from cabcompass.operators.joins import broadcast_if_small, spread
 from cabcompass.operators.routing import CallPolicy, Router, StraightLineRouter, call_router
 from cabcompass.operators.timeline import asof_join
 from cabcompass.operators.travel import PAIR
+from cabcompass.scratch import checkpoint, checkpoint_and_measure, scratch_folder, stage
 from cabcompass.session import run_together
 from cabcompass.sources.batches import BatchLog
 from cabcompass.sources.parquet import sink_parquet
-from cabcompass.sources.scratch import checkpoint, checkpoint_and_measure, scratch_folder, stage
 from cabcompass.sources.tables import read_table, read_table_to_parse
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,8 @@ REQUEST_OPTIONS = {"mode": "driving", "departure_time": "now"}
 
 def store_travel_matrix(pairs: DataFrame, responses: DataFrame, destination: str) -> DataFrame:
     """Store the pairs with a saved travel time in `matrix` below `destination`, and the others in `unrouted`."""
-    timed = checkpoint(travel.travel_times(pairs.select(PAIR), responses).select(*PAIR, "travel_minutes", "response_id"))
+    timed = travel.travel_times(pairs, responses)
+    timed = checkpoint(timed.select(*PAIR, "travel_minutes", "response_id"))
     routed = F.col("travel_minutes").isNotNull()
     matrix, _ = run_together(
         pairs.sparkSession,
@@ -112,9 +113,10 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call's duration in minutes, beside the legacy reading of only its first word."""
-    calls = travel.with_duration_text(read_table_to_parse(spark, data_dir, "route_log")).select("call_id", "duration_text")
+    calls = travel.with_duration_text(read_table_to_parse(spark, data_dir, "route_log"))
     text = F.col("duration_text")
-    return calls.distinct().withColumns(
+    once = calls.select("call_id", text).distinct()
+    return once.withColumns(
         {"travel_minutes": duration_minutes(text), "first_word_minutes": duration_minutes(text, "first_token")}
     )
 
@@ -137,7 +139,8 @@ def fetch_missing_routes(spark: SparkSession, data_dir: str, router: Router | No
 
 def request_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past request, the travel times that were known when it was made."""
-    return travel_times_known_at(read_table(spark, data_dir, "driver_requests"), read_table_to_parse(spark, data_dir, "route_log"))
+    requests = read_table(spark, data_dir, "driver_requests")
+    return travel_times_known_at(requests, read_table_to_parse(spark, data_dir, "route_log"))
 
 
 def fastest_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ IS_COMPLETE = " AND ".join(present(name) for name in CLEAN_COLUMNS)
 COMPLETE = f"complete AS (SELECT ingest_seq, {CLEAN_LIST} FROM taxi_trips WHERE {IS_COMPLETE})"
 FIRST_PER_KEY = "QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY ingest_seq) = 1"
 CLEAN = f"{COMPLETE}, clean AS (SELECT * FROM complete {FIRST_PER_KEY})"
-COMPLETE_UPDATES = f"complete_updates AS (SELECT DISTINCT update_id, {CLEAN_LIST} FROM trip_updates WHERE {IS_COMPLETE})"
+COMPLETE_UPDATES = f"""complete_updates AS (
+    SELECT DISTINCT update_id, {CLEAN_LIST} FROM trip_updates WHERE {IS_COMPLETE})"""
 
 ARCHIVE = f"""archive AS (
     SELECT * REPLACE ({utc_time("trip_start_timestamp")} AS trip_start_timestamp,
@@ -111,7 +112,8 @@ def timed(responses: str) -> str:
     )
     return rf"""timed AS (
         SELECT *,
-            CASE WHEN regexp_matches(duration_text, '\d+ *(day|hour|min)s?\b') THEN ({amounts})::INT END AS travel_minutes,
+            CASE WHEN regexp_matches(duration_text, '\d+ *(day|hour|min)s?\b')
+                THEN ({amounts})::INT END AS travel_minutes,
             try_cast(regexp_extract(duration_text, '^(\d+)( |$)', 1) AS INT) AS first_word_minutes
         FROM (
             SELECT *, CASE WHEN json_valid(response)

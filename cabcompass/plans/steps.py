@@ -16,14 +16,15 @@ from cabcompass.operators.cleaning import POSITION_CHECKS, complete_records, dro
 from cabcompass.operators.cohorts import DEFAULT_SCORING, LEGACY_SCORING, Scoring, cohort_filters
 from cabcompass.operators.dedup import duplicate_keys
 from cabcompass.operators.nearest import reverse_geocode
+from cabcompass.operators.ordering import head
 from cabcompass.operators.spatial import join_point_in_polygon
 from cabcompass.operators.trips import cast_timestamps, for_analysis, with_readable_times, zone_pickups
 from cabcompass.plans.defaults import AS_OF, ORIGIN
 from cabcompass.plans.geography import ADDRESS_RANGE_KM
 from cabcompass.schemas import AREA_COLUMNS, END, PICKUP, START, TRIP_COLUMNS, TRIP_SCHEMA
+from cabcompass.scratch import checkpoint, scratch_folder
 from cabcompass.sources.csv import read_export, sink_csv
 from cabcompass.sources.parquet import publish_dataset, sink_parquet
-from cabcompass.sources.scratch import checkpoint, scratch_folder
 from cabcompass.sources.tables import read_table, read_table_to_parse, scratch_database, sink_table
 
 _ARCHIVE_KEY = ("unique_key", "index_right")
@@ -66,7 +67,8 @@ def pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row with every zone that holds its pickup."""
-    zoned = join_point_in_polygon(read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "zones"), *PICKUP)
+    records, zones = (read_table(spark, data_dir, table) for table in ("taxi_trips", "zones"))
+    zoned = join_point_in_polygon(records, zones, *PICKUP)
     return zoned.select("ingest_seq", "cartodb_id", "name", "created_at", "updated_at")
 
 
@@ -80,6 +82,11 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zoned_trips").drop("geometry")
 
 
+def archive_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first few prepared trips, in the order in which they were tagged."""
+    return head(archive(spark, data_dir), rows, ["__index_level_0__", *_ARCHIVE_KEY])
+
+
 def published_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """A checked copy of the prepared trips."""
     return publish_dataset(archive(spark, data_dir), scratch_folder(spark, "published"))
@@ -98,7 +105,8 @@ def start_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year, month, day and hour by which each archived row is put into cohorts."""
     parts = {"start_year": F.year, "start_month": F.month, "start_day": F.dayofmonth, "start_hour": F.hour}
-    return typed_times(spark, data_dir).select(*_ARCHIVE_KEY, *(part(START).alias(name) for name, part in parts.items()))
+    columns = [part(START).alias(name) for name, part in parts.items()]
+    return typed_times(spark, data_dir).select(*_ARCHIVE_KEY, *columns)
 
 
 def zone_pickup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +171,11 @@ def ride_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's paid rates beside their share of the blend."""
     rates = _per_cohort(spark, data_dir, scoring.paid_per_minute)
-    return scoring.union_cohorts(
-        {cohort: scoring.apply_weight(rates[cohort], PAID_RATE, weight, "weighted") for cohort, weight in zip(rates, _WEIGHTS)}
-    )
+    weighted = {
+        cohort: scoring.apply_weight(rates[cohort], PAID_RATE, weight, "weighted")
+        for cohort, weight in zip(rates, _WEIGHTS)
+    }
+    return scoring.union_cohorts(weighted)
 
 
 def paid_shares_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +218,8 @@ def routes_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def minutes_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driving minutes from the origin to every zone; null where there is no route."""
     pairs = routes_from_origin(spark, data_dir)
-    return travel.travel_times(pairs, read_table(spark, data_dir, "route_responses")).select(*travel.PAIR, "travel_minutes")
+    timed = travel.travel_times(pairs, read_table(spark, data_dir, "route_responses"))
+    return timed.select(*travel.PAIR, "travel_minutes")
 
 
 def scores_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:

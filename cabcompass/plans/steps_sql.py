@@ -22,7 +22,8 @@ def _from_rates(select: str) -> str:
 def _from_calls(columns: str) -> str:
     return statement(
         timed("route_log"),
-        f"SELECT call_id, called_at, origin, destination, {columns} FROM timed JOIN (SELECT call_id FROM route_log) USING (call_id)",
+        f"""SELECT call_id, called_at, origin, destination, {columns}
+        FROM timed JOIN (SELECT call_id FROM route_log) USING (call_id)""",
     )
 
 
@@ -44,6 +45,7 @@ PICKUP_ZONES = STORED_PICKUP_ZONES = statement(
 )
 
 ARCHIVE = PUBLISHED_ARCHIVE = "SELECT * EXCLUDE (geometry) FROM zoned_trips"
+ARCHIVE_PREVIEW = f"{ARCHIVE} ORDER BY __index_level_0__, unique_key, index_right LIMIT 5"
 TYPED_TIMES = statement(
     shared.ARCHIVE, "SELECT unique_key, index_right, trip_start_timestamp, trip_end_timestamp FROM archive"
 )
@@ -52,7 +54,8 @@ START_CALENDAR_PARTS = f"""
     SELECT unique_key, index_right, year(began)::INT AS start_year, month(began)::INT AS start_month,
         day(began)::INT AS start_day, hour(began)::INT AS start_hour
     FROM (SELECT *, trip_start_timestamp AS began FROM ({TYPED_TIMES}))"""
-ZONE_PICKUP_POSITIONS = "SELECT name AS zone, pickup_longitude AS longitude, pickup_latitude AS latitude FROM zoned_trips"
+ZONE_PICKUP_POSITIONS = """
+    SELECT name AS zone, pickup_longitude AS longitude, pickup_latitude AS latitude FROM zoned_trips"""
 
 RECENT_COHORT = STORED_RECENT_COHORT = _cohort("recent")
 LEGACY_RECENT_COHORT = _cohort("recent", legacy=True)
@@ -64,7 +67,9 @@ PAID_RATES = STORED_PAID_RATES = statement(
     PICKUPS, f"SELECT name, {shared.PAID_RATE} AS avg_paid_per_minute FROM pickups GROUP BY name"
 )
 RIDE_RATES = statement(PICKUPS, f"SELECT name, {shared.RIDE_RATE} AS avg_rides_per_minute FROM pickups GROUP BY name")
-WEIGHTED_PAID_RATES = _from_rates("SELECT cohort, name, paid AS avg_paid_per_minute, paid * weight AS weighted FROM rates")
+WEIGHTED_PAID_RATES = _from_rates(
+    "SELECT cohort, name, paid AS avg_paid_per_minute, paid * weight AS weighted FROM rates"
+)
 PAID_SHARES_BY_COHORT = _from_rates(
     """SELECT name, coalesce(sum(paid * weight) FILTER (cohort = 'recent'), 0) AS weighted_recent,
         coalesce(sum(paid * weight) FILTER (cohort = 'weekday'), 0) AS weighted_weekday,
@@ -95,7 +100,8 @@ REQUEST_POSITION_TEXTS = statement(
 REQUEST_ADDRESSES = statement(
     REQUESTS,
     nearest_places("SELECT longitude, latitude FROM requests"),
-    "SELECT request_id, place_id, address, distance_km FROM requests LEFT JOIN nearest ON x = longitude AND y = latitude",
+    """SELECT request_id, place_id, address, distance_km
+    FROM requests LEFT JOIN nearest ON x = longitude AND y = latitude""",
 )
 
 CALL_DURATION_TEXTS = _from_calls("duration_text")

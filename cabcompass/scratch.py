@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cabcompass.sources.files import Folder
+from cabcompass.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -5,14 +5,15 @@ Writing a batch therefore costs what it changes, not the size of the table. A ta
 at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cabcompass.files import Folder
 from cabcompass.operators.joins import broadcast_if_small
-from cabcompass.sources.files import Folder
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 _BATCH_NO = "_batch_no"
@@ -27,7 +28,7 @@ class BatchLog:
         self._folder = Folder(spark, path)
 
     def last_batch_no(self) -> int | None:
-        return max(self._committed(_SNAPSHOT) + self._committed(_BATCH), default=None)
+        return max(self._latest(_SNAPSHOT) + self._latest(_BATCH), default=None)
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, replacing a half-written attempt. A committed batch is left as it is.
@@ -43,7 +44,7 @@ class BatchLog:
 
     def changes_after(self, batch_no: int) -> DataFrame:
         """The rows of all later batches."""
-        return self._scan(_BATCH, self._committed(_BATCH, after=batch_no)).drop(_BATCH_NO)
+        return self._scan(_BATCH, list(self._committed(_BATCH, after=batch_no))).drop(_BATCH_NO)
 
     def read(self) -> DataFrame:
         return self.changes_after(-1)
@@ -51,15 +52,22 @@ class BatchLog:
     def _part(self, kind: str, number: int) -> Folder:
         return self._folder / f"{kind}-{number:010d}"
 
-    def _committed(self, kind: str, after: int = -1) -> list[int]:
+    def _is_committed(self, kind: str, number: int) -> bool:
+        return (self._part(kind, number) / "_SUCCESS").exists()
+
+    def _committed(self, kind: str, after: int = -1) -> Iterator[int]:
+        """The numbers of the committed parts, newest first."""
         numbers = [int(name.split("-")[1]) for name in self._folder.names() if name.startswith(f"{kind}-")]
-        return [number for number in numbers if number > after and (self._part(kind, number) / "_SUCCESS").exists()]
+        return (number for number in reversed(numbers) if number > after and self._is_committed(kind, number))
+
+    def _latest(self, kind: str) -> list[int]:
+        return list(islice(self._committed(kind), 1))
 
     def _commit(self, kind: str, number: int, rows: DataFrame) -> None:
-        part = self._part(kind, number)
-        if not (part / "_SUCCESS").exists():
-            writer = rows.to(self.schema).withColumn(_BATCH_NO, F.lit(number).cast("bigint")).write
-            writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(part.uri)
+        if not self._is_committed(kind, number):
+            numbered = rows.to(self.schema).withColumn(_BATCH_NO, F.lit(number).cast("bigint"))
+            writer = numbered.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(self._part(kind, number).uri)
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH_NO, LongType())])
@@ -90,7 +98,7 @@ class KeyedTable(BatchLog):
         super().write(batch_no, rows)
         _, batches = self._live_parts()
         if len(batches) >= self.compact_after:
-            self._commit(_SNAPSHOT, batches[-1], self.read())
+            self._commit(_SNAPSHOT, max(batches), self.read())
 
     def read(self) -> DataFrame:
         """The current rows. The snapshot is not shuffled while the changed keys fit a broadcast."""
@@ -115,8 +123,8 @@ class KeyedTable(BatchLog):
         return self._newest(versions)
 
     def _live_parts(self) -> tuple[list[int], list[int]]:
-        snapshot = self._committed(_SNAPSHOT)[-1:]
-        return snapshot, self._committed(_BATCH, after=max(snapshot, default=-1))
+        snapshot = self._latest(_SNAPSHOT)
+        return snapshot, list(self._committed(_BATCH, after=max(snapshot, default=-1)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH_NO)))

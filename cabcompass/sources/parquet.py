@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cabcompass.errors import ReconciliationError
+from cabcompass.files import Folder
 from cabcompass.sources.tables import require_columns
 
 
@@ -17,6 +18,7 @@ def sink_parquet(
     folder gets neither a sliver from every task nor one task for all of its rows. With
     `keep_other_partitions`, only the partitions that `df` has rows for are replaced.
     """
+    Folder(df.sparkSession, path).require_replaceable()
     gathered = df.hint("rebalance", *partition_by) if partition_by and gather else df
     (
         gathered.write.mode("overwrite")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabcompass.errors import SchemaMismatch
+from cabcompass.files import Folder
 from cabcompass.functions.times import to_utc
+from cabcompass.scratch import scratch_folder
 from cabcompass.session import run_together
-from cabcompass.sources.files import Folder
-from cabcompass.sources.scratch import scratch_folder
 
 _BYTES_WORTH_A_TASK = 64 << 10
 _BYTES_PER_SPLIT = 16 << 20

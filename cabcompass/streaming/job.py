@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabcompass.scratch import checkpoint
 from cabcompass.session import temporary_settings
-from cabcompass.sources.scratch import checkpoint
+
+MAX_BYTES_PER_BATCH = 32 << 30
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,9 +19,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, schema: StructType, max_bytes_per_batch: int = 32 << 30) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The rows of Parquet files as they appear anywhere below `inbox`."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
     # By default, a file that is a week older than the newest one seen would be skipped.
     return reader.option("maxFileAge", "36500d").parquet(inbox)
 

@@ -13,8 +13,8 @@ from cabcompass.operators.travel import PAIR, between_named_zones, centroid_meas
 from cabcompass.operators.trips import cast_timestamps, in_named_zones, zone_pickups
 from cabcompass.plans.defaults import AS_OF
 from cabcompass.schemas import ROUTE_CALL_SCHEMA, START, ZONED_PICKUP_SCHEMA
+from cabcompass.scratch import scratch_folder
 from cabcompass.sources.batches import KeyedTable
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.streaming.job import StreamJob
 from cabcompass.streaming.replay import replay
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.sources.files import Folder
-from cabcompass.sources.scratch import scratch_folder
+from cabcompass.files import Folder
+from cabcompass.scratch import scratch_folder
 from cabcompass.sources.tables import on_all_cores, table_path
 from cabcompass.streaming.job import StreamJob
 
@@ -21,7 +21,8 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     folder = Folder(spark, scratch_folder(spark, "replay"))
     for table, schema in job.inputs.items():
         path = table_path(data_dir, table)
-        dealt = spark.read.schema(schema).parquet(path).withColumn("delivery", F.col("_metadata.row_index") % deliveries)
+        rows = spark.read.schema(schema).parquet(path)
+        dealt = rows.withColumn("delivery", F.col("_metadata.row_index") % deliveries)
         on_all_cores(dealt, path).write.partitionBy("delivery").parquet(f"{folder.uri}/waiting/{table}")
         (folder / table).create()
 
@@ -30,5 +31,6 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
             files = folder / f"waiting/{table}/delivery={delivery}"
             if files.exists():
                 files.move_to(folder / f"{table}/{delivery}")
-        job.catch_up(*((folder / table).uri for table in job.inputs), state_partitions=spark.sparkContext.defaultParallelism)
+        inboxes = [(folder / table).uri for table in job.inputs]
+        job.catch_up(*inboxes, state_partitions=spark.sparkContext.defaultParallelism)
     return job.result()

@@ -11,9 +11,9 @@ from cabcompass.operators.history import ZoneAdviser
 from cabcompass.operators.timeline import next_within
 from cabcompass.plans.recommend import build_adviser
 from cabcompass.schemas import ID, REQUEST_SCHEMA, START, TEXT, TIME, fields
+from cabcompass.scratch import checkpoint, scratch_folder
 from cabcompass.session import run_together
 from cabcompass.sources.batches import BatchLog, KeyedTable
-from cabcompass.sources.scratch import checkpoint, scratch_folder
 from cabcompass.sources.tables import read_table
 from cabcompass.streaming.job import StreamJob
 from cabcompass.streaming.replay import replay
@@ -93,7 +93,8 @@ class RequestPickups(StreamJob):
         new_requests = batch.where(F.col("request_id").isNotNull())
         requests = checkpoint(reopened.select(request).unionByName(new_requests.select(request)).distinct())
         starts = self._starts.lookup(slots(requests, 1), in_period).drop("slot")
-        self._outcomes.write(batch_no, next_within(requests, starts, "taxi_id", "as_of", [START, "ingest_seq"], self.patience))
+        outcomes = next_within(requests, starts, "taxi_id", "as_of", [START, "ingest_seq"], self.patience)
+        self._outcomes.write(batch_no, outcomes)
 
     def result(self) -> DataFrame:
         wait = seconds_between(F.col("as_of"), F.col(START)).alias("wait_seconds")

@@ -1,7 +1,7 @@
 """Streams of incoming trips: loading CSV lines, preparing trips, and watching for late deliveries."""
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,10 @@ from cabcompass.schemas import (
     TRIP_UPDATE_SCHEMA,
     fields,
 )
+from cabcompass.scratch import scratch_folder
 from cabcompass.session import run_together
 from cabcompass.sources import csv_lines
 from cabcompass.sources.batches import BatchLog, KeyedTable
-from cabcompass.sources.scratch import scratch_folder
 from cabcompass.sources.tables import read_table
 from cabcompass.streaming.job import StreamJob
 from cabcompass.streaming.replay import replay
@@ -48,14 +48,16 @@ class CsvIngest(StreamJob):
         return csv_lines.parse_lines(lines)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        writes = [partial(table.write, batch_no, batch.where(F.col("status") == status)) for status, table in self.tables.items()]
+        writes = [
+            partial(table.write, batch_no, batch.where(F.col("status") == status))
+            for status, table in self.tables.items()
+        ]
         run_together(self.spark, *writes)
 
     def result(self) -> DataFrame:
         """A ledger with one row per line."""
-        ledger = self.tables[csv_lines.LOADED].read().withColumn("status", F.lit(csv_lines.LOADED))
-        for status in (csv_lines.QUARANTINED, csv_lines.SKIPPED):
-            ledger = ledger.unionByName(self.tables[status].read().withColumn("status", F.lit(status)), allowMissingColumns=True)
+        parts = [table.read().withColumn("status", F.lit(status)) for status, table in self.tables.items()]
+        ledger = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return ledger.select("line_no", "status", "unique_key", START, "trip_total")
 
 
@@ -124,7 +126,9 @@ class LateDeliveryWatch(StreamJob):
             )
         )
         run_together(
-            self.spark, lambda: self.late_updates.write(batch_no, batch.where(late)), lambda: self._days.write(batch_no, days)
+            self.spark,
+            lambda: self.late_updates.write(batch_no, batch.where(late)),
+            lambda: self._days.write(batch_no, days),
         )
 
     def result(self) -> DataFrame:

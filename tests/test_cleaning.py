@@ -75,9 +75,11 @@ def test_an_empty_result_replaces_earlier_output_and_is_still_counted(spark, tmp
 
 def test_rezoning_sets_trips_without_a_zone_aside(spark, tmp_path):
     schema = "unique_key string, index_right bigint, name string, pickup_longitude double, pickup_latitude double"
-    archive = frame(spark, schema, [("a", 2, "East", 1, 1), ("a", 1, "West", 1, 1), ("b", 1, "West", 3, 1), ("c", 1, None, 9, 9)])
+    rows = [("a", 2, "East", 1, 1), ("a", 1, "West", 1, 1), ("b", 1, "West", 3, 1), ("c", 1, None, 9, 9)]
+    archive = frame(spark, schema, rows)
     rezoned = rezone(archive, two_zones(spark), str(tmp_path))
-    assert rows_of(rezoned, "unique_key", "name", "moved") == [("a", "West", False), ("b", "East", True), ("c", None, False)]
+    expected = [("a", "West", False), ("b", "East", True), ("c", None, False)]
+    assert rows_of(rezoned, "unique_key", "name", "moved") == expected
     assert rows_of(spark.read.parquet(str(tmp_path / "unzoned")), "unique_key") == [("c",)]
 
 
@@ -88,7 +90,8 @@ def test_lost_and_repeated_keys_are_noticed(records):
 
 
 def test_copies_are_compared_by_value(spark, as_if_large):
-    records = raw_trips(spark, trip(tips=0.0), trip(tips=-0.0), trip("b"), trip("b", tips=2.0, company="cabs"), trip("c"))
+    alike, different = [trip(tips=0.0), trip(tips=-0.0)], [trip("b"), trip("b", tips=2.0, company="cabs")]
+    records = raw_trips(spark, *alike, *different, trip("c"))
     compared = dedup.compare_copies(complete_records(records), "unique_key", "ingest_seq")
     assert rows_of(compared) == [("a", 2, 1, 1, 2, ""), ("b", 2, 2, 3, 4, "company,tips")]
 
@@ -125,7 +128,8 @@ def test_implausible_records_are_stored_with_their_rules(spark, tmp_path):
         trip(company=None, pickup_latitude=0.0, pickup_longitude=0.0),
         trip(trip_total=NAN, pickup_latitude=NAN, pickup_longitude=500.0),
     )
-    assert rows_of(check_plausibility(records, str(tmp_path))) == [(None, 2, 1, 1, 0, 1, 1, 2), ("Cabs", 2, 0, 0, 0, 0, 0, 0)]
+    report = check_plausibility(records, str(tmp_path))
+    assert rows_of(report) == [(None, 2, 1, 1, 0, 1, 1, 2), ("Cabs", 2, 0, 0, 0, 0, 0, 0)]
     assert rows_of(spark.read.parquet(str(tmp_path)), "ingest_seq", "broken_rules") == [
         (2, ["no_duration", "negative_total", "wrong_sum"]),
         (3, ["bad_pickup"]),

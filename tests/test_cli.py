@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from cabcompass.cli import main
 from cabcompass.plans import prepare_sql, recommend_sql
@@ -23,9 +24,16 @@ def test_real_files_are_prepared_and_published(spark, tiny_data_dir, tmp_path):
         (tmp_path / "geojson" / file["file_name"]).write_text(file["body"] or "")
     main(["prepare-files", *(f"--{name}={tmp_path / name}" for name in ("csv", "geojson", "work", "output"))])
     published = spark.read.parquet(str(tmp_path / "output")).drop("line_no", "cartodb_id", "created_at", "updated_at")
-    assert_matches_sql(published, f"SELECT * EXCLUDE (line_no) FROM ({prepare_sql.PREPARE_TRIPS_FROM_FILES})", tiny_data_dir)
+    expected = f"SELECT * EXCLUDE (line_no) FROM ({prepare_sql.PREPARE_TRIPS_FROM_FILES})"
+    assert_matches_sql(published, expected, tiny_data_dir)
 
 
 def test_a_named_query_can_be_stored(spark, tiny_data_dir, tmp_path):
     main(["query", "plans.extract.first_trips", "--data", tiny_data_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == 100
+
+
+def test_an_input_cannot_be_the_output(capsys):
+    with pytest.raises(SystemExit):
+        main(["publish", "--trips", "/data/trips/part-0.parquet", "--output", "/data/trips/"])
+    assert "must not hold an input" in capsys.readouterr().err

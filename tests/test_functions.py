@@ -70,7 +70,8 @@ def test_only_complete_json_has_a_duration(spark):
 
 
 def test_coordinates_are_plain_decimals_that_read_back_exactly(spark):
-    expected = {43.25: "43.25,-140.0", 0.0: "0.0,-140.0", 1e-7: "0.0000001,-140.0", 1 / 3: f"{1 / 3},-140.0", None: None}
+    latitudes = {43.25: "43.25", 0.0: "0.0", 1e-7: "0.0000001", 1 / 3: str(1 / 3)}
+    expected = {latitude: f"{text},-140.0" for latitude, text in latitudes.items()} | {None: None}
     check(spark, "double", lambda latitude: format_coordinates(latitude, F.lit(-140.0)), expected)
 
 

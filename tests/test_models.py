@@ -38,8 +38,9 @@ def check_model(kind, trips, unknown_columns, best_ratio, folder):
     assert errors[0] <= best_ratio * errors[1]
     assert [tested.model_error, tested.baseline_error] == pytest.approx(errors, rel=0.01)
 
-    changed = trip_models.train_and_test(kind, change_held_out(trips, unknown_columns), TRAIN_BEFORE, str(folder / "model"))
-    assert list(changed.predictions.orderBy("unique_key").toPandas()[kind.output]) == pytest.approx(list(found[kind.output]))
+    changed = change_held_out(trips, unknown_columns)
+    again = trip_models.train_and_test(kind, changed, TRAIN_BEFORE, str(folder / "again")).predictions
+    assert list(again.orderBy("unique_key").toPandas()[kind.output]) == pytest.approx(list(found[kind.output]))
 
 
 def test_durations_are_predicted_from_start_and_ends_alone(spark, data_dir, tmp_path):
@@ -48,14 +49,17 @@ def test_durations_are_predicted_from_start_and_ends_alone(spark, data_dir, tmp_
 
 
 def test_totals_are_predicted_from_the_pickup_alone(spark, data_dir, tmp_path):
-    kind, trips = trip_models.TripTotal(), with_readable_times(one_row_per_trip(read_table(spark, data_dir, "zoned_trips")))
+    kind = trip_models.TripTotal()
+    trips = with_readable_times(one_row_per_trip(read_table(spark, data_dir, "zoned_trips")))
     check_model(kind, trips, ["trip_seconds", "trip_total", "dropoff_latitude"], 0.9, tmp_path)
     unseen = raw_trips(spark, trip()).withColumn("name", F.explode(F.lit([None, "Nowhere"])))
-    assert all(1 < row.predicted_total < 200 for row in trip_models.predict(kind, str(tmp_path / "model"), unseen).collect())
+    predicted = trip_models.predict(kind, str(tmp_path / "model"), unseen)
+    assert all(1 < row.predicted_total < 200 for row in predicted.collect())
 
 
 @pytest.mark.parametrize(
-    ("history", "predicted"), [([], 0.0), ([trip()], 600.0), ([trip(dropoff_latitude=1.0, dropoff_longitude=1.1)], 600.0)]
+    ("history", "predicted"),
+    [([], 0.0), ([trip()], 600.0), ([trip(dropoff_latitude=1.0, dropoff_longitude=1.1)], 600.0)],
 )
 def test_a_model_copes_with_next_to_no_history(spark, tmp_path, history, predicted):
     trips = raw_trips(spark, *history, trip("later", trip_start_timestamp=TRAIN_BEFORE))
@@ -125,10 +129,12 @@ def test_median_points_are_within_a_thousandth_of_the_best(spark):
         "single": np.array([town] * 3),
     }
     rows = [(name, point.real, point.imag) for name, points in groups.items() for point in points]
-    medians = geometric_medians(frame(spark, "name string, lon double, lat double", rows), "name", "lon", "lat").collect()
+    df = frame(spark, "name string, lon double, lat double", rows)
+    medians = geometric_medians(df, "name", "lon", "lat").collect()
     assert len(medians) == len(groups)
     for name, count, x, y, mean_distance in medians:
-        assert count == len(groups[name]) and mean_distance == pytest.approx(np.abs(groups[name] - complex(x, y)).mean(), abs=1e-12)
+        assert count == len(groups[name])
+        assert mean_distance == pytest.approx(np.abs(groups[name] - complex(x, y)).mean(), abs=1e-12)
         assert mean_distance <= least_mean_distance(groups[name]) * 1.001 + 1e-7
 
 
@@ -138,17 +144,23 @@ def test_rate_intervals_follow_the_bootstrap_distribution(spark):
     rows = [(size, number, *reading) for size, trips in groups.items() for number, reading in enumerate(trips.tolist())]
     df = frame(spark, "size int, id int, trip_total double, trip_seconds double", rows)
     found = rows_of(paid_rate_intervals(df, ["size"], ["id"], 42))
-    assert np.array(rows_of(paid_rate_intervals(df.repartition(5), ["size"], ["id"], 42))) == pytest.approx(np.array(found), rel=1e-12)
+    rerun = rows_of(paid_rate_intervals(df.repartition(5), ["size"], ["id"], 42))
+    assert np.array(rerun) == pytest.approx(np.array(found), rel=1e-12)
     for size, trips, rate, low, high in found:
         sums = groups[size][rng.integers(size, size=(4000, size))].sum(axis=1)
-        bounds = np.quantile(60 * sums[:, 0] / sums[:, 1], [0.01, 0.12, 0.88, 0.99]) * (1 + np.array([-1, 1, -1, 1]) * 1e-12)
+        rounding = 1 + np.array([-1, 1, -1, 1]) * 1e-12
+        bounds = np.quantile(60 * sums[:, 0] / sums[:, 1], [0.01, 0.12, 0.88, 0.99]) * rounding
         assert trips == size and rate == pytest.approx(60 * groups[size][:, 0].sum() / groups[size][:, 1].sum())
         assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
 def test_observations_know_only_what_came_before_them(spark):
     rng = random.Random(2)
-    starts = [at(f"{year}-01-01 08:00") + timedelta(days=day, minutes=rng.randrange(120)) for year in (2021, 2023) for day in range(-80, 20)]
+    starts = [
+        at(f"{year}-01-01 08:00") + timedelta(days=day, minutes=rng.randrange(120))
+        for year in (2021, 2023)
+        for day in range(-80, 20)
+    ]
     trips = [(rng.choice("AB"), start, rng.uniform(5, 50), rng.choice([0.0, 300.0, 900.0])) for start in starts * 3]
 
     def rate(zone, is_member):
@@ -157,11 +169,14 @@ def test_observations_know_only_what_came_before_them(spark):
         return sum(total for total, _ in own) / minutes if minutes else 0.0
 
     def observation(zone, day, hour):
+        def same_month_earlier(start):
+            return start.year < 2023 and start.month == day.month
+
         return (
             rate(zone, lambda start: start.date() == day and start.hour == hour),
             rate(zone, lambda start: 1 <= (day - start.date()).days <= 70 and start.hour == hour),
-            rate(zone, lambda start: start.year < 2023 and (start.month, start.weekday()) == (day.month, day.weekday())),
-            rate(zone, lambda start: start.year < 2023 and (start.month, start.day) == (day.month, day.day)),
+            rate(zone, lambda start: same_month_earlier(start) and start.weekday() == day.weekday()),
+            rate(zone, lambda start: same_month_earlier(start) and start.day == day.day),
         )
 
     hours = {(name, start.date(), start.hour) for name, start, _, seconds in trips if start.year == 2023 and seconds}
@@ -169,12 +184,15 @@ def test_observations_know_only_what_came_before_them(spark):
     assert np.array(found) == pytest.approx(np.array(sorted(observation(*hour) for hour in hours)))
 
 
-@pytest.mark.parametrize(("mixture", "used"), [((0.1, 0.3, 0.6), 3), ((0.9, 0.5, -0.4), 3), ((3, -1, -1), 3), ((0.5, 0, 0), 1)])
+@pytest.mark.parametrize(
+    ("mixture", "used"), [((0.1, 0.3, 0.6), 3), ((0.9, 0.5, -0.4), 3), ((3, -1, -1), 3), ((0.5, 0, 0), 1)]
+)
 def test_no_weights_on_a_fine_grid_fit_better(spark, mixture, used):
     rng = np.random.default_rng(3)
     rates = rng.uniform(0, 3, (200, 3)) * (np.arange(3) < used)
     target = rates @ mixture + rng.normal(0, 0.1, 200)
-    observations = frame(spark, "target double, recent double, weekday double, date double", np.c_[target, rates].tolist())
+    schema = "target double, recent double, weekday double, date double"
+    observations = frame(spark, schema, np.c_[target, rates].tolist())
     [(count, *weights, fitted, default)] = fit_weights(observations).collect()
 
     def error(candidate):
@@ -192,7 +210,7 @@ def test_planted_meter_faults_are_the_unusual_trips(spark):
         miles = rng.uniform(1, 15)
         seconds = miles * 180 * rng.uniform(0.8, 1.25)
         fare = faults.pop("fare", round(3 + 2 * miles + seconds / 300, 2))
-        return trip(key, **{"trip_miles": miles, "trip_seconds": seconds, "fare": fare, "trip_total": fare + 2, **faults})
+        return trip(key, trip_miles=miles, trip_seconds=seconds, fare=fare, trip_total=fare + 2) | faults
 
     faults = [metered("fare", fare=999.99), metered("duration", trip_seconds=0.0), metered("total", trip_total=-20.0)]
     scored = score_trips(raw_trips(spark, *(metered(str(number)) for number in range(400)), *faults))

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcompass.operators import profile
-from cabcompass.plans import profiles, routes
+from cabcompass.plans import profiles
 from cabcompass.plans.shared_sql import PICKUPS, statement, value_or_null
 from tests.builders import NAN, frame, rows_of
 from tests.comparison import connect
@@ -27,7 +27,8 @@ def test_profiles_leave_missing_values_out(spark):
         ("unused", 0, *[None] * 7),
     ]
     assert rows_of(profile.missing_counts(df)) == [("a.text", 2), ("number", 2), ("unused", 6)]
-    assert rows_of(profile.ranked_value_counts(df, ["a.text"]), "rank", "value", "frequency") == [(1, "a", 2), (2, " ", 1), (3, "A", 1)]
+    ranked = profile.ranked_value_counts(df, ["a.text"])
+    assert rows_of(ranked, "rank", "value", "frequency") == [(1, "a", 2), (2, " ", 1), (3, "A", 1)]
 
 
 def test_distinct_numbers_are_compared_by_value(spark):
@@ -40,12 +41,14 @@ def test_distinct_numbers_are_compared_by_value(spark):
 def test_an_empty_table_still_has_a_row_per_column(spark):
     empty = frame(spark, "time timestamp_ntz", [])
     assert rows_of(profile.column_summary(empty)) == [("time", 0, "timestamp", 0, 0, 1)]
-    assert rows_of(profile.missing_by_step(empty, [([], ["time"]), (["time"], ["time"])])) == [(0, "time", 0, 0), (1, "time", 0, 0)]
+    steps = [([], ["time"]), (["time"], ["time"])]
+    assert rows_of(profile.missing_by_step(empty, steps)) == [(0, "time", 0, 0), (1, "time", 0, 0)]
 
 
 def test_frequent_values_survive_a_flood_of_rare_ones(spark):
     value = F.when(F.col("id") % 200 == 0, -1).when(F.col("id") % 260 == 1, -2).otherwise(F.col("id"))
-    assert rows_of(profile.frequent_values(spark.range(100_000).select(value.alias("v")), ["v"], 0.005)) == [(-1, 500, 100_000)]
+    values = spark.range(100_000).select(value.alias("v"))
+    assert rows_of(profile.frequent_values(values, ["v"], 0.005)) == [(-1, 500, 100_000)]
 
 
 def test_estimated_quantiles_are_values_near_their_rank(spark, data_dir):
@@ -71,13 +74,3 @@ def test_merged_sketches_count_a_taxi_once(spark, data_dir):
         exact = sorted(connection.sql(statement(PICKUPS, sql)).fetchall())
     for found, wanted in zip(rows_of(profiles.approx_active_taxis(spark, data_dir)), exact, strict=True):
         assert found[:3] == wanted[:3] and is_close_count(found[3], wanted[3])
-
-
-def test_every_pair_of_zones_gets_a_request_with_readable_positions(spark, tiny_data_dir):
-    centroids = {row.name: (row.average_latitude, row.average_longitude) for row in routes.zone_centroids(spark, tiny_data_dir).collect()}
-    requests = routes.route_requests(spark, tiny_data_dir).collect()
-    assert len(requests) == len({(row.origin, row.destination) for row in requests}) == len(centroids) ** 2
-    for row in requests:
-        for role in ("origin", "destination"):
-            position = tuple(map(float, row[f"{role}_text"].split(",")))
-            assert position == (row[f"{role}_latitude"], row[f"{role}_longitude"]) == pytest.approx(centroids[row[role]])

@@ -69,10 +69,11 @@ def test_an_export_resumes_without_redoing_or_keeping_half_a_batch(source, tmp_p
 
 
 def test_the_whole_job_resumes_at_the_first_unfinished_stage(spark, source, tmp_path, monkeypatch):
-    routes = frame(spark, RESPONSE_SCHEMA, [(1, "West", "West", response("10 mins")), (2, "East", "West", response("20 mins"))])
+    saved = [(1, "West", "West", response("10 mins")), (2, "East", "West", response("20 mins"))]
+    tables = source, two_zones(spark), frame(spark, RESPONSE_SCHEMA, saved)
 
     def run(origin):
-        ranking = end_to_end.run_all_stages(source, two_zones(spark), routes, START, END, origin, at("2023-01-20"), str(tmp_path))
+        ranking = end_to_end.run_all_stages(*tables, START, END, origin, at("2023-01-20"), str(tmp_path))
         return rows_of(ranking, "name", "final_potential")
 
     def write_half(_records, _zones, folder):
@@ -93,7 +94,8 @@ def updates(spark, *rows):
 
 
 def test_the_feed_is_followed_from_the_last_applied_batch(spark, tmp_path):
-    feed = updates(spark, update(1, "b", fare=None), update(2, "a"), update(3, "b"), update(3, "b"), update(4, "b"), update(9, "c"))
+    incomplete, redelivered = update(1, "b", fare=None), update(3, "b")
+    feed = updates(spark, incomplete, update(2, "a"), redelivered, redelivered, update(4, "b"), update(9, "c"))
     store, merged = TripStore(spark, str(tmp_path)), []
     store.initialize(raw_trips(spark, trip("a")))
 
@@ -121,7 +123,8 @@ def test_corrections_win_by_update_id_and_refresh_only_their_days(spark, tmp_pat
 
     moved = update(5, "a", trip_start_timestamp=second, pickup_longitude=3.0)
     newer = updates(spark, moved, update(6, "b", trip_start_timestamp=second), update(8, "a", tips=None))
-    for batch in (newer, updates(spark, update(1, "a"), update(7, "b", trip_start_timestamp=second, trip_total=4.0)), newer):
+    mixed = updates(spark, update(1, "a"), update(7, "b", trip_start_timestamp=second, trip_total=4.0))
+    for batch in (newer, mixed, newer):
         store.upsert(batch)
     assert rows_of(store.trips.read(), "unique_key", "update_id", "outcome") == [
         ("a", 5, "updated"),
@@ -142,8 +145,10 @@ def test_corrections_win_by_update_id_and_refresh_only_their_days(spark, tmp_pat
 
 
 def test_routes_are_retried_stored_and_not_fetched_twice(spark, tmp_path):
-    centroids = frame(spark, "name string, average_longitude double, average_latitude double", [("A", 1, 0), ("B", 2, 0)])
-    saved = frame(spark, RESPONSE_SCHEMA, [(1, "A", "A", response("1 min")), (2, "A", "B", response("2 mins")), (3, "A", "B", None)])
+    schema = "name string, average_longitude double, average_latitude double"
+    pairs = origin_destination_pairs(frame(spark, schema, [("A", 1, 0), ("B", 2, 0)]))
+    responses = [(1, "A", "A", response("1 min")), (2, "A", "B", response("2 mins")), (3, "A", "B", None)]
+    saved = frame(spark, RESPONSE_SCHEMA, responses)
     call_log, answer = tmp_path / "calls", response("1 hour")
     policy = CallPolicy(max_in_flight=1, attempts=2, first_pause_seconds=0, pairs_per_batch=2)
 
@@ -157,7 +162,7 @@ def test_routes_are_retried_stored_and_not_fetched_twice(spark, tmp_path):
             return answer
 
         call_log.write_text("")
-        times = complete_travel_times(origin_destination_pairs(centroids), saved, router, str(tmp_path / "store"), policy)
+        times = complete_travel_times(pairs, saved, router, str(tmp_path / "store"), policy)
         return rows_of(times), set(call_log.read_text().split())
 
     known = [("A", "A", 1, "saved"), ("A", "B", 60, "fetched"), ("B", "A", 60, "fetched")]

@@ -27,7 +27,10 @@ def members(spark, cohort, as_of, starts, options=Scoring()):
 
 def prepared(spark, rows):
     return frame(spark, PICKUP_SCHEMA, rows).selectExpr(
-        "*", "trip_start_timestamp AS trip_end_timestamp", "length(name) / 10d AS pickup_longitude", "0d AS pickup_latitude"
+        "*",
+        "trip_start_timestamp AS trip_end_timestamp",
+        "length(name) / 10d AS pickup_longitude",
+        "0d AS pickup_latitude",
     )
 
 
@@ -55,7 +58,9 @@ def test_a_leap_day_matches_only_leap_years(spark):
     assert members(spark, "date", at("2024-02-29"), ["2020-02-29", "2023-02-28", "2024-02-29"]) == ["2020-02-29"]
 
 
-@pytest.mark.parametrize("options", [{"lookback_weeks": 0}, {"weights": (1, 2)}, {"weekday_mode": "x"}, {"duration_mode": "x"}])
+@pytest.mark.parametrize(
+    "options", [{"lookback_weeks": 0}, {"weights": (1, 2)}, {"weekday_mode": "x"}, {"duration_mode": "x"}]
+)
 def test_senseless_options_are_refused(options):
     with pytest.raises(ValueError, match=next(iter(options))):
         Scoring(**options)
@@ -71,10 +76,12 @@ def test_rates_are_ratios_of_sums(spark):
 def test_the_ranking_is_the_same_with_and_without_stored_tables(spark, stored):
     in_two_cohorts = at("2017-11-08 09:00")
     trips = [(name, EARLIER_WEDNESDAY, 10.0, 600.0) for name in ("B", "A", "Far", "Unrouted", None)]
-    trips += [("Both", in_two_cohorts, 10.0, 600.0), ("Idle", EARLIER_WEDNESDAY, 10.0, 0.0), ("Late", at("2024-01-01"), 1.0, 1.0)]
+    trips += [("Both", in_two_cohorts, 10.0, 600.0), ("Idle", EARLIER_WEDNESDAY, 10.0, 0.0)]
+    trips += [("Late", at("2024-01-01"), 1.0, 1.0)]
     durations = dict.fromkeys(["A", "B", "Both", "Idle", "Late"], "10 mins") | {"Far": "1 hour 10 mins", "Unrouted": ""}
     database = scratch_database(spark) if stored else None
-    answer = recommend(prepared(spark, trips), routes_from(spark, ["Home"], durations), "Home", WEDNESDAY, database=database)
+    routes = routes_from(spark, ["Home"], durations)
+    answer = recommend(prepared(spark, trips), routes, "Home", WEDNESDAY, database=database)
     assert rows_of(answer.ranking, "rank", "name", "final_potential") == [
         (1, "Both", pytest.approx(0.8 * 0.08 * 50)),
         (2, "A", pytest.approx(0.4 * 0.04 * 50)),
@@ -150,7 +157,8 @@ def test_each_request_is_scored_at_its_own_time(spark, tick):
     rng = random.Random(5)
 
     def moment():
-        return at(f"{rng.choice([2021, 2022, 2023])}-03-01 08:00") + timedelta(days=rng.randrange(16)) + tick * rng.randrange(8)
+        day = at(f"{rng.choice([2021, 2022, 2023])}-03-01 08:00") + timedelta(days=rng.randrange(16))
+        return day + tick * rng.randrange(8)
 
     trips = [(rng.choice("ABC"), moment(), rng.uniform(-5, 50), rng.choice([0.0, 300.0, 900.0])) for _ in range(400)]
     questions = [(number, "A", moment() + timedelta(seconds=rng.choice([0, 0, 1, 899]))) for number in range(150)]
@@ -182,10 +190,12 @@ def test_a_rush_of_requests_is_shared_among_zones(spark, as_if_large):
     trips = prepared(spark, [(zone, EARLIER_WEDNESDAY, total, 600.0) for zone, total in totals.items()])
     routes = routes_from(spark, ["North", "South"], dict.fromkeys(totals, "10 mins") | {"Far": "2 hours"})
     routes = routes.union(routes_from(spark, ["Island"], {"Poor": "5 mins", "Far": "2 hours"}))
-    rush = [(number, "North" if number < 10 else "South", WEDNESDAY + timedelta(seconds=number)) for number in range(17)]
+    origins = ["North"] * 10 + ["South"] * 7
+    rush = [(number, origin, WEDNESDAY + timedelta(seconds=number)) for number, origin in enumerate(origins)]
     later = WEDNESDAY + timedelta(hours=1)
-    others = [(20, None, WEDNESDAY), (21, "North", later), *((number, "Island", later + timedelta(hours=1)) for number in (22, 23))]
-    spread = spread_requests(frame(spark, QUESTION_SCHEMA, rush + others), build_adviser(trips, routes), timedelta(minutes=15), 3)
+    islanders = [(number, "Island", later + timedelta(hours=1)) for number in (22, 23)]
+    requests = frame(spark, QUESTION_SCHEMA, [*rush, (20, None, WEDNESDAY), (21, "North", later), *islanders])
+    spread = spread_requests(requests, build_adviser(trips, routes), timedelta(minutes=15), 3)
     zones = [zone for _, zone in rows_of(spread, "request_id", "name")]
     assert Counter(zones[:17]) == {"Best": 6, "Good": 6, "Fair": 5}
     assert zones[:10] == ["Best"] * 6 + ["Good"] * 4

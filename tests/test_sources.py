@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 from cabcompass.plans.ingest import ingest_geojson, judge_shapes
 from cabcompass.plans.prepare import publish_by_month
+from cabcompass.scratch import scratch_folder, shared_folder
 from cabcompass.session import temporary_settings
 from cabcompass.sources import csv, csv_lines, geojson
 from cabcompass.sources.batches import KeyedTable
-from cabcompass.sources.scratch import scratch_folder, shared_folder
+from cabcompass.sources.parquet import sink_parquet
 from cabcompass.sources.tables import read_table, scan_time_range
 from tests.builders import NAN, at, box, frame, physical_plan, rows_of
 
@@ -82,7 +83,8 @@ def polygon(*rings):
 
 def test_polygons_and_multipolygons_get_one_layout(spark, tmp_path):
     square, island = box(0, 0, 1, 1), box(2, 2, 3, 3.000000000000001)
-    body = collection(polygon(square), {"type": "MultiPolygon", "coordinates": [[square], [island]]}, name="Côte ", cartodb_id="x")
+    both = {"type": "MultiPolygon", "coordinates": [[square], [island]]}
+    body = collection(polygon(square), both, name="Côte ", cartodb_id="x")
     (tmp_path / "wards.geojson").write_text(body)
     assert rows_of(geojson.scan_geojson(spark, str(tmp_path))) == [
         ("wards.geojson", 0, "Côte ", None, None, None, [[square]]),
@@ -108,7 +110,8 @@ def test_each_feature_gets_its_first_defect(spark, tmp_path):
     ]
     body = collection(*(geometry for geometry, _ in verdicts))
     # The cut-off file is made up for the test.
-    files = frame(spark, "file_name string, body string", [("a", body), ("b", body[:-2]), ("c", None), ("d", collection())])
+    bodies = {"a": body, "b": body[:-2], "c": None, "d": collection()}
+    files = frame(spark, "file_name string, body string", bodies.items())
     assert rows_of(judge_shapes(files), "file_name", "feature_no", "verdict") == [
         *(("a", number, verdict) for number, (_, verdict) in enumerate(verdicts)),
         ("b", -1, "unreadable_file"),
@@ -128,6 +131,15 @@ def test_publishing_again_replaces_every_month(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path)).drop("start_year", "start_month")) == rows
 
 
+@pytest.mark.parametrize("sink", [csv.sink_csv, sink_parquet])
+def test_a_folder_that_is_no_dataset_is_never_replaced(spark, tmp_path, sink):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            sink(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=3)

@@ -80,7 +80,7 @@ def test_borders_holes_and_missing_positions_are_outside(spark):
 
 
 def test_overlapping_and_repeated_zones_give_a_row_each(spark):
-    zones = frame(spark, ZONE_SCHEMA, [(1, "A", SQUARE_WITH_HOLE), (1, "A", SQUARE_WITH_HOLE), (2, None, [[box(2, 2, 6, 6)]])])
+    zones = frame(spark, ZONE_SCHEMA, [(1, "A", SQUARE_WITH_HOLE)] * 2 + [(2, None, [[box(2, 2, 6, 6)]])])
     joined = join_point_in_polygon(numbered(spark, [(3, 3), (9, 9)]), zones, "x", "y", how="left")
     assert rows_of(joined, "id", "cartodb_id") == [(0, 1), (0, 1), (0, 2), (1, None)]
 
@@ -95,7 +95,8 @@ def check_against_exact_arithmetic(spark, seed, cell_size):
 
     zones = [(zone, None, [[ring() for _ in range(rng.randint(1, 2))]]) for zone in range(8)]
     points = list(product([step / 2 for step in range(-13, 14)], repeat=2))
-    joined = join_point_in_polygon(numbered(spark, points), frame(spark, ZONE_SCHEMA, zones), "x", "y", cell_size=cell_size)
+    shapes = frame(spark, ZONE_SCHEMA, zones)
+    joined = join_point_in_polygon(numbered(spark, points), shapes, "x", "y", cell_size=cell_size)
     expected = [(*point, zone) for point in points for zone, _, geometry in zones if holds(geometry, *point)]
     assert rows_of(joined, "x", "y", "cartodb_id") == expected
     return joined
@@ -133,12 +134,15 @@ def test_a_mean_pickup_can_fall_into_a_hole(spark):
 
 def test_the_nearest_zone_is_found_at_any_distance(spark, as_if_large):
     rng = random.Random(1)
-    zones = [(1, None, [[box(4, 0, 6, 4)]]), (2, None, SQUARE_WITH_HOLE), (3, None, [[[[9, 9], [30, 12], [10, 14], [9, 9]]]])]
+    triangle = [[[[9, 9], [30, 12], [10, 14], [9, 9]]]]
+    zones = [(1, None, [[box(4, 0, 6, 4)]]), (2, None, SQUARE_WITH_HOLE), (3, None, triangle)]
     points = [(4, 2), (4 - 5e-10, 2), (4 - 5e-9, 2), (1.5, 1.25), (4, -3), (0, 0), (-170, 80), (1e6, 0)]
     points += [(rng.uniform(-5, 35), rng.uniform(-5, 20)) for _ in range(200)]
 
     def nearest(point):
-        distances = [(zone, 0 if holds(shape, *point) else distance_to_border(shape, *point)) for zone, _, shape in zones]
+        distances = [
+            (zone, 0 if holds(shape, *point) else distance_to_border(shape, *point)) for zone, _, shape in zones
+        ]
         least = min(distance for _, distance in distances)
         zone, distance = min(pair for pair in distances if pair[1] <= least + 1e-9)
         return zone, pytest.approx(distance, abs=1e-12)
@@ -166,20 +170,26 @@ def test_reverse_geocoding_matches_brute_force_anywhere_on_the_globe(spark, as_i
 
 def test_equally_near_places_go_to_the_lowest_id(spark):
     places = frame(spark, PLACE_SCHEMA, [(2, "west", 10 - 2**-10, 50.0), (1, None, 10 + 2**-10, 50.0)])
-    assert rows_of(reverse_geocode(numbered(spark, [(10, 50)]), places, "x", "y", 0.5), "place_id", "address") == [(1, None)]
+    found = reverse_geocode(numbered(spark, [(10, 50)]), places, "x", "y", 0.5)
+    assert rows_of(found, "place_id", "address") == [(1, None)]
 
 
 def test_nearby_pickups_match_brute_force(spark):
     rng, noon, quarter = random.Random(3), at("2023-01-01 12:00"), timedelta(minutes=15)
-    pickups = [(spot, noon + quarter * rng.randrange(12), f"t{rng.randrange(9)}") for spot in awkward_positions(rng, 90, 0.03)]
+    spots = awkward_positions(rng, 90, 0.03)
+    pickups = [(spot, noon + quarter * rng.randrange(12), f"t{rng.randrange(9)}") for spot in spots]
     asked = [(spot, noon + quarter * rng.randrange(14)) for spot in awkward_positions(rng, 25, 0.03)]
     pickups, asked = pickups + pickups[:20], asked + asked[:5]
 
     def nearby(spot, as_of):
-        taxis = [taxi for at_spot, start, taxi in pickups if as_of - 4 * quarter < start <= as_of and km_between(spot, at_spot) <= 2]
+        recent = [(place, taxi) for place, start, taxi in pickups if as_of - 4 * quarter < start <= as_of]
+        taxis = [taxi for place, taxi in recent if km_between(spot, place) <= 2]
         return len(taxis), len(set(taxis)), 10.0 * len(taxis)
 
-    trips = [trip(pickup_longitude=x, pickup_latitude=y, trip_start_timestamp=start, taxi_id=taxi) for (x, y), start, taxi in pickups]
-    requests = [(number, None, as_of, None, y, x) for number, ((x, y), as_of) in enumerate([*asked, ((None, NAN), noon)])]
-    found = recent_pickups_nearby(frame(spark, REQUEST_SCHEMA, requests * 2), raw_trips(spark, *trips), 2.0, 4 * quarter)
+    trips = [
+        trip(pickup_longitude=x, pickup_latitude=y, trip_start_timestamp=start, taxi_id=taxi)
+        for (x, y), start, taxi in pickups
+    ]
+    rows = [(number, None, as_of, None, y, x) for number, ((x, y), as_of) in enumerate([*asked, ((None, NAN), noon)])]
+    found = recent_pickups_nearby(frame(spark, REQUEST_SCHEMA, rows * 2), raw_trips(spark, *trips), 2.0, 4 * quarter)
     assert [row[1:] for row in rows_of(found)] == [*(nearby(*question) for question in asked), (0, 0, 0.0)]

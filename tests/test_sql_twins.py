@@ -15,7 +15,7 @@ def _twins():
     modules = [(module, final_tables_sql) for module in (trip_feed, live_tables, requests)]
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            modules.append((importlib.import_module(found.name.removesuffix("_sql")), importlib.import_module(found.name)))
+            modules.append(tuple(map(importlib.import_module, (found.name.removesuffix("_sql"), found.name))))
     return [
         pytest.param(query, getattr(statements, name.upper()), id=name)
         for module, statements in modules

@@ -51,7 +51,8 @@ def test_hourly_rates_take_very_late_trips_and_survive_a_crash(spark, tmp_path):
 
 
 def test_late_updates_are_counted_and_listed_once(spark, tmp_path):
-    on_time, late = update(1, arrived_at=at("2023-01-02 10:00")), update(2, arrived_at=at("2023-01-02 10:00:01"), fare=None)
+    on_time = update(1, arrived_at=at("2023-01-02 10:00"))
+    late = update(2, arrived_at=at("2023-01-02 10:00:01"), fare=None)
     job = LateDeliveryWatch(spark, str(tmp_path))
     deliver(job, [on_time, update(3, trip_start_timestamp=None)])
     deliver_and_crash(job, [late, late, on_time])
@@ -63,7 +64,8 @@ def test_late_updates_are_counted_and_listed_once(spark, tmp_path):
 def test_a_lower_update_that_comes_later_replaces_the_trip(spark, tmp_path):
     job = TripPreparation(spark, str(tmp_path), two_zones(spark))
     deliver(job, [update(5, "a"), update(6, "b"), update(7, "c"), update(1, "c", fare=None)])
-    deliver(job, [update(2, "a", pickup_longitude=3.0), update(3, "b", pickup_longitude=9.0), update(8, "c"), update(1, "c", fare=None)])
+    moved, left_town = update(2, "a", pickup_longitude=3.0), update(3, "b", pickup_longitude=9.0)
+    deliver(job, [moved, left_town, update(8, "c"), update(1, "c", fare=None)])
     assert rows_of(job.result(), "unique_key", "update_id", "name") == [("a", 2, "East"), ("c", 7, "West")]
     assert rows_of(job.quarantine.read(), "update_id") == [(1,)]
 
@@ -80,20 +82,22 @@ def test_requests_meet_trips_whichever_comes_first(spark, tmp_path):
     def request(request_id, taxi):
         return {"request_id": request_id, "taxi_id": taxi, "as_of": at("2023-01-01 10:30")}
 
+    def start(ingest_seq, taxi, time):
+        return {"ingest_seq": ingest_seq, "taxi_id": taxi, "trip_start_timestamp": at(f"2023-01-01 {time}")}
+
     job = RequestPickups(spark, str(tmp_path))
-    deliver_and_crash(
-        job,
-        [request(1, "x"), request(3, None)],
-        [(7, "a", "x", at("2023-01-01 11:30")), (8, "b", "y", at("2023-01-01 11:00")), (9, "c", None, at("2023-01-01 10:45"))],
-    )
-    deliver(job, [request(2, "y"), request(3, None)], [(5, "d", "x", at("2023-01-01 11:15")), (4, "e", "x", at("2023-01-01 10:30"))])
-    assert rows_of(job.result(), "request_id", "ingest_seq", "wait_seconds") == [(1, 5, 2700), (2, 8, 1800), (3, None, None)]
+    first_trips = [start(7, "x", "11:30"), start(8, "y", "11:00"), start(9, None, "10:45")]
+    deliver_and_crash(job, [request(1, "x"), request(3, None)], first_trips)
+    deliver(job, [request(2, "y"), request(3, None)], [start(5, "x", "11:15"), start(4, "x", "10:30")])
+    outcomes = rows_of(job.result(), "request_id", "ingest_seq", "wait_seconds")
+    assert outcomes == [(1, 5, 2700), (2, 8, 1800), (3, None, None)]
 
 
 def test_a_retried_request_is_answered_once(spark, tmp_path):
     trips = frame(spark, PICKUP_SCHEMA, [("A", at("2023-01-01 10:00"), 10.0, 600.0)])
     adviser = build_adviser(trips, frame(spark, RESPONSE_SCHEMA, [(1, "A", "A", response("10 mins"))]))
-    requests = [{"request_id": number, "origin": origin, "as_of": at("2023-01-02 10:30")} for number, origin in enumerate(["A", "a"])]
+    as_of = at("2023-01-02 10:30")
+    requests = [{"request_id": number, "origin": origin, "as_of": as_of} for number, origin in enumerate(["A", "a"])]
     job = Recommendations(spark, str(tmp_path), adviser)
     deliver(job, requests)
     deliver(job, requests)

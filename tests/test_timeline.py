@@ -38,21 +38,25 @@ def test_asof_join_finds_the_latest_fact_however_old(spark):
 def test_next_within_excludes_the_start_of_the_span_and_includes_its_end(spark):
     keyless = [(None, at("2023-03-11"), -1)]
     facts = frame(spark, FACT_SCHEMA, [*FACTS, (None, at("2023-03-11 00:15"), -1), ("busy", None, -2)])
-    joined = timeline.next_within(frame(spark, PROBE_SCHEMA, PROBES + keyless), facts, "key", "asked", ["time", "fact"], HOUR)
+    probes = frame(spark, PROBE_SCHEMA, PROBES + keyless)
+    joined = timeline.next_within(probes, facts, "key", "asked", ["time", "fact"], HOUR)
 
     def following(key, asked):
-        return min((fact[1:] for fact in FACTS if fact[0] == key and asked < fact[1] <= asked + HOUR), default=(None, None))
+        soon = [fact[1:] for fact in FACTS if fact[0] == key and asked < fact[1] <= asked + HOUR]
+        return min(soon, default=(None, None))
 
     assert rows_of(joined) == in_order(probe + following(*probe[:2]) for probe in PROBES + keyless)
 
 
 def test_trailing_sums_include_both_ends(spark):
-    probes, facts = frame(spark, PROBE_SCHEMA, PROBES).withColumnRenamed("asked", "time"), frame(spark, FACT_SCHEMA, FACTS)
+    probes = frame(spark, PROBE_SCHEMA, PROBES).withColumnRenamed("asked", "time")
+    facts = frame(spark, FACT_SCHEMA, FACTS)
     summed = timeline.trailing_sums(probes, facts, ["key"], "time", 2 * HOUR, ["fact"])
-    assert rows_of(summed) == in_order(
-        (key, asked, number, sum(fact for other, time, fact in FACTS if other == key and asked - 2 * HOUR <= time <= asked))
-        for key, asked, number in PROBES
-    )
+
+    def total(key, asked):
+        return sum(fact for other, time, fact in FACTS if other == key and asked - 2 * HOUR <= time <= asked)
+
+    assert rows_of(summed) == in_order((*probe, total(*probe[:2])) for probe in PROBES)
 
 
 def test_a_huge_value_does_not_spoil_later_sums(spark):
