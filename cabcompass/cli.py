@@ -6,23 +6,41 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cabcompass.errors import ReconciliationError, SchemaMismatch
 from cabcompass.functions.durations import DURATION_MODES
 from cabcompass.operators.cohorts import DEFAULT_SCORING, WEEKDAY_MODES, Scoring, Weights
+from cabcompass.plans.defaults import AS_OF
 from cabcompass.plans.end_to_end import run_all_stages
 from cabcompass.plans.extract import ResumableExport, export_time_range
 from cabcompass.plans.maintenance import DailyZoneTotals, TripStore
 from cabcompass.plans.prepare import prepare_from_files, publish_by_month, run_preparation
-from cabcompass.plans.recommend import recommend
+from cabcompass.plans.recommend import build_adviser, recommend
+from cabcompass.schemas import RAW_TRIP_SCHEMA
 from cabcompass.session import build_session
-from cabcompass.sources.csv_lines import read_numbered_lines
+from cabcompass.sources.csv import read_export
+from cabcompass.sources.csv_lines import header_schema, read_numbered_lines
 from cabcompass.sources.geojson import read_documents
 from cabcompass.sources.parquet import sink_parquet
+from cabcompass.sources.tables import read_table
+from cabcompass.streaming import live_tables, requests, trip_feed
+from cabcompass.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
 
 _INPUTS = ("source", "trips", "zones", "csv", "geojson", "data")
+_STREAMS = {
+    "csv-ingest": trip_feed.CsvIngest,
+    "trip-preparation": trip_feed.TripPreparation,
+    "late-deliveries": trip_feed.LateDeliveryWatch,
+    "zone-hour-rates": live_tables.ZoneHourRates,
+    "scoreboard": live_tables.ZoneScoreboard,
+    "latest-routes": live_tables.LatestRoutes,
+    "recommendations": requests.Recommendations,
+    "request-pickups": requests.RequestPickups,
+}
 
 
 def _source(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -51,14 +69,16 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> None:
-    """Clean, deduplicate and zone raw trips that are stored as Parquet."""
-    run_preparation(spark.read.parquet(args.trips), spark.read.parquet(args.zones), args.output)
+    """Clean, deduplicate and zone raw trips: a Parquet table, or the CSV folder of an extract."""
+    is_export = args.format == "csv"
+    records = read_export(spark, args.trips, RAW_TRIP_SCHEMA) if is_export else spark.read.parquet(args.trips)
+    run_preparation(records, spark.read.parquet(args.zones), args.output)
 
 
 def _prepare_files(spark: SparkSession, args: Arguments) -> None:
-    """Prepare and publish the trips of CSV files, with the zones of GeoJSON files."""
+    """Prepare and publish the trips of CSV files with one record per line, zoned by GeoJSON files."""
     lines, borders = read_numbered_lines(spark, args.csv), read_documents(spark, args.geojson)
-    prepare_from_files(lines, borders, args.work, args.output)
+    prepare_from_files(lines, borders, args.work, args.output, header_schema(lines))
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -89,6 +109,23 @@ def _update(spark: SparkSession, args: Arguments) -> None:
     DailyZoneTotals(store, spark.read.parquet(args.zones), f"{args.store}/daily_totals").refresh()
 
 
+def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
+    job = _STREAMS[args.job]
+    if job is trip_feed.TripPreparation:
+        return job(spark, args.folder, read_table(spark, args.data, "zones"))
+    if job is live_tables.ZoneScoreboard:
+        return job(spark, args.folder, args.as_of)
+    if job is requests.Recommendations:
+        tables = (read_table(spark, args.data, table) for table in ("zoned_trips", "route_responses"))
+        return job(spark, args.folder, build_adviser(*tables))
+    return job(spark, args.folder)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on arriving Parquet files, resuming where it last stopped."""
+    _stream_job(spark, args).start(*args.inbox, interval=args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, such as plans.reports.taxi_shifts, on a data folder."""
     module, _, function = args.name.rpartition(".")
@@ -136,7 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--batch-days", type=int, help="export in batches that survive a stop")
     extract.add_argument("--fresh", action="store_true", help="start a batched export over")
 
-    add("prepare", _prepare, "trips", "zones", "output")
+    prepare = add("prepare", _prepare, "trips", "zones", "output")
+    prepare.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
     add("prepare-files", _prepare_files, "csv", "geojson", "work", "output")
     add("publish", _publish, "trips", "output")
 
@@ -151,6 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     update = add("update", _update, "trips", "feed", "zones", "store")
     update.add_argument("--insert-only", action="store_true", help="never change a stored trip")
 
+    stream = add("stream", _stream, "folder")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--inbox", action="append", required=True, metavar="URI", help="one per input of the job")
+    stream.add_argument("--interval", help="such as '1 minute'; without it, the job stops when it has caught up")
+    stream.add_argument("--data", default=".", metavar="URI", help="data folder with the tables that do not change")
+    stream.add_argument("--as-of", type=datetime.fromisoformat, default=AS_OF, help="the scoreboard's fixed time")
+
     query = add("query", _query, "data")
     query.add_argument("name")
     query.add_argument("--output", metavar="URI", help="write Parquet instead of printing")
@@ -169,4 +215,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--output is replaced, so it must not hold an input")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cabcompass").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    except (AnalysisException, FileExistsError, ReconciliationError, SchemaMismatch) as error:
+        parser.exit(1, f"cabcompass: {error}\n")

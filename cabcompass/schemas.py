@@ -62,6 +62,7 @@ CLEAN_TRIP_SCHEMA = StructType([field for field in TRIP_SCHEMA if field.name not
 TRIP_COLUMNS = tuple(TRIP_SCHEMA.names)
 CLEAN_TRIP_COLUMNS = tuple(CLEAN_TRIP_SCHEMA.names)
 
+RAW_TRIP_SCHEMA = StructType(fields(ingest_seq=ID) + TRIP_SCHEMA.fields)
 TRIP_UPDATE_SCHEMA = StructType(fields(update_id=ID, arrived_at=TIME) + TRIP_SCHEMA.fields)
 CSV_LINE_SCHEMA = StructType(fields(line_no=ID, line=TEXT))
 ROUTE_CALL_SCHEMA = StructType(fields(call_id=ID, called_at=TIME, origin=TEXT, destination=TEXT, response=TEXT))

@@ -9,9 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabcompass.functions.polygons import GEOMETRY_TYPE
-from cabcompass.schemas import ID, TRIP_SCHEMA, fields
+from cabcompass.schemas import RAW_TRIP_SCHEMA
 
-RAW_SCHEMA = StructType(fields(ingest_seq=ID) + TRIP_SCHEMA.fields)
 ZONE_SCHEMA = f"cartodb_id bigint, name string, geometry {GEOMETRY_TYPE}"
 PICKUP_SCHEMA = "name string, trip_start_timestamp timestamp_ntz, trip_total double, trip_seconds double"
 RESPONSE_SCHEMA = "response_id bigint, origin string, destination string, response string"
@@ -77,7 +76,7 @@ def update(update_id: int, unique_key: str = "a", **changes) -> dict:
 
 def raw_trips(spark: SparkSession, *trips: dict) -> DataFrame:
     """The trips in file order, with `ingest_seq` from 1."""
-    return frame(spark, RAW_SCHEMA, [{"ingest_seq": seq, **row} for seq, row in enumerate(trips, 1)])
+    return frame(spark, RAW_TRIP_SCHEMA, [{"ingest_seq": seq, **row} for seq, row in enumerate(trips, 1)])
 
 
 def box(west: float, south: float, east: float, north: float) -> list:

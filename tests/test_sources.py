@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabcompass.errors import SchemaMismatch
 from cabcompass.plans.ingest import ingest_geojson, judge_shapes
 from cabcompass.plans.prepare import publish_by_month
 from cabcompass.scratch import scratch_folder, shared_folder
@@ -72,6 +73,14 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     assert rows_of(lines) == [(number, str(number)) for number in range(2000)]
 
 
+def test_the_header_decides_the_order_and_may_add_columns(spark):
+    lines = frame(spark, "line_no bigint, line string", [(2, "NA,7"), (1, "tolls,fare")])
+    schema = csv_lines.header_schema(lines, StructType.fromDDL("fare double"))
+    assert rows_of(csv_lines.loaded_records(csv_lines.parse_lines(lines, schema))) == [(2, None, 7.0)]
+    with pytest.raises(SchemaMismatch, match="lacks unique_key"):
+        csv_lines.header_schema(lines)
+
+
 def collection(*geometries, **properties):
     features = [{"type": "Feature", "properties": properties, "geometry": geometry} for geometry in geometries]
     return json.dumps({"type": "FeatureCollection", "features": features}, indent=1)
