@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.functions.geo import great_circle_km
+from cabcompass.functions.missing import is_finite
 from cabcompass.functions.times import time_literal
 from cabcompass.models.evaluated import Evaluated
 from cabcompass.models.regression import fit_linear, with_prediction
@@ -21,8 +22,9 @@ from cabcompass.scratch import stage
 
 log = logging.getLogger(__name__)
 
-# Targets above this quantile are mostly meter faults, and are not learned from.
-_TRUSTED_QUANTILE = 0.995
+# Targets whose logarithm is farther from the mean than this many standard deviations are mostly
+# meter faults, and are not learned from.
+_TRUSTED_DEVIATIONS = 3.5
 
 
 def _hour_of_week() -> Column:
@@ -116,14 +118,13 @@ def train_and_test(kind: TripModel, trips: DataFrame, train_before: datetime, mo
     rows = stage(trips.withColumns(columns).select("unique_key", target, *columns), "features")
     training, held_out = rows.where("earlier"), rows.where(~F.col("earlier"))
 
-    learnable = F.col("plausible") & (target > 0)
-    median, ceiling, examples = training.agg(
-        F.percentile_approx(target, 0.5),
-        F.percentile_approx(F.when(learnable, target), _TRUSTED_QUANTILE),
-        F.count_if(learnable),
+    log_target = F.col("log_target")
+    training = training.withColumn("log_target", F.when(F.col("plausible") & is_finite(target), F.log(target)))
+    median, examples, centre, deviation = training.agg(
+        F.percentile_approx(target, 0.5), F.count(log_target), F.avg(log_target), F.stddev_pop(log_target)
     ).first()
     if examples:
-        trusted = training.where(learnable & (target <= ceiling)).withColumn("log_target", F.log(target))
+        trusted = training.where(F.abs(log_target - centre) <= max(_TRUSTED_DEVIATIONS * deviation, 1e-6))
         # The penalty weighs as much as a few trips, which holds back only rarely seen categories.
         model = fit_linear(trusted, "log_target", numbers, categories, penalty=5 / examples)
         model.save(model_folder)

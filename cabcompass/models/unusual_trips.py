@@ -17,6 +17,7 @@ UNUSUAL_SCORE = 6.0
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
 _TRUSTED_RANGE = [0.02, 0.98]
+_FINEST_STEP, _GRADES_PER_E_FOLD = 0.01, 50
 _READINGS = ("trip_seconds", "trip_miles", "fare", "tips", "extras", "trip_total")
 
 
@@ -37,6 +38,16 @@ RELATIONS = (
 )
 
 
+def _grade(value: Column) -> Column:
+    """A value on a logarithmic scale of few steps, on which exact quantiles are cheap and repeatable."""
+    return F.rint(F.asinh(value / _FINEST_STEP) * _GRADES_PER_E_FOLD)
+
+
+def _typical(value: Column) -> Column:
+    """Aggregate: the median, to the nearest grade."""
+    return F.sinh(F.median(_grade(value)) / _GRADES_PER_E_FOLD) * _FINEST_STEP
+
+
 def _residual(relation: Relation, model: PipelineModel) -> Column:
     line = model.stages[-1]
     terms = (F.col(name) * float(slope) for name, slope in zip(relation.follows_from, line.coefficients))
@@ -56,17 +67,17 @@ def score_trips(trips: DataFrame) -> DataFrame:
         "sum_of_parts": F.col("fare") + F.col("tips") + F.col("extras"),
     }
     rows = stage(trips.select("unique_key", *_READINGS), "readings").withColumns(derived)
-    ranges = rows.agg(*(F.percentile_approx(name, _TRUSTED_RANGE, 1000) for name in _READINGS)).first()
+    ranges = rows.agg(*(F.percentile(_grade(F.col(name)), _TRUSTED_RANGE) for name in _READINGS)).first()
     usual = rows
     for name, bounds in zip(_READINGS, ranges):
-        usual = usual.where(F.col(name).between(*bounds)) if bounds else usual
+        usual = usual.where(_grade(F.col(name)).between(*bounds)) if bounds else usual
 
     if usual.isEmpty():
         scores = {relation.name: F.lit(0.0) for relation in RELATIONS}
     else:
         fits = [partial(fit_linear, usual, relation.reading, relation.follows_from) for relation in RELATIONS]
         residuals = [_residual(*fitted) for fitted in zip(RELATIONS, run_together(trips.sparkSession, *fits))]
-        typical = rows.agg(*(F.percentile_approx(residual, 0.5, 1000) for residual in residuals)).first()
+        typical = rows.agg(*map(_typical, residuals)).first()
         scores = {
             relation.name: residual / max(deviation * _MAD_TO_DEVIATION, relation.resolution)
             for relation, residual, deviation in zip(RELATIONS, residuals, typical)

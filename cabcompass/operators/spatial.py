@@ -1,25 +1,36 @@
 """The point-in-polygon join that tags positions with their zones."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.functions import polygons
+from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.missing import named
 from cabcompass.operators.joins import broadcast_if_small
 
 # A stretch of border also lists the edges that pass within this many degrees of it.
 MARGIN = 1e-8
-BANDS_PER_CELL = 32
 
+_BANDS_PER_TYPICAL_ZONE = 48
+_MOST_BANDS_PER_ZONE = 1024
+
+
+def _grid(zones: DataFrame) -> tuple[float, float]:
+    """A cell width and a band height that suit the typical zone.
 
-def _cell_size(zones: DataFrame) -> float:
-    """A power of two near the extent of a typical zone, which keeps the index linear in the number of zones."""
+    Both give way to unusually large zones just enough to keep the index linear in the number of
+    zones, so one stray vertex neither inflates the index nor blunts it for the rest of the map.
+    """
     box = polygons.bounding_box(F.col("geometry"))
-    extent = F.greatest(box["max_longitude"] - box["min_longitude"], box["max_latitude"] - box["min_latitude"])
-    mean_square = zones.agg(F.avg(F.pow(extent, 2))).first()[0]
-    return 2.0 ** math.floor(math.log2(max(math.sqrt(mean_square or 1), BANDS_PER_CELL * MARGIN)))
+    sides = box["max_longitude"] - box["min_longitude"], box["max_latitude"] - box["min_latitude"]
+    extent = F.col("extent")
+    extents = zones.select(evaluated_once(F.greatest(*sides)).alias("extent")).where(extent > MARGIN)
+    typical = F.percentile_approx(extent, 0.5)
+    width, height = extents.agg(
+        F.sum(extent * extent) / F.sum(extent) / 2,
+        F.greatest(typical / _BANDS_PER_TYPICAL_ZONE, F.avg(extent) / _MOST_BANDS_PER_ZONE),
+    ).first()
+    return width or 1.0, height or 1.0
 
 
 class ZoneIndex:
@@ -36,7 +47,8 @@ class ZoneIndex:
     """
 
     def __init__(self, zones: DataFrame, cell_size: float | None = None):
-        self.cell_size = cell_size or _cell_size(zones)
+        grid = (cell_size, cell_size / _BANDS_PER_TYPICAL_ZONE) if cell_size else _grid(zones)
+        self._cell_width, self._band_height = grid
         self._stretches = broadcast_if_small(self._cut(zones))
 
     def join(self, points: DataFrame, x: str, y: str, how: str = "inner", only: Column | None = None) -> DataFrame:
@@ -78,10 +90,10 @@ class ZoneIndex:
         return F.when(cls.strictly_inside(x, y) | cls.on_border(x, y), 0.0).otherwise(F.array_min(to_edges))
 
     def _cell(self, x: Column) -> Column:
-        return F.floor(x / self.cell_size)
+        return F.floor(x / self._cell_width)
 
     def _band(self, y: Column) -> Column:
-        return F.floor(y / (self.cell_size / BANDS_PER_CELL))
+        return F.floor(y / self._band_height)
 
     def _cut(self, zones: DataFrame) -> DataFrame:
         """One row per stretch and cell that it reaches; `_edges` is null for a stretch wholly inside."""
@@ -99,13 +111,13 @@ class ZoneIndex:
                 (polygons.east_end(edge) + MARGIN).alias("_east"),
                 F.explode(F.sequence(self._band(edge.y1 - MARGIN), self._band(edge.y2 + MARGIN))).alias("_band"),
             )
-            .repartition(band)
+            .repartition(zones.sparkSession.sparkContext.defaultParallelism, band)
         )
 
         # Edges that overlap in longitude form a stretch of border. No edge crosses the band between
         # two such stretches, so the crossings along its middle line settle the whole gap.
         eastwards = Window.partitionBy(band, "zone").orderBy(west)
-        middle = (band + 0.5) * (self.cell_size / BANDS_PER_CELL)
+        middle = (band + 0.5) * self._band_height
         reach = F.max(east).over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
         borders = (
             banded.withColumn("after_gap", (west > reach).cast("int"))

@@ -111,6 +111,16 @@ def test_a_map_too_large_to_broadcast_is_joined_by_shuffle(spark, as_if_large):
     assert "Broadcast" not in physical_plan(check_against_exact_arithmetic(spark, 7, 3.0))
 
 
+def test_a_stray_vertex_does_not_inflate_the_index(spark):
+    blocks = [(x, None, [[box(x / 100, 0, (x + 1) / 100, 0.01)]]) for x in range(20)]
+    spike = (99, None, [[[[0, 1], [170, 80], [0, 2], [0, 1]]]])
+    joined = join_point_in_polygon(
+        numbered(spark, [(0.055, 0.005), (85, 40.75)]), frame(spark, ZONE_SCHEMA, [*blocks, spike]), "x", "y"
+    )
+    assert rows_of(joined, "id", "cartodb_id") == [(0, 5), (1, 99)]
+    assert "BroadcastHashJoin" in physical_plan(joined)
+
+
 def test_the_audit_tells_borders_from_gaps_and_overlaps(spark):
     zones = frame(spark, ZONE_SCHEMA, [(1, "A", SQUARE_WITH_HOLE), (2, "B", [[box(3, 3, 6, 6)]])])
     spots = [(0.5, 0.5), (3.5, 3.5), (1, 1.5), (1.5, 1.5), (3, 3.5)]
