@@ -9,37 +9,38 @@ from cabcompass.functions.rates import PAID_RATE, per_minute, trip_measures
 from cabcompass.operators.joins import broadcast_if_small, spread
 from cabcompass.scratch import stage
 
-CHUNK_ROWS = 1000
+MOST_LOTS = 1000
 
 
 def paid_rate_intervals(
-    trips: DataFrame, keys: Sequence[str], row_id: Sequence[str], seed: int, resamples: int = 500, level: float = 0.9
+    trips: DataFrame, keys: Sequence[str], row_id: Sequence[str], seed: int, resamples: int = 1000, level: float = 0.9
 ) -> DataFrame:
     """Per group: its `trips`, its paid rate, and the `low` and `high` ends of a bootstrap range.
 
-    A large group is dealt at random into chunks of about `CHUNK_ROWS` rows. Each chunk is resampled
-    on its own and the sums are added up, which spreads a group over many tasks and leaves the
-    distribution all but unchanged. Draws are seeded hashes, so reruns give the same range.
-    `row_id` must tell the rows of a group apart.
+    A group of up to `MOST_LOTS` trips is resampled trip by trip. A larger one is dealt at random
+    into that many lots, whose sums are resampled instead. That changes the range by a few percent
+    of its width, and bounds the work per group. Draws are seeded hashes, so reruns give the same
+    range. `row_id` must tell the rows of a group apart.
     """
-    keys = list(keys)
+    keys, ticket = list(keys), F.col("ticket")
     rows = stage(trips.select(*keys, F.xxhash64(*row_id).alias("ticket"), "trip_total", "trip_seconds"), "resampling")
     groups = broadcast_if_small(rows.groupBy(keys).agg(*trip_measures()))
-    chunks = (
-        rows.join(groups, keys)
-        .groupBy(*keys, F.pmod("ticket", F.ceil(F.col("trips") / CHUNK_ROWS)))
-        .agg(F.sort_array(F.collect_list(F.struct("ticket", "trip_total", "trip_seconds"))).alias("chunk"))
-        .select(*keys, "chunk", F.col("chunk")[0].ticket.alias("chunk_id"))
-    )
-    pick = F.pmod(F.xxhash64(F.lit(seed), "chunk_id", "resample", "draw"), F.size("chunk")).cast("int")
+
+    lot = F.when(F.col("trips") > MOST_LOTS, F.pmod(ticket, MOST_LOTS)).otherwise(ticket)
+    lots = rows.join(groups, keys).groupBy(*keys, lot.alias("lot")).agg(*trip_measures())
+    urn = F.sort_array(F.collect_list(F.struct("lot", "paid", "seconds")))
+    pick = F.pmod(F.xxhash64("group_seed", "resample", "draw"), F.size("urn")).cast("int")
     drawn = (
-        spread(chunks, "chunk_id")
+        spread(lots, *keys)
+        .groupBy(keys)
+        .agg(urn.alias("urn"), F.xxhash64(F.lit(seed), *keys).alias("group_seed"))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("chunk"))))
-        .select(*keys, "resample", F.col("chunk")[pick].alias("trip"))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("urn"))))
+        .select(*keys, "resample", F.col("urn")[pick].alias("drawn"))
     )
-    resampled_rate = per_minute(F.sum("trip.trip_total"), F.sum("trip.trip_seconds"))
+    resampled_rate = per_minute(F.sum("drawn.paid"), F.sum("drawn.seconds"))
     rates = drawn.groupBy(*keys, "resample").agg(resampled_rate.alias("rate"))
+
     tail = (1 - level) / 2
     low, high = F.percentile("rate", tail), F.percentile("rate", 1 - tail)
     ranges = rates.groupBy(keys).agg(low.alias("low"), high.alias("high")).join(groups, keys)

@@ -1,6 +1,7 @@
 """Choosing how the two sides of a join are distributed."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,3 +50,22 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     to a single task. A stated number of partitions keeps it from doing so.
     """
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+    """An inner many-to-many join in which a crowded key is shared among tasks.
+
+    Adaptive execution splits a key by the bytes that go in, but here the cost lies in the pairs
+    that come out. A key's left rows are therefore dealt into shares of about `rows_per_share`, and
+    its right rows go to every share. Other keys are not copied. Equal left rows get the same share.
+    """
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+    crowded = broadcast_if_small(sizes.where(F.col("_shares") > 1))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(crowded, list(keys), "left").withColumn("_share", share).drop("_shares")
+
+    dealt = with_share(left, F.pmod(F.xxhash64(*left.columns), shares))
+    copied = with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.hint("merge").join(copied, [*keys, "_share"]).drop("_share")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from cabcompass.functions.geo import EARTH_RADIUS_KM, GlobeGrid
 from cabcompass.functions.rates import trip_measures
 from cabcompass.functions.times import slot_number
-from cabcompass.operators.joins import spread
+from cabcompass.operators.joins import salted_join, spread
 from cabcompass.operators.nearest import with_cells_in_reach, with_own_cell
 from cabcompass.schemas import PICKUP, START
 
 _QUESTION = ["as_of", "longitude", "latitude"]
 _BUCKET = ["_slot", "_row", "_column"]
+_QUESTIONS_PER_SHARE = 200
 
 
 def _unit_vector(prefix: str, longitude: str, latitude: str) -> dict[str, Column]:
@@ -26,9 +27,9 @@ def _unit_vector(prefix: str, longitude: str, latitude: str) -> dict[str, Column
 def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span: timedelta) -> DataFrame:
     """Per request, the `trips`, distinct `taxis` and `total_paid` picked up within `km` in the `span` up to it.
 
-    Requests meet only the pickups of the adjoining slots of time and cells of space, so a busy
-    stand is spread over as many tasks as there are slots. Requests from one spot at one time are
-    answered once, and so are the pickups of one taxi.
+    Requests meet only the pickups of the adjoining slots of time and cells of space, and a crowded
+    slot and cell is shared among tasks. Requests from one spot at one time are answered once, and
+    a taxi's pickups at one spot and time are merged beforehand.
     """
     grid = GlobeGrid(km)
     as_of = F.col("as_of")
@@ -36,7 +37,7 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
 
     slot = slot_number(as_of, span)
     questions = (
-        spread(requests.select(_QUESTION).distinct(), *_QUESTION)
+        spread(requests.select(_QUESTION).distinct(), "as_of", "longitude")
         .withColumns({"_since": as_of - span, **_unit_vector("_from_", "longitude", "latitude")})
         .withColumn("_slot", F.explode(F.array(slot - 1, slot)))
     )
@@ -52,7 +53,7 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
     in_range = sum(gap * gap for gap in gaps) <= (2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2
     in_time = (F.col(START) > F.col("_since")) & (F.col(START) <= as_of)
     answers = (
-        pickups.join(questions.hint("merge"), _BUCKET)
+        salted_join(questions, pickups, _BUCKET, _QUESTIONS_PER_SHARE)
         .where(in_time & in_range)
         .groupBy(_QUESTION)
         .agg(

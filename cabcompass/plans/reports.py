@@ -105,13 +105,24 @@ def shifts(trips: DataFrame, gap: timedelta = OFF_DUTY_GAP) -> DataFrame:
 def waits_before_pickup(archive: DataFrame, longest: timedelta = OFF_DUTY_GAP) -> DataFrame:
     """Per zone and hour of day, the mean and median minutes from a taxi's previous dropoff to its pickup."""
     trips = with_readable_times(one_row_per_trip(archive), [START, END])
-    ordered = with_previous(trips, "taxi_id", [START, END, "unique_key"], END, "previous_end")
-    idle = F.col(START) - F.col("previous_end")
-    counted = in_named_zones(ordered).where(idle.between(timedelta(), longest)).withColumn("start_hour", F.hour(START))
-    wait = minutes_between(F.col("previous_end"), F.col(START))
-    return exact_quantiles(counted, ["name", "start_hour"], wait, {"median_wait_minutes": 0.5}).withColumnsRenamed(
-        {"value_count": "waits", "mean_value": "mean_wait_minutes"}
+    alike = trips.groupBy("taxi_id", START, END, "name").agg(
+        F.min("unique_key").alias("key"), F.count("*").alias("rows")
     )
+    ordered = with_previous(alike, "taxi_id", [START, END, "key"], END, "previous_end")
+
+    # Of a taxi's trips with equal times, all but the first follow a trip that ends when they do.
+    first = F.struct(F.col("previous_end").alias("idle_since"), F.lit(1).alias("trips"))
+    others = F.struct(F.col(END).alias("idle_since"), (F.col("rows") - 1).alias("trips"))
+    gaps = in_named_zones(ordered).select("name", START, F.inline(F.array(first, others)))
+    is_wait = (F.col(START) - F.col("idle_since")).between(timedelta(), longest) & (F.col("trips") > 0)
+    waits = exact_quantiles(
+        gaps.where(is_wait).withColumn("start_hour", F.hour(START)),
+        keys=["name", "start_hour"],
+        value=minutes_between(F.col("idle_since"), F.col(START)),
+        quantiles={"median_wait_minutes": 0.5},
+        frequency=F.col("trips"),
+    )
+    return waits.withColumnsRenamed({"value_count": "waits", "mean_value": "mean_wait_minutes"})
 
 
 def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabcompass.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
+from cabcompass.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, salted_join
 from cabcompass.operators.ordering import ordered_page, with_position
 from cabcompass.operators.quantiles import exact_quantiles, value_distribution
 from cabcompass.session import temporary_settings
@@ -56,3 +56,11 @@ def test_a_lookup_is_broadcast_by_its_measured_size(spark):
     with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert "BroadcastHashJoin" in plan(2)
         assert "SortMergeJoin" in plan(20)
+
+
+def test_a_salted_join_spreads_a_crowded_key_and_keeps_every_pair(spark, as_if_large):
+    left = spark.range(400).select(F.least("id", F.lit(5)).alias("key"), "id")
+    right = spark.range(21).select((F.col("id") % 7).alias("key"), F.col("id").alias("partner"))
+    joined = salted_join(left, right, ["key"], 10).withColumn("task", F.spark_partition_id())
+    assert rows_of(joined.drop("task")) == rows_of(left.join(right, "key"))
+    assert len({row.task for row in joined.collect() if row.key == 5}) > 4
