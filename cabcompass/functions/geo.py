@@ -1,7 +1,6 @@
-"""Positions on the globe: points, distances, request text and a grid for proximity joins."""
+"""Positions on the globe: points, distances and request text."""
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,63 +47,3 @@ def _plain_decimal(number: Column) -> Column:
 def format_coordinates(latitude: Column, longitude: Column) -> Column:
     """The `latitude,longitude` text that routing services take, at full precision and without exponents."""
     return F.concat(_plain_decimal(latitude), F.lit(","), _plain_decimal(longitude))
-
-
-@dataclass(frozen=True)
-class GlobeGrid:
-    """Cells at most `cell_km` high and wide that cover the globe.
-
-    Rows are bands of latitude. A row has fewer columns the nearer it lies to a pole, and columns
-    wrap at the antimeridian, so a circle meets a similar number of cells wherever it is drawn.
-    """
-
-    cell_km: float
-
-    @property
-    def _row_degrees(self) -> float:
-        return self.cell_km / KM_PER_DEGREE
-
-    @property
-    def diagonal_km(self) -> float:
-        """No point of a cell is farther from the cell's centre than half of this."""
-        return self.cell_km * math.sqrt(2)
-
-    def row(self, latitude: Column) -> Column:
-        return F.floor(latitude / self._row_degrees)
-
-    def column(self, longitude: Column, row: Column) -> Column:
-        return self.wrap(self._unwrapped_column(longitude, row), row)
-
-    def wrap(self, column: Column, row: Column) -> Column:
-        return F.pmod(column, self._column_count(row))
-
-    def centre(self, column: Column, row: Column) -> tuple[Column, Column]:
-        """Longitude and latitude of a cell's centre."""
-        return (column + 0.5) * 360 / self._column_count(row), (row + 0.5) * self._row_degrees
-
-    def rows_within(self, latitude: Column, km: float) -> Column:
-        """The array of rows that a circle around this latitude can meet."""
-        reach = self._degrees(km)
-        south, north = F.greatest(latitude - reach, F.lit(-90.0)), F.least(latitude + reach, F.lit(90.0))
-        return F.sequence(self.row(south), self.row(north))
-
-    def columns_within(self, longitude: Column, latitude: Column, row: Column, km: float) -> Column:
-        """The array of a row's columns that a circle can meet; pass each through `wrap`."""
-        reach = self._degrees(km)
-        half_width = F.degrees(F.asin(math.sin(math.radians(reach)) / cos_degrees(latitude)))
-        half_width = F.when(F.abs(latitude) + reach < 90, half_width).otherwise(180.0)
-        west = self._unwrapped_column(longitude - half_width, row)
-        east = self._unwrapped_column(longitude + half_width, row)
-        return F.sequence(west, F.least(east, west + self._column_count(row) - 1))
-
-    @staticmethod
-    def _degrees(km: float) -> float:
-        # The margin keeps a point at exactly `km` inside the cover despite floating-point error.
-        return km / KM_PER_DEGREE * (1 + 1e-9)
-
-    def _column_count(self, row: Column) -> Column:
-        widest_latitude = F.least(F.abs(row), F.abs(row + 1)) * self._row_degrees
-        return F.greatest(F.ceil(360 * cos_degrees(widest_latitude) / self._row_degrees), F.lit(1))
-
-    def _unwrapped_column(self, longitude: Column, row: Column) -> Column:
-        return F.floor(longitude / 360 * self._column_count(row))

@@ -24,7 +24,12 @@ _EARLIER_YEAR_COHORTS = ("weekday", "date")
 
 
 def _periods(day: Column, weekday: Column, blocks: list[Column]) -> Column:
-    """Explode a day into the `cohort` and `period` under which trips and questions meet."""
+    """Explode a day into the `cohort` and `period` under which trips and questions meet.
+
+    The earlier-year cohorts meet on the month with the weekday, and on the month with the day. The
+    recent cohort is summed elsewhere; its `blocks` of one lookback each only tell which zones have
+    trips in or just before a question's block, so that no other zone is scored.
+    """
     month = F.month(day) * 100
     periods = [("weekday", month + weekday), ("date", month + F.dayofmonth(day)), *(("recent", b) for b in blocks)]
     rows = [F.struct(F.lit(name).alias("cohort"), period.cast("bigint").alias("period")) for name, period in periods]

@@ -6,15 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.functions.geo import EARTH_RADIUS_KM, GlobeGrid
+from cabcompass.functions.geo import EARTH_RADIUS_KM
 from cabcompass.functions.rates import trip_measures
 from cabcompass.functions.times import slot_number
+from cabcompass.operators.globe_grid import CELL, GlobeGrid
 from cabcompass.operators.joins import salted_join, spread
-from cabcompass.operators.nearest import with_cells_in_reach, with_own_cell
 from cabcompass.schemas import PICKUP, START
 
 _QUESTION = ["as_of", "longitude", "latitude"]
-_BUCKET = ["_slot", "_row", "_column"]
+_BUCKET = ["_slot", *CELL]
 _QUESTIONS_PER_SHARE = 200
 
 
@@ -41,10 +41,10 @@ def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span
         .withColumns({"_since": as_of - span, **_unit_vector("_from_", "longitude", "latitude")})
         .withColumn("_slot", F.explode(F.array(slot - 1, slot)))
     )
-    questions = with_cells_in_reach(questions, grid, "longitude", "latitude", km)
+    questions = grid.with_cells_in_reach(questions, "longitude", "latitude", km)
 
     pickups = trips.groupBy(START, *PICKUP, "taxi_id").agg(*trip_measures())
-    pickups = with_own_cell(pickups, grid, *PICKUP).withColumns(
+    pickups = grid.with_own_cell(pickups, *PICKUP).withColumns(
         {"_slot": slot_number(F.col(START), span), **_unit_vector("_at_", *PICKUP)}
     )
 

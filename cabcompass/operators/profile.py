@@ -8,12 +8,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.missing import all_present, is_present, named, value_or_null
+from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.operators.ordering import with_position
-from cabcompass.operators.quantiles import exact_quantiles
+from cabcompass.operators.quantiles import exact_quantiles, value_distribution
 from cabcompass.scratch import checkpoint_and_measure
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -38,6 +39,13 @@ def _column_name(columns: Sequence[str]) -> Column:
     return F.get(F.lit(list(columns)), "position")
 
 
+def _for_every_column(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace `position` with `column_name`, and add a row of nulls for each column that has none."""
+    positions = by_position.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position")
+    named_positions = positions.withColumn("column_name", _column_name(columns))
+    return named_positions.join(by_position, "position", "left").drop("position")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
 
@@ -97,23 +105,21 @@ def missing_by_step(df: DataFrame, steps: Sequence[tuple[Sequence[str], Sequence
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of the numeric columns."""
     columns = columns or numeric_columns(df)
-
-    def moments(name: str) -> list[Column]:
-        value = value_or_null(df, name).cast("double")
-        return [
-            F.count(value).alias("value_count"),
-            F.avg(value).alias("mean_value"),
-            F.stddev_samp(value).alias("std_dev"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        ]
-
-    quartiles = exact_quantiles(_long_form(df, columns, "double"), ["position"], F.col("value"), QUARTILES)
-    return (
-        _per_column(df, columns, moments)
-        .join(quartiles.select(_column_name(columns).alias("column_name"), *QUARTILES), "column_name", "left")
-        .select("column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
+    distribution = value_distribution(_long_form(df, columns, "double"), ["position"], F.col("value"))
+    centres = broadcast_if_small(exact_quantiles(distribution, QUARTILES))
+    squares = F.sum(F.col("frequency") * F.pow(F.col("value") - F.col("mean_value"), 2))
+    summary = (
+        distribution.select("group.position", "value", "frequency")
+        .join(centres, "position")
+        .groupBy(centres.columns)
+        .agg(
+            F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std_dev"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
     )
+    described = _for_every_column(summary, columns).na.fill(0, ["value_count"])
+    return described.select("column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
 
 def approx_quantiles(
@@ -132,15 +138,27 @@ def approx_quantiles(
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """The exact number of distinct values per column, and the table's `row_count`."""
-    return _per_column(
-        df,
-        df.columns,
-        lambda name: [
-            F.count_distinct(value_or_null(df, name)).alias("distinct_count"),
-            F.count("*").alias("row_count"),
-        ],
+    """The exact number of distinct values per column, and the table's `row_count`.
+
+    Several distinct counts in one aggregation would shuffle each value in a row as wide as the
+    table. Here its row has only one slot per data type.
+    """
+    types = dict.fromkeys(field.dataType for field in df.schema)
+    slots = {f"slot_{number}": data_type for number, data_type in enumerate(types)}
+
+    def in_own_slot(field: StructField) -> Column:
+        values = (value_or_null(df, field.name) if held == field.dataType else F.lit(None) for held in slots.values())
+        return F.struct([value.alias(slot) for slot, value in zip(slots, values)])
+
+    counts = (
+        df.select(F.posexplode(F.array([in_own_slot(field) for field in df.schema])).alias("position", "value"))
+        .select("position", "value.*")
+        .groupBy("position", *slots)
+        .agg(F.count("*").alias("rows"))
+        .groupBy("position")
+        .agg(sum(F.count(slot) for slot in slots).alias("distinct_count"), F.sum("rows").alias("row_count"))
     )
+    return _for_every_column(counts, df.columns).na.fill(0)
 
 
 def _fingerprint(value: Column) -> Column:

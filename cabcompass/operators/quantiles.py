@@ -13,6 +13,7 @@ def value_distribution(df: DataFrame, keys: Sequence[str], value: Column, freque
     """Each group's distinct values with their `frequency`, stored in ranges of equal size.
 
     The result has a struct `group` of the keys, `value`, `frequency` and the number of its `range`.
+    A row of `df` counts `frequency` times. Values must not be null or NaN.
     """
     counts = df.groupBy(*keys, value.alias("value")).agg(F.sum(F.lit(frequency)).alias("frequency"))
     ranges = counts.repartitionByRange(*keys, "value").select(
@@ -21,16 +22,12 @@ def value_distribution(df: DataFrame, keys: Sequence[str], value: Column, freque
     return stage(ranges, "distribution")
 
 
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float], frequency: Column | int = 1
-) -> DataFrame:
-    """Per group: `value_count`, `mean_value` and the named quantiles, interpolated linearly.
+def exact_quantiles(distribution: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group of a `value_distribution`: `value_count`, `mean_value` and the named quantiles, interpolated linearly.
 
     Spark's `percentile` gathers all of a group's distinct values in one task. Here the counts per
-    range show which ranges hold the wanted positions, and only those are sorted. Values must not
-    be null or NaN. A row counts `frequency` times.
+    range show which ranges hold the wanted positions, and only those are sorted.
     """
-    distribution = value_distribution(df, keys, value, frequency)
     value, frequency = F.col("value"), F.col("frequency")
 
     def position(share: float) -> Column:

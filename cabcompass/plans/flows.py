@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabcompass.functions.rates import trip_measures
 from cabcompass.operators.cleaning import clean_trips
 from cabcompass.operators.graph import steady_state
-from cabcompass.operators.quantiles import exact_quantiles
+from cabcompass.operators.quantiles import exact_quantiles, value_distribution
 from cabcompass.operators.spatial import ZoneIndex
 from cabcompass.operators.travel import PAIR, travel_times
 from cabcompass.schemas import DROPOFF, PICKUP
@@ -51,7 +51,8 @@ def driving_times(trips: DataFrame, zones: DataFrame, responses: DataFrame) -> D
     between = with_end_zones(trips.where(F.col("trip_seconds") > 0), zones.where(F.col("name").isNotNull()), "name")
     drives = between.select("unique_key", "trip_seconds", "source", "target")
     once = drives.distinct().toDF("unique_key", "seconds", *PAIR)
-    observed = exact_quantiles(once, PAIR, F.col("seconds") / 60, {"median_minutes": 0.5, "p90_minutes": 0.9})
+    minutes = value_distribution(once, PAIR, F.col("seconds") / 60)
+    observed = exact_quantiles(minutes, {"median_minutes": 0.5, "p90_minutes": 0.9})
     return travel_times(observed, responses).select(
         *PAIR,
         F.col("value_count").alias("trips"),

@@ -9,10 +9,11 @@ from cabcompass.functions import polygons
 from cabcompass.functions.times import HOUR
 from cabcompass.models.geometric_median import geometric_medians
 from cabcompass.operators.cleaning import clean_trips
+from cabcompass.operators.geocoding import reverse_geocode
 from cabcompass.operators.hotspots import dense_areas
 from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.operators.nearby import recent_pickups_nearby
-from cabcompass.operators.nearest import nearest_zone, reverse_geocode
+from cabcompass.operators.nearest_zone import nearest_zone
 from cabcompass.operators.spatial import ZoneIndex
 from cabcompass.operators.travel import centroid_measures
 from cabcompass.operators.trips import in_named_zones, one_row_per_trip

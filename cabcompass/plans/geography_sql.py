@@ -1,6 +1,15 @@
 """The exact results of `geography` in plain SQL."""
 
-from cabcompass.plans.shared_sql import AT_PICKUP, CLEAN, REQUESTS, containment, km_between, pickups_held, statement
+from cabcompass.plans.shared_sql import (
+    ARCHIVED_TRIPS,
+    AT_PICKUP,
+    CLEAN,
+    REQUESTS,
+    containment,
+    km_between,
+    pickups_held,
+    statement,
+)
 
 
 def nearest_places(points: str) -> str:
@@ -91,3 +100,20 @@ PICKUPS_NEAR_REQUESTS = statement(
         coalesce(sum(trip_total), 0) AS total_paid
     FROM requests LEFT JOIN near USING (request_id) GROUP BY request_id""",
 )
+
+PICKUP_HOTSPOTS = statement(
+    ARCHIVED_TRIPS,
+    """cells AS (
+        SELECT floor(pickup_longitude * 256)::BIGINT AS cell_x, floor(pickup_latitude * 256)::BIGINT AS cell_y,
+            count(*) AS trips
+        FROM archived_trips GROUP BY ALL)""",
+    "dense AS MATERIALIZED (FROM cells WHERE trips >= (SELECT avg(trips) FROM cells))",
+    """reached(cell_x, cell_y, x, y, trips_there) AS (
+        SELECT cell_x, cell_y, cell_x, cell_y, trips FROM dense
+        UNION
+        SELECT reached.cell_x, reached.cell_y, dense.cell_x, dense.cell_y, trips
+        FROM reached JOIN dense ON abs(dense.cell_x - x) <= 1 AND abs(dense.cell_y - y) <= 1)""",
+    """SELECT cell_x, cell_y, trips, min([x, y])[1] AS hotspot_x, min([x, y])[2] AS hotspot_y,
+        count(*) AS hotspot_cells, sum(trips_there)::BIGINT AS hotspot_trips
+    FROM dense JOIN reached USING (cell_x, cell_y) GROUP BY cell_x, cell_y, trips""",
+)

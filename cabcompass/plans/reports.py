@@ -9,7 +9,7 @@ from cabcompass.functions.rates import MEASURES, PAID_RATE, per_minute, rates, t
 from cabcompass.functions.times import day_number, minutes_between, month_start
 from cabcompass.operators.cleaning import clean_trips
 from cabcompass.operators.cohorts import DEFAULT_SCORING
-from cabcompass.operators.quantiles import exact_quantiles
+from cabcompass.operators.quantiles import exact_quantiles, value_distribution
 from cabcompass.operators.timeline import sessions, with_previous
 from cabcompass.operators.trips import in_named_zones, one_row_per_trip, with_readable_times, zone_pickups
 from cabcompass.schemas import END, START
@@ -115,13 +115,10 @@ def waits_before_pickup(archive: DataFrame, longest: timedelta = OFF_DUTY_GAP) -
     others = F.struct(F.col(END).alias("idle_since"), (F.col("rows") - 1).alias("trips"))
     gaps = in_named_zones(ordered).select("name", START, F.inline(F.array(first, others)))
     is_wait = (F.col(START) - F.col("idle_since")).between(timedelta(), longest) & (F.col("trips") > 0)
-    waits = exact_quantiles(
-        gaps.where(is_wait).withColumn("start_hour", F.hour(START)),
-        keys=["name", "start_hour"],
-        value=minutes_between(F.col("idle_since"), F.col(START)),
-        quantiles={"median_wait_minutes": 0.5},
-        frequency=F.col("trips"),
-    )
+    counted = gaps.where(is_wait).withColumn("start_hour", F.hour(START))
+    minutes = minutes_between(F.col("idle_since"), F.col(START))
+    distribution = value_distribution(counted, ["name", "start_hour"], minutes, frequency=F.col("trips"))
+    waits = exact_quantiles(distribution, {"median_wait_minutes": 0.5})
     return waits.withColumnsRenamed({"value_count": "waits", "mean_value": "mean_wait_minutes"})
 
 

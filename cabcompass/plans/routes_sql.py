@@ -39,3 +39,19 @@ REQUEST_TRAVEL_TIMES = statement(
     WHERE destination IS NOT NULL AND travel_minutes IS NOT NULL AND called_at <= as_of
     QUALIFY row_number() OVER (PARTITION BY request_id, destination ORDER BY called_at DESC, call_id DESC) = 1""",
 )
+
+FASTEST_TRAVEL_TIMES = statement(
+    timed("route_log"),
+    """drives AS MATERIALIZED (
+        SELECT origin, destination, travel_minutes FROM timed WHERE origin <> destination AND travel_minutes IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY origin, destination ORDER BY called_at DESC, call_id DESC) = 1)""",
+    """chains(origin, destination, minutes, legs) AS (
+        SELECT origin, destination, travel_minutes::BIGINT, 1 FROM drives
+        UNION ALL
+        SELECT chains.origin, drives.destination, min(minutes + travel_minutes), legs + 1
+        FROM chains JOIN drives ON drives.origin = chains.destination
+        WHERE legs < (SELECT count(DISTINCT origin) FROM drives) GROUP BY ALL)""",
+    """SELECT origin, destination, minutes AS fastest_minutes, legs, travel_minutes AS direct_minutes
+    FROM chains LEFT JOIN drives USING (origin, destination) WHERE origin <> destination
+    QUALIFY row_number() OVER (PARTITION BY origin, destination ORDER BY minutes, legs) = 1""",
+)

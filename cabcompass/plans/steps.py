@@ -15,7 +15,7 @@ from cabcompass.operators import scoring, travel
 from cabcompass.operators.cleaning import POSITION_CHECKS, complete_records, drop_missing
 from cabcompass.operators.cohorts import DEFAULT_SCORING, LEGACY_SCORING, Scoring, cohort_filters
 from cabcompass.operators.dedup import duplicate_keys
-from cabcompass.operators.nearest import reverse_geocode
+from cabcompass.operators.geocoding import reverse_geocode
 from cabcompass.operators.ordering import head
 from cabcompass.operators.spatial import join_point_in_polygon
 from cabcompass.operators.trips import cast_timestamps, for_analysis, with_readable_times, zone_pickups
@@ -45,7 +45,7 @@ def trips_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_without_area_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those rows without the tract and area columns."""
+    """The raw rows that have both positions, without the tract and area columns."""
     return trips_with_positions(spark, data_dir).drop(*AREA_COLUMNS)
 
 
@@ -73,7 +73,7 @@ def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those tags, written as Parquet and read back."""
+    """The zones of the raw pickups, written as Parquet and read back."""
     return sink_parquet(pickup_zones(spark, data_dir), scratch_folder(spark, "pickup-zones"))
 
 
@@ -159,7 +159,7 @@ def paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those rates, written as a managed table and read back by name."""
+    """The all-time paid rates, written as a managed table and read back by name."""
     return sink_table(paid_rates(spark, data_dir), f"{scratch_database(spark)}.{PAID_RATE}")
 
 

@@ -36,7 +36,8 @@ def test_quantiles_are_exact_when_groups_span_ranges(spark, as_if_large):
     shares = {"least": 0.0, "q25": 0.25, "q50": 0.5, "q90": 0.9, "most": 1.0}
     rows = [(key, value) for key, values in groups.items() for value in values]
     df = frame(spark, "key string, reading double", rows)
-    found = {key: rest for key, *rest in exact_quantiles(df, ["key"], F.col("reading"), shares).collect()}
+    distribution = value_distribution(df, ["key"], F.col("reading"))
+    found = {key: rest for key, *rest in exact_quantiles(distribution, shares).collect()}
     assert found == {
         key: pytest.approx([len(values), np.mean(values), *np.quantile(values, list(shares.values()))])
         for key, values in groups.items()

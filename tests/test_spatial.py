@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cabcompass.operators.geocoding import reverse_geocode
 from cabcompass.operators.nearby import recent_pickups_nearby
-from cabcompass.operators.nearest import nearest_zone, reverse_geocode
+from cabcompass.operators.nearest_zone import nearest_zone
 from cabcompass.operators.spatial import join_point_in_polygon
 from cabcompass.plans.geography import audit_zone_matches, pickup_density
 from cabcompass.schemas import REQUEST_SCHEMA
