@@ -59,8 +59,9 @@ def complete_travel_times(
     pending, measured = checkpoint_and_measure(unanswered, pairs=F.count("*"))
     log.info("asking the routing service for %d pairs", measured["pairs"])
     batches = math.ceil(measured["pairs"] / policy.pairs_per_batch)
+    batch_of_pair = F.pmod(F.xxhash64(*PAIR), batches)
     for batch in range(batches):
-        answers = call_router(pending.where(F.pmod(F.xxhash64(*PAIR), batches) == batch), router, policy)
+        answers = call_router(pending.where(batch_of_pair == batch), router, policy)
         store.append(answers.where(F.col("response").isNotNull()))
 
     fetched = travel.with_travel_minutes(store.read(), duration_mode).select(

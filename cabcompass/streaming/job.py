@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cabcompass.scratch import checkpoint
 from cabcompass.session import temporary_settings
 
+# A backlog is worked off in batches of this size, which also bounds what one hot key can send to a task.
 MAX_BYTES_PER_BATCH = 32 << 30
 
 _STATE_SETTINGS = {

@@ -38,6 +38,12 @@ def test_an_export_keeps_every_value(spark, tmp_path):
     assert rows_of(csv.read_export(spark, str(tmp_path), df.schema)) == [(None, -1, None, None)] * 2 + sorted(rows * 2)
 
 
+def test_an_export_is_not_read_under_other_column_names(spark, tmp_path):
+    csv.sink_csv(frame(spark, "fare double, tips double", [(8, 2)]), str(tmp_path))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        csv.read_export(spark, str(tmp_path), StructType.fromDDL("tips double, fare double")).collect()
+
+
 def test_a_scan_nulls_missing_tokens_and_can_infer_types(spark, tmp_path):
     (tmp_path / "trips.csv").write_text('id,seconds,note\n1,NA,"a,""b"""\n2,600.0,null\n3,600, x\n4,,N/A\n')
     expected = [(1, None, 'a,"b"'), (2, 600, None), (3, 600, " x"), (4, None, None)]

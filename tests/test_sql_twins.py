@@ -6,24 +6,42 @@ import pkgutil
 import pytest
 
 from cabcompass import plans
+from cabcompass.plans import shared_sql
 from cabcompass.streaming import final_tables_sql, live_tables, requests, trip_feed
 from tests.builders import physical_plan
 from tests.comparison import assert_matches_sql
 
 
-def _twins():
-    modules = [(module, final_tables_sql) for module in (trip_feed, live_tables, requests)]
+def _module_pairs():
+    """Each module of named queries, with the module that states their results in SQL."""
+    pairs = [(module, final_tables_sql) for module in (trip_feed, live_tables, requests)]
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            modules.append(tuple(map(importlib.import_module, (found.name.removesuffix("_sql"), found.name))))
+            pairs.append(tuple(map(importlib.import_module, (found.name.removesuffix("_sql"), found.name))))
+    return pairs
+
+
+def _twins():
+    """A query's twin is the constant with the same name in capitals."""
     return [
         pytest.param(query, getattr(statements, name.upper()), id=name)
-        for module, statements in modules
+        for module, statements in _module_pairs()
         for name, query in vars(module).items()
         if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
     ]
 
 
+def test_no_statement_is_left_without_its_query():
+    accounted_for = [*(twin.values[1] for twin in _twins()), *vars(shared_sql).values()]
+    unmatched = [
+        name
+        for _, statements in _module_pairs()
+        for name, sql in vars(statements).items()
+        if name[0].isupper() and str(sql).lstrip().startswith(("SELECT", "WITH")) and sql not in accounted_for
+    ]
+    assert not unmatched
+
+
 @pytest.mark.parametrize(("query", "sql"), _twins())
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     result = query(spark, data_dir)
