@@ -18,7 +18,7 @@ from cabcompass.plans.extract import ResumableExport, export_time_range
 from cabcompass.plans.maintenance import DailyZoneTotals, TripStore
 from cabcompass.plans.prepare import prepare_from_files, publish_by_month, run_preparation
 from cabcompass.plans.recommend import build_adviser, recommend
-from cabcompass.schemas import RAW_TRIP_SCHEMA
+from cabcompass.schemas import RAW_TRIP_SCHEMA, TEXT, TIME
 from cabcompass.session import build_session
 from cabcompass.sources.csv import read_export
 from cabcompass.sources.csv_lines import header_schema, read_numbered_lines
@@ -110,11 +110,13 @@ def _update(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
-    job = _STREAMS[args.job]
+    job, start_type = _STREAMS[args.job], TIME if args.typed_starts else TEXT
     if job is trip_feed.TripPreparation:
         return job(spark, args.folder, read_table(spark, args.data, "zones"))
+    if job is live_tables.ZoneHourRates:
+        return job(spark, args.folder, start_type)
     if job is live_tables.ZoneScoreboard:
-        return job(spark, args.folder, args.as_of)
+        return job(spark, args.folder, args.as_of, start_type=start_type)
     if job is requests.Recommendations:
         tables = (read_table(spark, args.data, table) for table in ("zoned_trips", "route_responses"))
         return job(spark, args.folder, build_adviser(*tables))
@@ -195,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", action="append", required=True, metavar="URI", help="one per input of the job")
     stream.add_argument("--interval", help="such as '1 minute'; without it, the job stops when it has caught up")
     stream.add_argument("--data", default=".", metavar="URI", help="data folder with the tables that do not change")
+    stream.add_argument("--typed-starts", action="store_true", help="zoned trips come from prepare, not the archive")
     stream.add_argument("--as-of", type=datetime.fromisoformat, default=AS_OF, help="the scoreboard's fixed time")
 
     query = add("query", _query, "data")

@@ -82,6 +82,7 @@ def missing_by_step(df: DataFrame, steps: Sequence[tuple[Sequence[str], Sequence
     A step is the columns that it requires a value in, and the columns that are left after it.
     """
     failed_at = [F.when(~all_present(df, required), step) for step, (required, _) in enumerate(steps)]
+    # Not count_if: sharing its conditions with the grouping key makes planning exponential in the columns.
     missing = F.array([F.count("*") - F.count(value_or_null(df, name)) for name in df.columns])
     fates = df.groupBy(F.coalesce(*failed_at).alias("failed_at"))
     by_fate = fates.agg(F.count("*").alias("rows"), missing.alias("missing"))

@@ -70,14 +70,16 @@ REQUEST_SCHEMA = StructType(
     fields(request_id=ID, taxi_id=TEXT, as_of=TIME, origin=TEXT, latitude=NUMBER, longitude=NUMBER)
 )
 
-# What the rates and centroids need of the zoned trips. The archive keeps its times as text.
-ZONED_PICKUP_SCHEMA = StructType(
-    fields(
-        name=TEXT,
-        trip_start_timestamp=TEXT,
-        trip_seconds=NUMBER,
-        trip_total=NUMBER,
-        pickup_latitude=NUMBER,
-        pickup_longitude=NUMBER,
+
+def zoned_pickup_schema(start_type: DataType) -> StructType:
+    """What the rates and centroids need of zoned trips. Starts are `TEXT` in the archive, `TIME` after preparation."""
+    return StructType(
+        fields(
+            name=TEXT,
+            trip_start_timestamp=start_type,
+            trip_seconds=NUMBER,
+            trip_total=NUMBER,
+            pickup_latitude=NUMBER,
+            pickup_longitude=NUMBER,
+        )
     )
-)

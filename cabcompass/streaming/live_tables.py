@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cabcompass.functions.rates import PAID_RATE, RIDE_RATE, rates, trip_measures
 from cabcompass.functions.times import HOUR, slot_start
@@ -12,7 +13,7 @@ from cabcompass.operators.scoring import blended_columns, cohort_measures, cohor
 from cabcompass.operators.travel import PAIR, between_named_zones, centroid_measures, with_travel_minutes
 from cabcompass.operators.trips import cast_timestamps, in_named_zones, zone_pickups
 from cabcompass.plans.defaults import AS_OF
-from cabcompass.schemas import ROUTE_CALL_SCHEMA, START, ZONED_PICKUP_SCHEMA
+from cabcompass.schemas import ROUTE_CALL_SCHEMA, START, TEXT, zoned_pickup_schema
 from cabcompass.scratch import scratch_folder
 from cabcompass.sources.batches import KeyedTable
 from cabcompass.streaming.job import StreamJob
@@ -39,10 +40,13 @@ class LiveTable(StreamJob):
 class ZoneHourRates(LiveTable):
     """Trips and rates per zone and clock hour. The map and the calendar bound its state."""
 
-    inputs = {"zoned_trips": ZONED_PICKUP_SCHEMA}
     schema = f"name string, window_start timestamp_ntz, trips bigint, {PAID_RATE} double, {RIDE_RATE} double"
     keys = ["name", "window_start"]
 
+    def __init__(self, spark: SparkSession, folder: str, start_type: DataType = TEXT):
+        super().__init__(spark, folder)
+        self.inputs = {"zoned_trips": zoned_pickup_schema(start_type)}
+
     def transform(self, trips: DataFrame) -> DataFrame:
         hourly = zone_pickups(trips).groupBy("name", slot_start(F.col(START), HOUR).alias("window_start"))
         return hourly.agg(*trip_measures()).select(*self.keys, "trips", *rates())
@@ -51,12 +55,19 @@ class ZoneHourRates(LiveTable):
 class ZoneScoreboard(LiveTable):
     """Each zone's centroid and its revenue potential at one time. Its state is one row per zone."""
 
-    inputs = {"zoned_trips": ZONED_PICKUP_SCHEMA}
     schema = "name string, trips bigint, average_longitude double, average_latitude double, revenue_potential double"
     keys = ["name"]
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime, scoring: Scoring = DEFAULT_SCORING):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: datetime,
+        scoring: Scoring = DEFAULT_SCORING,
+        start_type: DataType = TEXT,
+    ):
         super().__init__(spark, folder)
+        self.inputs = {"zoned_trips": zoned_pickup_schema(start_type)}
         self.as_of = as_of
         self.scoring = scoring
 

@@ -3,6 +3,8 @@ import pytest
 
 from cabcompass.cli import main
 from cabcompass.plans import prepare_sql, recommend_sql
+from cabcompass.streaming.live_tables import ZoneHourRates
+from tests.builders import rows_of
 from tests.comparison import assert_matches_sql, connect
 
 
@@ -28,6 +30,18 @@ def test_real_files_are_prepared_and_published(spark, tiny_data_dir, tmp_path):
     assert_matches_sql(published, expected, tiny_data_dir)
 
 
+def test_an_extract_is_prepared_and_then_streamed(spark, tiny_data_dir, tmp_path):
+    export, prepared, live = (str(tmp_path / name) for name in ("export", "prepared", "live"))
+    period = ["--start", "2020-11-01", "--end", "2023-11-01"]
+    main(["extract", "--source", f"{tiny_data_dir}/taxi_trips.parquet", *period, "--output", export])
+    zones = f"{tiny_data_dir}/zones.parquet"
+    main(["prepare", "--trips", export, "--format", "csv", "--zones", zones, "--output", prepared])
+    main(["stream", "zone-hour-rates", "--typed-starts", "--inbox", prepared, "--folder", live])
+
+    expected = spark.read.parquet(prepared).where("name IS NOT NULL").groupBy("name").count()
+    assert rows_of(ZoneHourRates(spark, live).result().groupBy("name").sum("trips")) == rows_of(expected) != []
+
+
 def test_a_named_query_can_be_stored(spark, tiny_data_dir, tmp_path):
     main(["query", "plans.extract.first_trips", "--data", tiny_data_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == 100

@@ -72,6 +72,12 @@ def test_rates_are_ratios_of_sums(spark):
     assert rows_of(scoring.rides_per_minute(trips)) == [("A", pytest.approx(1 / 15))]
 
 
+def test_a_zone_with_only_zero_second_trips_has_no_ride_total(spark):
+    trips = frame(spark, PICKUP_SCHEMA, [("A", EARLIER_WEDNESDAY, 10.0, 0.0)])
+    assert rows_of(scoring.paid_per_minute(trips)) == [("A", None)]
+    assert rows_of(scoring.zone_potential(trips, WEDNESDAY)) == [("A", 0.0, None, None)]
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_the_ranking_is_the_same_with_and_without_stored_tables(spark, stored):
     in_two_cohorts = at("2017-11-08 09:00")
