@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The location with its scheme, for readers that do not know the session's default file system."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -46,22 +51,30 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder."""
-        self._file_system.create((self / name)._path, True).close()
+    def write(self, name: str, content: bytes = b"") -> None:
+        """Create a small file in the folder."""
+        stream = self._file_system.create((self / name)._path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def temporary_child(self, name: str) -> "Folder":
-        """Create a new folder in this one that is removed again when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.uri)
-        child.create()
-        self._file_system.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Folder):
+    """A new folder under a name of its own. It is removed on request, or else when the application ends."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 class Ledger:
@@ -74,4 +87,4 @@ class Ledger:
         return [name for name in self._folder.names() if not name.startswith((".", "_"))]
 
     def record(self, entry: str) -> None:
-        self._folder.touch(entry)
+        self._folder.write(entry)

@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates an expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def evaluated_once(costly: Column) -> Column:
     nothing reads it.
     """
     return F.explode(F.array(costly))
+
+
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, with the value computed once however often it is used, be it inside a lambda."""
+    return F.transform(F.array(costly), use)[0]

@@ -1,14 +1,15 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cabcompass.files import Folder
+from cabcompass.files import Folder, TemporaryFolder
+from cabcompass.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,16 +30,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child(f"{label}-{uuid.uuid4().hex}").uri
+    return TemporaryFolder(Folder(spark, shared_folder(spark)), label).uri
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write a large intermediate result as Parquet, so that later steps read only what they need."""
-    path = scratch_folder(df.sparkSession, label)
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write a large intermediate result as Parquet, so that later steps read only what they need."""
+    return _written(df, scratch_folder(df.sparkSession, label))
+
+
+class Workspace:
+    """Staging for a job of several large steps, which gives disk space back as early as it can.
+
+    A step's shuffle files go as soon as its table is written, and the tables when the `with` block ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._label = label
+        self._folder = TemporaryFolder(Folder(spark, shared_folder(spark)), label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write a table that is needed only inside the block."""
+        with temporary_settings(df.sparkSession, _RELEASE_SHUFFLES):
+            return _written(df, TemporaryFolder(self._folder, "step").uri)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write a table that outlives the block."""
+        with temporary_settings(df.sparkSession, _RELEASE_SHUFFLES):
+            return stage(df, self._label)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a modest intermediate result once and cut its lineage."""
     shared_folder(df.sparkSession)
