@@ -1,0 +1,32 @@
+"""Running totals within groups of any size."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.scratch import stage
+
+
+def with_prefix_sums(
+    rows: DataFrame, group: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name of `amounts`, the sum of that amount over the earlier rows of the same `group`.
+
+    Rows are cut into sorted ranges of equal size, so a large group spans many tasks. Each range sums
+    its own rows, and a group carries its totals from one range into the next.
+    """
+    run = F.struct(F.col(group).alias("group"), F.spark_partition_id().alias("range"))
+    ranged = stage(rows.repartitionByRange(group, *order).withColumn("_run", run), "prefix-sums")
+
+    totals = ranged.groupBy("_run").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    earlier_runs = Window.partitionBy("_run.group").orderBy("_run.range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier_runs).alias(name) for name in amounts))
+    carried = totals.select("_run", carry.alias("_carry"), F.count("*").over(earlier_runs).alias("_earlier"))
+    carried = broadcast_if_small(carried.where(F.col("_earlier") > 0).drop("_earlier"))
+
+    so_far = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumns({name: F.sum(amount).over(so_far) - amount for name, amount in amounts.items()})
+    sums = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in amounts}
+    return local.join(carried, "_run", "left").withColumns(sums).drop("_run", "_carry")
