@@ -15,7 +15,8 @@ from urllib.parse import urlsplit
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
@@ -44,6 +45,7 @@ HEADER_COLUMNS = {
 }
 DAMAGED = "damaged"
 _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
+_PARTITION_BYTES = 128 << 20
 _BATCH_BYTES = 4 << 20
 _BYTES_PER_ROW = 512
 
@@ -91,14 +93,16 @@ class FileGroup(InputPartition):
 class WarcReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict[str, str]):
         self._schema, self._path, self._columns = to_arrow_schema(schema), options["path"], _header_columns(options)
-        self._partition_bytes = int(options.get("partition_bytes", 128 << 20))
+        self._partition_bytes = int(options.get("partition_bytes", _PARTITION_BYTES))
         self._tolerant = options.get("tolerant", "false").lower() == "true"
+        self._pushdown = options.get("pushdown", "false").lower() == "true"
         self._predicates: list[Filter] = []
 
     def _can_decide(self, predicate: Filter) -> bool:
         if isinstance(predicate, datasource.Not):
             return self._can_decide(predicate.child)
-        return type(predicate) in _COMPARISONS | _NULL_TESTS and predicate.attribute[0] in self._columns
+        is_known = self._pushdown and type(predicate) in _COMPARISONS | _NULL_TESTS
+        return is_known and predicate.attribute[0] in self._columns
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         self._predicates = [predicate for predicate in filters if self._can_decide(predicate)]
@@ -220,21 +224,27 @@ def register_warc(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, headers: Sequence[str] = (), payloads: bool = True, tolerant: bool = False
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    headers: Sequence[str] = (),
+    payloads: bool = True,
+    tolerant: bool = False,
 ) -> DataFrame:
     """The records of a file, or of all archives below a folder; see `WarcDataSource` for the columns.
 
-    Each of `headers` gets a column too, in lower case and with underscores. Filters on header columns
-    are decided before a block is read, and without `payloads` no block is read at all. A damaged file
-    fails the job; if `tolerant`, it gives its intact records and one row of the type `damaged`.
-
-    Spark keeps the pushed filters with the loaded source, so call this anew for each differently filtered use.
+    Each of `headers` gets a column too, in lower case and with underscores. What `where` asks of header
+    columns is decided before a block is read, and without `payloads` no block is read at all. A damaged
+    file fails the job; if `tolerant`, it gives its intact records and one row of the type `damaged`.
     """
     register_warc(spark)
     location = Folder(spark, path)
     per_core = location.size_in_bytes() // spark.sparkContext.defaultParallelism
     reader = spark.read.format("warc").options(headers=",".join(headers), payloads=payloads, tolerant=tolerant)
-    return reader.option("partition_bytes", min(max(per_core, 1 << 20), 128 << 20)).load(location.qualified_uri())
+    reader = reader.options(pushdown=True, partition_bytes=min(max(per_core, 1 << 20), _PARTITION_BYTES))
+    # Spark 4.1 keeps one set of pushed filters per loaded source, so two uses with different filters
+    # would get each other's rows. No later filter passes this generator, so all uses push the same.
+    return reader.load(location.qualified_uri()).where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str) -> None:

@@ -65,7 +65,7 @@ def restore_pages(spark: SparkSession, path: str, content: Column | None = None)
     """
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        found = read_warc(spark, path, [_PAGE_ID], payloads).where(F.col("record_type") == record_type)
+        found = read_warc(spark, path, F.col("record_type") == record_type, [_PAGE_ID], payloads)
         return found.withColumns({"page_id": F.col("page_id").cast("bigint"), "url": F.col("target_uri")})
 
     page, content = ["page_id", "url", "record_type"], F.col("payload") if content is None else content
