@@ -1,15 +1,40 @@
-"""Uncertainty ranges for paid rates, by resampling the trips."""
+"""Uncertainty ranges for paid rates, by resampling the trips.
 
+A group's trips are cut into blocks. Drawing trips with replacement is the same as first deciding how
+many draws fall on each block and then drawing inside it, so every block is resampled by a task of its own.
+"""
+
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcompass.functions.rates import PAID_RATE, per_minute, trip_measures
-from cabcompass.operators.joins import broadcast_if_small, spread
-from cabcompass.scratch import stage
+from cabcompass.operators.joins import spread
+from cabcompass.operators.ordering import with_position
+from cabcompass.schemas import ID, NUMBER, fields
+from cabcompass.shipping import ship_library
+
+_TRIPS_PER_BLOCK = 2048
 
-MOST_LOTS = 1000
+
+def _draws_on_block(block: int, trips: int, group_seed: int, resamples: int) -> np.ndarray:
+    """How many of each resample's draws fall on a block.
+
+    The draws are split between the two halves of the group, then of the block's half, and so on. All
+    blocks below a split seed it alike, so their draws add up to the group's number of trips.
+    """
+    draws, first, end = np.full(resamples, trips), 0, math.ceil(trips / _TRIPS_PER_BLOCK)
+    while end - first > 1:
+        middle = (first + end) // 2
+        share = (middle - first) / (min(end, trips / _TRIPS_PER_BLOCK) - first)
+        lower = np.random.default_rng([group_seed, first, end]).binomial(draws, share)
+        draws, first, end = (lower, first, middle) if block < middle else (draws - lower, middle, end)
+    return draws
 
 
 def paid_rate_intervals(
@@ -17,29 +42,35 @@ def paid_rate_intervals(
 ) -> DataFrame:
     """Per group: its `trips`, its paid rate, and the `low` and `high` ends of a bootstrap range.
 
-    A group of up to `MOST_LOTS` trips is resampled trip by trip. A larger one is dealt at random
-    into that many lots, whose sums are resampled instead. That changes the range by a few percent
-    of its width, and bounds the work per group. Draws are seeded hashes, so reruns give the same
-    range. `row_id` must tell the rows of a group apart.
+    Every resample draws as many single trips as the group has. Reruns give the same range, provided
+    that `row_id` tells the rows of a group apart.
     """
-    keys, ticket = list(keys), F.col("ticket")
-    rows = stage(trips.select(*keys, F.xxhash64(*row_id).alias("ticket"), "trip_total", "trip_seconds"), "resampling")
-    groups = broadcast_if_small(rows.groupBy(keys).agg(*trip_measures()))
-
-    lot = F.when(F.col("trips") > MOST_LOTS, F.pmod(ticket, MOST_LOTS)).otherwise(ticket)
-    lots = rows.join(groups, keys).groupBy(*keys, lot.alias("lot")).agg(*trip_measures())
-    urn = F.sort_array(F.collect_list(F.struct("lot", "paid", "seconds")))
-    pick = F.pmod(F.xxhash64("group_seed", "resample", "draw"), F.size("urn")).cast("int")
-    drawn = (
-        spread(lots, *keys)
-        .groupBy(keys)
-        .agg(urn.alias("urn"), F.xxhash64(F.lit(seed), *keys).alias("group_seed"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("urn"))))
-        .select(*keys, "resample", F.col("urn")[pick].alias("drawn"))
+    keys = list(keys)
+    rows = with_position(trips.select(*keys, *row_id, "trip_total", "trip_seconds"), row_id, "position", keys)
+    groups = rows.groupBy(keys).agg(*trip_measures())
+
+    def resample(block: pa.Table) -> pa.Table:
+        [row] = block.to_pylist()
+        draws = _draws_on_block(row["block"], row["trips"], row["group_seed"], resamples)
+        generator = np.random.default_rng([row["group_seed"], row["block"], row["block"] + 1])
+        drawn, numbers = generator.integers(len(row["paid"]), size=draws.sum()), np.arange(resamples)
+        sums = block.select(keys).take(np.zeros_like(numbers)).append_column("resample", [numbers])
+        for measure in ("paid", "seconds"):
+            values = np.nan_to_num(np.array(row[measure], dtype=float))[drawn]
+            sums = sums.append_column(measure, [np.bincount(np.repeat(numbers, draws), values, resamples)])
+        return sums
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", "trip_total", "trip_seconds")))
+    blocks = (
+        rows.groupBy(*keys, F.floor(F.col("position") / _TRIPS_PER_BLOCK).alias("block"))
+        .agg(in_order["trip_total"].alias("paid"), in_order["trip_seconds"].alias("seconds"))
+        .join(groups.select(*keys, "trips"), keys)
+        .withColumn("group_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1))
     )
-    resampled_rate = per_minute(F.sum("drawn.paid"), F.sum("drawn.seconds"))
-    rates = drawn.groupBy(*keys, "resample").agg(resampled_rate.alias("rate"))
+    ship_library(trips.sparkSession)
+    schema = StructType(rows.select(keys).schema.fields + fields(resample=ID, paid=NUMBER, seconds=NUMBER))
+    sums = spread(blocks, *keys, "block").groupBy(*keys, "block").applyInArrow(resample, schema)
+    rates = sums.groupBy(*keys, "resample").agg(per_minute(F.sum("paid"), F.sum("seconds")).alias("rate"))
 
     tail = (1 - level) / 2
     low, high = F.percentile("rate", tail), F.percentile("rate", 1 - tail)

@@ -1,11 +1,33 @@
-"""Ridge regression on numeric and categorical columns, fitted in one pass."""
+"""Ridge regression on numeric and categorical columns, with a loss that faulty readings cannot dominate."""
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Turns a median absolute deviation into the standard deviation of a normal distribution.
+MAD_TO_DEVIATION = 1.4826
+# At this many deviations, the Cauchy loss gives a row half its weight and loses 5% on normal errors.
+_CAUCHY_WIDTH = 2.385
+_FINEST_STEP, _GRADES_PER_E_FOLD = 0.01, 50
+
+
+def typical_size(value: Column) -> Column:
+    """Aggregate: the median magnitude, on a logarithmic scale of few steps that makes it cheap and repeatable."""
+    grade = F.rint(F.asinh(F.abs(value) / _FINEST_STEP) * _GRADES_PER_E_FOLD)
+    return F.greatest(F.sinh(F.median(grade) / _GRADES_PER_E_FOLD), F.lit(1.0)) * _FINEST_STEP
+
+
+def _encoder(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
+    """Every value of a category gets a slot of its own; null and unseen values share one more."""
+    indices, slots = ([f"_{kind}_{name}" for name in categories] for kind in ("index", "slots"))
+    indexer = StringIndexer(inputCols=list(categories), outputCols=indices, handleInvalid="keep")
+    one_hot = OneHotEncoder(inputCols=indices, outputCols=slots, dropLast=False)
+    assembler = VectorAssembler(inputCols=[*numbers, *slots], outputCol="_features")
+    return Pipeline(stages=[indexer, one_hot, assembler] if categories else [assembler])
 
 
 def fit_linear(
@@ -13,27 +35,31 @@ def fit_linear(
     label: str,
     numbers: Sequence[str],
     categories: Sequence[str] = (),
-    buckets: int = 512,
     penalty: float = 1e-9,
+    trust: Column | None = None,
+    reweightings: int = 3,
 ) -> PipelineModel:
-    """Fit `label` and return a model that adds a `prediction` column. `rows` must not be empty.
+    """Fit `label` on all rows and return a model that adds a `prediction` column. `rows` must not be empty.
 
-    Categories are hashed into a fixed number of `buckets`. That bounds the model however many
-    values occur, and gives null and unseen values a prediction too.
+    The Cauchy loss is minimised by reweighted least squares: the farther a row lies from the last
+    fit, the less it counts in the next. `trust` gives rows a weight to begin with.
     """
-    stages, inputs = [], list(numbers)
-    if categories:
-        names = list(categories)
-        hasher = FeatureHasher(inputCols=names, categoricalCols=names, outputCol="_categories", numFeatures=buckets)
-        stages.append(hasher)
-        inputs.append("_categories")
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
+    rows = rows.select(label, *numbers, *categories, (F.lit(1.0) if trust is None else trust).alias("_trust"))
+    encoder = _encoder(numbers, categories).fit(rows)
+    encoded = encoder.transform(rows)
     regression = LinearRegression(
-        featuresCol="_features", labelCol=label, regParam=penalty, standardization=False, solver="normal"
+        featuresCol="_features", labelCol=label, weightCol="_weight", regParam=penalty, standardization=False
     )
-    return Pipeline(stages=[*stages, regression]).fit(rows.select(label, *numbers, *categories))
+    line = regression.fit(encoded.withColumn("_weight", F.col("_trust")))
+    for _ in range(reweightings):
+        fitted, residual = line.transform(encoded), F.col(label) - F.col("prediction")
+        width = _CAUCHY_WIDTH * MAD_TO_DEVIATION * fitted.agg(typical_size(residual)).first()[0]
+        weight = F.col("_trust") / (1 + F.pow(residual / width, 2))
+        line = regression.fit(fitted.withColumn("_weight", weight).drop("prediction"))
+    return PipelineModel([*encoder.stages, line])
 
 
 def with_prediction(model: PipelineModel, rows: DataFrame, output: str) -> DataFrame:
     """Apply a model from `fit_linear`, leaving none of its working columns behind."""
-    return model.transform(rows).drop("_categories", "_features").withColumnRenamed("prediction", output)
+    predicted = model.transform(rows).withColumnRenamed("prediction", output)
+    return predicted.drop(*set(predicted.columns) - {*rows.columns, output})

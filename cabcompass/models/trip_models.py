@@ -1,7 +1,8 @@
 """Models of a trip's duration and of what it pays, trained on earlier trips and tested on later ones.
 
 Both fit the logarithm of their target. Effects then multiply, as rush hours and distances do, and
-the prediction approximates the median, which is what absolute errors reward.
+the prediction approximates the median, which is what absolute errors reward. Every trip with a
+positive target is learned from; the robust loss keeps meter faults from pulling the fit away.
 """
 
 import logging
@@ -22,10 +23,6 @@ from cabcompass.scratch import stage
 
 log = logging.getLogger(__name__)
 
-# Targets whose logarithm is farther from the mean than this many standard deviations are mostly
-# meter faults, and are not learned from.
-_TRUSTED_DEVIATIONS = 3.5
-
 
 def _hour_of_week() -> Column:
     """The hour of day, counted apart for working days and weekends."""
@@ -48,34 +45,27 @@ class TripModel(ABC):
     def error(self, absolute_errors: Column) -> Column:
         """The aggregate by which the model is judged."""
 
-    def has_plausible_features(self) -> Column:
-        return F.lit(True)
-
 
 class TripSeconds(TripModel):
     """Driving time from the distance between the end points and the hour of the week."""
 
     target, output = "trip_seconds", "predicted_seconds"
 
-    # Ends that lie farther apart than this come from a faulty position.
-    LONGEST_KM = 200.0
+    # Each band of distance corrects the common slope, so the huge distances of faulty positions do not bend it.
+    BANDS_PER_E_FOLD = 4
 
     def numbers(self) -> dict[str, Column]:
-        log_km = F.log1p(F.least(self._km(), F.lit(self.LONGEST_KM)))
-        return {"log_km": log_km, "log_km_squared": log_km * log_km}
+        return {"log_km": self._log_km()}
 
     def categories(self) -> dict[str, Column]:
-        return {"hour_of_week": _hour_of_week()}
+        return {"distance_band": F.floor(self._log_km() * self.BANDS_PER_E_FOLD), "hour_of_week": _hour_of_week()}
 
     def error(self, absolute_errors: Column) -> Column:
         return F.percentile_approx(absolute_errors, 0.5)
 
-    def has_plausible_features(self) -> Column:
-        return self._km() < self.LONGEST_KM
-
     @staticmethod
-    def _km() -> Column:
-        return great_circle_km(*map(F.col, PICKUP + DROPOFF))
+    def _log_km() -> Column:
+        return F.nanvl(F.log1p(great_circle_km(*map(F.col, PICKUP + DROPOFF))), F.lit(0.0))
 
 
 class TripTotal(TripModel):
@@ -109,24 +99,21 @@ def train_and_test(kind: TripModel, trips: DataFrame, train_before: datetime, mo
     """Fit on the trips that start before `train_before`, save the model, and predict the others with the saved copy.
 
     `model_folder` must be new. The baseline always predicts the training median. Without any
-    plausible trip to learn from, no model is saved and the baseline stands in; without any
+    usable trip to learn from, no model is saved and the baseline stands in; without any
     training trip at all, that is 0.
     """
     target, numbers, categories = F.col(kind.target), kind.numbers(), kind.categories()
-    flags = {"earlier": F.col(START) < time_literal(train_before), "plausible": kind.has_plausible_features()}
-    columns = {**numbers, **categories, **flags}
+    columns = {**numbers, **categories, "earlier": F.col(START) < time_literal(train_before)}
     rows = stage(trips.withColumns(columns).select("unique_key", target, *columns), "features")
     training, held_out = rows.where("earlier"), rows.where(~F.col("earlier"))
 
     log_target = F.col("log_target")
-    training = training.withColumn("log_target", F.when(F.col("plausible") & is_finite(target), F.log(target)))
-    median, examples, centre, deviation = training.agg(
-        F.percentile_approx(target, 0.5), F.count(log_target), F.avg(log_target), F.stddev_pop(log_target)
-    ).first()
+    training = training.withColumn("log_target", F.when(is_finite(target), F.log(target)))
+    median, examples = training.agg(F.percentile_approx(target, 0.5), F.count(log_target)).first()
     if examples:
-        trusted = training.where(F.abs(log_target - centre) <= max(_TRUSTED_DEVIATIONS * deviation, 1e-6))
+        usable = training.where(log_target.isNotNull())
         # The penalty weighs as much as a few trips, which holds back only rarely seen categories.
-        model = fit_linear(trusted, "log_target", numbers, categories, penalty=5 / examples)
+        model = fit_linear(usable, "log_target", numbers, categories, penalty=5 / examples)
         model.save(model_folder)
         predicted = _predict(kind, model_folder, held_out)
     else:

@@ -7,17 +7,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.models.regression import fit_linear
+from cabcompass.functions.missing import is_finite
+from cabcompass.models.regression import MAD_TO_DEVIATION, fit_linear, typical_size
 from cabcompass.scratch import stage
 from cabcompass.session import run_together
 
 # A trip is unusual when a reading is off by more than this many typical deviations.
 UNUSUAL_SCORE = 6.0
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_DEVIATION = 1.4826
-_TRUSTED_RANGE = [0.02, 0.98]
-_FINEST_STEP, _GRADES_PER_E_FOLD = 0.01, 50
 _READINGS = ("trip_seconds", "trip_miles", "fare", "tips", "extras", "trip_total")
 
 
@@ -38,14 +35,11 @@ RELATIONS = (
 )
 
 
-def _grade(value: Column) -> Column:
-    """A value on a logarithmic scale of few steps, on which exact quantiles are cheap and repeatable."""
-    return F.rint(F.asinh(value / _FINEST_STEP) * _GRADES_PER_E_FOLD)
-
-
-def _typical(value: Column) -> Column:
-    """Aggregate: the median, to the nearest grade."""
-    return F.sinh(F.median(_grade(value)) / _GRADES_PER_E_FOLD) * _FINEST_STEP
+def _fit(rows: DataFrame, relation: Relation) -> PipelineModel:
+    """Rows count less the larger their inputs are, or one reading of a whole day would tilt the line onto itself."""
+    sizes = rows.agg(*(typical_size(F.col(name)) for name in relation.follows_from)).first()
+    leverage = sum((F.pow(F.col(name) / size, 2) for name, size in zip(relation.follows_from, sizes)), F.lit(1.0))
+    return fit_linear(rows, relation.reading, relation.follows_from, trust=1 / leverage)
 
 
 def _residual(relation: Relation, model: PipelineModel) -> Column:
@@ -57,7 +51,7 @@ def _residual(relation: Relation, model: PipelineModel) -> Column:
 def score_trips(trips: DataFrame) -> DataFrame:
     """Each trip's readings with a score per relation, the highest as `score`, and the `suspect` relation if unusual.
 
-    Each relation is learned from the trips whose readings all lie in their usual ranges. A score
+    Each relation is learned from all trips with finite readings, under a robust loss. A score
     is the trip's deviation from it in units of the typical deviation, measured by the median so
     that the faults themselves cannot inflate it.
     """
@@ -67,19 +61,16 @@ def score_trips(trips: DataFrame) -> DataFrame:
         "sum_of_parts": F.col("fare") + F.col("tips") + F.col("extras"),
     }
     rows = stage(trips.select("unique_key", *_READINGS), "readings").withColumns(derived)
-    ranges = rows.agg(*(F.percentile(_grade(F.col(name)), _TRUSTED_RANGE) for name in _READINGS)).first()
-    usual = rows
-    for name, bounds in zip(_READINGS, ranges):
-        usual = usual.where(_grade(F.col(name)).between(*bounds)) if bounds else usual
+    usable = rows.where(F.least(*(is_finite(F.col(name)) for name in _READINGS)))
 
-    if usual.isEmpty():
+    if usable.isEmpty():
         scores = {relation.name: F.lit(0.0) for relation in RELATIONS}
     else:
-        fits = [partial(fit_linear, usual, relation.reading, relation.follows_from) for relation in RELATIONS]
+        fits = [partial(_fit, usable, relation) for relation in RELATIONS]
         residuals = [_residual(*fitted) for fitted in zip(RELATIONS, run_together(trips.sparkSession, *fits))]
-        typical = rows.agg(*map(_typical, residuals)).first()
+        typical = rows.agg(*map(typical_size, residuals)).first()
         scores = {
-            relation.name: residual / max(deviation * _MAD_TO_DEVIATION, relation.resolution)
+            relation.name: residual / max(deviation * MAD_TO_DEVIATION, relation.resolution)
             for relation, residual, deviation in zip(RELATIONS, residuals, typical)
         }
 

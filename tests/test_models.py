@@ -11,13 +11,17 @@ from cabcompass.models.bootstrap import paid_rate_intervals
 from cabcompass.models.cohort_weights import fit_weights, hourly_observations
 from cabcompass.models.forecast import forecast_pickups
 from cabcompass.models.geometric_median import geometric_medians
+from cabcompass.models.regression import fit_linear, with_prediction
 from cabcompass.models.unusual_trips import score_trips
 from cabcompass.operators.cleaning import clean_trips
 from cabcompass.operators.trips import one_row_per_trip, with_readable_times, zone_pickups
+from cabcompass.plans import evaluation, learning
+from cabcompass.plans import shared_sql as shared
 from cabcompass.plans.learning import FORECAST_DAYS, TRAIN_BEFORE, store_waiting_points
 from cabcompass.schemas import PICKUP, START
 from cabcompass.sources.tables import read_table
 from tests.builders import PICKUP_SCHEMA, at, frame, raw_trips, rows_of, trip
+from tests.comparison import assert_matches_sql, connect
 
 
 def change_held_out(trips, columns):
@@ -139,15 +143,15 @@ def test_median_points_are_within_a_thousandth_of_the_best(spark):
 
 
 def test_rate_intervals_follow_the_bootstrap_distribution(spark):
-    rng = np.random.default_rng(1)
-    groups = {size: np.c_[rng.lognormal(3, 1, size), rng.uniform(60, 3000, size)] for size in (1, 2, 3, 4, 9, 60, 2500)}
+    rng, sizes = np.random.default_rng(1), (1, 2, 3, 4, 9, 60, 2500, 20_000)
+    groups = {size: np.c_[rng.lognormal(3, 1, size), rng.uniform(60, 3000, size)] for size in sizes}
     rows = [(size, number, *reading) for size, trips in groups.items() for number, reading in enumerate(trips.tolist())]
     df = frame(spark, "size int, id int, trip_total double, trip_seconds double", rows)
     found = rows_of(paid_rate_intervals(df, ["size"], ["id"], 42))
     rerun = rows_of(paid_rate_intervals(df.repartition(5), ["size"], ["id"], 42))
     assert np.array(rerun) == pytest.approx(np.array(found), rel=1e-12)
     for size, trips, rate, low, high in found:
-        sums = groups[size][rng.integers(size, size=(4000, size))].sum(axis=1)
+        sums = np.array([np.bincount(rng.integers(size, size=size), None, size) @ groups[size] for _ in range(4000)])
         rounding = 1 + np.array([-1, 1, -1, 1]) * 1e-12
         bounds = np.quantile(60 * sums[:, 0] / sums[:, 1], [0.01, 0.12, 0.88, 0.99]) * rounding
         assert trips == size and rate == pytest.approx(60 * groups[size][:, 0].sum() / groups[size][:, 1].sum())
@@ -219,3 +223,48 @@ def test_planted_meter_faults_are_the_unusual_trips(spark):
         flagged[row.is_unusual].append((row.unique_key, row.suspect))
     assert sorted(flagged[True]) == [("duration", "duration"), ("fare", "fare"), ("total", "total")]
     assert len(flagged[False]) == 400
+
+
+def test_no_two_categories_share_a_coefficient_and_faults_bend_none(spark):
+    rows = [(f"zone {zone}", float(zone)) for zone in range(600) for _ in range(9)]
+    rows += [(f"zone {zone}", zone + 40.0) for zone in range(600)]
+    trips = frame(spark, "zone string, level double", rows)
+    fitted = with_prediction(fit_linear(trips, "level", [], ["zone"]), trips.select("zone").distinct(), "fitted")
+    assert dict(fitted.collect()) == {f"zone {zone}": pytest.approx(zone, abs=0.05) for zone in range(600)}
+
+
+@pytest.mark.parametrize(
+    ("query", "trips", "target", "average", "best_ratio"),
+    [
+        (learning.predict_trip_seconds, (shared.CLEAN, "FROM clean"), "trip_seconds", np.median, 0.5),
+        (learning.predict_trip_total, (shared.ARCHIVED_TRIPS, "FROM archived_trips"), "trip_total", np.mean, 0.9),
+    ],
+    ids=["seconds", "total"],
+)
+def test_the_named_predictions_cover_the_later_trips(spark, data_dir, query, trips, target, average, best_ratio):
+    predictions, known = query(spark, data_dir), f"FROM ({shared.statement(*trips)}) WHERE trip_start_timestamp"
+    later = f"SELECT unique_key, {target} {known} >= '2023-05-01'"
+    assert_matches_sql(predictions.select("unique_key", target), later, data_dir)
+    with connect(data_dir) as connection:
+        [(median,)] = connection.sql(f"SELECT median({target}) {known} < '2023-05-01'").fetchall()
+    actual, predicted = np.array([row[1:] for row in predictions.collect()]).T
+    assert average(abs(actual - predicted)) <= best_ratio * average(abs(actual - median))
+
+
+def test_the_named_intervals_use_only_trips_that_took_time(spark, data_dir):
+    intervals = evaluation.cohort_rate_intervals(spark, data_dir)
+    cohorts = " UNION ALL ".join(
+        f"""SELECT '{cohort}' AS cohort, name, count(*) AS trips, {shared.PAID_RATE} AS avg_paid_per_minute
+        FROM (SELECT *, {shared.AS_OF} AS as_of FROM pickups) WHERE trip_seconds > 0 AND {rule} GROUP BY name"""
+        for cohort, rule in shared.cohort_rules().items()
+    )
+    enclosed = intervals.where("low - 1e-9 <= avg_paid_per_minute AND avg_paid_per_minute <= high + 1e-9")
+    assert_matches_sql(enclosed.drop("low", "high"), shared.statement(shared.PICKUPS, cohorts), data_dir)
+
+
+def test_the_named_fault_scores_cover_all_trips_and_catch_wrong_sums(spark, data_dir):
+    scored = learning.score_unusual_trips(spark, data_dir)
+    assert_matches_sql(scored.select("unique_key"), shared.statement(shared.CLEAN, "SELECT unique_key FROM clean"), data_dir)
+    wrong_sum = F.abs(F.col("trip_total") - F.col("fare") - F.col("tips") - F.col("extras")) > 1
+    shares = dict(scored.groupBy(wrong_sum).agg(F.avg(F.col("is_unusual").cast("int"))).collect())
+    assert shares[True] == 1 and shares[False] < 0.1
