@@ -3,17 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def strict_json_field(text: Column, path: str, data_type: str = "string") -> Column:
-    """The value at a path such as `.rows[0].status`; null unless `text` is complete, valid JSON.
 
-    Spark's parsers stop at the end of the first value. Nesting the text in an enclosing document
-    makes them reject what trails it as well.
+def is_valid_json(text: Column) -> Column:
+    """Whether `text` is exactly one complete JSON value. Keys may repeat. Never null.
+
+    Spark's parsers stop at the end of the first value. The text is therefore put in an array, before
+    an end marker that it cannot forge: its own digest. The two must come back as the only elements.
     """
-    nested = F.try_parse_json(F.concat(F.lit('[[{"text":['), text, F.lit("]}]]")))
-    return F.try_variant_get(nested, f"$[0][0].text[0]{path}", data_type)
+    marker = F.md5(text)
+    enclosed = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+    return F.slice(F.from_json(enclosed, "array<string>", _STANDARD_JSON), 2, 2).eqNullSafe(F.array(marker))
 
 
-def is_valid_json(text: Column) -> Column:
-    """Whether `text` is one complete JSON value. Never null."""
-    return strict_json_field(text, "", "variant").isNotNull()
+def strict_json_field(text: Column, path: str) -> Column:
+    """The text at a path such as `.rows[0].status`; null unless `text` is complete, valid JSON."""
+    return F.when(is_valid_json(text), F.get_json_object(text, f"${path}"))

@@ -2,7 +2,7 @@
 
 from cabcompass.plans.shared_sql import NUMBER_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS, statement, utc_time
 
-_FIELD = '("(?:[^"]|"")*"|[^",]*),'
+_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|),'
 _MISSING = "('', 'NA', 'N/A', 'NULL', 'null', 'None', 'nan', 'NaN')"
 _DECIMAL = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
 
