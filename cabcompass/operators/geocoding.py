@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcompass.functions.evaluation import evaluated_once
+from cabcompass.functions.evaluation import let
 from cabcompass.functions.geo import cos_degrees, great_circle_km, haversine, haversine_to_km
 from cabcompass.operators.globe_grid import CELL, GlobeGrid
 from cabcompass.operators.joins import broadcast_if_small, spread
@@ -31,38 +31,27 @@ def _places_by_cell(places: DataFrame, grid: GlobeGrid, max_km: float) -> DataFr
     )
 
 
-def _nearest_places(positions: DataFrame, places: DataFrame, max_km: float) -> DataFrame:
-    """`place_id` and `distance_km` for each position (`x`, `y`) that has a place within `max_km`."""
-    grid = GlobeGrid(max_km / _CELLS_PER_RADIUS)
-    x, y = F.col("x"), F.col("y")
-
-    def remoteness(place: Column) -> Column:
-        return haversine(place.longitude - x, place.latitude - y, place.cosine * F.col("cosine"))
-
-    least = F.array_min("remoteness")
-    nearest = F.element_at("places", F.array_position("remoteness", least).cast("int"))
-    answer = F.struct(nearest.place_id.alias("place_id"), haversine_to_km(least).alias("distance_km"))
-    return (
-        grid.with_own_cell(positions, "x", "y")
-        .withColumn("cosine", cos_degrees(y))
-        .join(broadcast_if_small(_places_by_cell(places, grid, max_km)), CELL)
-        .select(x, y, "places", F.transform("places", remoteness).alias("remoteness"))
-        .select(x, y, evaluated_once(answer).alias("answer"))
-        .select(x, y, "answer.*")
-        .where(F.col("distance_km") <= max_km)
-    )
-
-
 def reverse_geocode(points: DataFrame, places: DataFrame, longitude: str, latitude: str, max_km: float) -> DataFrame:
     """Add `place_id`, `address` and `distance_km` of the nearest place within `max_km`, or nulls.
 
-    Equally near places go to the lowest `place_id`. Each distinct position is searched once, so a
-    busy stand costs no more than any other point.
+    Equally near places go to the lowest `place_id`. Each point looks up its cell in an index of the
+    places, so the points are not shuffled while that index fits a broadcast.
     """
-    positions = points.select(longitude, latitude).distinct().toDF("x", "y")
-    answers = _nearest_places(positions, places, max_km).withColumnsRenamed({"x": longitude, "y": latitude})
+    grid = GlobeGrid(max_km / _CELLS_PER_RADIUS)
+    x, y = F.col(longitude), F.col(latitude)
+
+    def remoteness(cosine: Column) -> Column:
+        return F.transform("places", lambda place: haversine(place.longitude - x, place.latitude - y, place.cosine * cosine))
+
+    def nearest(measures: Column) -> Column:
+        least = F.array_min(measures)
+        place, km = F.element_at("places", F.array_position(measures, least).cast("int")), haversine_to_km(least)
+        return F.when(km <= max_km, F.struct(place.place_id.alias("place_id"), km.alias("distance_km")))
+
     return (
-        points.join(broadcast_if_small(answers), [longitude, latitude], "left")
+        grid.with_own_cell(points, longitude, latitude)
+        .join(broadcast_if_small(_places_by_cell(places, grid, max_km)), CELL, "left")
+        .select(*points.columns, F.inline(F.array(let(let(cos_degrees(y), remoteness), nearest))))
         .join(broadcast_if_small(places.select("place_id", "address")), "place_id", "left")
         .select(*points.columns, "place_id", "address", "distance_km")
     )

@@ -1,15 +1,12 @@
 """Iterative algorithms on tables of edges (`source`, `target`).
 
-Each takes a number of passes that grows with the logarithm of the longest chain, and checkpoints
-after every pass.
+Each checkpoints after every pass.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.operators.joins import spread
+from cabcompass.operators.joins import broadcast_if_small, spread
 from cabcompass.scratch import checkpoint, checkpoint_and_measure
 
 _EDGE = ["source", "target"]
@@ -53,28 +50,29 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def steady_state(edges: DataFrame, follow_probability: float, tolerance: float = 1e-12) -> DataFrame:
     """Each `node`'s long-run `share` under a random walk along edges in proportion to their `weight`.
 
-    With the remaining probability, and always at a dead end, the walk restarts at any node. Shares
-    are proportional to the expected visits between restarts. Each pass doubles the length of the
-    walks counted, until longer ones are less likely than `tolerance`.
+    With the remaining probability, and always at a dead end, the walk restarts at any node. Each
+    pass moves the shares one step along the edges, until they change by less than `tolerance` in all.
     """
     if not 0 < follow_probability < 1:
         raise ValueError("follow_probability must lie strictly between 0 and 1")
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     chance = follow_probability * F.col("weight") / F.col("leaving")
-    steps = edges.join(leaving, "source").select(*_EDGE, chance.alias("amount"))
-
-    # A node's visits so far ride along as an edge without a source, so one join advances both.
-    is_visits = F.col("source").isNull()
-    nodes = edges.select(F.explode(F.array(*_EDGE)).alias("target")).distinct()
-    walks = checkpoint(steps.unionByName(nodes.withColumn("amount", F.lit(1.0)), allowMissingColumns=True))
-
-    longest_walk = math.log(tolerance * (1 - follow_probability), follow_probability)
-    for _ in range(max(1, math.ceil(math.log2(longest_walk)))):
-        doubled = _two_steps(walks).select(*_EDGE, (F.col("first.amount") * F.col("second.amount")).alias("amount"))
-        summed = doubled.unionByName(walks.where(is_visits)).groupBy(_EDGE).agg(F.sum("amount").alias("amount"))
-        walks, total = checkpoint_and_measure(summed, visits=F.sum(F.when(is_visits, F.col("amount"))))
-    share = F.col("amount") / total["visits"]
-    return walks.where(is_visits).select(F.col("target").alias("node"), share.alias("share"))
+    steps = broadcast_if_small(edges.join(leaving, "source").select(*_EDGE, chance.alias("chance")))
+
+    # A node's share is what has `arrived` along edges, and an equal part of the rest.
+    arrived = F.col("arrived")
+    nodes = edges.select(F.explode(F.array(*_EDGE)).alias("node")).distinct().withColumn("arrived", F.lit(0.0))
+    nodes, measured = checkpoint_and_measure(nodes, restart=F.try_divide(F.lit(1), F.count("*")), change=F.count("*"))
+    while measured["change"] > tolerance:
+        leaving_nodes = nodes.select(F.col("node").alias("source"), (arrived + measured["restart"]).alias("share"))
+        moved = leaving_nodes.join(steps, "source").selectExpr("target AS node", "share * chance AS arrived", "0d AS before")
+        summed = moved.union(nodes.select("node", F.lit(0.0), arrived)).groupBy("node")
+        nodes, measured = checkpoint_and_measure(
+            summed.agg(F.sum(arrived).alias("arrived"), F.sum("before").alias("before")),
+            restart=(1 - F.sum(arrived)) / F.count("*"),
+            change=F.sum(F.abs(arrived - F.col("before"))),
+        )
+    return nodes.select("node", (arrived + measured["restart"]).alias("share"))
 
 
 def _link_to_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:

@@ -52,14 +52,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_share: int) -> DataFrame:
     """An inner many-to-many join in which a crowded key is shared among tasks.
 
     Adaptive execution splits a key by the bytes that go in, but here the cost lies in the pairs
-    that come out. A key's left rows are therefore dealt into shares of about `rows_per_share`, and
-    its right rows go to every share. Other keys are not copied. Equal left rows get the same share.
+    that come out. A key's left rows are therefore dealt into shares of about `pairs_per_share` pairs,
+    and its right rows go to every share. Other keys are not copied. Equal left rows get the same share.
     """
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+    partners = right.groupBy(*keys).agg(F.count("*").alias("_partners"))
+    needed = F.least("_rows", F.ceil(F.col("_rows") / pairs_per_share * F.col("_partners"))).alias("_shares")
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("_rows")).join(partners, list(keys)).select(*keys, needed)
     crowded = broadcast_if_small(sizes.where(F.col("_shares") > 1))
     shares = F.coalesce("_shares", F.lit(1))
 

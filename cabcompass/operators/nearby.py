@@ -1,4 +1,9 @@
-"""The pickups that are close to a request in both space and time."""
+"""The pickups that are close to a request in both space and time.
+
+Pickups are summed up in small *clumps* of space and time. A request takes the totals of the clumps
+that lie wholly in its range, and looks at single spots only in those on the rim. Sets of taxis are
+bits in 64-bit words, so what a clump hands to a request is bounded by the fleet, not by the traffic.
+"""
 
 import math
 from datetime import timedelta
@@ -7,15 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.functions.geo import EARTH_RADIUS_KM
-from cabcompass.functions.rates import trip_measures
 from cabcompass.functions.times import slot_number
 from cabcompass.operators.globe_grid import CELL, GlobeGrid
-from cabcompass.operators.joins import salted_join, spread
+from cabcompass.operators.joins import broadcast_if_small, salted_join, spread
+from cabcompass.operators.ordering import with_position
 from cabcompass.schemas import PICKUP, START
+from cabcompass.scratch import stage
 
 _QUESTION = ["as_of", "longitude", "latitude"]
 _BUCKET = ["_slot", *CELL]
-_QUESTIONS_PER_SHARE = 200
+_CLUMP = [*_BUCKET, "_clump"]
+_CLUMPS_PER_RANGE = 4
+_PAIRS_PER_SHARE = 1_000_000
 
 
 def _unit_vector(prefix: str, longitude: str, latitude: str) -> dict[str, Column]:
@@ -24,43 +32,68 @@ def _unit_vector(prefix: str, longitude: str, latitude: str) -> dict[str, Column
     return {prefix + axis: value for axis, value in axes.items()}
 
 
+def _tallies() -> list[Column]:
+    return [F.bit_or("taxi_bits").alias("taxi_bits"), F.sum("trips").alias("trips"), F.sum("paid").alias("paid")]
+
+
+def _spots(trips: DataFrame, km: float, span: timedelta) -> DataFrame:
+    """The trips, money and taxis of each position, start time and `taxi_word`, under their clump."""
+    trips = stage(trips.select(START, *PICKUP, "taxi_id", F.col("trip_total").alias("paid")), "pickups")
+    taxis = with_position(trips.select("taxi_id").distinct(), ["taxi_id"], "taxi_no")
+    pickups = GlobeGrid(km).with_own_cell(trips.join(broadcast_if_small(taxis), "taxi_id", "left"), *PICKUP)
+
+    position, clump_width = _unit_vector("", *PICKUP), km / EARTH_RADIUS_KM / _CLUMPS_PER_RANGE
+    in_space = (F.floor(axis / clump_width) for axis in position.values())
+    placed = {
+        "_slot": slot_number(F.col(START), span),
+        "_clump": F.xxhash64(slot_number(F.col(START), span / _CLUMPS_PER_RANGE), *in_space),
+        "taxi_word": F.expr("taxi_no div 64"),
+        "taxi_bits": F.expr("shiftleft(1L, int(taxi_no % 64))"),
+        "trips": F.lit(1),
+    }
+    spots = pickups.withColumns(position | placed).groupBy(*_CLUMP, START, *position, "taxi_word")
+    return stage(spots.agg(*_tallies()), "spots")
+
+
+def _clumps(spots: DataFrame) -> DataFrame:
+    """Each clump's `tallies` per word of taxis, and the lowest and highest of its times and coordinates."""
+    ends = [(name, f"{name}_{end}", pick) for name in (START, *"xyz") for end, pick in (("low", F.min), ("high", F.max))]
+    words = spots.groupBy(*_CLUMP, "taxi_word").agg(*_tallies(), *(pick(name).alias(end) for name, end, pick in ends))
+    tallies = F.collect_list(F.struct("taxi_word", "taxi_bits", "trips", "paid")).alias("tallies")
+    return words.groupBy(_CLUMP).agg(tallies, *(pick(end).alias(end) for _, end, pick in ends))
+
+
+def nearby_tallies(questions: DataFrame, trips: DataFrame, km: float, span: timedelta) -> DataFrame:
+    """Rows that add up to the pickups near each distinct question: `taxi_word`, `taxi_bits`, `trips` and `paid`."""
+    as_of, spots = F.col("as_of"), _spots(trips, km, span)
+    slot = slot_number(as_of, span)
+    asked = spread(questions, "as_of", "longitude").withColumns(_unit_vector("from_", "longitude", "latitude"))
+    asked = asked.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
+    asked = GlobeGrid(km).with_cells_in_reach(asked, "longitude", "latitude", km)
+
+    def in_range(gaps: list[Column], newest: str, oldest: str) -> Column:
+        # The chord grows with the arc, and comparing chords takes no trigonometry per pair.
+        near = sum(gap * gap for gap in gaps) <= (2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2
+        return (F.col(oldest) > as_of - span) & (F.col(newest) <= as_of) & near
+
+    sides = [(F.col(f"{axis}_low") - F.col(f"from_{axis}"), F.col(f"from_{axis}") - F.col(f"{axis}_high")) for axis in "xyz"]
+    partly = in_range([F.greatest(*side, F.lit(0.0)) for side in sides], f"{START}_low", f"{START}_high")
+    wholly = in_range([F.least(*side) for side in sides], f"{START}_high", f"{START}_low")
+    exactly = in_range([F.col(f"from_{axis}") - F.col(axis) for axis in "xyz"], START, START)
+
+    met = salted_join(asked, stage(_clumps(spots), "clumps"), _BUCKET, _PAIRS_PER_SHARE)
+    inside = met.where(wholly).select(*_QUESTION, F.inline("tallies"))
+    rim = stage(met.where(partly & ~wholly).select(*asked.columns, "_clump"), "rim")
+    return inside.union(salted_join(rim, spots, _CLUMP, _PAIRS_PER_SHARE).where(exactly).select(inside.columns))
+
+
 def recent_pickups_nearby(requests: DataFrame, trips: DataFrame, km: float, span: timedelta) -> DataFrame:
     """Per request, the `trips`, distinct `taxis` and `total_paid` picked up within `km` in the `span` up to it.
 
-    Requests meet only the pickups of the adjoining slots of time and cells of space, and a crowded
-    slot and cell is shared among tasks. Requests from one spot at one time are answered once, and
-    a taxi's pickups at one spot and time are merged beforehand.
+    Requests from one spot at one time are answered once.
     """
-    grid = GlobeGrid(km)
-    as_of = F.col("as_of")
     requests = requests.select("request_id", *_QUESTION).distinct()
-
-    slot = slot_number(as_of, span)
-    questions = (
-        spread(requests.select(_QUESTION).distinct(), "as_of", "longitude")
-        .withColumns({"_since": as_of - span, **_unit_vector("_from_", "longitude", "latitude")})
-        .withColumn("_slot", F.explode(F.array(slot - 1, slot)))
-    )
-    questions = grid.with_cells_in_reach(questions, "longitude", "latitude", km)
-
-    pickups = trips.groupBy(START, *PICKUP, "taxi_id").agg(*trip_measures())
-    pickups = grid.with_own_cell(pickups, *PICKUP).withColumns(
-        {"_slot": slot_number(F.col(START), span), **_unit_vector("_at_", *PICKUP)}
-    )
-
-    # The chord grows with the arc, and comparing chords takes no trigonometry per pair.
-    gaps = [F.col(f"_from_{axis}") - F.col(f"_at_{axis}") for axis in "xyz"]
-    in_range = sum(gap * gap for gap in gaps) <= (2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2
-    in_time = (F.col(START) > F.col("_since")) & (F.col(START) <= as_of)
-    answers = (
-        salted_join(questions, pickups, _BUCKET, _QUESTIONS_PER_SHARE)
-        .where(in_time & in_range)
-        .groupBy(_QUESTION)
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.count_distinct("taxi_id").alias("taxis"),
-            F.sum("paid").alias("total_paid"),
-        )
-    )
-    counted = {name: F.coalesce(name, F.lit(0)) for name in ("trips", "taxis", "total_paid")}
-    return requests.join(answers, _QUESTION, "left").withColumns(counted).select("request_id", *counted)
+    words = nearby_tallies(requests.select(_QUESTION).distinct(), trips, km, span).groupBy(*_QUESTION, "taxi_word")
+    totals = {"trips": F.sum("trips"), "taxis": F.sum(F.bit_count("taxi_bits")), "total_paid": F.sum("paid")}
+    answers = words.agg(*_tallies()).groupBy(_QUESTION).agg(*(total.alias(name) for name, total in totals.items()))
+    return requests.join(answers, _QUESTION, "left").select("request_id", *totals).na.fill(0, list(totals))

@@ -8,7 +8,7 @@ from cabcompass.functions.missing import is_finite
 from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.operators.spatial import ZoneIndex
-from cabcompass.scratch import checkpoint_and_measure
+from cabcompass.scratch import checkpoint
 
 # Zones whose distances from a point differ by no more than this many degrees are equally near.
 ZONE_TIE_DEGREES = 1e-9
@@ -45,26 +45,25 @@ def _open_boxes(points: DataFrame, x: Column, y: Column, level: str) -> DataFram
     return opened.drop("_boxes", "_to_vertex")
 
 
-def _distances_to_borders(points: DataFrame, zones: DataFrame, zone_id: str, x: Column, y: Column) -> DataFrame:
+def distances_to_borders(points: DataFrame, zones: DataFrame, zone_id: str, x: Column, y: Column) -> DataFrame:
     """Points paired with zones at a `_distance`, including each point's nearest edge and all that tie with it.
 
-    Edges are grouped into a fixed number of tiles, and those into a fixed number of patches. A
+    Edges are grouped into a fixed number of tiles, and those into a fixed number of patches. The
+    grid lines follow the quantiles of the edges, so a far-off zone does not coarsen the rest. A
     point opens only the tiles, then the patches, whose bounding box can hold its nearest edge.
     """
-    edge = F.col("_edge")
-    edges, frame = checkpoint_and_measure(
-        zones.select(zone_id, F.explode(polygons.edges(F.col("geometry"))).alias("_edge")),
-        west=F.min(edge.x1),
-        south=F.min(edge.y1),
-        extent=F.greatest(F.max(edge.x1) - F.min(edge.x1), F.max(edge.y1) - F.min(edge.y1), F.lit(ZONE_TIE_DEGREES)),
-    )
-
-    def square(per_side: int) -> Column:
-        column = F.floor((edge.x1 - frame["west"]) / frame["extent"] * per_side)
-        row = F.floor((edge.y1 - frame["south"]) / frame["extent"] * per_side)
-        return row * (per_side + 1) + column
-
-    edges = edges.withColumns({"_tile": square(_TILES_PER_SIDE), "_patch": square(_TILES_PER_SIDE**2)})
+    edge, patches_per_side = F.col("_edge"), _TILES_PER_SIDE**2
+    edges = checkpoint(zones.select(zone_id, F.explode(polygons.edges(F.col("geometry"))).alias("_edge")))
+    shares = [line / patches_per_side for line in range(1, patches_per_side)]
+    eastings, northings = edges.agg(F.percentile_approx(edge.x1, shares), F.percentile_approx(edge.y1, shares)).first()
+
+    def lines_before(coordinate: Column, lines: list[float] | None) -> Column:
+        return F.size(F.filter(F.lit(lines).cast("array<double>"), lambda line: line < coordinate))
+
+    column, row = F.col("_column"), F.col("_row")
+    tile = F.floor(row / _TILES_PER_SIDE) * _TILES_PER_SIDE + F.floor(column / _TILES_PER_SIDE)
+    placed = edges.withColumns({"_column": lines_before(edge.x1, eastings), "_row": lines_before(edge.y1, northings)})
+    edges = checkpoint(placed.select(zone_id, edge, tile.alias("_tile"), (row * patches_per_side + column).alias("_patch")))
     tiles = edges.groupBy("_tile").agg(_bounding_box("_tile")).agg(F.collect_list("box"))
     patches = edges.groupBy("_tile", "_patch").agg(_bounding_box("_patch"))
     patches = patches.groupBy("_tile").agg(F.collect_list("box").alias("_boxes"))
@@ -88,7 +87,7 @@ def nearest_zone(points: DataFrame, zones: DataFrame, point_id: str, zone_id: st
     close_by = index.candidates(located, x, y).select(*located.columns, zone_id, distance.alias("_distance"))
     outside = index.candidates(located, x, y, "left_anti", where=distance == 0)
     distances = (
-        close_by.unionByName(_distances_to_borders(outside, shapes, zone_id, F.col(x), F.col(y)))
+        close_by.unionByName(distances_to_borders(outside, shapes, zone_id, F.col(x), F.col(y)))
         .groupBy(point_id, zone_id)
         .agg(F.min("_distance").alias("distance_degrees"))
         .withColumn("_least", F.min("distance_degrees").over(Window.partitionBy(point_id)))

@@ -1,15 +1,12 @@
-"""Positions, pages and top rows, without sorting a table or a large group in one task."""
+"""Positions, running totals, pages and top rows, without sorting a table or a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.operators.joins import broadcast_if_small
-from cabcompass.scratch import stage
-
-# Up to this many leading rows, a page is cheaper to find with a top-k heap than by numbering all rows.
-TOP_K_LIMIT = 10_000
+from cabcompass.scratch import checkpoint, stage
 
 
 def with_position(
@@ -32,19 +29,55 @@ def with_position(
     return numbered.drop("_run", "_range", "_serial", "_shift")
 
 
+def with_prefix_sums(
+    rows: DataFrame, group: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name of `amounts`, the sum of that amount over the earlier rows of the same `group`.
+
+    Rows are cut into sorted ranges of equal size, so a large group spans many tasks. Each range sums
+    its own rows, and a group carries its totals from one range into the next.
+    """
+    run = F.struct(F.col(group).alias("group"), F.spark_partition_id().alias("range"))
+    ranged = stage(rows.repartitionByRange(group, *order).withColumn("_run", run), "prefix-sums")
+
+    totals = ranged.groupBy("_run").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    earlier_runs = Window.partitionBy("_run.group").orderBy("_run.range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier_runs).alias(name) for name in amounts))
+    carried = totals.select("_run", carry.alias("_carry"), F.count("*").over(earlier_runs).alias("_earlier"))
+    carried = broadcast_if_small(carried.where(F.col("_earlier") > 0).drop("_earlier"))
+
+    so_far = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumns({name: F.sum(amount).over(so_far) - amount for name, amount in amounts.items()})
+    sums = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in amounts}
+    return local.join(carried, "_run", "left").withColumns(sums).drop("_run", "_carry")
+
+
 def head(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
     """The first `n` rows in a total order."""
     return df.orderBy(*order_by).limit(n)
 
 
-def ordered_page(df: DataFrame, order_by: Sequence[Column | str], limit: int, offset: int = 0) -> DataFrame:
-    """One page of a total order. Pages of the same table neither repeat nor skip a row."""
+def ordered_page(
+    df: DataFrame, order_by: Sequence[str], limit: int, offset: int = 0, descending: bool = False
+) -> DataFrame:
+    """One page of a total order. Pages of the same table neither repeat nor skip a row.
+
+    Counts per value of the first column tell between which of its values the page lies. Only those
+    rows are read whole and sorted.
+    """
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
-    if offset + limit <= TOP_K_LIMIT:
-        return df.orderBy(*order_by).offset(offset).limit(limit)
-    numbered = with_position(df, order_by, "_position")
-    return numbered.where(F.col("_position").between(offset, offset + limit - 1)).orderBy("_position").drop("_position")
+    leading, order = F.col(order_by[0]), [(F.desc if descending else F.asc)(name) for name in order_by]
+    counts = df.groupBy(leading).agg(F.count("*").alias("_rows"), F.lit(0).alias("_all"))
+    placed, before = with_prefix_sums(counts, "_all", order[:1], {"_before": F.col("_rows")}), F.col("_before")
+    on_page = checkpoint(placed.where((before < offset + limit) & (before + F.col("_rows") > offset)))
+    bounds = (end(leading).cast("string") for end in (F.min, F.max))
+    skipped, has_nulls, *texts = on_page.agg(F.min(before), F.bool_or(leading.isNull()), *bounds).first()
+
+    low, high = (F.lit(text).cast(df.schema[order_by[0]].dataType) for text in texts)
+    near = with_position(df.where(leading.between(low, high) | (leading.isNull() & bool(has_nulls))), order, "_position")
+    first = offset - (skipped or 0)
+    return near.where(F.col("_position").between(first, first + limit - 1)).orderBy("_position").drop("_position")
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int) -> DataFrame:

@@ -134,8 +134,8 @@ def ordered_trip_pages(spark: SparkSession, data_dir: str, page_rows: int = PAGE
     return numbered.withColumn("page_no", F.floor(F.col("row_offset") / page_rows))
 
 
-def trip_page(spark: SparkSession, data_dir: str, limit: int = PAGE_ROWS, offset: int = 0) -> DataFrame:
-    """A single page of the extract range, with all columns."""
+def trip_page(spark: SparkSession, data_dir: str, limit: int = 500, offset: int = 500) -> DataFrame:
+    """A single page of the extract range, by default the second, with all columns."""
     return ordered_page(trips_in_extract_range(spark, data_dir), START_ORDER, limit, offset)
 
 

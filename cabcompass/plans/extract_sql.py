@@ -18,6 +18,6 @@ ORDERED_TRIP_PAGES = f"""
         row_number() OVER (ORDER BY trip_start_timestamp, ingest_seq) - 1 AS row_offset, row_offset // 100000 AS page_no
     FROM taxi_trips WHERE {IN_EXTRACT_RANGE}"""
 
-TRIP_PAGE = f"{TRIPS_IN_EXTRACT_RANGE} ORDER BY trip_start_timestamp, ingest_seq LIMIT 100000"
+TRIP_PAGE = f"{TRIPS_IN_EXTRACT_RANGE} ORDER BY trip_start_timestamp, ingest_seq LIMIT 500 OFFSET 500"
 
 FIRST_TRIPS = "SELECT * FROM taxi_trips ORDER BY ingest_seq LIMIT 100"

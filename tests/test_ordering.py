@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcompass.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, salted_join
-from cabcompass.operators.ordering import ordered_page, with_position
+from cabcompass.operators.ordering import ordered_page, with_position, with_prefix_sums
 from cabcompass.operators.quantiles import exact_quantiles, value_distribution
 from cabcompass.session import temporary_settings
 from tests.builders import frame, in_order, physical_plan, rows_of
@@ -21,10 +21,25 @@ def test_positions_run_on_across_ranges_and_restart_per_group(spark, as_if_large
 
 @pytest.mark.parametrize(("limit", "offset"), [(3, 0), (3, 5), (4, 20_000), (10, 29_995), (0, 20_000)])
 def test_a_page_is_a_slice_of_the_order(spark, limit, offset):
-    page = ordered_page(spark.range(30_000), [F.desc("id")], limit, offset)
+    page = ordered_page(spark.range(30_000), ["id"], limit, offset, descending=True)
     assert [row.id for row in page.collect()] == list(range(29_999, -1, -1))[offset : offset + limit]
 
 
+@pytest.mark.parametrize("offset", [0, 25, 95, 200])
+def test_a_page_may_begin_among_ties_and_nulls(spark, offset):
+    rows = [(number % 4 or None, number) for number in range(100)]
+    page = ordered_page(frame(spark, "tied int, id int", rows), ["tied", "id"], 30, offset)
+    assert list(map(tuple, page.collect())) == in_order(rows)[offset : offset + 30]
+
+
+def test_prefix_sums_carry_over_from_range_to_range(spark, as_if_large):
+    rng = random.Random(2)
+    rows = [(rng.choice(["hot", "hot", None, str(number)]), number, rng.randrange(9)) for number in range(500)]
+    summed = with_prefix_sums(frame(spark, "key string, id int, n int", rows), "key", ["id"], {"before": F.col("n")})
+    expected = [(key, number, n, sum(row[2] for row in rows[:number] if row[0] == key)) for key, number, n in rows]
+    assert rows_of(summed) == in_order(expected)
+
+
 def test_quantiles_are_exact_when_groups_span_ranges(spark, as_if_large):
     rng = random.Random(1)
     groups = {

@@ -7,13 +7,15 @@ from itertools import pairwise, product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cabcompass.operators.geocoding import reverse_geocode
-from cabcompass.operators.nearby import recent_pickups_nearby
-from cabcompass.operators.nearest_zone import nearest_zone
+from cabcompass.operators.nearby import nearby_tallies, recent_pickups_nearby
+from cabcompass.operators.nearest_zone import distances_to_borders, nearest_zone
 from cabcompass.operators.spatial import join_point_in_polygon
 from cabcompass.plans.geography import audit_zone_matches, pickup_density
 from cabcompass.schemas import REQUEST_SCHEMA
+from cabcompass.sources.tables import read_table
 from tests.builders import NAN, ZONE_SCHEMA, at, box, frame, physical_plan, raw_trips, rows_of, trip
 
 POINT_SCHEMA = "id int, x double, y double"
@@ -183,6 +185,7 @@ def test_equally_near_places_go_to_the_lowest_id(spark):
     places = frame(spark, PLACE_SCHEMA, [(2, "west", 10 - 2**-10, 50.0), (1, None, 10 + 2**-10, 50.0)])
     found = reverse_geocode(numbered(spark, [(10, 50)]), places, "x", "y", 0.5)
     assert rows_of(found, "place_id", "address") == [(1, None)]
+    assert "Exchange hashpartitioning" not in physical_plan(found)
 
 
 def test_nearby_pickups_match_brute_force(spark):
@@ -204,3 +207,30 @@ def test_nearby_pickups_match_brute_force(spark):
     rows = [(number, None, as_of, None, y, x) for number, ((x, y), as_of) in enumerate([*asked, ((None, NAN), noon)])]
     found = recent_pickups_nearby(frame(spark, REQUEST_SCHEMA, rows * 2), raw_trips(spark, *trips), 2.0, 4 * quarter)
     assert [row[1:] for row in rows_of(found)] == [*(nearby(*question) for question in asked), (0, 0, 0.0)]
+
+
+def test_a_crowded_stand_hands_each_request_few_rows(spark):
+    rng, noon = random.Random(4), at("2023-01-01 12:00")
+
+    def at_the_stand():
+        return 1 + rng.uniform(0, 1e-3), 1 + rng.uniform(0, 1e-3)
+
+    starts = [noon - timedelta(minutes=15 * (number % 4)) for number in range(4000)]
+    rows = [(start, *at_the_stand(), f"t{number % 250}", 1.0) for number, start in enumerate(starts)]
+    schema = "trip_start_timestamp timestamp_ntz, pickup_longitude double, pickup_latitude double"
+    trips = frame(spark, f"{schema}, taxi_id string, trip_total double", rows)
+    asked = [(number, None, noon + timedelta(seconds=number), None, *at_the_stand()) for number in range(500)]
+    requests, hour = frame(spark, REQUEST_SCHEMA, asked), timedelta(hours=1)
+    assert nearby_tallies(requests.select("as_of", "longitude", "latitude"), trips, 2.0, hour).count() <= 500 * 64
+    assert {row[1:] for row in rows_of(recent_pickups_nearby(requests, trips, 2.0, hour))} == {(4000, 250, 4000.0)}
+
+
+def test_a_far_zone_at_most_doubles_the_edges_tried(spark, tiny_data_dir):
+    rng, town = random.Random(5), read_table(spark, tiny_data_dir, "zones").select("cartodb_id", "name", "geometry")
+    points = numbered(spark, [(rng.gauss(-140.2, 0.3), rng.gauss(43.3, 0.3)) for _ in range(200)])
+    far = frame(spark, ZONE_SCHEMA, [(-1, None, [[box(0, 0, 0.001, 0.001)]])])
+    near_only, with_far = (
+        distances_to_borders(points, zones, "cartodb_id", F.col("x"), F.col("y")).count()
+        for zones in (town, town.union(far))
+    )
+    assert with_far <= 2 * near_only <= 2 * 200 * 200
