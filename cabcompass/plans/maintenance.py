@@ -1,51 +1,76 @@
 """Keep the stored clean trips, and the daily totals built on them, current with the feed of updates."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from cabcompass.files import Ledger
+from cabcompass.functions.times import month_start
 from cabcompass.operators.cleaning import clean_trips, complete_records, incomplete_records
 from cabcompass.operators.dedup import dedup_keep_first
-from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.operators.spatial import ZoneIndex
 from cabcompass.schemas import CLEAN_TRIP_SCHEMA, ID, PICKUP, START, TEXT, TIME, TRIP_UPDATE_SCHEMA, fields
-from cabcompass.scratch import scratch_folder
+from cabcompass.scratch import scratch_folder, stage
 from cabcompass.session import run_together
 from cabcompass.sources.batches import KeyedTable
 from cabcompass.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# `outcome` is kept, updated or inserted, relative to the initial table. `previous_start` is the
-# start of the record that this one replaced, which tells the daily totals what day lost a trip.
-STORED_TRIP_SCHEMA = StructType(CLEAN_TRIP_SCHEMA.fields + fields(update_id=ID, outcome=TEXT, previous_start=TIME))
+# `outcome` is kept, updated or inserted, relative to the initial table. A row without one marks the
+# start that a trip had before a correction, and removes the trip from that `period`.
+STORED_TRIP_SCHEMA = StructType(CLEAN_TRIP_SCHEMA.fields + fields(update_id=ID, outcome=TEXT, period=DateType()))
+INDEX_SCHEMA = StructType(fields(unique_key=TEXT, trip_start_timestamp=TIME, update_id=ID, outcome=TEXT))
 DAILY_TOTALS_SCHEMA = "start_date date, cartodb_id bigint, trips bigint, total_paid double, total_seconds double"
 FEED_BATCHES = 3
+PERIODS = {"month": month_start, "day": F.to_date}
+
+
+def _is_trip() -> Column:
+    return F.col("outcome").isNotNull()
 
 
 class TripStore:
     """Clean trips, one row per `unique_key`, and the incomplete updates that were turned away.
 
-    Both ways of merging a batch can be repeated without effect, so a job that stops anywhere is
-    simply run again.
+    Trips lie in a folder per `period` of their start, a month or a day; a store keeps the one that
+    it began with. A merge reads only a narrow index of keys and writes only what changes. Both ways
+    of merging can be repeated without effect, so a job that stops anywhere is simply run again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.trips = KeyedTable(spark, f"{folder}/trips", STORED_TRIP_SCHEMA, ["unique_key"])
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+        self.period, self._period_of = period, PERIODS[period]
+        version = ["unique_key", START, "period"]
+        self.versions = KeyedTable(spark, f"{folder}/trips", STORED_TRIP_SCHEMA, version, partition_by=["period"])
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TRIP_UPDATE_SCHEMA, ["update_id"])
-        self._applied = Ledger(spark, f"{folder}/applied")
+        self._index = KeyedTable(spark, f"{folder}/index", INDEX_SCHEMA, ["unique_key"])
+        self._applied = KeyedTable(spark, f"{folder}/applied", "update_id bigint", ["update_id"])
+        layout = Ledger(spark, f"{folder}/layout")
+        if set(layout.entries()) - {period}:
+            raise ValueError(f"{folder} has a folder per {layout.entries()[0]}, not per {period}")
+        layout.record(period)
 
     def initialize(self, records: DataFrame) -> None:
         """Store each trip's first complete record, unless that has been done."""
-        self.trips.initialize(clean_trips(records).withColumn("outcome", F.lit("kept")))
+        self.versions.initialize(self._with_period(clean_trips(records).withColumn("outcome", F.lit("kept"))))
+        self._update_index()
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The current trips with their `update_id` and `outcome`; with `days`, only those that start on them."""
+        within = None
+        if days is not None:
+            periods = {day if self.period == "day" else day.replace(day=1) for day in days}
+            within = F.col("period").isin(*periods) & F.to_date(START).isin(*days)
+        return self.versions.read(within).where(_is_trip()).drop("period")
 
     def insert_new(self, updates: DataFrame) -> None:
-        """Add the first complete update of each trip that is not stored yet. Stored trips never change."""
-        self._merge(updates, F.asc("update_id"), wins=F.col("stored").isNull())
+        """Add the first complete update of each new trip, even if it comes after a later one. Others never change."""
+        earlier = F.coalesce(F.col("update_id") < F.col("stored.update_id"), F.col("stored").isNull())
+        self._merge(updates, F.asc("update_id"), wins=earlier)
 
     def upsert(self, updates: DataFrame) -> None:
         """Store each trip's newest complete update, unless a newer one is stored already."""
@@ -53,35 +78,46 @@ class TripStore:
         self._merge(updates, F.desc("update_id"), wins=newer)
 
     def follow(self, feed: DataFrame, merge: Callable[[DataFrame], None], batches: int = FEED_BATCHES) -> None:
-        """Merge the updates after the last applied one, in `update_id` order and batches of about equal size."""
+        """Merge every update that has not been applied, however late, in `update_id` order and about equal batches."""
         update_id = F.col("update_id")
-        applied = max(map(int, self._applied.entries()), default=None)
-        pending = feed if applied is None else feed.where(update_id > applied)
+        pending = stage(feed.join(self._applied.read(), "update_id", "left_anti"), "pending-updates")
         shares = [(batch + 1) / batches for batch in range(batches)]
         cuts, last = pending.agg(F.percentile_approx(update_id, shares), F.max(update_id)).first()
         if last is None:
             return
         for bound in sorted({cut for cut in cuts if cut < last} | {last}):
-            merge(pending.where(update_id <= bound))
-            self._applied.record(str(bound))
-            log.info("applied updates through %d", bound)
-            pending = feed.where(update_id > bound)
+            batch, pending = pending.where(update_id <= bound), pending.where(update_id > bound)
+            merge(batch)
+            self._applied.append(batch.select(update_id).distinct())
+            log.info("applied the outstanding updates through %d", bound)
+
+    def _with_period(self, trips: DataFrame) -> DataFrame:
+        return trips.withColumn("period", self._period_of(F.col(START)))
+
+    def _update_index(self) -> None:
+        """The index is derived from what the trips' table has committed, so a stop cannot leave the two at odds."""
+        indexed, latest = self._index.last_batch_no(), self.versions.last_batch_no()
+        if indexed is None and latest is not None:
+            self._index.initialize(self.read(), latest)
+        elif indexed != latest:
+            self._index.write(latest, self.versions.changes_after(indexed).where(_is_trip()))
 
     def _merge(self, updates: DataFrame, preferred: Column, wins: Column) -> None:
+        self._update_index()
         complete = complete_records(updates)
-        stored = self.trips.lookup(complete.select("unique_key"))
+        stored = self._index.lookup(complete.select("unique_key"))
         stored = stored.select("unique_key", F.struct("update_id", "outcome", START).alias("stored"))
+        winners = dedup_keep_first(complete, ["unique_key"], [preferred]).join(stored, "unique_key", "left").where(wins)
+
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
-        changes = (
-            dedup_keep_first(complete, ["unique_key"], [preferred])
-            .join(stored, "unique_key", "left")
-            .where(wins)
-            .withColumns({"outcome": outcome, "previous_start": F.col("stored")[START]})
+        starts = F.array_distinct(F.array_compact(F.array(START, F.col("stored")[START])))
+        changes = winners.withColumn("_start", F.explode(starts)).withColumns(
+            {"outcome": F.when(F.col("_start") == F.col(START), outcome), START: F.col("_start")}
         )
         turned_away = dedup_keep_first(incomplete_records(updates), ["update_id"], ["arrived_at"])
         run_together(
             updates.sparkSession,
-            lambda: self.trips.append(changes),
+            lambda: self.versions.append(self._with_period(changes)),
             lambda: self.quarantine.append(turned_away),
         )
 
@@ -90,24 +126,22 @@ class DailyZoneTotals:
     """Trips, money and seconds per day and zone, kept in step with a `TripStore`."""
 
     def __init__(self, store: TripStore, zones: DataFrame, folder: str):
-        self._trips = store.trips
+        self._store = store
         self._zones = ZoneIndex(zones.select("cartodb_id", "geometry"))
         self._table = KeyedTable(zones.sparkSession, folder, DAILY_TOTALS_SCHEMA, ["start_date"])
 
     def refresh(self) -> None:
         """Build the totals, or recompute just the days that gained or lost a record since the last refresh."""
-        seen, latest = self._table.last_batch_no(), self._trips.last_batch_no()
+        seen, latest = self._table.last_batch_no(), self._store.versions.last_batch_no()
         if seen == latest:
             return
-        trips = self._trips.read().withColumn("start_date", F.to_date(START))
         if seen is None:
-            self._table.initialize(self._totals(trips), latest)
+            self._table.initialize(self._totals(self._store.read()), latest)
             return
-        starts = self._trips.changes_after(seen).select(F.explode(F.array(START, "previous_start")).alias("start"))
-        days = broadcast_if_small(starts.select(F.to_date("start").alias("start_date")).dropna().distinct())
+        touched = self._store.versions.changes_after(seen).select(F.to_date(START).alias("start_date")).distinct()
+        totals = self._totals(self._store.read([row.start_date for row in touched.collect()]))
         # The bare days go in too, so that a day that has lost all of its trips is replaced as well.
-        totals = self._totals(trips.join(days, "start_date", "left_semi"))
-        self._table.write(latest, totals.unionByName(days, allowMissingColumns=True))
+        self._table.write(latest, totals.unionByName(touched, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         return self._table.read().where(F.col("trips").isNotNull())
@@ -115,7 +149,7 @@ class DailyZoneTotals:
     def _totals(self, trips: DataFrame) -> DataFrame:
         return (
             self._zones.join(trips, *PICKUP)
-            .groupBy("start_date", "cartodb_id")
+            .groupBy(F.to_date(START).alias("start_date"), "cartodb_id")
             .agg(
                 F.count("*").alias("trips"),
                 F.sum("trip_total").alias("total_paid"),
@@ -134,14 +168,14 @@ def append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips after the feed's new trips were added, as a full rebuild would give them."""
     store = _initial_store(spark, data_dir)
     store.follow(read_table(spark, data_dir, "trip_updates"), store.insert_new)
-    return store.trips.read().drop("outcome", "previous_start")
+    return store.read().drop("outcome")
 
 
 def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips after the feed was merged, each with its newest complete record."""
     store = _initial_store(spark, data_dir)
     store.follow(read_table(spark, data_dir, "trip_updates"), store.upsert)
-    return store.trips.read().drop("previous_start")
+    return store.read()
 
 
 def refresh_daily_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cabcompass.files import Folder
 from cabcompass.operators.joins import broadcast_if_small
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
+_BATCH, _MERGED, _SNAPSHOT = "batch", "merged", "snapshot"
 _BATCH_NO = "_batch_no"
+# A snapshot is rewritten only once the changes after it have reached this share of its size.
+_SHARE_WORTH_A_SNAPSHOT = 0.25
 
 
 class BatchLog:
@@ -63,68 +65,92 @@ class BatchLog:
     def _latest(self, kind: str) -> list[int]:
         return list(islice(self._committed(kind), 1))
 
-    def _commit(self, kind: str, number: int, rows: DataFrame) -> None:
+    def _commit(self, kind: str, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if not self._is_committed(kind, number):
             numbered = rows.to(self.schema).withColumn(_BATCH_NO, F.lit(number).cast("bigint"))
+            numbered = numbered.hint("rebalance", *partition_by) if partition_by else numbered
             writer = numbered.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._part(kind, number).uri)
+            writer.partitionBy(*partition_by).parquet(self._part(kind, number).uri)
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH_NO, LongType())])
         if not numbers:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(self._part(kind, number).uri for number in numbers))
+        parts = (self._part(kind, number).uri for number in numbers)
+        return self.spark.read.schema(schema).parquet(*parts).select(schema.names)
 
 
 class KeyedTable(BatchLog):
     """A table in which a batch's rows replace all earlier rows with the same key.
 
-    Readers merge the latest snapshot with the batches after it. A new snapshot is taken every
-    `compact_after` batches, which bounds that work; older folders can then be expired.
+    Readers merge the latest snapshot with the changes after it. Every `compact_after` batches, the
+    changes are merged into one part, or into a new snapshot if they have grown large; older folders
+    can then be expired. Snapshots have a folder for each value of `partition_by`, which are key columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.partition_by = list(partition_by)
 
     def initialize(self, rows: DataFrame, batch_no: int = 0) -> None:
         """Store the table's first contents. Batches follow with higher numbers."""
-        self._commit(_SNAPSHOT, batch_no, rows)
+        self._commit(_SNAPSHOT, batch_no, rows, self.partition_by)
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         super().write(batch_no, rows)
-        _, batches = self._live_parts()
-        if len(batches) >= self.compact_after:
-            self._commit(_SNAPSHOT, max(batches), self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows. The snapshot is not shuffled while the changed keys fit a broadcast."""
-        snapshot, batches = self._live_parts()
-        settled, changes = self._scan(_SNAPSHOT, snapshot), self._scan(_BATCH, batches)
-        if snapshot and batches:
+        live = self._live_parts()
+        if len(live[_BATCH]) < self.compact_after:
+            return
+        size = {kind: sum(self._part(kind, number).size_in_bytes() for number in live[kind]) for kind in live}
+        if size[_MERGED] + size[_BATCH] >= _SHARE_WORTH_A_SNAPSHOT * size[_SNAPSHOT]:
+            self.initialize(self.read(), max(live[_BATCH]))
+        else:
+            self._commit(_MERGED, max(live[_BATCH]), self._newest(self._changes(live)))
+
+    def read(self, within: Column | None = None) -> DataFrame:
+        """The current rows. The snapshot is not shuffled while the changed keys fit a broadcast.
+
+        `within` is a filter by which whole files can be skipped. It may use only columns that never
+        change for a key.
+        """
+        live, within = self._live_parts(), F.lit(True) if within is None else within
+        settled, changes = self._scan(_SNAPSHOT, live[_SNAPSHOT]).where(within), self._changes(live).where(within)
+        if live[_SNAPSHOT] and (live[_MERGED] or live[_BATCH]):
             settled = settled.join(broadcast_if_small(changes.select(self.keys)), self.keys, "left_anti")
         return self._newest(changes).unionByName(settled.drop(_BATCH_NO))
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that agree with some row of `wanted` in all of its columns.
 
-        `within` is a filter by which whole files can be skipped. Both may use only columns that
-        never change for a key.
+        Like `within`, which is as in `read`, `wanted` may use only columns that never change for a key.
         """
-        snapshot, batches = self._live_parts()
-        versions = self._scan(_SNAPSHOT, snapshot).unionByName(self._scan(_BATCH, batches))
+        live = self._live_parts()
+        versions = self._scan(_SNAPSHOT, live[_SNAPSHOT]).unionByName(self._changes(live))
         if within is not None:
             versions = versions.where(within)
-        if snapshot or batches:
+        if any(live.values()):
             versions = versions.join(broadcast_if_small(wanted.distinct()), wanted.columns, "left_semi")
         return self._newest(versions)
 
-    def _live_parts(self) -> tuple[list[int], list[int]]:
+    def _live_parts(self) -> dict[str, list[int]]:
         snapshot = self._latest(_SNAPSHOT)
-        return snapshot, list(self._committed(_BATCH, after=max(snapshot, default=-1)))
+        merged = list(islice(self._committed(_MERGED, after=max(snapshot, default=-1)), 1))
+        batches = list(self._committed(_BATCH, after=max(snapshot + merged, default=-1)))
+        return {_SNAPSHOT: snapshot, _MERGED: merged, _BATCH: batches}
+
+    def _changes(self, live: dict[str, list[int]]) -> DataFrame:
+        batches = self._scan(_BATCH, live[_BATCH])
+        return batches.unionByName(self._scan(_MERGED, live[_MERGED])) if live[_MERGED] else batches
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH_NO)))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabcompass.functions.times import DAY, seconds_between
-from cabcompass.operators.cleaning import is_complete
+from cabcompass.operators.cleaning import complete_records, incomplete_records
+from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.operators.spatial import ZoneIndex
 from cabcompass.schemas import (
     CLEAN_TRIP_SCHEMA,
@@ -62,7 +63,10 @@ class CsvIngest(StreamJob):
 
 
 class TripPreparation(StreamJob):
-    """Keeps each trip's complete update with the lowest `update_id`, tagged with its pickup's zones."""
+    """Keeps each trip's complete update with the lowest `update_id`, tagged with its pickup's zones.
+
+    The stream holds no state: each batch is compared with the ids in the stored table.
+    """
 
     inputs = {"trip_updates": TRIP_UPDATE_SCHEMA}
 
@@ -74,18 +78,23 @@ class TripPreparation(StreamJob):
         self._zones = ZoneIndex(zones.select("cartodb_id", "name", "geometry"))
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        # Complete updates compete per trip. An incomplete one competes only with its own redeliveries.
-        turned_away = F.when(~is_complete(updates), F.col("update_id")).alias("turned_away")
-        firsts = updates.groupBy("unique_key", turned_away).agg(F.min_by(F.struct("*"), "update_id").alias("update"))
-        return firsts.select("update.*", F.col("turned_away").isNull().alias("complete"))
+        return updates
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        complete = complete_records(batch)
+        stored = self._trips.lookup(complete.select("unique_key")).groupBy("unique_key")
+        firsts = (
+            dedup_keep_first(complete, ["unique_key"], ["update_id"])
+            .join(stored.agg(F.min("update_id").alias("stored_id")), "unique_key", "left")
+            .where(F.coalesce(F.col("update_id") < F.col("stored_id"), F.lit(True)))
+        )
         # A trip in no zone is stored too, without one, because it may replace a record that had zones.
-        zoned = self._zones.join(batch.where("complete"), *PICKUP, "left")
+        zoned = self._zones.join(firsts, *PICKUP, "left")
+        turned_away = dedup_keep_first(incomplete_records(batch), ["update_id"], ["arrived_at"])
         run_together(
             self.spark,
             lambda: self._trips.write(batch_no, zoned),
-            lambda: self.quarantine.write(batch_no, batch.where(~F.col("complete"))),
+            lambda: self.quarantine.write(batch_no, turned_away),
         )
 
     def result(self) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabcompass.errors import SchemaMismatch
+from cabcompass.files import Folder
 from cabcompass.plans.ingest import ingest_geojson, judge_shapes
 from cabcompass.plans.prepare import publish_by_month
-from cabcompass.scratch import scratch_folder, shared_folder
+from cabcompass.scratch import Workspace, scratch_folder, shared_folder
 from cabcompass.session import temporary_settings
 from cabcompass.sources import csv, csv_lines, geojson
 from cabcompass.sources.batches import KeyedTable
@@ -63,7 +64,9 @@ def test_each_line_is_loaded_quarantined_or_skipped(spark):
         "na,Infinity,nan": ("loaded", "na", None, None),
         f'"{"x," * 9000}",1,': ("loaded", "x," * 9000, 1.0, None),
         **dict.fromkeys(["a,1", "a,1,,", '"a,1,', 'a,1,"x', " "], ("quarantined", None, None, None)),
-        **dict.fromkeys([None, "", "note,fare,time"], ("skipped", None, None, None)),
+        **dict.fromkeys([None, "", "note,fare,time", '"note",fare,"time"'], ("skipped", None, None, None)),
+        'Joe "Best" Cab,1,': ("loaded", 'Joe "Best" Cab', 1.0, None),
+        'a""b 5",1,': ("loaded", 'a""b 5"', 1.0, None),
     }
     lines = frame(spark, "line_no bigint, line string", enumerate(outcomes))
     parsed = csv_lines.parse_lines(lines, StructType.fromDDL("note string, fare double, time timestamp_ntz"))
@@ -80,7 +83,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
 
 
 def test_the_header_decides_the_order_and_may_add_columns(spark):
-    lines = frame(spark, "line_no bigint, line string", [(2, "NA,7"), (1, "tolls,fare")])
+    lines = frame(spark, "line_no bigint, line string", [(2, "NA,7"), (1, '"tolls, all","fare"')])
     schema = csv_lines.header_schema(lines, StructType.fromDDL("fare double"))
     assert rows_of(csv_lines.loaded_records(csv_lines.parse_lines(lines, schema))) == [(2, None, 7.0)]
     with pytest.raises(SchemaMismatch, match="lacks unique_key"):
@@ -100,7 +103,7 @@ def test_polygons_and_multipolygons_get_one_layout(spark, tmp_path):
     square, island = box(0, 0, 1, 1), box(2, 2, 3, 3.000000000000001)
     both = {"type": "MultiPolygon", "coordinates": [[square], [island]]}
     body = collection(polygon(square), both, name="Côte ", cartodb_id="x")
-    (tmp_path / "wards.geojson").write_text(body)
+    (tmp_path / "wards.geojson").write_text(body.replace('"name"', '"note": 1, "note": 2, "name"'))
     assert rows_of(geojson.scan_geojson(spark, str(tmp_path))) == [
         ("wards.geojson", 0, "Côte ", None, None, None, [[square]]),
         ("wards.geojson", 1, "Côte ", None, None, None, [[square], [island]]),
@@ -174,6 +177,23 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
     assert rows_of(table.lookup(spark.range(2).select(F.lit("a").alias("key")))) == [("a", 6)]
 
 
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], compact_after=2)
+    table.initialize(spark.range(20_000).withColumn("value", F.xxhash64("id")))
+    for value in range(5):
+        table.append(frame(spark, "id bigint, value bigint", [(value % 3, value)]))
+    assert rows_of(table.read(F.col("id") < 3)) == [(0, 3), (1, 4), (2, 2)] and table.read().count() == 20_000
+    parts = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert parts == {"snapshot-0000000000", "merged-0000000004", "batch-0000000005"}
+
+
+def test_a_workspace_removes_its_steps_but_not_its_result(spark):
+    with Workspace(spark, "test") as workspace:
+        step = workspace.stage(spark.range(5))
+        result, [file, *_] = workspace.keep(step.distinct()), step.inputFiles()
+    assert result.count() == 5 and not Folder(spark, file).exists()
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(shared_folder(spark))
 
