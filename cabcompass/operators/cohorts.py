@@ -8,9 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cabcompass.functions.durations import DURATION_MODES
-from cabcompass.functions.times import time_literal, to_utc
+from cabcompass.functions.times import DAY, time_literal, to_utc
+from cabcompass.operators.trips import cast_timestamps, with_readable_times
 from cabcompass.schemas import MONTH_PARTITIONS, START
 
 WEEKDAY_MODES = ("aligned", "legacy")
@@ -103,12 +105,23 @@ def cohort_filters(as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> dict[
 
 
 def _in_cohort_periods(trips: DataFrame, as_of: datetime, scoring: Scoring) -> Column:
-    """Plain ranges that cover all cohorts. Unlike hours and weekdays, they let a scan skip files and pages."""
+    """Plain ranges that cover all cohorts. Unlike hours and weekdays, they let a scan skip files and pages.
+
+    Time text sorts by its local date, so its ranges are wider by what an offset can add. Text with a
+    leading space sorts before all dates, and so falls in the open range of the oldest years.
+    """
     start, recent_from = F.col(START), as_of - timedelta(weeks=scoring.lookback_weeks)
-    years = range(as_of.year - _YEARS_WITH_OWN_RANGE, as_of.year)
-    months = [datetime(year, as_of.month, 1) for year in years]
-    ranges = [start.between(time_literal(first), time_literal(first + timedelta(days=31))) for first in months]
-    covered = reduce(operator.or_, ranges, (start >= time_literal(recent_from)) | (start < time_literal(months[0])))
+    is_text = isinstance(trips.schema[START].dataType, StringType)
+
+    def since(moment: datetime) -> Column:
+        return start >= (F.lit((moment - DAY).date().isoformat()) if is_text else time_literal(moment))
+
+    def until(moment: datetime) -> Column:
+        return start < (F.lit((moment + DAY).date().isoformat()) if is_text else time_literal(moment))
+
+    months = [datetime(year, as_of.month, 1) for year in range(as_of.year - _YEARS_WITH_OWN_RANGE, as_of.year)]
+    ranges = [since(first) & until(first + 31 * DAY) for first in months]
+    covered = reduce(operator.or_, ranges, since(recent_from) | until(months[0]))
     if set(MONTH_PARTITIONS) <= set(trips.columns):
         year, month = map(F.col, MONTH_PARTITIONS)
         covered &= (month == as_of.month) | (year * 12 + month >= recent_from.year * 12 + recent_from.month)
@@ -116,9 +129,13 @@ def _in_cohort_periods(trips: DataFrame, as_of: datetime, scoring: Scoring) -> C
 
 
 def cohort_members(trips: DataFrame, as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
-    """The trips that are in at least one cohort. Start times must be typed."""
-    in_any = reduce(operator.or_, cohort_filters(as_of, scoring).values())
-    return trips.where(_in_cohort_periods(trips, to_utc(as_of), scoring) & in_any)
+    """The trips that are in at least one cohort, with typed starts. Time text is parsed only near the cohorts."""
+    if not isinstance(trips.schema[START].dataType, StringType):
+        trips = cast_timestamps(trips, [START])
+    near = trips.where(_in_cohort_periods(trips, to_utc(as_of), scoring))
+    if isinstance(trips.schema[START].dataType, StringType):
+        near = with_readable_times(near)
+    return near.where(reduce(operator.or_, cohort_filters(as_of, scoring).values()))
 
 
 def label_cohorts(trips: DataFrame, as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:

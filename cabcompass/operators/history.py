@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.functions.rates import MEASURES, summed_measures, trip_measures
-from cabcompass.functions.times import EPOCH, slot_number, time_literal
+from cabcompass.functions.times import EPOCH, HOUR, slot_number, time_literal
 from cabcompass.operators.cohorts import DEFAULT_SCORING, Scoring, trip_weekday
 from cabcompass.operators.joins import broadcast_if_small, spread
 from cabcompass.operators.ordering import top_per_group
 from cabcompass.operators.scoring import after_travel, best_first, blended_columns, cohort_rates
-from cabcompass.operators.timeline import representative_time, resolution_seconds, trailing_sums
+from cabcompass.operators.timeline import latest_change, trailing_sums
+from cabcompass.operators.trips import with_readable_times
 from cabcompass.schemas import START
-from cabcompass.scratch import checkpoint_and_measure
+from cabcompass.scratch import checkpoint, checkpoint_and_measure
 
 _EARLIER_YEAR_COHORTS = ("weekday", "date")
 
@@ -44,9 +45,8 @@ class ZoneHistory:
             raise ValueError("scores over time need cap_at_as_of, or they would see later trips")
         self.scoring = scoring
         self._lookback = timedelta(weeks=scoring.lookback_weeks)
-        totals = pickups.groupBy("name", F.col(START).alias("as_of")).agg(*trip_measures())
-        self.totals, measured = checkpoint_and_measure(totals, resolution=resolution_seconds(F.col("as_of")))
-        self.resolution = measured["resolution"]
+        starts = with_readable_times(pickups).groupBy("name", F.col(START).alias("as_of"))
+        self.totals = checkpoint(starts.agg(*trip_measures()))
 
         day = F.col("day")
         daily = self.totals.groupBy("name", F.to_date("as_of").alias("day")).agg(*summed_measures())
@@ -83,6 +83,15 @@ class ZoneHistory:
             .select("as_of", "name", potential.alias("revenue_potential"), cohort_rows.alias("cohort_rows"))
         )
 
+    def scoring_moments(self, times: DataFrame) -> DataFrame:
+        """For each distinct `as_of`, the earliest `_moment` that has the same cohorts.
+
+        Within a clock hour, cohorts change only when a trip starts or drops out of the lookback.
+        """
+        start = F.col("as_of")
+        changes = F.explode(F.array(start, start + (self._lookback + timedelta(microseconds=1))))
+        return latest_change(times, self.totals.select(changes.alias("as_of")), "as_of", HOUR, "_moment")
+
     def _block(self, day: Column) -> Column:
         return slot_number(day.cast("timestamp_ntz"), self._lookback)
 
@@ -114,10 +123,11 @@ class ZoneAdviser:
     def best_zones(self, questions: DataFrame, k: int = 1) -> DataFrame:
         """Add `rank`, `name`, `travel_minutes` and `final_potential` of each question's `k` best zones.
 
-        A question without an answer keeps one row with nulls. Questions from one origin between
-        the same two ticks of the trips' clock are answered once, so a rush adds no scoring work.
+        A question without an answer keeps one row with nulls. Questions from one origin that have
+        the same cohorts are answered once, so a rush adds no scoring work.
         """
-        keyed = questions.withColumn("_moment", representative_time(F.col("as_of"), self._history.resolution))
+        moments = broadcast_if_small(self._history.scoring_moments(questions))
+        keyed = questions.join(moments, "as_of", "left")
         asked = keyed.select("_moment", "origin").distinct()
         scores = (
             self._history.potential_at(asked.select(F.col("_moment").alias("as_of")))

@@ -11,6 +11,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +22,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes two `latitude,longitude` texts and returns the service's JSON. Spark may run a task twice,
 # so it must be safe to call twice.
 Router = Callable[[str, str], str]
+# The same with the time of departure as a third argument, for a service that knows the traffic.
+LiveRouter = Callable[[str, str, datetime], str]
+
+# The statuses that settle a pair. With any other, the service has only declined to answer for now.
+_FINAL_STATUSES = ("OK", "ZERO_RESULTS", "NOT_FOUND", "MAX_ROUTE_LENGTH_EXCEEDED")
 
 
 @dataclass(frozen=True)
@@ -35,34 +41,57 @@ class CallPolicy:
 
 @dataclass(frozen=True)
 class StraightLineRouter:
-    """A router for use without a network: one minute to set off, then a steady speed as the crow flies."""
+    """A router for use without a network: one minute to set off, then a steady speed as the crow flies.
+
+    Given a departure from `rush_hour` on, it doubles the minutes.
+    """
 
     earth_radius_km: float
     minutes_per_km: float = 2.0
+    rush_hour: int = 17
 
-    def __call__(self, origin: str, destination: str) -> str:
+    def __call__(self, origin: str, destination: str, departure: datetime | None = None) -> str:
         (lat_a, lon_a), (lat_b, lon_b) = (map(float, text.split(",")) for text in (origin, destination))
         north, east = (math.sin(math.radians(degrees) / 2) ** 2 for degrees in (lat_b - lat_a, lon_b - lon_a))
         haversine = north + math.cos(math.radians(lat_a)) * math.cos(math.radians(lat_b)) * east
         km = 2 * self.earth_radius_km * math.asin(math.sqrt(min(max(haversine, 0.0), 1.0)))
         minutes = 1 + math.floor(self.minutes_per_km * km)
+        if departure and departure.hour >= self.rush_hour:
+            minutes *= 2
         element = {"duration": {"text": "1 min" if minutes == 1 else f"{minutes} mins"}, "status": "OK"}
         return json.dumps({"rows": [{"elements": [element]}], "status": "OK"})
 
 
+def departing_at(router: LiveRouter, departure: datetime) -> Router:
+    return lambda origin, destination: router(origin, destination, departure)
+
+
+class DeclinedRequest(RuntimeError):
+    """The service replied, but not about the route, as it does when it is over its limit."""
+
+
+def _final(response: str) -> str:
+    """The response, if it is JSON that gives a route or says that there is none."""
+    reply = json.loads(response)
+    elements = [element for row in reply.get("rows", []) for element in row["elements"]]
+    if not elements or any(part.get("status", "OK") not in _FINAL_STATUSES for part in (reply, *elements)):
+        raise DeclinedRequest
+    return response
+
+
 def _ask(router: Router, policy: CallPolicy, origin: str, destination: str) -> str | None:
     for attempt in range(policy.attempts):
         if attempt:
             time.sleep(policy.first_pause_seconds * 2 ** (attempt - 1))
         try:
-            return router(origin, destination)
+            return _final(router(origin, destination))
         except Exception as error:
             logging.getLogger(__name__).warning("no route from %s to %s: %s", origin, destination, type(error).__name__)
     return None
 
 
 def call_router(pairs: DataFrame, router: Router, policy: CallPolicy) -> DataFrame:
-    """`origin`, `destination` and the router's `response` for each pair; null if every attempt failed.
+    """`origin`, `destination` and the router's `response` for each pair; null if no attempt gave a final one.
 
     A task makes one call at a time, so the number of partitions limits the calls in flight.
     """

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcompass.functions.rates import PAID_RATE, RIDE_RATE, per_minute, rates, trip_measures
-from cabcompass.operators.cohorts import COHORTS, DEFAULT_SCORING, Scoring, Weights, cohort_filters, cohort_members
+from cabcompass.operators.cohorts import (
+    COHORTS,
+    DEFAULT_SCORING,
+    Scoring,
+    Weights,
+    cohort_filters,
+    cohort_members,
+    label_cohorts,
+)
 
 TOTAL_PAID = "total_weighted_paid_per_minute"
 TOTAL_RIDES = "total_weighted_rides_per_minute"
@@ -77,6 +85,12 @@ def rides_per_minute(pickups: DataFrame) -> DataFrame:
     return pickups.groupBy("name").agg(*trip_measures()).select("name", *rates()).drop(PAID_RATE)
 
 
+def rates_by_cohort(pickups: DataFrame, as_of: datetime, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+    """Both rates for each `cohort` and zone, in one aggregation."""
+    measures = label_cohorts(pickups, as_of, scoring).groupBy("cohort", "name").agg(*trip_measures())
+    return measures.select("cohort", "name", *rates())
+
+
 def apply_weight(zone_rates: DataFrame, column: str, weight: float, output: str) -> DataFrame:
     return zone_rates.withColumn(output, F.col(column) * weight)
 
@@ -96,6 +110,11 @@ def blend_paid(rate_tables: Mapping[str, DataFrame], weights: Weights) -> DataFr
     return weighted_paid_side_by_side(rate_tables, weights).select("name", total.alias(TOTAL_PAID))
 
 
+def split_cohorts(labelled: DataFrame) -> dict[str, DataFrame]:
+    """One table for each value of the `cohort` column. Store the input first, or each of them computes it."""
+    return {name: labelled.where(F.col("cohort") == name).drop("cohort") for name in COHORTS}
+
+
 def union_cohorts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one table per cohort under a `cohort` column, keeping duplicates."""
     labelled: Iterable[DataFrame] = (df.select(F.lit(cohort).alias("cohort"), "*") for cohort, df in frames.items())

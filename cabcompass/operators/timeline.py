@@ -10,10 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cabcompass.functions.times import DAY, EPOCH, seconds_between, slot_number, slot_start, time_literal
-
-# Resolutions at which meters commonly report times, coarsest first. Each is a multiple of the next.
-RESOLUTION_SECONDS = (3600, 900, 300, 60, 1)
+from cabcompass.functions.times import DAY, slot_number, slot_start
 
 
 def _so_far(keys: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -96,10 +93,18 @@ def sessions(df: DataFrame, key: str, start: str, end: str, gap: timedelta, sums
 
 
 def trailing_sums(
-    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, span: timedelta, sums: Sequence[str]
+    probes: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: timedelta,
+    sums: Sequence[str],
+    open_start: bool = False,
 ) -> DataFrame:
     """Add to each probe the sums over the key's facts from `span` before its time through its time.
 
+    With `open_start`, facts exactly `span` before it are left out.
+
     Time is cut into blocks of length `span`. A probe's window is then the start of its own block
     plus the end of the block before, which are two running sums. Nothing is subtracted, so one
     huge value cannot spoil later windows, and equal windows give equal sums.
@@ -116,7 +121,7 @@ def trailing_sums(
         .withColumn("_block", slot_number(at, span))
     )
     forwards = _so_far([*keys, "_block"], time, "_role")
-    backwards = _so_far([*keys, "_block"], F.desc(time), F.desc("_role"))
+    backwards = _so_far([*keys, "_block"], F.desc(time), F.asc("_role") if open_start else F.desc("_role"))
 
     def running(name: str, role: int, window: WindowSpec) -> Column:
         return F.sum(F.when(F.col("_role") == role, F.col(name)).otherwise(0)).over(window)
@@ -125,23 +130,12 @@ def trailing_sums(
     return events.withColumns(totals).where(F.col("_role") == probe).drop("_role", "_block")
 
 
-def resolution_seconds(time: Column) -> Column:
-    """Aggregate: the coarsest of `RESOLUTION_SECONDS` on which all times lie; 0 if there is none."""
-    seconds = seconds_between(time_literal(EPOCH), time)
-    coarsest = F.coalesce(*(F.when(seconds % step == 0, step) for step in RESOLUTION_SECONDS))
-    whole_second = slot_start(time, timedelta(seconds=1)) == time
-    return F.coalesce(F.min(F.when(whole_second, coarsest).otherwise(0)), F.lit(0))
-
-
-def representative_time(time: Column, resolution: int) -> Column:
-    """One time for all those that lie between the same two ticks of a clock with this resolution.
-
-    Such times compare alike with every tick, so a question about ticks is answered once for all.
-    """
-    if not resolution:
-        return time
-    tick = slot_start(time, timedelta(seconds=resolution))
-    return F.least(time, tick + timedelta(microseconds=1))
+def latest_change(times: DataFrame, changes: DataFrame, time: str, slot_width: timedelta, output: str) -> DataFrame:
+    """Each distinct `time` with the latest of the `changes` up to it in its slot, or else the slot's start."""
+    events = times.select(time, F.lit(False).alias("_changes")).union(changes.select(time, F.lit(True))).distinct()
+    slotted = events.withColumn("_slot", slot_start(F.col(time), slot_width))
+    latest = F.max(F.when(F.col("_changes"), F.col(time))).over(_so_far(["_slot"], time, F.desc("_changes")))
+    return slotted.withColumn(output, F.coalesce(latest, "_slot")).where(~F.col("_changes")).select(time, output)
 
 
 def next_within(

@@ -1,5 +1,7 @@
 """Where zones are for routing purposes, and how long it takes to drive between them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from cabcompass.functions.durations import duration_minutes, route_duration_text
 from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.geo import format_coordinates
 from cabcompass.operators.dedup import dedup_keep_first
+from cabcompass.operators.joins import spread
 from cabcompass.operators.trips import in_named_zones
-from cabcompass.session import shuffle_partitions
 
 PAIR = ["origin", "destination"]
+_ORIGINS_PER_STRIP = 128
 
 
 def centroid_measures() -> list[Column]:
@@ -26,27 +29,33 @@ def zone_centroids(prepared: DataFrame) -> DataFrame:
     return in_named_zones(prepared).groupBy("name").agg(*centroid_measures())
 
 
-def origin_destination_pairs(centroids: DataFrame, origins: DataFrame | None = None) -> DataFrame:
-    """A routing request from each of `origins` (by default every zone) to every zone, its own included.
+def _route_ends(centroids: DataFrame, role: str) -> DataFrame:
+    latitude, longitude = F.col("average_latitude"), F.col("average_longitude")
+    return centroids.select(
+        F.col("name").alias(role),
+        latitude.alias(f"{role}_latitude"),
+        longitude.alias(f"{role}_longitude"),
+        format_coordinates(latitude, longitude).alias(f"{role}_text"),
+    )
 
-    The matrix is the result, and its size is set by the map, not by the number of trips. Origins
-    are dealt into strips and each strip gets the destinations, so tasks build it side by side.
-    """
 
-    def side(zones: DataFrame, role: str) -> DataFrame:
-        latitude, longitude = F.col("average_latitude"), F.col("average_longitude")
-        return zones.select(
-            F.col("name").alias(role),
-            latitude.alias(f"{role}_latitude"),
-            longitude.alias(f"{role}_longitude"),
-            format_coordinates(latitude, longitude).alias(f"{role}_text"),
-        )
+def pairs_from_origin(centroids: DataFrame, origin: str) -> DataFrame:
+    """A routing request from one zone to every zone, its own included; none if there is no such zone."""
+    start = _route_ends(centroids.where(F.col("name") == origin), "origin").select(F.struct("*")).scalar()
+    ends = _route_ends(centroids, "destination")
+    return ends.withColumn("_start", start).where(F.col("_start").isNotNull()).select("_start.*", *ends.columns)
+
 
-    strips = shuffle_partitions(centroids.sparkSession)
-    starts = side(centroids if origins is None else origins, "origin")
-    starts = starts.withColumn("_strip", F.pmod(F.hash("origin"), strips))
-    ends = side(centroids, "destination").withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
-    return starts.hint("shuffle_hash").join(ends, "_strip").drop("_strip")
+def all_zone_pairs(centroids: DataFrame) -> DataFrame:
+    """A routing request between every two zones: a full product, for the jobs whose result is that matrix.
+
+    Its size is set by the map, not by the number of trips. Origins are dealt into strips and each
+    strip gets the destinations, so tasks build it side by side.
+    """
+    strips = math.ceil(centroids.count() / _ORIGINS_PER_STRIP) or 1
+    starts = _route_ends(centroids, "origin").withColumn("_strip", F.pmod(F.hash("origin"), strips))
+    ends = _route_ends(centroids, "destination").withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
+    return spread(starts, "_strip").hint("shuffle_hash").join(ends, "_strip").drop("_strip")
 
 
 def between_named_zones(responses: DataFrame) -> DataFrame:
@@ -76,6 +85,6 @@ def travel_times(pairs: DataFrame, responses: DataFrame, duration_mode: str = "u
     return pairs.join(saved_travel_times(responses, duration_mode), PAIR, "left")
 
 
-def successful_calls(route_log: DataFrame) -> DataFrame:
+def successful_calls(route_log: DataFrame, duration_mode: str = "units") -> DataFrame:
     """The logged calls that name both zones and returned a duration."""
-    return with_travel_minutes(between_named_zones(route_log)).where(F.col("travel_minutes").isNotNull())
+    return with_travel_minutes(between_named_zones(route_log), duration_mode).where(F.col("travel_minutes").isNotNull())

@@ -12,9 +12,9 @@ from cabcompass.operators.cohorts import COHORTS, Scoring, cohort_filters, cohor
 from cabcompass.operators.history import ZoneHistory
 from cabcompass.operators.ordering import top_per_group
 from cabcompass.operators.scoring import best_first, blended_columns, cohort_measures, cohort_rates
-from cabcompass.operators.trips import zone_pickups
+from cabcompass.operators.trips import in_named_zones, with_readable_times
 from cabcompass.plans.defaults import AS_OF, SEED
-from cabcompass.scratch import scratch_folder
+from cabcompass.scratch import checkpoint_and_measure, scratch_folder
 from cabcompass.sources.parquet import sink_parquet
 from cabcompass.sources.tables import read_table
 
@@ -33,11 +33,15 @@ def store_potential_lookup(history: ZoneHistory, first_day: date, last_day: date
     """Store every zone's potential at half past each hour of the given days, leaving other days as they are."""
     spark = history.totals.sparkSession
     times = every_hour(spark, datetime.combine(first_day, time(0, 30)), datetime.combine(last_day, time(23, 30)))
-    # The bare times go in too, so that a day that no longer has any scores is replaced as well.
-    rows = history.potential_at(times).unionByName(times, allowMissingColumns=True)
-    dated = rows.withColumn("date", F.to_date("as_of"))
-    stored = sink_parquet(dated, destination, ["date"], keep_other_partitions=True)
-    return stored.where(F.col("date").between(first_day, last_day) & F.col("name").isNotNull()).drop("date")
+    dated = history.potential_at(times).withColumn("date", F.to_date("as_of"))
+    dated, measured = checkpoint_and_measure(dated, days=F.array_join(F.collect_set(F.col("date").cast("string")), " "))
+    sink_parquet(dated, destination, ["date"], keep_other_partitions=True)
+    # A day that no longer has any scores is emptied as well.
+    for day in (first_day + timedelta(days) for days in range((last_day - first_day).days + 1)):
+        if day.isoformat() not in measured["days"]:
+            sink_parquet(dated.drop("date").limit(0), f"{destination}/date={day}")
+    stored = spark.read.schema(dated.schema).parquet(destination)
+    return stored.where(F.col("date").between(first_day, last_day)).drop("date")
 
 
 def backtest(history: ZoneHistory, first: datetime, last: datetime) -> DataFrame:
@@ -83,7 +87,7 @@ def best_zone_by_setting(pickups: DataFrame, as_of: datetime, lookbacks: tuple[i
 
 
 def _pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_pickups(read_table(spark, data_dir, "zoned_trips"))
+    return in_named_zones(read_table(spark, data_dir, "zoned_trips"))
 
 
 def hourly_zone_potential(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +113,4 @@ def cohort_rate_intervals(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def fit_cohort_weights(spark: SparkSession, data_dir: str, year: int = AS_OF.year) -> DataFrame:
     """The cohort weights that would have predicted a year's hourly paid rates best."""
-    return fit_weights(hourly_observations(_pickups(spark, data_dir), year))
+    return fit_weights(hourly_observations(with_readable_times(_pickups(spark, data_dir)), year))

@@ -12,7 +12,7 @@ from cabcompass.operators.ordering import with_position
 from cabcompass.operators.profile import value_counts
 from cabcompass.plans.defaults import SEED
 from cabcompass.schemas import TRIP_SCHEMA
-from cabcompass.scratch import scratch_folder
+from cabcompass.scratch import scratch_folder, stage
 from cabcompass.sources.parquet import sink_parquet
 from cabcompass.sources.tables import read_table, require_columns
 
@@ -77,7 +77,7 @@ def most_repeated_trip_copies(spark: SparkSession, data_dir: str, unique_key: st
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's first complete record, after checking that no trip is lost or left twice."""
     records = read_table(spark, data_dir, "taxi_trips")
-    trips = clean_trips(records)
+    trips = stage(clean_trips(records), "deduplicated")
     dedup.check_one_row_per_key(complete_records(records), trips, ["unique_key"])
     return trips
 

@@ -14,8 +14,8 @@ from cabcompass.operators.dispatch import spread_requests
 from cabcompass.operators.history import ZoneAdviser, ZoneHistory
 from cabcompass.operators.ordering import top_per_group
 from cabcompass.operators.routing import Router
-from cabcompass.operators.travel import origin_destination_pairs, saved_travel_times, zone_centroids
-from cabcompass.operators.trips import for_analysis, in_named_zones, with_readable_times, zone_pickups
+from cabcompass.operators.travel import pairs_from_origin, saved_travel_times, zone_centroids
+from cabcompass.operators.trips import for_analysis, in_named_zones
 from cabcompass.plans.defaults import AS_OF, ORIGIN
 from cabcompass.plans.routes import complete_travel_times
 from cabcompass.schemas import START
@@ -41,7 +41,7 @@ def store_cohort_tables(
     prepared: DataFrame, database: str, as_of: datetime, scoring: Scoring = DEFAULT_SCORING
 ) -> dict[str, DataFrame]:
     """Replace the managed tables `cohort_<cohort>` from one scan of the trips, and return them by cohort."""
-    cohorts = _split_cohorts(for_analysis(with_readable_times(prepared)), as_of, scoring)
+    cohorts = score.split_cohorts(stage(for_analysis(label_cohorts(prepared, as_of, scoring)), "cohorts"))
     stored = sink_tables(prepared.sparkSession, database, {f"cohort_{name}": rows for name, rows in cohorts.items()})
     return {name: stored[f"cohort_{name}"] for name in COHORTS}
 
@@ -57,17 +57,21 @@ def store_rate_tables(cohorts: dict[str, DataFrame], database: str) -> dict[str,
     return {rate: {cohort: stored[f"{rate}_{cohort}"] for cohort in cohorts} for rate in RATE_OPERATORS}
 
 
-def _split_cohorts(trips: DataFrame, as_of: datetime, scoring: Scoring) -> dict[str, DataFrame]:
-    labelled = stage(label_cohorts(trips, as_of, scoring), "cohorts")
-    return {name: labelled.where(F.col("cohort") == name).drop("cohort") for name in COHORTS}
-
-
 def _potential_from_tables(prepared: DataFrame, database: str, as_of: datetime, scoring: Scoring) -> DataFrame:
     rates = store_rate_tables(store_cohort_tables(prepared, database, as_of, scoring), database)
     rides = score.blend_rides(rates[RIDE_RATE], scoring.weights)
     return score.revenue_potential(rides, score.blend_paid(rates[PAID_RATE], scoring.weights))
 
 
+def rank_and_announce(revenue: DataFrame, travel: DataFrame, origin: str, scoring: Scoring) -> Recommendation:
+    """Rank the zones by their revenue potential and their travel times from one origin."""
+    scores = score.final_potential(revenue, travel, scoring.horizon_minutes)
+    sentence = F.when(F.col("rank") == 1, format_recommendation(F.col("name"), F.col("final_potential")))
+    ranking, top = checkpoint_and_measure(score.rank_zones(scores).select(RANKING_COLUMNS), message=F.max(sentence))
+    log.info("%s", top["message"] or f"No zone can be recommended from {origin}.")
+    return Recommendation(ranking, top["message"])
+
+
 def recommend(
     prepared: DataFrame,
     responses: DataFrame,
@@ -83,7 +87,7 @@ def recommend(
     mean pickup points, the three cohorts and their six rate tables are replaced there, for those
     who want to see how the answer came about. With a `router`, routes from the origin that no
     saved response covers are fetched between the mean pickup points; without one, those zones
-    drop out.
+    drop out. `plans.live` renews old answers as well, and keeps them between runs.
     """
     spark = prepared.sparkSession
     centroids = zone_centroids(prepared)
@@ -94,30 +98,23 @@ def recommend(
             lambda: _potential_from_tables(prepared, database, as_of, scoring),
         )
     else:
-        revenue = score.zone_potential(zone_pickups(prepared), as_of, scoring)
+        revenue = score.zone_potential(in_named_zones(prepared), as_of, scoring)
 
     responses = responses.where(F.col("origin") == origin)
     if router:
-        centroids = checkpoint(centroids)
-        pairs = origin_destination_pairs(centroids, centroids.where(F.col("name") == origin))
-        folder = scratch_folder(spark, "fetched-routes")
+        pairs, folder = pairs_from_origin(checkpoint(centroids), origin), scratch_folder(spark, "fetched-routes")
         travel = complete_travel_times(pairs, responses, router, folder, duration_mode=scoring.duration_mode)
         travel = travel.where(F.col("travel_minutes").isNotNull())
     else:
         travel = saved_travel_times(responses, scoring.duration_mode)
-
-    scores = score.final_potential(revenue, travel, scoring.horizon_minutes)
-    sentence = F.when(F.col("rank") == 1, format_recommendation(F.col("name"), F.col("final_potential")))
-    ranking, top = checkpoint_and_measure(score.rank_zones(scores).select(RANKING_COLUMNS), message=F.max(sentence))
-    log.info("%s", top["message"] or f"No zone can be recommended from {origin}.")
-    return Recommendation(ranking, top["message"])
+    return rank_and_announce(revenue, travel, origin, scoring)
 
 
 def best_zone_per_origin(
     prepared: DataFrame, responses: DataFrame, as_of: datetime, scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
     """The best zone from every origin at one time, with the `message` for the taxi."""
-    revenue = score.zone_potential(zone_pickups(prepared), as_of, scoring)
+    revenue = score.zone_potential(in_named_zones(prepared), as_of, scoring)
     travel = saved_travel_times(responses, scoring.duration_mode)
     scores = score.final_potential(revenue, travel, scoring.horizon_minutes)
     best = top_per_group(scores.where(F.col("final_potential").isNotNull()), ["origin"], score.best_first(), 1)
@@ -127,7 +124,7 @@ def best_zone_per_origin(
 
 def build_adviser(prepared: DataFrame, responses: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> ZoneAdviser:
     """Reduce the trips and the saved responses to what it takes to answer any request."""
-    history = ZoneHistory(zone_pickups(prepared), scoring)
+    history = ZoneHistory(in_named_zones(prepared), scoring)
     return ZoneAdviser(history, saved_travel_times(responses, scoring.duration_mode))
 
 
@@ -161,15 +158,16 @@ def build_cohort_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def build_rate_tables(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Money and rides per trip minute for each cohort and zone, from the stored rate tables."""
-    pickups = zone_pickups(read_table(spark, data_dir, "zoned_trips"))
+    pickups = in_named_zones(read_table(spark, data_dir, "zoned_trips"))
     pickups = pickups.select("name", START, "trip_seconds", "trip_total")
-    rates = store_rate_tables(_split_cohorts(pickups, as_of, DEFAULT_SCORING), scratch_database(spark))
+    cohorts = score.split_cohorts(stage(label_cohorts(pickups, as_of), "cohorts"))
+    rates = store_rate_tables(cohorts, scratch_database(spark))
     return score.union_cohorts(rates[PAID_RATE]).join(score.union_cohorts(rates[RIDE_RATE]), ["cohort", "name"])
 
 
 def zone_revenue_potential(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each zone's blended rates and revenue potential, before travel time."""
-    return score.zone_potential(zone_pickups(read_table(spark, data_dir, "zoned_trips")), as_of)
+    return score.zone_potential(in_named_zones(read_table(spark, data_dir, "zoned_trips")), as_of)
 
 
 def recommend_all_origins(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -16,7 +16,6 @@ from cabcompass.operators.routing import CallPolicy, Router, StraightLineRouter,
 from cabcompass.operators.timeline import asof_join
 from cabcompass.operators.travel import PAIR
 from cabcompass.scratch import checkpoint, checkpoint_and_measure, scratch_folder, stage
-from cabcompass.session import run_together
 from cabcompass.sources.batches import BatchLog
 from cabcompass.sources.parquet import sink_parquet
 from cabcompass.sources.tables import read_table, read_table_to_parse
@@ -27,16 +26,14 @@ log = logging.getLogger(__name__)
 REQUEST_OPTIONS = {"mode": "driving", "departure_time": "now"}
 
 
-def store_travel_matrix(pairs: DataFrame, responses: DataFrame, destination: str) -> DataFrame:
-    """Store the pairs with a saved travel time in `matrix` below `destination`, and the others in `unrouted`."""
-    timed = travel.travel_times(pairs, responses)
-    timed = checkpoint(timed.select(*PAIR, "travel_minutes", "response_id"))
-    routed = F.col("travel_minutes").isNotNull()
-    matrix, _ = run_together(
-        pairs.sparkSession,
-        lambda: sink_parquet(timed.where(routed), f"{destination}/matrix"),
-        lambda: sink_parquet(timed.where(~routed).select(PAIR), f"{destination}/unrouted"),
-    )
+def store_travel_matrix(centroids: DataFrame, responses: DataFrame, destination: str) -> DataFrame:
+    """Store the saved travel times between the zones in `matrix` below `destination`, and other pairs in `unrouted`."""
+    routed = travel.saved_travel_times(responses)
+    for end in PAIR:
+        routed = routed.join(centroids.select(F.col("name").alias(end)), end, "left_semi")
+    matrix = sink_parquet(routed.select(*PAIR, "travel_minutes", "response_id"), f"{destination}/matrix")
+    unrouted = travel.all_zone_pairs(centroids).select(PAIR).join(matrix, PAIR, "left_anti")
+    sink_parquet(unrouted, f"{destination}/unrouted")
     return matrix
 
 
@@ -51,7 +48,7 @@ def complete_travel_times(
     """`travel_minutes` and their `source` for every pair, asking `router` only where no saved response helps.
 
     Answers are stored batch by batch in `store_folder`, and no later run asks for a stored pair
-    again. A pair for which every attempt failed has nulls and is tried again by the next run.
+    again. A pair that got no final answer has nulls and is tried again by the next run.
     """
     store = BatchLog(pairs.sparkSession, store_folder, "origin string, destination string, response string")
     saved = checkpoint(travel.travel_times(pairs, responses, duration_mode))
@@ -102,7 +99,7 @@ def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel.origin_destination_pairs(checkpoint(zone_centroids(spark, data_dir)))
+    return travel.all_zone_pairs(checkpoint(zone_centroids(spark, data_dir)))
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +121,8 @@ def parse_route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving minutes between every two zones with trips, from the saved responses."""
-    responses = read_table(spark, data_dir, "route_responses")
-    return store_travel_matrix(_all_pairs(spark, data_dir), responses, scratch_folder(spark, "travel-times"))
+    centroids, responses = checkpoint(zone_centroids(spark, data_dir)), read_table(spark, data_dir, "route_responses")
+    return store_travel_matrix(centroids, responses, scratch_folder(spark, "travel-times"))
 
 
 def fetch_missing_routes(spark: SparkSession, data_dir: str, router: Router | None = None) -> DataFrame:

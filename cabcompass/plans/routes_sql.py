@@ -11,7 +11,7 @@ PAIRS = f"""centroids AS MATERIALIZED ({ZONE_CENTROIDS}), pairs AS (
         b.name AS destination, b.average_latitude AS destination_latitude, b.average_longitude AS destination_longitude
     FROM centroids AS a, centroids AS b)"""
 
-_PAIR_KM = km_between("origin_longitude", "origin_latitude", "destination_longitude", "destination_latitude")
+PAIR_KM = km_between("origin_longitude", "origin_latitude", "destination_longitude", "destination_latitude")
 
 PARSE_ROUTE_DURATIONS = statement(
     timed("route_log"), "SELECT call_id, duration_text, travel_minutes, first_word_minutes FROM timed"
@@ -26,7 +26,7 @@ TRAVEL_TIME_MATRIX = statement(
 FETCH_MISSING_ROUTES = statement(
     PAIRS,
     ROUTES,
-    f"""SELECT origin, destination, coalesce(travel_minutes, 1 + floor(2 * {_PAIR_KM}))::INT AS travel_minutes,
+    f"""SELECT origin, destination, coalesce(travel_minutes, 1 + floor(2 * {PAIR_KM}))::INT AS travel_minutes,
         CASE WHEN response_id IS NULL THEN 'fetched' ELSE 'saved' END AS source
     FROM pairs LEFT JOIN routes USING (origin, destination)""",
 )

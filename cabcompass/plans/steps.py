@@ -4,21 +4,19 @@ The jobs run these steps in one plan and show only their end result. Here each s
 looked at on its own, to trace how a row was cleaned or how a zone came by its score.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcompass.functions.geo import format_coordinates, make_point
-from cabcompass.functions.rates import PAID_RATE, format_recommendation
+from cabcompass.functions.rates import PAID_RATE, RIDE_RATE, format_recommendation
 from cabcompass.operators import scoring, travel
 from cabcompass.operators.cleaning import POSITION_CHECKS, complete_records, drop_missing
-from cabcompass.operators.cohorts import DEFAULT_SCORING, LEGACY_SCORING, Scoring, cohort_filters
+from cabcompass.operators.cohorts import DEFAULT_SCORING, LEGACY_SCORING, Scoring, cohort_filters, cohort_members
 from cabcompass.operators.dedup import duplicate_keys
 from cabcompass.operators.geocoding import reverse_geocode
 from cabcompass.operators.ordering import head
 from cabcompass.operators.spatial import join_point_in_polygon
-from cabcompass.operators.trips import cast_timestamps, for_analysis, with_readable_times, zone_pickups
+from cabcompass.operators.trips import cast_timestamps, for_analysis, in_named_zones
 from cabcompass.plans.defaults import AS_OF, ORIGIN
 from cabcompass.plans.geography import ADDRESS_RANGE_KM
 from cabcompass.schemas import AREA_COLUMNS, END, PICKUP, START, TRIP_COLUMNS, TRIP_SCHEMA
@@ -78,8 +76,8 @@ def stored_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared trips as they are stored, without their binary geometry."""
-    return read_table(spark, data_dir, "zoned_trips").drop("geometry")
+    """The prepared trips as they are stored."""
+    return read_table(spark, data_dir, "zoned_trips")
 
 
 def archive_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
@@ -115,7 +113,8 @@ def zone_pickup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, data_dir: str, cohort: str, options: Scoring = DEFAULT_SCORING) -> DataFrame:
-    return for_analysis(with_readable_times(archive(spark, data_dir))).where(cohort_filters(AS_OF, options)[cohort])
+    members = cohort_members(archive(spark, data_dir), AS_OF, options)
+    return for_analysis(members.where(cohort_filters(AS_OF, options)[cohort]))
 
 
 def recent_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,14 +147,15 @@ def date_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohort(spark, data_dir, "date")
 
 
-def _per_cohort(spark: SparkSession, data_dir: str, rate: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
-    pickups = zone_pickups(archive(spark, data_dir))
-    return {cohort: rate(pickups.where(member)) for cohort, member in cohort_filters(AS_OF).items()}
+def _cohort_rates(spark: SparkSession, data_dir: str, *rates: str) -> dict[str, DataFrame]:
+    """A small table of the zones' rates for each cohort, all from one scan."""
+    labelled = scoring.rates_by_cohort(in_named_zones(archive(spark, data_dir)), AS_OF)
+    return scoring.split_cohorts(checkpoint(labelled.select("cohort", "name", *rates)))
 
 
 def paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's money per trip minute over all time."""
-    return scoring.paid_per_minute(zone_pickups(archive(spark, data_dir)))
+    return scoring.paid_per_minute(in_named_zones(archive(spark, data_dir)))
 
 
 def stored_paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,12 +165,12 @@ def stored_paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's rides per trip minute over all time."""
-    return scoring.rides_per_minute(zone_pickups(archive(spark, data_dir)))
+    return scoring.rides_per_minute(in_named_zones(archive(spark, data_dir)))
 
 
 def weighted_paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's paid rates beside their share of the blend."""
-    rates = _per_cohort(spark, data_dir, scoring.paid_per_minute)
+    rates = _cohort_rates(spark, data_dir, PAID_RATE)
     weighted = {
         cohort: scoring.apply_weight(rates[cohort], PAID_RATE, weight, "weighted")
         for cohort, weight in zip(rates, _WEIGHTS)
@@ -180,27 +180,28 @@ def weighted_paid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paid_shares_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per zone with what each cohort adds to its paid blend, 0 where it is absent."""
-    return scoring.weighted_paid_side_by_side(_per_cohort(spark, data_dir, scoring.paid_per_minute), _WEIGHTS)
+    return scoring.weighted_paid_side_by_side(_cohort_rates(spark, data_dir, PAID_RATE), _WEIGHTS)
 
 
 def stacked_ride_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cohorts' ride rates in one table."""
-    return scoring.union_cohorts(_per_cohort(spark, data_dir, scoring.rides_per_minute))
+    return scoring.union_cohorts(_cohort_rates(spark, data_dir, RIDE_RATE))
 
 
 def paid_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's weighted total of paid rates."""
-    return scoring.blend_paid(_per_cohort(spark, data_dir, scoring.paid_per_minute), _WEIGHTS)
+    return scoring.blend_paid(_cohort_rates(spark, data_dir, PAID_RATE), _WEIGHTS)
 
 
 def ride_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's weighted total of ride rates."""
-    return scoring.blend_rides(_per_cohort(spark, data_dir, scoring.rides_per_minute), _WEIGHTS)
+    return scoring.blend_rides(_cohort_rates(spark, data_dir, RIDE_RATE), _WEIGHTS)
 
 
 def product_of_blends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's revenue potential."""
-    return scoring.revenue_potential(ride_blend(spark, data_dir), paid_blend(spark, data_dir))
+    rates = _cohort_rates(spark, data_dir, PAID_RATE, RIDE_RATE)
+    return scoring.revenue_potential(scoring.blend_rides(rates, _WEIGHTS), scoring.blend_paid(rates, _WEIGHTS))
 
 
 def origin_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +212,7 @@ def origin_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 def routes_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin's centroid paired with every zone's."""
     centroids = checkpoint(travel.zone_centroids(archive(spark, data_dir)))
-    pairs = travel.origin_destination_pairs(centroids, centroids.where(F.col("name") == ORIGIN))
-    return pairs.drop("origin_text", "destination_text")
+    return travel.pairs_from_origin(centroids, ORIGIN).drop("origin_text", "destination_text")
 
 
 def minutes_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def minutes_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's potential after the drive from the origin."""
     responses = read_table(spark, data_dir, "route_responses").where(F.col("origin") == ORIGIN)
-    revenue = scoring.zone_potential(zone_pickups(archive(spark, data_dir)), AS_OF)
+    revenue = scoring.zone_potential(in_named_zones(archive(spark, data_dir)), AS_OF)
     return scoring.final_potential(revenue, travel.saved_travel_times(responses), DEFAULT_SCORING.horizon_minutes)
 
 

@@ -44,7 +44,7 @@ PICKUP_ZONES = STORED_PICKUP_ZONES = statement(
     FROM taxi_trips JOIN holds ON {shared.AT_PICKUP} JOIN zones ON cartodb_id = zone_id""",
 )
 
-ARCHIVE = PUBLISHED_ARCHIVE = "SELECT * EXCLUDE (geometry) FROM zoned_trips"
+ARCHIVE = PUBLISHED_ARCHIVE = "SELECT * FROM zoned_trips"
 ARCHIVE_PREVIEW = f"{ARCHIVE} ORDER BY __index_level_0__, unique_key, index_right LIMIT 5"
 TYPED_TIMES = statement(
     shared.ARCHIVE, "SELECT unique_key, index_right, trip_start_timestamp, trip_end_timestamp FROM archive"
@@ -63,10 +63,9 @@ WEEKDAY_COHORT = _cohort("weekday")
 LEGACY_WEEKDAY_COHORT = _cohort("weekday", legacy=True)
 DATE_COHORT = _cohort("date")
 
-PAID_RATES = STORED_PAID_RATES = statement(
-    PICKUPS, f"SELECT name, {shared.PAID_RATE} AS avg_paid_per_minute FROM pickups GROUP BY name"
-)
-RIDE_RATES = statement(PICKUPS, f"SELECT name, {shared.RIDE_RATE} AS avg_rides_per_minute FROM pickups GROUP BY name")
+_PER_ZONE = "FROM zoned_trips WHERE name IS NOT NULL GROUP BY name"
+PAID_RATES = STORED_PAID_RATES = f"SELECT name, {shared.PAID_RATE} AS avg_paid_per_minute {_PER_ZONE}"
+RIDE_RATES = f"SELECT name, {shared.RIDE_RATE} AS avg_rides_per_minute {_PER_ZONE}"
 WEIGHTED_PAID_RATES = _from_rates(
     "SELECT cohort, name, paid AS avg_paid_per_minute, paid * weight AS weighted FROM rates"
 )

@@ -9,10 +9,11 @@ from cabcompass.operators.cohorts import LEGACY_SCORING, Scoring, Weights, label
 from cabcompass.operators.dispatch import spread_requests
 from cabcompass.operators.history import ZoneHistory
 from cabcompass.operators.trips import with_readable_times
+from cabcompass.plans import steps
 from cabcompass.plans.evaluation import store_potential_lookup
 from cabcompass.plans.prepare import publish_by_month
 from cabcompass.plans.recommend import build_adviser, recommend, store_cohort_tables
-from cabcompass.sources.tables import scratch_database
+from cabcompass.sources.tables import read_table, scratch_database
 from tests.builders import PICKUP_SCHEMA, RESPONSE_SCHEMA, at, frame, physical_plan, response, rows_of
 
 WEDNESDAY = at("2023-11-08 14:30")
@@ -140,6 +141,56 @@ def test_a_dataset_published_by_month_is_read_only_where_cohorts_lie(spark, tmp_
     assert members(spark, "date", WEDNESDAY, starts[:1]) == starts[:1]
 
 
+def test_time_text_at_the_edges_of_the_scanned_ranges_counts(spark):
+    starts = {
+        "2022-10-31 00:01:00-23:59": ["date"],
+        "2022-12-01 23:58:00+23:59": ["weekday"],
+        "  2022-11-01 00:00:00": ["date"],
+        "2023-08-22 14:30:00-10:00": ["recent"],
+        "2017-10-31 19:00:00-05:00": ["date", "weekday"],
+        "2022-11-01 00:00:00+00:01": [],
+        "2022-11-01": [],
+    }
+    trips = frame(spark, "name string, trip_start_timestamp string", [(start, start) for start in starts])
+    found = rows_of(label_cohorts(trips, at("2023-11-01 00:30")), "name", "cohort")
+    assert found == sorted((start, cohort) for start, cohorts in starts.items() for cohort in cohorts)
+
+
+def test_the_archives_time_text_is_filtered_in_one_scan(spark, tiny_data_dir):
+    archive = read_table(spark, tiny_data_dir, "zoned_trips")
+    for result in (scoring.rates_by_cohort(archive, WEDNESDAY), steps.date_cohort(spark, tiny_data_dir)):
+        plan = physical_plan(result)
+        assert plan.count("FileScan") == 1 and "Or(GreaterThanOrEqual(trip_start_timestamp,2023-08-" in plan
+
+
+@pytest.mark.parametrize(
+    "step",
+    ["weighted_paid_rates", "paid_shares_by_cohort", "paid_blend", "ride_blend", "stacked_ride_rates", "product_of_blends"],
+)
+def test_a_blend_scans_the_trips_once(spark, tiny_data_dir, monkeypatch, step):
+    plans, checkpoint = [], steps.checkpoint
+    monkeypatch.setattr(steps, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df))
+    plans.append(physical_plan(getattr(steps, step)(spark, tiny_data_dir)))
+    assert "".join(plans).count("FileScan") == 1
+
+
+def test_all_time_rates_and_copies_lose_nothing(spark, tmp_path):
+    schema = "name string, trip_start_timestamp string, trip_total double, trip_seconds double, geometry binary"
+    rows = [("A", "2023-01-01 00:00:00", 10.0, 60.0, b"1"), ("A", "unknown", 50.0, 180.0, b"2")]
+    frame(spark, schema, rows).write.parquet(str(tmp_path / "zoned_trips.parquet"))
+    assert rows_of(steps.paid_rates(spark, str(tmp_path))) == [("A", 15.0)]
+    assert rows_of(steps.ride_rates(spark, str(tmp_path))) == [("A", 0.5)]
+    assert rows_of(steps.published_archive(spark, str(tmp_path))) == rows
+
+
+def test_one_trip_off_the_quarter_hour_adds_one_scoring_moment(spark):
+    ten = at("2023-03-01 10:00")
+    starts = [ten + timedelta(minutes=15 * tick) for tick in range(8)] + [ten + timedelta(seconds=7)]
+    history = ZoneHistory(frame(spark, PICKUP_SCHEMA, [("A", start, 1.0, 1.0) for start in starts]))
+    asked = frame(spark, "as_of timestamp_ntz", [(ten + timedelta(seconds=second),) for second in range(7200)])
+    assert history.scoring_moments(asked).select("_moment").distinct().count() == 9
+
+
 def potential_by_brute_force(trips, zone, as_of, weeks):
     def same_month_earlier(start):
         return start.year < as_of.year and start.month == as_of.month
@@ -188,7 +239,7 @@ def test_the_lookup_table_replaces_only_the_days_computed(spark, tmp_path):
     first, second = at("2023-05-01").date(), at("2023-05-02").date()
     assert store_potential_lookup(history("2022-05-01", "2022-05-02"), first, second, str(tmp_path)).count() == 48
     assert store_potential_lookup(history(), second, second, str(tmp_path)).isEmpty()
-    assert rows_of(spark.read.parquet(str(tmp_path)).where("name IS NOT NULL").groupBy("date").count()) == [(first, 24)]
+    assert rows_of(spark.read.parquet(str(tmp_path)).groupBy("date").count()) == [(first, 24)]
 
 
 def test_a_rush_of_requests_is_shared_among_zones(spark, as_if_large):

@@ -89,7 +89,10 @@ def test_sessions_split_only_at_gaps_longer_than_the_limit(spark):
     assert rows_of(timeline.sessions(df, "key", "began", "ended", 2 * QUARTER, ["trips"])) == expected
 
 
-@pytest.mark.parametrize(("odd_one", "seconds"), [("11:00", 3600), ("10:45", 900), ("10:00:07", 1), ("10:00:00.5", 0)])
-def test_the_resolution_fits_every_time(spark, odd_one, seconds):
-    times = frame(spark, "time timestamp_ntz", [(at("2023-01-01 10:00"),), (at(f"2023-01-01 {odd_one}"),)])
-    assert times.agg(timeline.resolution_seconds(F.col("time"))).first()[0] == seconds
+def test_a_time_goes_back_to_the_latest_change_in_its_slot(spark):
+    def times(*clocks):
+        return frame(spark, "time timestamp_ntz", [(at(f"2023-01-01 {clock}"),) for clock in clocks])
+
+    asked, changes = times("10:05", "10:10", "10:59", "10:59", "11:20"), times("09:50", "10:10", "10:10", "11:21")
+    found = rows_of(timeline.latest_change(asked, changes, "time", HOUR, "since"))
+    assert [f"{since:%H:%M}" for _, since in found] == ["10:00", "10:10", "10:10", "11:00"]
