@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcompass.errors import ReconciliationError, SchemaMismatch
 from cabcompass.functions.durations import DURATION_MODES
 from cabcompass.operators.cohorts import DEFAULT_SCORING, WEEKDAY_MODES, Scoring, Weights
+from cabcompass.operators.routing import LiveRouter
 from cabcompass.plans.defaults import AS_OF
-from cabcompass.plans.end_to_end import run_all_stages
+from cabcompass.plans.end_to_end import extract_and_prepare, run_all_stages
 from cabcompass.plans.extract import ResumableExport, export_time_range
-from cabcompass.plans.maintenance import DailyZoneTotals, TripStore
+from cabcompass.plans.live import MAX_ANSWER_AGE, AnswerStore, LiveAdviser
+from cabcompass.plans.maintenance import PERIODS, DailyZoneTotals, TripStore
 from cabcompass.plans.prepare import prepare_from_files, publish_by_month, run_preparation
-from cabcompass.plans.recommend import build_adviser, recommend
+from cabcompass.plans.recommend import Recommendation, build_adviser, recommend
+from cabcompass.plans.trip_window import TripWindow
 from cabcompass.schemas import RAW_TRIP_SCHEMA, TEXT, TIME
 from cabcompass.session import build_session
-from cabcompass.sources.csv import read_export
+from cabcompass.sources.csv import read_export_by_header
 from cabcompass.sources.csv_lines import header_schema, read_numbered_lines
 from cabcompass.sources.geojson import read_documents
 from cabcompass.sources.parquet import sink_parquet
@@ -59,6 +62,20 @@ def _scoring(args: Arguments) -> Scoring:
     )
 
 
+def _router(name: str) -> LiveRouter:
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)
+
+
+def _max_age(args: Arguments) -> timedelta | None:
+    return None if args.always_ask else timedelta(minutes=args.max_age_minutes)
+
+
+def _show(answer: Recommendation, args: Arguments) -> None:
+    answer.ranking.orderBy("rank").show(args.rows, truncate=False)
+    print(answer.message or f"No zone can be recommended from {args.origin}.")
+
+
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Export a time range of trips to a CSV folder."""
     if args.batch_days:
@@ -70,11 +87,26 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Clean, deduplicate and zone raw trips: a Parquet table, or the CSV folder of an extract."""
-    is_export = args.format == "csv"
-    records = read_export(spark, args.trips, RAW_TRIP_SCHEMA) if is_export else spark.read.parquet(args.trips)
+    if args.format == "csv":
+        records = read_export_by_header(spark, args.trips, RAW_TRIP_SCHEMA)
+    else:
+        records = spark.read.parquet(args.trips)
     run_preparation(records, spark.read.parquet(args.zones), args.output)
 
 
+def _prepare_source(spark: SparkSession, args: Arguments) -> None:
+    """Extract a time range from any source and prepare it, replacing what the working folder held."""
+    extract_and_prepare(_source(spark, args), spark.read.parquet(args.zones), args.start, args.end, args.work)
+
+
+def _advance(spark: SparkSession, args: Arguments) -> None:
+    """Move the stored window of prepared trips forward to the given months."""
+    window = TripWindow(_source(spark, args), spark.read.parquet(args.zones), args.store)
+    window.advance(args.start.date(), args.end.date())
+    for folder in window.retired_folders():
+        print(f"retired: {folder}")
+
+
 def _prepare_files(spark: SparkSession, args: Arguments) -> None:
     """Prepare and publish the trips of CSV files with one record per line, zoned by GeoJSON files."""
     lines, borders = read_numbered_lines(spark, args.csv), read_documents(spark, args.geojson)
@@ -89,21 +121,27 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Rank the zones to drive to."""
     prepared, responses = spark.read.parquet(args.trips), spark.read.parquet(args.routes)
-    answer = recommend(prepared, responses, args.origin, args.as_of, _scoring(args), args.database)
-    answer.ranking.orderBy("rank").show(args.rows, truncate=False)
-    print(answer.message or f"No zone can be recommended from {args.origin}.")
+    _show(recommend(prepared, responses, args.origin, args.as_of, _scoring(args), args.database), args)
+
+
+def _recommend_live(spark: SparkSession, args: Arguments) -> None:
+    """Rank the zones to drive to, asking a routing function where the stored answers are too old."""
+    answers = AnswerStore(spark, args.answers)
+    adviser = LiveAdviser(spark.read.parquet(args.trips), args.router, answers, _max_age(args), _scoring(args))
+    _show(adviser.recommend(args.origin, args.as_of), args)
 
 
 def _run_all(spark: SparkSession, args: Arguments) -> None:
     """Extract, prepare and recommend, resuming at the first unfinished stage."""
-    tables = _source(spark, args), spark.read.parquet(args.zones), spark.read.parquet(args.routes)
-    ranking = run_all_stages(*tables, args.start, args.end, args.origin, args.as_of, args.work, _scoring(args))
+    tables = _source(spark, args), spark.read.parquet(args.zones), args.routes and spark.read.parquet(args.routes)
+    question = args.start, args.end, args.origin, args.as_of
+    ranking = run_all_stages(*tables, *question, args.work, _scoring(args), args.router, _max_age(args))
     ranking.orderBy("rank").show(args.rows, truncate=False)
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
     """Merge the feed's outstanding updates into the stored trips, and refresh the daily totals."""
-    store = TripStore(spark, args.store)
+    store = TripStore(spark, args.store, args.period)
     store.initialize(spark.read.parquet(args.trips))
     store.follow(spark.read.parquet(args.feed), store.insert_new if args.insert_only else store.upsert)
     DailyZoneTotals(store, spark.read.parquet(args.zones), f"{args.store}/daily_totals").refresh()
@@ -157,6 +195,12 @@ def _add_scoring_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--open-ended", action="store_true", help="let the recent cohort run on past --as-of")
 
 
+def _add_freshness_options(command: argparse.ArgumentParser) -> None:
+    minutes = MAX_ANSWER_AGE / timedelta(minutes=1)
+    command.add_argument("--max-age-minutes", type=float, default=minutes, help="how long a routing answer is used")
+    command.add_argument("--always-ask", action="store_true", help="use no stored routing answer")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cabcompass", description="Taxi trip analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default spark-submit's")
@@ -178,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     prepare = add("prepare", _prepare, "trips", "zones", "output")
     prepare.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
+    _add_source_options(add("prepare-source", _prepare_source, "zones", "work"))
+    _add_source_options(add("advance", _advance, "zones", "store"))
     add("prepare-files", _prepare_files, "csv", "geojson", "work", "output")
     add("publish", _publish, "trips", "output")
 
@@ -185,12 +231,23 @@ def _parser() -> argparse.ArgumentParser:
     _add_scoring_options(ranking)
     ranking.add_argument("--database", help="also store the centroids, cohorts and rates as tables here")
 
-    run_all = add("run-all", _run_all, "zones", "routes", "work")
+    router = {"type": _router, "metavar": "MODULE:FUNCTION", "help": "takes two positions and a time, returns JSON"}
+    live = add("recommend-live", _recommend_live, "trips", "answers")
+    live.add_argument("--router", required=True, **router)
+    _add_scoring_options(live)
+    _add_freshness_options(live)
+
+    run_all = add("run-all", _run_all, "zones", "work")
+    travel_times = run_all.add_mutually_exclusive_group(required=True)
+    travel_times.add_argument("--routes", metavar="URI", help="saved routing responses")
+    travel_times.add_argument("--router", **router)
+    _add_freshness_options(run_all)
     _add_source_options(run_all)
     _add_scoring_options(run_all)
 
     update = add("update", _update, "trips", "feed", "zones", "store")
-    update.add_argument("--insert-only", action="store_true", help="never change a stored trip")
+    update.add_argument("--insert-only", action="store_true", help="take no corrections, only new trips")
+    update.add_argument("--period", choices=PERIODS, default="month", help="what one folder of the store holds")
 
     stream = add("stream", _stream, "folder")
     stream.add_argument("job", choices=_STREAMS)

@@ -3,41 +3,65 @@
 import hashlib
 import logging
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcompass.files import Ledger
 from cabcompass.operators.cohorts import DEFAULT_SCORING, Scoring
+from cabcompass.operators.routing import LiveRouter
 from cabcompass.plans.defaults import AS_OF, EXTRACT_END, EXTRACT_START, ORIGIN
 from cabcompass.plans.extract import export_time_range, range_label
-from cabcompass.plans.prepare import run_preparation
+from cabcompass.plans.live import MAX_ANSWER_AGE, AnswerStore, LiveAdviser
+from cabcompass.plans.prepare import PREPARATION_NEEDS, Prepared, run_preparation
 from cabcompass.plans.recommend import recommend
+from cabcompass.schemas import START
 from cabcompass.scratch import scratch_folder
-from cabcompass.sources.csv import read_export
+from cabcompass.session import run_together
+from cabcompass.sources.csv import read_export, read_export_by_header
 from cabcompass.sources.parquet import sink_parquet
-from cabcompass.sources.tables import read_table
+from cabcompass.sources.tables import fingerprint, read_table, require_names, scan_time_range
 
 log = logging.getLogger(__name__)
 
 
+def extract_and_prepare(
+    source: DataFrame, zones: DataFrame, start: datetime, end: datetime, work_folder: str
+) -> Prepared:
+    """Replace `extract` below `work_folder` with a time range as CSV, and `prepared` with its zoned trips.
+
+    The source needs no row numbers, and columns that the library does not know keep their types.
+    """
+    require_names(source, PREPARATION_NEEDS)
+    export_time_range(source, start, end, f"{work_folder}/extract")
+    records = read_export_by_header(source.sparkSession, f"{work_folder}/extract", source.schema)
+    return run_preparation(records, zones, f"{work_folder}/prepared")
+
+
 def run_all_stages(
     source: DataFrame,
     zones: DataFrame,
-    responses: DataFrame,
+    responses: DataFrame | None,
     start: datetime,
     end: datetime,
     origin: str,
     as_of: datetime,
     work_folder: str,
     scoring: Scoring = DEFAULT_SCORING,
+    router: LiveRouter | None = None,
+    max_age: timedelta | None = MAX_ANSWER_AGE,
 ) -> DataFrame:
     """Rank the zones from the raw source, handing over from stage to stage through `work_folder`.
 
     A stage is recorded once its output is complete, and only recorded output is read. Running the
-    job again resumes at the first unrecorded stage. Stages are named after their settings, so a
-    new origin or time reuses the prepared trips while a new time range starts over.
+    job again resumes at the first unrecorded stage. Stages are named after their settings and the
+    contents of their inputs: a new origin, time or route reuses the prepared trips, a new map reuses
+    the extract, and changed trips start over. Finding that out takes one scan of the time range.
+
+    With a `router`, live travel times replace the `responses`, and its answers are kept in `work_folder`.
     """
+    require_names(source, PREPARATION_NEEDS)
     spark = source.sparkSession
     finished = Ledger(spark, f"{work_folder}/finished")
 
@@ -59,11 +83,17 @@ def run_all_stages(
     def rank(folder: str) -> None:
         sink_parquet(recommend(spark.read.parquet(prepared), responses, origin, as_of, scoring).ranking, folder)
 
-    period = range_label(start, end)
-    question = hashlib.sha256(repr((period, origin, as_of, scoring)).encode()).hexdigest()[:16]
+    inputs = scan_time_range(source, START, start, end), zones
+    trips_mark, zones_mark = run_together(spark, *(partial(fingerprint, table) for table in inputs))
+    period = f"{range_label(start, end)}-{trips_mark}"
     extracted = run_stage(f"extract-{period}", extract)
-    prepared = run_stage(f"prepared-{period}", prepare)
-    return spark.read.parquet(run_stage(f"ranking-{question}", rank))
+    prepared = run_stage(f"prepared-{period}-{zones_mark}", prepare)
+    if router:
+        answers = AnswerStore(spark, f"{work_folder}/answers")
+        adviser = LiveAdviser(spark.read.parquet(prepared), router, answers, max_age, scoring)
+        return adviser.recommend(origin, as_of).ranking
+    question = repr((period, zones_mark, fingerprint(responses), origin, as_of, scoring))
+    return spark.read.parquet(run_stage(f"ranking-{hashlib.sha256(question.encode()).hexdigest()[:16]}", rank))
 
 
 def extract_to_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The input tables of a data folder, and managed tables in the catalog."""
 
+import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cabcompass.errors import SchemaMismatch
 from cabcompass.files import Folder
+from cabcompass.functions.missing import named
 from cabcompass.functions.times import to_utc
 from cabcompass.scratch import scratch_folder
 from cabcompass.session import run_together
@@ -53,6 +55,21 @@ def scan_time_range(source: DataFrame, time_column: str, start: datetime, end: d
     return source.where((F.col(time_column) >= low) & (F.col(time_column) < high))
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A short text that changes with the columns or the rows of a table, but not with the rows' order."""
+    columns = [named(name) for name in df.columns]
+    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    totals = df.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((df.dtypes, *totals)).encode()).hexdigest()[:16]
+
+
+def require_names(df: DataFrame, names: Iterable[str]) -> None:
+    """Raise `SchemaMismatch`, naming every one of the columns that is absent."""
+    absent = [name for name in names if name not in df.columns]
+    if absent:
+        raise SchemaMismatch(f"the input lacks {', '.join(absent)}")
+
+
 def require_columns(df: DataFrame, expected: StructType) -> None:
     """Raise `SchemaMismatch`, naming every expected column that is absent or has another type."""
     found = dict(df.dtypes)

@@ -1,10 +1,14 @@
+import sys
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 
 from cabcompass.cli import main
 from cabcompass.plans import prepare_sql, recommend_sql
+from cabcompass.plans.trip_window import TripWindow
 from cabcompass.streaming.live_tables import ZoneHourRates
-from tests.builders import rows_of
+from tests.builders import response, rows_of
 from tests.comparison import assert_matches_sql, connect
 
 
@@ -26,6 +30,7 @@ def test_real_files_are_prepared_and_published(spark, tiny_data_dir, tmp_path):
         (tmp_path / "geojson" / file["file_name"]).write_text(file["body"] or "")
     main(["prepare-files", *(f"--{name}={tmp_path / name}" for name in ("csv", "geojson", "work", "output"))])
     published = spark.read.parquet(str(tmp_path / "output")).drop("line_no", "cartodb_id", "created_at", "updated_at")
+    published = published.drop("start_year", "start_month")
     expected = f"SELECT * EXCLUDE (line_no) FROM ({prepare_sql.PREPARE_TRIPS_FROM_FILES})"
     assert_matches_sql(published, expected, tiny_data_dir)
 
@@ -42,6 +47,24 @@ def test_an_extract_is_prepared_and_then_streamed(spark, tiny_data_dir, tmp_path
     assert rows_of(ZoneHourRates(spark, live).result().groupBy("name").sum("trips")) == rows_of(expected) != []
 
 
+def test_live_recommendations_use_the_named_router(spark, tiny_data_dir, tmp_path, monkeypatch, capsys):
+    reply = response("59 mins")
+    monkeypatch.setitem(sys.modules, "service", SimpleNamespace(ask=lambda *_: reply))
+    options = ["--trips", f"{tiny_data_dir}/zoned_trips.parquet", "--answers", str(tmp_path), "--router", "service:ask"]
+    main(["recommend-live", *options, "--origin", "Gallery Green", "--as-of", "2023-10-18T14:30"])
+    printed = capsys.readouterr().out
+    assert "|59 " in printed and "Head for" in printed
+
+
+def test_a_first_window_equals_the_prepared_source(spark, tiny_data_dir, tmp_path):
+    source, zones = (f"{tiny_data_dir}/{table}.parquet" for table in ("taxi_trips", "zones"))
+    options = ["--source", source, "--zones", zones, "--start", "2023-01-01", "--end", "2023-04-01"]
+    main(["prepare-source", *options, "--work", str(tmp_path / "work")])
+    main(["advance", *options, "--store", str(tmp_path / "store")])
+    stored = TripWindow(spark.read.parquet(source), spark.read.parquet(zones), str(tmp_path / "store")).read()
+    assert rows_of(stored) == rows_of(spark.read.parquet(str(tmp_path / "work/prepared")), *stored.columns) != []
+
+
 def test_a_named_query_can_be_stored(spark, tiny_data_dir, tmp_path):
     main(["query", "plans.extract.first_trips", "--data", tiny_data_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == 100

@@ -1,19 +1,34 @@
 """Jobs that are stopped partway and run again."""
 
-from datetime import timedelta
+import json
+import re
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from cabcompass.errors import ReconciliationError
+from cabcompass.errors import ReconciliationError, SchemaMismatch
 from cabcompass.operators.routing import CallPolicy
-from cabcompass.operators.travel import origin_destination_pairs
+from cabcompass.operators.travel import all_zone_pairs
 from cabcompass.plans import end_to_end
 from cabcompass.plans.extract import ResumableExport, export_time_range
 from cabcompass.plans.maintenance import DailyZoneTotals, TripStore
 from cabcompass.plans.routes import complete_travel_times
+from cabcompass.plans.trip_window import TripWindow
 from cabcompass.schemas import TRIP_UPDATE_SCHEMA
-from tests.builders import RESPONSE_SCHEMA, at, frame, raw_trips, response, rows_of, trip, two_zones, update
+from tests.builders import (
+    RESPONSE_SCHEMA,
+    at,
+    frame,
+    physical_plan,
+    raw_trips,
+    response,
+    rows_of,
+    trip,
+    two_zones,
+    update,
+)
 
 START, END, DAY = at("2022-01-01"), at("2022-01-11"), timedelta(days=1)
 
@@ -110,7 +125,7 @@ def test_the_feed_is_followed_from_the_last_applied_batch(spark, tmp_path):
     TripStore(spark, str(tmp_path)).follow(feed, merge_then_stop_once, batches=1)
     store.follow(feed, stop)
     assert merged == [[1, 2], [3], [3, 4, 9]]
-    assert rows_of(store.trips.read(), "unique_key", "update_id") == [("a", None), ("b", 3), ("c", 9)]
+    assert rows_of(store.read(), "unique_key", "update_id") == [("a", None), ("b", 3), ("c", 9)]
     assert rows_of(store.quarantine.read(), "update_id") == [(1,)]
 
 
@@ -126,7 +141,7 @@ def test_corrections_win_by_update_id_and_refresh_only_their_days(spark, tmp_pat
     mixed = updates(spark, update(1, "a"), update(7, "b", trip_start_timestamp=second, trip_total=4.0))
     for batch in (newer, mixed, newer):
         store.upsert(batch)
-    assert rows_of(store.trips.read(), "unique_key", "update_id", "outcome") == [
+    assert rows_of(store.read(), "unique_key", "update_id", "outcome") == [
         ("a", 5, "updated"),
         ("b", 7, "inserted"),
         ("z", None, "kept"),
@@ -146,7 +161,7 @@ def test_corrections_win_by_update_id_and_refresh_only_their_days(spark, tmp_pat
 
 def test_routes_are_retried_stored_and_not_fetched_twice(spark, tmp_path):
     schema = "name string, average_longitude double, average_latitude double"
-    pairs = origin_destination_pairs(frame(spark, schema, [("A", 1, 0), ("B", 2, 0)]))
+    pairs = all_zone_pairs(frame(spark, schema, [("A", 1, 0), ("B", 2, 0)]))
     responses = [(1, "A", "A", response("1 min")), (2, "A", "B", response("2 mins")), (3, "A", "B", None)]
     saved = frame(spark, RESPONSE_SCHEMA, responses)
     call_log, answer = tmp_path / "calls", response("1 hour")
@@ -169,3 +184,104 @@ def test_routes_are_retried_stored_and_not_fetched_twice(spark, tmp_path):
     b_to_b = "0.0,2.0>0.0,2.0"
     assert fetch(broken=b_to_b) == ([*known, ("B", "B", None, None)], {"0.0,1.0>0.0,2.0", "0.0,2.0>0.0,1.0", b_to_b})
     assert fetch(broken=None) == ([*known, ("B", "B", 60, "fetched")], {b_to_b})
+
+
+def test_a_reply_over_the_limit_is_retried_and_never_stored(spark, tmp_path):
+    pairs = all_zone_pairs(frame(spark, "name string, average_longitude double, average_latitude double", [("A", 1, 0)]))
+    saved, policy = frame(spark, RESPONSE_SCHEMA, []), CallPolicy(first_pause_seconds=0)
+    # The replies are made up for the test.
+    over_limit = json.dumps({"rows": [], "status": "OVER_QUERY_LIMIT"})
+    no_road = json.dumps({"rows": [{"elements": [{"status": "ZERO_RESULTS"}]}], "status": "OK"})
+
+    def fetch(store, *replies):
+        left = list(replies)
+        times = complete_travel_times(pairs, saved, lambda *_: left.pop(0), str(tmp_path / store), policy)
+        return rows_of(times, "travel_minutes", "source")
+
+    assert fetch("busy", over_limit, "<html>", over_limit) == [(None, None)]
+    assert fetch("busy", over_limit, response("4 mins")) == [(4, "fetched")]
+    assert fetch("island", no_road) == fetch("island", response("4 mins")) == [(None, "fetched")]
+
+
+@pytest.mark.parametrize(("merge", "winner"), [("upsert", 3), ("insert_new", 2)])
+def test_an_update_that_comes_after_a_higher_one_is_applied(spark, tmp_path, merge, winner):
+    feed = updates(spark, update(0, "c", fare=None), update(1, "b"), update(2, "c"), update(3, "c"), update(4, "d"))
+    feed = feed.union(updates(spark, update(-1, "e")))
+    store = TripStore(spark, str(tmp_path))
+    store.initialize(raw_trips(spark, trip("a")))
+    store.follow(feed.where("update_id IN (1, 3)"), getattr(store, merge), batches=1)
+    store.follow(feed, getattr(store, merge), batches=1)
+    assert rows_of(store.read(), "unique_key", "update_id") == [("a", None), ("b", 1), ("c", winner), ("d", 4), ("e", -1)]
+    assert rows_of(store.quarantine.read(), "update_id") == [(0,)]
+
+
+@pytest.mark.parametrize(("period", "folder"), [("day", "2023-02-15"), ("month", "2023-02-01")])
+def test_a_correction_of_one_day_reads_no_other_periods_trips(spark, tmp_path, period, folder):
+    starts = {str(month): at(f"2023-0{month}-15 10:00") for month in (1, 2, 3)}
+    store = TripStore(spark, str(tmp_path / "store"), period)
+    store.initialize(raw_trips(spark, *(trip(key, trip_start_timestamp=start) for key, start in starts.items())))
+    totals = DailyZoneTotals(store, two_zones(spark), str(tmp_path / "totals"))
+    totals.refresh()
+    # The other periods' files are damaged for the test, so reading one would fail it.
+    others = [file for file in (tmp_path / "store/trips").rglob("*.parquet") if folder not in file.parent.name]
+    for file in others:
+        file.write_text("not Parquet")
+
+    store.upsert(updates(spark, update(1, "2", trip_start_timestamp=starts["2"], trip_total=4.0)))
+    totals.refresh()
+    assert len(others) == 2 and [row[1] for row in rows_of(totals.read(), "start_date", "total_paid")] == [10, 4, 10]
+    assert re.search(rf"PartitionFilters: \[[^]]*{folder}", physical_plan(store.read([starts["2"].date()])))
+    with pytest.raises(ValueError, match=f"folder per {period}"):
+        TripStore(spark, str(tmp_path / "store"), "day" if period == "month" else "month")
+
+
+def test_the_whole_job_takes_any_source_and_notices_changed_inputs(spark, source, tmp_path):
+    source, zones = source.drop("ingest_seq").withColumn("toll.road", F.lit(1.5)), two_zones(spark)
+
+    def run(source, zones, duration, **live):
+        saved = frame(spark, RESPONSE_SCHEMA, [(1, "West", zone, response(duration)) for zone in ("West", "West Side")])
+        ranking = end_to_end.run_all_stages(source, zones, saved, START, END, "West", at("2023-01-20"), str(tmp_path), **live)
+        return [(name, round(score / (0.4 * 0.04))) for name, score in rows_of(ranking, "name", "final_potential")]
+
+    assert run(source, zones, "10 mins") == [("West", 50)]
+    assert run(source, zones, "20 mins") == [("West", 40)]
+    assert run(source, zones.replace("West", "West Side"), "20 mins") == [("West Side", 40)]
+    assert run(source.withColumn("trip_total", F.lit(20.0)), zones, "20 mins") == [("West", 80)]
+    live_answer = response("30 mins")
+    assert run(source, zones, "20 mins", router=lambda *_: live_answer) == [("West", 30)]
+    with pytest.raises(SchemaMismatch, match="lacks pickup_latitude"):
+        run(source.drop("pickup_latitude"), zones, "20 mins")
+
+
+def test_without_row_numbers_the_earliest_and_then_lowest_record_is_kept(spark, tmp_path):
+    early, late = START, START + DAY
+    copies = [trip(trip_start_timestamp=late, taxi_id="a"), trip(trip_start_timestamp=early, company="b")]
+    copies += [trip(trip_start_timestamp=early, company=' "B",\n')] * 2
+    source = raw_trips(spark, *copies).drop("ingest_seq").withColumn("tolls, all", F.lit(2))
+    prepared = end_to_end.extract_and_prepare(source, two_zones(spark), START, END, str(tmp_path))
+    assert rows_of(prepared.trips, "company", "tolls, all") == [(' "B",\n', 2)]
+    assert (tmp_path / "prepared/start_year=2022/start_month=1").is_dir()
+
+
+def test_a_window_moves_like_a_rebuild_and_rewrites_only_changed_months(spark, tmp_path):
+    def record(key, month, **changes):
+        return trip(key, trip_start_timestamp=at(f"2023-0{month}-09"), **changes)
+
+    outside = {"pickup_longitude": 9.0}
+    records = [record("expires", 1, **outside), record("expires", 2), record("replaced", 5, **outside)]
+    records += [record("replaced", 3), record("stays", 4), record("stays", 5), record("new", 5)]
+    window = TripWindow(raw_trips(spark, *records), two_zones(spark), str(tmp_path))
+    assert window.read().isEmpty()
+    window.advance(date(2023, 1, 1), date(2023, 5, 1))
+    # The half-written step is made up for the test.
+    step = tmp_path / "000001_2023-02-01_2023-06-01"
+    spark.range(1).write.parquet(str(step / "month=2023-04-01"))
+    assert rows_of(window.read(), "ingest_seq") == [(4,), (5,)]
+
+    for _ in range(2):
+        window.advance(date(2023, 2, 1), date(2023, 6, 1))
+    assert rows_of(window.read(), "ingest_seq") == [(2,), (5,), (7,)]
+    assert sorted(folder.name[-5:-3] for folder in step.glob("month=*")) == ["02", "03", "05"]
+    assert [folder[-5:-3] for folder in window.retired_folders()] == ["01", "02", "03"]
+    with pytest.raises(ValueError, match="only forward"):
+        window.advance(date(2023, 1, 1), date(2023, 6, 1))

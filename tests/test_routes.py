@@ -1,7 +1,9 @@
 import pytest
 
 from cabcompass.plans import routes
-from tests.builders import RESPONSE_SCHEMA, frame, response, rows_of
+from cabcompass.plans.live import AnswerStore, LiveAdviser
+from cabcompass.schemas import ROUTE_CALL_SCHEMA, TIME, zoned_pickup_schema
+from tests.builders import RESPONSE_SCHEMA, at, frame, response, rows_of
 
 
 def test_every_pair_of_zones_gets_a_request_with_readable_positions(spark, tiny_data_dir):
@@ -17,9 +19,27 @@ def test_every_pair_of_zones_gets_a_request_with_readable_positions(spark, tiny_
 
 
 def test_only_the_newest_response_counts_and_the_other_pairs_are_listed(spark, tmp_path):
-    pairs = frame(spark, "origin string, destination string", [("A", "B"), ("B", "A"), ("A", "A")])
+    zones = frame(spark, "name string, average_longitude double, average_latitude double", [("A", 1, 0), ("B", 2, 0)])
     saved = [(1, "A", "B", response("1 min")), (2, "A", "B", response("1 hour 5 mins"))]
-    saved += [(3, "A", "A", response("1 min")), (4, "A", "A", response("unknown"))]
-    matrix = routes.store_travel_matrix(pairs, frame(spark, RESPONSE_SCHEMA, saved), str(tmp_path))
+    saved += [(3, "A", "A", response("1 min")), (4, "A", "A", response("unknown")), (5, "A", "Z", response("1 min"))]
+    matrix = routes.store_travel_matrix(zones, frame(spark, RESPONSE_SCHEMA, saved), str(tmp_path))
     assert rows_of(matrix) == [("A", "B", 65, 2)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "unrouted"))) == [("A", "A"), ("B", "A")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "unrouted"))) == [("A", "A"), ("B", "A"), ("B", "B")]
+
+
+def test_live_answers_are_kept_and_renewed_when_they_are_too_old(spark, tmp_path):
+    trips = frame(spark, zoned_pickup_schema(TIME), [(zone, at("2022-10-18"), 600, 10, 0, 0) for zone in "AB"])
+    calls = [(1, "11:45", "A", "1 min"), (2, "11:45", "A", "2 mins"), (3, "11:59", "A", ""), (4, "11:44", "B", "4 mins")]
+    logged = [(call, at(f"2023-10-18 {clock}"), "A", zone, response(text)) for call, clock, zone, text in calls]
+    AnswerStore(spark, str(tmp_path)).append(frame(spark, ROUTE_CALL_SCHEMA, logged * 2))
+
+    def run(clock, duration, origin="A", **options):
+        reply = response(duration)
+        adviser = LiveAdviser(trips, lambda *_: reply, AnswerStore(spark, str(tmp_path)), **options)
+        ranking = adviser.recommend(origin, at(f"2023-10-18 {clock}")).ranking
+        return [(minutes, f"{time:%H:%M}") for _, minutes, time in rows_of(ranking, "name", "travel_minutes", "called_at")]
+
+    assert run("12:00", "5 mins") == run("12:00", "6 mins") == [(2, "11:45"), (5, "12:00")]
+    assert run("12:10", "7 mins") == [(7, "12:10"), (5, "12:00")]
+    assert run("12:10", "8 mins", max_age=None) == [(8, "12:10")] * 2
+    assert run("12:10", "9 mins", origin="Nowhere") == []
