@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.llm.chat_template import END, TOKENS_AROUND_A_TEXT, escape, opening, parse_turns, unescape
-from cabcompass.llm.prefix_sums import with_prefix_sums
+from cabcompass.operators.ordering import with_prefix_sums
 
 SYSTEM, ASSISTANT = "system", "assistant"
 

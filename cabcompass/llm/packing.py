@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cabcompass.llm.arrays import offsets_of
 from cabcompass.llm.corpus import Columns, map_chunks, one_row_per_id
-from cabcompass.llm.prefix_sums import with_prefix_sums
 from cabcompass.llm.round_robin import DeficitRoundRobin
 from cabcompass.llm.tokenizing import TextEncoder
+from cabcompass.operators.ordering import with_prefix_sums
 from cabcompass.scratch import stage
 
 ID_TYPE = np.dtype("<u4")
