@@ -30,10 +30,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still repeat, and drop the documents that consisted of nothing else."""
-    was_cut = F.col("n_removed") > 0
-    cleaned = remove_repeated_passages(docs).where(~was_cut | (F.col("n_removed") < F.col("n_words")))
-    measured = cleaned.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
-    return measured.select(*map(named, docs.columns))
+    others = F.struct(*map(named, docs.drop("text").columns)).alias("others")
+    cleaned, was_cut = remove_repeated_passages(docs.select("doc_id", "text", others)), F.col("n_removed") > 0
+    length = F.when(was_cut, F.length("text")).otherwise(F.col("others.n_chars"))
+    kept = cleaned.where(~was_cut | (F.col("n_removed") < F.col("n_words")))
+    measured = kept.withColumn("others", F.col("others").withField("n_chars", length))
+    return measured.select("text", "others.*").select(*map(named, docs.columns))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
