@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cabcompass.llm.arrays import owners_of, ranges
+from cabcompass.llm.arrays import owners_of, ranges, run_starts
 
 # Credit is counted in whole parts of a token, so that all tasks round alike.
 TOKEN = 1 << 16
@@ -49,28 +49,38 @@ class DeficitRoundRobin:
         phases.append((cycle, credit, np.zeros_like(credit)))
         self._first_cycles, self._credits, self._quanta = map(np.array, zip(*phases))
 
-    def sent_before(self, cycles: np.ndarray) -> np.ndarray:
-        """For each cycle, a row with the tokens that every queue has sent when it begins."""
+    def _sent_before(self, queues: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
+        """The tokens that a queue has sent when a cycle begins. The rest of its credit is its deficit."""
         phase = np.searchsorted(self._first_cycles, cycles, side="right") - 1
-        credit = self._credits[phase] + (cycles - self._first_cycles[phase])[:, None] * self._quanta[phase]
-        return np.minimum(credit // TOKEN, self._sizes)
+        credit = self._credits[phase, queues] + (cycles - self._first_cycles[phase]) * self._quanta[phase, queues]
+        return np.minimum(credit // TOKEN, self._sizes[queues])
 
     def _cycle_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The cycle in which a queue sends the token at a place."""
         needed = (places + 1) * TOKEN
-        phase = np.count_nonzero(self._credits[:, queues] < needed, axis=0) - 1
+        phase = sum(credits[queues] < needed for credits in self._credits) - 1
         return self._first_cycles[phase] + (needed - self._credits[phase, queues] - 1) // self._quanta[phase, queues]
 
-    def _turns(self, queues: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> Runs:
-        """What each turn of its queue sends of each document."""
+    def _sending_cycles(self, queues: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each document's number, once for every cycle that may send some of it, and those cycles."""
         first = self._cycle_of(queues, places)
-        counts = self._cycle_of(queues, places + lengths - 1) - first + 1
+        spanned = self._cycle_of(queues, places + lengths - 1) - first + 1
+        counts = np.minimum(spanned, lengths)
         owner, cycles = owners_of(counts), ranges(first, counts)
-        before, after = self.sent_before(cycles), self.sent_before(cycles + 1)
-        own = np.arange(len(owner)), queues[owner]
-        turn_begins = np.where(np.arange(len(self._sizes)) < queues[owner, None], after, before).sum(axis=1)
-        begin, end = np.maximum(before[own], places[owner]), np.minimum(after[own], (places + lengths)[owner])
-        return Runs(owner, begin - places[owner], end - begin, turn_begins + begin - before[own])
+        # A rare queue saves up for many cycles between two tokens, so it is followed token by token.
+        rare = (spanned > lengths)[owner]
+        cycles[rare] = self._cycle_of(queues[owner[rare]], ranges(places, counts)[rare])
+        distinct = run_starts(owner) | run_starts(cycles)
+        return owner[distinct], cycles[distinct]
+
+    def _turns(self, queues: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> Runs:
+        """What each turn of its queue sends of each document."""
+        owner, cycles = self._sending_cycles(queues, places, lengths)
+        own = queues[owner]
+        before, after = self._sent_before(own, cycles), self._sent_before(own, cycles + 1)
+        turn_begins = sum(self._sent_before(queue, cycles + (queue < own)) for queue in range(len(self._sizes)))
+        begin, end = np.maximum(before, places[owner]), np.minimum(after, (places + lengths)[owner])
+        return Runs(owner, begin - places[owner], end - begin, turn_begins + begin - before)
 
     def pieces(self, queues: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> Runs:
         """Cut documents, each `lengths` tokens from `places` in its queue, at the ends of turns and of windows."""

@@ -17,8 +17,8 @@ from tests.llm.corpora import prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, source string, text string"
 END = 2
-AWKWARD = ["<|endoftext|>", "It's", "'S", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "港", "🚕", "12", "!?", "\0", "\x1c", "\x85", "\xa0"]
-AWKWARD += [" ", " ", "\t", "\n", "\x0b", "\u2003", "\u200b", "word"]
+AWKWARD = ["<|endoftext|>", "It's", "'S", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "港", "🚕", "12", "!?"]
+AWKWARD += ["\0", "\x1c", "\x85", "\xa0", " ", " ", "\t", "\n", "\x0b", "\u2003", "\u200b", "word"]
 
 
 def pack(docs, **options):
@@ -41,7 +41,8 @@ def check_pieces(pieces, texts, window):
     tokenizer, by_doc, position = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), defaultdict(list), 0
     expected = {doc: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END] for doc, text in texts.items()}
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        assert divmod(position, window) == (piece.sequence_id, piece.offset) and 0 < piece.length <= window - piece.offset
+        assert divmod(position, window) == (piece.sequence_id, piece.offset)
+        assert 0 < piece.length <= window - piece.offset
         assert (piece.start, piece.doc_tokens) == (len(by_doc[piece.doc_id]), len(expected[piece.doc_id]))
         assert len(piece.ids) == 4 * piece.length
         by_doc[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
@@ -51,9 +52,10 @@ def check_pieces(pieces, texts, window):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_ids(name):
-    rng, encoder, tokenizer = random.Random(0), TextEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
-    for _ in range(3):
-        texts = [None, *("".join(rng.choices(AWKWARD, k=rng.randrange(12))) for _ in range(500))]
+    rng, path = random.Random(0), tokenizer_file(name)
+    encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
+    for odd_one in (None, "", "the divider \x01 as a word"):
+        texts = [odd_one, *("".join(rng.choices(AWKWARD, k=rng.randrange(12))) for _ in range(500))]
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert pa.ListArray.from_arrays(offsets, ids).to_pylist() == expected
@@ -69,6 +71,12 @@ def test_the_schedule_equals_one_sequential_pass(queues, window):
     assert np.array_equal(pieces.position[order], np.cumsum(pieces.length[order]) - pieces.length[order])
 
 
+def test_a_rare_source_in_a_huge_corpus_costs_only_its_own_tokens():
+    sizes = [30_000_000_000_000, 100_000]
+    pieces = DeficitRoundRobin(sizes, sizes, 4096).pieces(np.array([1]), np.array([0]), np.array([100_000]))
+    assert pieces.length.tolist() == [1] * 100_000 and pieces.position[-1] > sizes[0] / 2
+
+
 def test_every_window_holds_the_mixture_however_the_input_is_cut(spark, as_if_large):
     rng, shares = random.Random(1), {"hot": 0.503, "rare": 0.004, None: 0.493}
     rows = [(doc, rng.choice(["hot", "hot", "rare", None]), prose(rng, rng.randrange(60))) for doc in range(400)]
