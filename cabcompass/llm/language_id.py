@@ -27,6 +27,8 @@ from cabcompass.scratch import Workspace
 UNDETERMINED = "und"
 # The model is broadcast, and takes eight bytes per language and piece.
 MOST_LANGUAGES = 500
+# The prior odds that a text is in none of the learned languages, but draws all pieces equally often.
+_LOG_ODDS_OF_UNKNOWN = np.log(1e-3)
 _LATTICE_CELLS = 1 << 18
 _PREDICTION = "lang_pred string, score double"
 
@@ -57,23 +59,26 @@ class LanguageModel:
             yield some, Lattice(self._trie, words[some])
 
     def _word_likelihoods(self, words: pa.Array) -> pa.Array:
-        likelihoods = np.empty((len(words), len(self.languages)))
-        for some, lattice in self._lattices(words, len(self.languages)):
-            likelihoods[some] = lattice.log_likelihoods(self.log_probabilities[lattice.pieces])
-        return pa.FixedSizeListArray.from_arrays(likelihoods.ravel(), len(self.languages))
+        """For each word, its log-probability in every language and, last, in an unknown one."""
+        models = np.column_stack([self.log_probabilities, np.full(len(self.pieces), -np.log(len(self.pieces)))])
+        likelihoods = np.empty((len(words), models.shape[1]))
+        for some, lattice in self._lattices(words, models.shape[1]):
+            likelihoods[some] = lattice.log_likelihoods(models[lattice.pieces])
+        return pa.FixedSizeListArray.from_arrays(likelihoods.ravel(), models.shape[1])
 
     def predict(self, texts: pa.Array) -> Columns:
         """Each text's most probable language, and its posterior probability."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         words = _words(texts)
-        by_word = self._memo(words.vocabulary).flatten().to_numpy().reshape(-1, len(self.languages))
+        by_word = self._memo(words.vocabulary).flatten().to_numpy().reshape(-1, len(self.languages) + 1)
         owners = owners_of(words.counts)
         by_text = np.column_stack([np.bincount(owners, column[words.codes], len(texts)) for column in by_word.T])
-        joint = by_text + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        joint = by_text + [*self.log_priors, _LOG_ODDS_OF_UNKNOWN]
+        known = joint[:, :-1]
+        posterior = np.exp(known.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, joint.argmax(axis=1), len(self.languages))
+        best = np.where(has_letter, known.argmax(axis=1), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(best), posterior * has_letter
 
     def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +111,7 @@ def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
 def _reestimated(model: LanguageModel, word_counts: DataFrame, smoothing: float) -> LanguageModel:
     """One pass of expectation maximisation."""
     shipped = word_counts.sparkSession.sparkContext.broadcast(model)
-    cells = word_counts.mapInArrow(lambda batches: shipped.value.expected_counts(batches), "cell bigint, expected double")
+    cells = word_counts.mapInArrow(lambda words: shipped.value.expected_counts(words), "cell bigint, expected double")
     totals = cells.groupBy("cell").agg(F.sum("expected").alias("expected")).toArrow()
     shipped.destroy()
     counts = np.zeros(model.log_probabilities.shape)
@@ -143,8 +148,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the most probable language of each whole text, and its posterior probability as `score`.
 
     Only the text is read, and each row is judged on its own. A null text or one without a letter is
-    `und` with score 0, as is every text for a model that learned from no rows. Ties go to the language
-    that sorts first. Other columns pass through, unless they have the name of a new one.
+    `und` with score 0, as is every text for a model that learned from no rows. A text that is unlike
+    all languages gets the nearest, with a score near 0. Ties go to the language that sorts first.
+    Other columns pass through, unless they have the name of a new one.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, lambda texts: shipped.value.predict(texts), _PREDICTION)

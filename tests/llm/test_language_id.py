@@ -1,4 +1,3 @@
-import math
 import random
 from collections import Counter
 
@@ -73,10 +72,10 @@ def test_unseen_texts_are_recognised(spark, model):
 def test_odd_texts_get_defined_answers(spark, model):
     rng = random.Random(3)
     mostly_two = f"{speech(rng, 'one', 20_000)} {speech(rng, 'two', 300_000)}"
-    texts = [None, "", " 12 ?! \u0301", mostly_two, "the" * 300_000, "ঌ"]
+    texts = [None, "", " 12 ?! \u0301", mostly_two, "the" * 300_000, "কোনো শেখা ভাষা নয়"]
     found = rows_of(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
     assert [row[1:] for row in found[:5]] == [("und", 0.0)] * 3 + [("two", 1.0), ("one", 1.0)]
-    assert found[5][1] in SYLLABLES and math.isfinite(found[5][2])
+    assert found[5][1] in SYLLABLES and found[5][2] < 0.01
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
@@ -89,5 +88,5 @@ def test_only_wanted_languages_stay_with_their_own_columns(spark, model):
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     docs = documents(spark, ["same"])
     tied = identify_languages(docs, fit(spark, [("b", "same"), ("a", "same")]))
-    assert rows_of(tied, "lang_pred", "score") == [("a", 0.5)]
+    assert rows_of(tied, "lang_pred", "score") == [("a", pytest.approx(0.5))]
     assert rows_of(identify_languages(docs, fit(spark, [])), "lang_pred", "score") == [("und", 0.0)]
