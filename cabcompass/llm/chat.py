@@ -60,7 +60,8 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
 
     copies = turns.withColumn("segment", F.explode(F.sequence(own, served)))
     segments = copies.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"), F.count_if(own < F.col("segment")).cast("int").alias("borrowed")
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.count_if(own < F.col("segment")).cast("int").alias("borrowed"),
     )
     systems = turns.where(is_system).select(F.col("conv_id").alias("system_of"), turn.alias("system"))
     with_own_turns = segments.where(F.size("turns") > F.col("borrowed"))

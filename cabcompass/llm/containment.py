@@ -86,7 +86,8 @@ class ContainmentIndex:
         by_size = defaultdict(list)
         for pattern, distinct in enumerate(self.sets):
             if len(distinct):
-                by_size[_power_of_two_from(len(patterns.of(pattern))), _power_of_two_from(len(distinct))].append(pattern)
+                stride = _power_of_two_from(len(patterns.of(pattern)))
+                by_size[stride, _power_of_two_from(len(distinct))].append(pattern)
         self.partitions = []
         for (stride, _), members in by_size.items():
             sets = [self.sets[pattern] for pattern in members]

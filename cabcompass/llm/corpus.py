@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,11 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", text_column: str
     return rows.groupBy(id_column).agg(chosen.alias("row")).select("row.*")
 
 
+def valid_text() -> Column:
+    """The `text` as array code needs it. Spark's strings may hold bytes that are not UTF-8; those read as U+FFFD."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def _chunks(texts: pa.Array) -> list[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
@@ -64,7 +69,7 @@ def map_chunks(
             for chunk in _chunks(batch[sized_by]):
                 yield as_batch(compute(batch[chunk]))
 
-    return rows.mapInArrow(run, schema)
+    return rows.select(*(valid_text() if name == "text" else name for name in rows.columns)).mapInArrow(run, schema)
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
@@ -77,4 +82,4 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], s
         return pa.concat_arrays([as_batch(compute(texts[chunk])).to_struct_array() for chunk in _chunks(texts)])
 
     # Through a generator, a later filter on the new columns cannot make Spark compute them twice.
-    return docs.select(*map(named, docs.drop(*added.names).columns), F.inline(F.array(computed("text"))))
+    return docs.select(*map(named, docs.drop(*added.names).columns), F.inline(F.array(computed(valid_text()))))

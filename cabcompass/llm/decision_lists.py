@@ -94,8 +94,8 @@ def _splits(feature: str, bins: list[Row]) -> Iterator[tuple[float, Condition]]:
 def _best_condition(examples: DataFrame, features: Mapping[str, Column]) -> Condition | None:
     """The condition that gains most on the examples, if any raises their share of positives."""
     value = F.col("value")
-    pairs = F.array(*(F.struct(F.lit(name).alias("feature"), column.alias("value")) for name, column in features.items()))
-    values = examples.select("positive", F.inline(pairs)).where(F.abs(value) < math.inf)
+    pairs = [F.struct(F.lit(name).alias("feature"), column.alias("value")) for name, column in features.items()]
+    values = examples.select("positive", F.inline(F.array(pairs))).where(F.abs(value) < math.inf)
     histogram = values.groupBy("feature", F.signum(value), F.floor(F.log2(F.abs(value)) * _BINS_PER_DOUBLING)).agg(
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.llm.containment import ContainmentIndex
-from cabcompass.llm.corpus import Columns, with_text_columns
+from cabcompass.llm.corpus import Columns, valid_text, with_text_columns
 from cabcompass.llm.words import NOT_LETTERS_OR_DIGITS, Shingles, Words
 from cabcompass.scratch import stage
 
@@ -38,7 +38,8 @@ class Contamination:
 
 def _search(docs: DataFrame, items: pa.Table, rule: Contamination) -> DataFrame:
     """The matches of one block of items."""
-    index = ContainmentIndex(rule.shingles(items["text"].combine_chunks()), rule.threshold, rule.miss_probability, _HASHES)
+    patterns = rule.shingles(items["text"].combine_chunks())
+    index = ContainmentIndex(patterns, rule.threshold, rule.miss_probability, _HASHES)
     shipped = docs.sparkSession.sparkContext.broadcast((index, items["item_id"].to_pylist()))
 
     def search(texts: pa.Array) -> Columns:
@@ -68,13 +69,13 @@ def contained_items(
     The corpus is not shuffled. The benchmark is measured and cut into blocks whose index takes about
     `index_bytes` at most, and each block is broadcast for one scan of the corpus.
     """
-    docs, items = docs.select("doc_id", "text"), benchmark.select("item_id", "text").distinct()
+    docs, items = docs.select("doc_id", "text"), benchmark.select("item_id", valid_text()).distinct()
     size = F.sum(F.octet_length("text").cast("bigint") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM)
     blocks = max(1, math.ceil((items.agg(size).first()[0] or 0) / index_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = [_search(docs, items.where(block == number).toArrow(), rule) for number in range(blocks)]
-    best = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
-    return stage(best, "contained-items")
+    pairs = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id")
+    return stage(pairs.agg(F.max("containment").alias("containment")), "contained-items")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:

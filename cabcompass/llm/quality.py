@@ -34,5 +34,4 @@ def apply_quality_rules(counted: DataFrame, rules: DecisionList) -> DataFrame:
     through, unless they have the name of a new one.
     """
     failed, rule = _base_failed(), rules.first_match(text_ratios())
-    judged = counted.drop("base_failed", "rule", "kept").withColumns({"base_failed": failed, "rule": F.when(~failed, rule)})
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    return counted.withColumns({"base_failed": failed, "rule": F.when(~failed, rule), "kept": ~failed & rule.isNull()})

@@ -21,7 +21,12 @@ from cabcompass.llm.words import WHITE_SPACE
 from cabcompass.scratch import scratch_folder, stage
 from cabcompass.sources.tables import read_table
 
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabcompass.functions.missing import named
 from cabcompass.llm.arrays import covered, owners_of, ranges, run_starts, scrambled
-from cabcompass.llm.corpus import Columns, batch_builder, map_chunks, one_row_per_id
+from cabcompass.llm.corpus import Columns, batch_builder, map_chunks, one_row_per_id, valid_text
 from cabcompass.llm.words import Words
 from cabcompass.scratch import Workspace
 
@@ -147,5 +147,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     others = docs.drop("text", "n_words", "n_removed").columns
     packed = docs.select("doc_id", "text", F.struct(*map(named, others)).alias("others"))
     marked = packed.join(repeated_windows(docs, window), "doc_id", "left")
-    cleaned = marked.select("others.*", F.inline(F.array(cut("text", "positions"))))
+    cleaned = marked.select("others.*", F.inline(F.array(cut(valid_text(), "positions"))))
     return cleaned.select(*map(named, docs.drop("n_words", "n_removed").columns), "n_words", "n_removed")

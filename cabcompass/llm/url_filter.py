@@ -146,6 +146,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     in_order = events.repartitionById(ranges, "range").sortWithinPartitions("key", F.col("verdict").isNull())
 
-    schema = StructType([events.schema["row"], *StructType.fromDDL("host string, path string, rule string, verdict string")])
-    swept = in_order.mapInArrow(_sweep, schema)
+    judged = StructType.fromDDL("host string, path string, rule string, verdict string")
+    swept = in_order.mapInArrow(_sweep, StructType([events.schema["row"], *judged]))
     return swept.select("row.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

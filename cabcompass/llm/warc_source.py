@@ -5,6 +5,7 @@ Files are opened through `pyarrow.fs`, so paths are local or have a scheme that
 
 import os
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -76,13 +77,21 @@ def _outcome(predicate: Filter, row: dict[str, str | None]) -> bool | None:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if urlsplit(path).scheme else (fs.LocalFileSystem(), os.path.abspath(path))
+    """A path's file system and its place in it. What Hadoop calls `s3a` is `s3` here."""
+    if not urlsplit(path).scheme:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+
+
+def _is_set(options: dict[str, str], name: str, default: bool = False) -> bool:
+    return options.get(name, str(default)).lower() == "true"
 
 
 def _header_columns(options: dict[str, str]) -> dict[str, str]:
     """Lower-case header names by column. Each name in the option `headers` gets a column too."""
     extra = [name.strip().lower() for name in options.get("headers", "").split(",") if name.strip()]
-    return {name.replace("-", "_"): name for name in extra} | {key: name.lower() for key, name in HEADER_COLUMNS.items()}
+    standard = {column: name.lower() for column, name in HEADER_COLUMNS.items()}
+    return {name.replace("-", "_"): name for name in extra} | standard
 
 
 @dataclass
@@ -94,8 +103,7 @@ class WarcReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict[str, str]):
         self._schema, self._path, self._columns = to_arrow_schema(schema), options["path"], _header_columns(options)
         self._partition_bytes = int(options.get("partition_bytes", _PARTITION_BYTES))
-        self._tolerant = options.get("tolerant", "false").lower() == "true"
-        self._pushdown = options.get("pushdown", "false").lower() == "true"
+        self._tolerant, self._pushdown = _is_set(options, "tolerant"), _is_set(options, "pushdown")
         self._predicates: list[Filter] = []
 
     def _can_decide(self, predicate: Filter) -> bool:
@@ -194,6 +202,11 @@ class WarcWriter(DataSourceArrowWriter):
         for path in chain.from_iterable(message.paths for message in messages):
             files.move(path, path.removesuffix(self._UNFINISHED))
 
+    def abort(self, messages: list[WrittenFiles | None]) -> None:
+        files, _ = _locate(self._path)
+        for path in chain.from_iterable(message.paths for message in messages if message):
+            files.delete_file(path)
+
 
 class WarcDataSource(DataSource):
     """One row per record: `file`, the header columns, all `headers` by lower-case name, `http_head` and `payload`."""
@@ -204,7 +217,7 @@ class WarcDataSource(DataSource):
 
     def schema(self) -> str:
         columns = ["file string", *(f"`{name}` string" for name in _header_columns(self.options))]
-        blocks = ["http_head string", "payload binary"] if self.options.get("payloads", "true").lower() == "true" else []
+        blocks = ["http_head string", "payload binary"] if _is_set(self.options, "payloads", True) else []
         return ", ".join([*columns, "headers map<string, string>", *blocks])
 
     def reader(self, schema: StructType) -> WarcReader:

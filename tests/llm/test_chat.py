@@ -28,7 +28,8 @@ def windows_by_brute_force(turns, budget):
 
     windows = []
     for place in range(len(turns)):
-        if place % budget.most_turns and (system and place == 1 or size([*sum(windows[-1], []), place]) <= budget.tokens):
+        fits = place and size([*windows[-1][0], *windows[-1][1], place]) <= budget.tokens
+        if place % budget.most_turns and (fits or (system and place == 1)):
             windows[-1][1].append(place)
             continue
         history = list(range(max(0, place - budget.history_turns), place))

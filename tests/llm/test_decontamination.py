@@ -17,7 +17,8 @@ def by_brute_force(texts, items):
         return set(runs(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), 5))
 
     wanted = [(item, own) for item, own in enumerate(map(shingles, items)) if own]
-    shares = ((doc, item, len(own & has) / len(own)) for doc, has in enumerate(map(shingles, texts)) for item, own in wanted)
+    given = enumerate(map(shingles, texts))
+    shares = ((doc, item, len(own & has) / len(own)) for doc, has in given for item, own in wanted)
     return [match for match in shares if match[2] >= 0.8]
 
 

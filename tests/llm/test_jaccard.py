@@ -34,7 +34,8 @@ def test_classes_and_links_match_brute_force(spark, as_if_large):
     texts = [edited(rng, base, rng.randrange(5)) for _ in range(90)] + [base] * 70 + chain
     texts += [f"{passage} {prose(rng, rng.randrange(40))}" for _ in range(30)]
     texts += [twelve, f"{twelve} at threshold", f"just below it {twelve}", long, edited(rng, long, 500)]
-    texts += [f"{long[:200_000]} {prose(rng, 30_000)}", None, None, "", " \n", "a b", "a\tb ", "A b", "x " * 9, "x " * 50]
+    texts += [f"{long[:200_000]} {prose(rng, 30_000)}"]
+    texts += [None, None, "", " \n", "a b", "a\tb ", "A b", "x " * 9, "x " * 50]
     rng.shuffle(texts)
     assert rows_of(jaccard_join(documents(spark, texts), block_size=16)) == by_brute_force(texts)
 

@@ -19,7 +19,7 @@ def test_every_template_is_told_from_its_relatives_at_any_place(spark):
 def test_altered_notices_match_brute_force(spark):
     rng = random.Random(1)
     templates = [LicenseTemplate(f"made-up-{length}", False, prose(rng, length)) for length in (3, 17, 35, 66, 400)]
-    planted = [(own, edited(rng, own.text, rng.randint(0, len(own.text) // 50))) for own in templates for _ in range(40)]
+    planted = [(own, edited(rng, own.text, rng.randint(0, len(own.text) // 50))) for own in templates * 40]
     texts = [f"{prose(rng, rng.randrange(900))} {notice} {prose(rng, 20)}" for _, notice in planted]
 
     def expected(template, text):

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cabcompass.scratch import stage
 from tests.builders import frame, rows_of
@@ -36,5 +38,14 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, tmp_path):
     check_pieces(corpus_pipeline.packed(spark, docs, folder).collect(), kept, 4096)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [(1, "cut", "xx", "a", 3)], [])
+    # The broken character is made up for the test.
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("text", F.lit(b"cut \xc3 off").cast("string"))
+    for name, function in corpus_pipeline.STAGES:
+        docs = stage(function(spark, docs, folder), name)
+    check_pieces(docs.collect(), {1: "cut \ufffd off"}, 4096)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()

@@ -21,7 +21,8 @@ def counts_by_brute_force(text):
 
 
 def test_counts_match_brute_force(spark):
-    rng, parts = random.Random(0), ["a", "b", "a b", " ", " ", "\n", "\r\n", "\t", "\x0b", "🚕", "#", "<>", "\xa0", "\x85"]
+    rng = random.Random(0)
+    parts = ["a", "b", "a b", " ", " ", "\n", "\r\n", "\t", "\x0b", "🚕", "#", "<>", "\xa0", "\x85"]
     texts = [None, "", "a a a", "a a a a", "ab c d a bc d", prose(rng, 30_000) * 2, "x " * 50_000]
     texts += ["".join(rng.choices(parts, k=rng.randrange(120))) for _ in range(400)]
     counted = with_text_counts(documents(spark, texts))
@@ -34,14 +35,15 @@ def test_planted_rules_are_recovered_from_noisy_labels(spark):
 
     def examples(count, noise):
         points = [(rng.random(), rng.uniform(-1, 1), rng.choice([None, rng.random()])) for _ in range(count)]
-        rows = [(*point, (point[0] > 0.8 or (point[0] <= 0.3 and point[1] <= -0.2)) != (rng.random() < noise)) for point in points]
+        rows = [(x, y, z, (x > 0.8 or (x <= 0.3 and y <= -0.2)) != (rng.random() < noise)) for x, y, z in points]
         return frame(spark, "x double, y double, useless double, bad boolean", rows)
 
     features = {name: F.col(name) for name in ("x", "y", "useless")}
     learned = learn_decision_list(examples(4000, 0.05), features, F.col("bad"), F.pmod(F.xxhash64("x"), 3) == 0)
     predicted = learned.first_match(features).isNotNull()
     assert examples(2000, 0).where(predicted != F.col("bad")).count() < 80
-    assert len(learned.rules) <= 4 and any({"x", "y"} == {own.feature for own in rule.conditions} for rule in learned.rules)
+    assert len(learned.rules) <= 4
+    assert any({"x", "y"} == {own.feature for own in rule.conditions} for rule in learned.rules)
 
 
 def test_junk_that_passes_the_base_is_learned_and_clean_text_kept(spark):

@@ -71,6 +71,7 @@ def test_license_lines_are_all_found(spark, data_dir, texts):
 
 
 def test_held_out_languages_are_right(spark, data_dir):
-    found = queries.document_languages(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id").collect()
+    docs = read_table(spark, data_dir, "documents")
+    found = queries.document_languages(spark, data_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == row.lang for row in found if row.held_out]) > 0.98

@@ -16,7 +16,8 @@ def check_against_brute_force(spark, texts, window):
     for doc, words in enumerate(map(words_of, texts)):
         starts = [start for start, run in enumerate(runs(words, window)) if times[run] > 1]
         removed = {start + step for start in starts for step in range(window)}
-        expected.append((doc, [word for place, word in enumerate(words) if place not in removed], len(words), len(removed)))
+        kept = [word for place, word in enumerate(words) if place not in removed]
+        expected.append((doc, kept, len(words), len(removed)))
     found = rows_of(remove_repeated_passages(documents(spark, texts, partitions=7), window))
     assert [(doc, words_of(text), *counts) for doc, text, *counts in found] == expected
 

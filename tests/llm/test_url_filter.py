@@ -36,9 +36,10 @@ def test_nested_rules_match_brute_force_across_ranges(spark):
         return "".join(rng.choices(["/", "/a", "/ab", "/A"], k=rng.randrange(4)))
 
     rules = [(host(3), path(), rng.choice(["allow", "block"])) for _ in range(300)]
-    urls = [f"http://{rng.choice([str, str.upper])(host(4))}{path()}{rng.choice(['', '?q=/a', '#/a'])}" for _ in range(2000)]
-    urls += [None, "", "net/a", "://", "x://net", "x://net./", "x://.net/", "x://net:80/", "a?b://net/a://c", "x://a\n.net/\n"]
-    urls.append(f"x://{'a.' * 20_000}net/{'a' * 100_000}")
+    hosts = [rng.choice([str, str.upper])(host(4)) for _ in range(2000)]
+    urls = [f"http://{own}{path()}{rng.choice(['', '?q=/a', '#/a'])}" for own in hosts]
+    urls += [None, "", "net/a", "://", "x://net", "x://net./", "x://.net/", "x://net:80/", "a?b://net/a://c"]
+    urls += ["x://a\n.net/\n", f"x://{'a.' * 20_000}net/{'a' * 100_000}"]
     judged = judge_urls(frame(spark, PAGE_SCHEMA, enumerate(urls)), frame(spark, RULE_SCHEMA, rules))
     assert rows_of(judged) == [(page, url, *by_brute_force(url, rules)) for page, url in enumerate(urls)]
     assert "Join" not in physical_plan(judged)
@@ -52,9 +53,10 @@ def test_a_hot_url_is_shared_among_tasks(spark):
 
 
 def test_odd_rules_and_rows_have_defined_results(spark):
-    rules = [("NET", None, "allow"), ("org", "/", "allow"), ("org", "/", "block"), (None, "", "allow"), ("com", "/", None)]
-    pages = frame(spark, PAGE_SCHEMA, [(None, "x://a.net"), (1, "x://org/"), (1, "x://org/"), (2, "x://com/"), (3, None)])
-    pages = with_clashing_columns(pages, "verdict", "key", "row", "range")
+    rules = [("NET", None, "allow"), ("org", "/", "allow"), ("org", "/", "block")]
+    rules += [(None, "", "allow"), ("com", "/", None)]
+    rows = [(None, "x://a.net"), (1, "x://org/"), (1, "x://org/"), (2, "x://com/"), (3, None)]
+    pages = with_clashing_columns(frame(spark, PAGE_SCHEMA, rows), "verdict", "key", "row", "range")
     judged = judge_urls(pages, with_clashing_columns(frame(spark, RULE_SCHEMA, rules), "key"), default="block")
     assert rows_of(judged, "page_id", "key", "rule", "verdict") == [
         (None, "mine", "net", "allow"),
@@ -71,5 +73,6 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_an_unknown_verdict_fails_the_job(spark):
+    rules = frame(spark, RULE_SCHEMA, [("a", "/", "deny")])
     with pytest.raises(Exception, match="allow or block"):
-        judge_urls(frame(spark, PAGE_SCHEMA, [(1, "x://a/")]), frame(spark, RULE_SCHEMA, [("a", "/", "deny")])).collect()
+        judge_urls(frame(spark, PAGE_SCHEMA, [(1, "x://a/")]), rules).collect()

@@ -17,8 +17,9 @@ from tests.llm.corpora import with_clashing_columns
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 NOON = datetime(2023, 1, 1, 12)
-BLOCKS = [b"", encode_record({"WARC-Type": "nested"}, b"\r\n\r\n"), random.Random(0).randbytes(3_000_000), b"a" * 50_000]
-RECORDS = [encode_record({"WARC-Type": "resource", "Number": str(number)}, block) for number, block in enumerate(BLOCKS)]
+NESTED_RECORD = encode_record({"WARC-Type": "nested"}, b"\r\n\r\n")
+BLOCKS = [b"", NESTED_RECORD, random.Random(0).randbytes(3_000_000), b"a" * 50_000]
+RECORDS = [encode_record({"WARC-Type": "resource", "Number": str(at)}, block) for at, block in enumerate(BLOCKS)]
 LAYOUTS = {
     "plain": b"".join(RECORDS),
     "one member": gzip.compress(b"".join(RECORDS), 1),

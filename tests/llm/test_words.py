@@ -63,4 +63,5 @@ def test_a_memo_computes_words_once_until_it_is_full(capacity, computed):
 
 def test_rows_without_an_id_go_and_repeated_ids_count_once(spark):
     rows = [(None, "x", 0), (1, "a", 1), (1, "b", 2), (1, None, 3), (2, None, 4), (2, None, 4)]
-    assert rows_of(one_row_per_id(frame(spark, "doc_id int, text string, row int", rows))) == [(1, "b", 2), (2, None, 4)]
+    docs = frame(spark, "doc_id int, text string, row int", rows)
+    assert rows_of(one_row_per_id(docs)) == [(1, "b", 2), (2, None, 4)]
