@@ -3,13 +3,16 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabcompass.operators.dedup import dedup_keep_first
 from cabcompass.scratch import checkpoint
 from cabcompass.session import temporary_settings
+from cabcompass.sources.batches import KeyedTable
 
-# A backlog is worked off in batches of this size, which also bounds what one hot key can send to a task.
+# A backlog is worked off in batches of this size.
 MAX_BYTES_PER_BATCH = 32 << 30
 
 _STATE_SETTINGS = {
@@ -36,14 +39,17 @@ class StreamJob(ABC):
 
     # The tables that the job reads as streams, with their declared schemas.
     inputs: dict[str, StructType]
+    # The id under which a row may be delivered several times, if any. `store` then gets it only once.
+    delivery_id: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job, in update mode."""
+        """The streaming part of the job, in update mode. By default, its one input is stored as it comes."""
+        [stream] = streams
+        return stream
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -77,4 +83,17 @@ class StreamJob(ABC):
     def _store_once(self, batch: DataFrame, batch_no: int) -> None:
         # The checkpoint advances the stream's state exactly once, even if the tables hold this
         # batch already, read it several times, or lose an executor while they write it.
-        self.store(checkpoint(batch), batch_no)
+        batch = checkpoint(batch)
+        if self.delivery_id:
+            self._store_first_deliveries(batch, batch_no, self.delivery_id)
+        else:
+            self.store(batch, batch_no)
+
+    def _store_first_deliveries(self, batch: DataFrame, batch_no: int, key: str) -> None:
+        """Ids are remembered in a narrow table, not in the stream's state, and copies go before any shuffle."""
+        seen = KeyedTable(self.spark, f"{self.folder}/seen", f"{key} bigint", [key])
+        earlier = seen.read(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+        fresh = checkpoint(dedup_keep_first(batch, [key], [key]).join(earlier, key, "left_anti"))
+        self.store(fresh, batch_no)
+        # Written last: a batch that is repeated after this finds nothing new, and needs to store nothing.
+        seen.write(batch_no, fresh)

@@ -81,6 +81,7 @@ class LatestRoutes(LiveTable):
     """The latest successful travel time for each pair of zones, with counts of calls and failures."""
 
     inputs = {"route_log": ROUTE_CALL_SCHEMA}
+    delivery_id = "call_id"
     schema = """
         origin string, destination string, calls bigint, failed_calls bigint,
         call_id bigint, called_at timestamp_ntz, travel_minutes int
@@ -88,14 +89,18 @@ class LatestRoutes(LiveTable):
     keys = PAIR
 
     def transform(self, calls: DataFrame) -> DataFrame:
-        once = with_travel_minutes(between_named_zones(calls)).dropDuplicates(["call_id"])
+        return with_travel_minutes(between_named_zones(calls))
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
         failed = F.col("travel_minutes").isNull()
-        pairs = once.groupBy(PAIR).agg(
-            F.count("*").alias("calls"),
-            F.count_if(failed).alias("failed_calls"),
+        calls = batch.withColumns({"calls": F.lit(1), "failed_calls": failed.cast("int")})
+        pairs = self._table.lookup(batch.select(PAIR)).unionByName(calls).groupBy(PAIR)
+        totals = pairs.agg(
+            F.sum("calls").alias("calls"),
+            F.sum("failed_calls").alias("failed_calls"),
             F.max(F.when(~failed, F.struct("called_at", "call_id", "travel_minutes"))).alias("latest"),
         )
-        return pairs.select(*PAIR, "calls", "failed_calls", "latest.*")
+        super().store(totals.select(*PAIR, "calls", "failed_calls", "latest.*"), batch_no)
 
 
 def stream_zone_hour_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ class Recommendations(StreamJob):
     """Answers each request once with its best zones, and keeps the unanswerable ones in a side table."""
 
     inputs = {"driver_requests": REQUEST_SCHEMA}
+    delivery_id = "request_id"
 
     def __init__(self, spark: SparkSession, folder: str, adviser: ZoneAdviser, zones_per_answer: int = 3):
         super().__init__(spark, folder)
@@ -34,9 +35,6 @@ class Recommendations(StreamJob):
         self._answers = BatchLog(spark, f"{folder}/answers", schema)
         self.unanswered = BatchLog(spark, f"{folder}/unanswered", REQUEST_SCHEMA)
 
-    def transform(self, requests: DataFrame) -> DataFrame:
-        return requests.dropDuplicates(["request_id"])
-
     def store(self, batch: DataFrame, batch_no: int) -> None:
         outcomes = checkpoint(self.adviser.best_zones(batch, self.zones_per_answer))
         answered = F.col("rank").isNotNull()

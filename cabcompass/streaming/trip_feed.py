@@ -77,9 +77,6 @@ class TripPreparation(StreamJob):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TRIP_UPDATE_SCHEMA, ["update_id"])
         self._zones = ZoneIndex(zones.select("cartodb_id", "name", "geometry"))
 
-    def transform(self, updates: DataFrame) -> DataFrame:
-        return updates
-
     def store(self, batch: DataFrame, batch_no: int) -> None:
         complete = complete_records(batch)
         stored = self._trips.lookup(complete.select("unique_key")).groupBy("unique_key")
@@ -105,6 +102,7 @@ class LateDeliveryWatch(StreamJob):
     """Counts updates and late updates per day of the trip, and keeps the late ones in a side table."""
 
     inputs = {"trip_updates": TRIP_UPDATE_SCHEMA}
+    delivery_id = "update_id"
 
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: timedelta = DAY):
         super().__init__(spark, folder)
@@ -114,7 +112,7 @@ class LateDeliveryWatch(StreamJob):
         self._days = KeyedTable(spark, f"{folder}/days", schema, ["start_date"])
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        return updates.where(F.col(START).isNotNull()).dropDuplicates(["update_id"])
+        return updates.where(F.col(START).isNotNull())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         late = F.col("arrived_at") - F.col(START) > self.allowed_delay
