@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cabcompass-")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(TemporaryFolder(Folder(spark, folder), "checkpoints").uri)
     return folder
 
 
