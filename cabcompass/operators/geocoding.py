@@ -41,7 +41,7 @@ def reverse_geocode(points: DataFrame, places: DataFrame, longitude: str, latitu
     x, y = F.col(longitude), F.col(latitude)
 
     def remoteness(cosine: Column) -> Column:
-        return F.transform("places", lambda place: haversine(place.longitude - x, place.latitude - y, place.cosine * cosine))
+        return F.transform("places", lambda to: haversine(to.longitude - x, to.latitude - y, to.cosine * cosine))
 
     def nearest(measures: Column) -> Column:
         least = F.array_min(measures)

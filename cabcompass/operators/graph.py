@@ -64,8 +64,8 @@ def steady_state(edges: DataFrame, follow_probability: float, tolerance: float =
     nodes = edges.select(F.explode(F.array(*_EDGE)).alias("node")).distinct().withColumn("arrived", F.lit(0.0))
     nodes, measured = checkpoint_and_measure(nodes, restart=F.try_divide(F.lit(1), F.count("*")), change=F.count("*"))
     while measured["change"] > tolerance:
-        leaving_nodes = nodes.select(F.col("node").alias("source"), (arrived + measured["restart"]).alias("share"))
-        moved = leaving_nodes.join(steps, "source").selectExpr("target AS node", "share * chance AS arrived", "0d AS before")
+        shares = nodes.select(F.col("node").alias("source"), (arrived + measured["restart"]).alias("share"))
+        moved = shares.join(steps, "source").selectExpr("target AS node", "share * chance AS arrived", "0d AS before")
         summed = moved.union(nodes.select("node", F.lit(0.0), arrived)).groupBy("node")
         nodes, measured = checkpoint_and_measure(
             summed.agg(F.sum(arrived).alias("arrived"), F.sum("before").alias("before")),

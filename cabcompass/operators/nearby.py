@@ -57,7 +57,8 @@ def _spots(trips: DataFrame, km: float, span: timedelta) -> DataFrame:
 
 def _clumps(spots: DataFrame) -> DataFrame:
     """Each clump's `tallies` per word of taxis, and the lowest and highest of its times and coordinates."""
-    ends = [(name, f"{name}_{end}", pick) for name in (START, *"xyz") for end, pick in (("low", F.min), ("high", F.max))]
+    picks = {"low": F.min, "high": F.max}
+    ends = [(name, f"{name}_{end}", pick) for name in (START, *"xyz") for end, pick in picks.items()]
     words = spots.groupBy(*_CLUMP, "taxi_word").agg(*_tallies(), *(pick(name).alias(end) for name, end, pick in ends))
     tallies = F.collect_list(F.struct("taxi_word", "taxi_bits", "trips", "paid")).alias("tallies")
     return words.groupBy(_CLUMP).agg(tallies, *(pick(end).alias(end) for _, end, pick in ends))
@@ -76,10 +77,11 @@ def nearby_tallies(questions: DataFrame, trips: DataFrame, km: float, span: time
         near = sum(gap * gap for gap in gaps) <= (2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2
         return (F.col(oldest) > as_of - span) & (F.col(newest) <= as_of) & near
 
-    sides = [(F.col(f"{axis}_low") - F.col(f"from_{axis}"), F.col(f"from_{axis}") - F.col(f"{axis}_high")) for axis in "xyz"]
+    here = {axis: F.col(f"from_{axis}") for axis in "xyz"}
+    sides = [(F.col(f"{axis}_low") - own, own - F.col(f"{axis}_high")) for axis, own in here.items()]
     partly = in_range([F.greatest(*side, F.lit(0.0)) for side in sides], f"{START}_low", f"{START}_high")
     wholly = in_range([F.least(*side) for side in sides], f"{START}_high", f"{START}_low")
-    exactly = in_range([F.col(f"from_{axis}") - F.col(axis) for axis in "xyz"], START, START)
+    exactly = in_range([own - F.col(axis) for axis, own in here.items()], START, START)
 
     met = salted_join(asked, stage(_clumps(spots), "clumps"), _BUCKET, _PAIRS_PER_SHARE)
     inside = met.where(wholly).select(*_QUESTION, F.inline("tallies"))

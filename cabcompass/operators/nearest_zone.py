@@ -62,8 +62,9 @@ def distances_to_borders(points: DataFrame, zones: DataFrame, zone_id: str, x: C
 
     column, row = F.col("_column"), F.col("_row")
     tile = F.floor(row / _TILES_PER_SIDE) * _TILES_PER_SIDE + F.floor(column / _TILES_PER_SIDE)
+    patch = row * patches_per_side + column
     placed = edges.withColumns({"_column": lines_before(edge.x1, eastings), "_row": lines_before(edge.y1, northings)})
-    edges = checkpoint(placed.select(zone_id, edge, tile.alias("_tile"), (row * patches_per_side + column).alias("_patch")))
+    edges = checkpoint(placed.select(zone_id, edge, tile.alias("_tile"), patch.alias("_patch")))
     tiles = edges.groupBy("_tile").agg(_bounding_box("_tile")).agg(F.collect_list("box"))
     patches = edges.groupBy("_tile", "_patch").agg(_bounding_box("_patch"))
     patches = patches.groupBy("_tile").agg(F.collect_list("box").alias("_boxes"))

@@ -75,8 +75,8 @@ def ordered_page(
     skipped, has_nulls, *texts = on_page.agg(F.min(before), F.bool_or(leading.isNull()), *bounds).first()
 
     low, high = (F.lit(text).cast(df.schema[order_by[0]].dataType) for text in texts)
-    near = with_position(df.where(leading.between(low, high) | (leading.isNull() & bool(has_nulls))), order, "_position")
-    first = offset - (skipped or 0)
+    in_bounds = leading.between(low, high) | (leading.isNull() & bool(has_nulls))
+    near, first = with_position(df.where(in_bounds), order, "_position"), offset - (skipped or 0)
     return near.where(F.col("_position").between(first, first + limit - 1)).orderBy("_position").drop("_position")
 
 

@@ -54,7 +54,7 @@ def all_zone_pairs(centroids: DataFrame) -> DataFrame:
     """
     strips = math.ceil(centroids.count() / _ORIGINS_PER_STRIP) or 1
     starts = _route_ends(centroids, "origin").withColumn("_strip", F.pmod(F.hash("origin"), strips))
-    ends = _route_ends(centroids, "destination").withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
+    ends = _route_ends(centroids, "destination").withColumn("_strip", F.explode(F.lit(list(range(strips)))))
     return spread(starts, "_strip").hint("shuffle_hash").join(ends, "_strip").drop("_strip")
 
 

@@ -17,7 +17,8 @@ ZONE_SUPPLY_DEMAND = statement(
         FROM driven JOIN holds ON x = dropoff_longitude AND y = dropoff_latitude
         WHERE since < till AND till <= since + INTERVAL 2 HOUR)""",
     """parts AS MATERIALIZED (
-        SELECT zone_id, hour_start, greatest(since, hour_start) AS since, least(till, hour_start + INTERVAL 1 HOUR) AS till
+        SELECT zone_id, hour_start, greatest(since, hour_start) AS since,
+            least(till, hour_start + INTERVAL 1 HOUR) AS till
         FROM spells)""",
     f"""facts AS (
         SELECT zone_id, hour_start, 0 AS picked_up, epoch(till - since) / 60 AS minutes, (

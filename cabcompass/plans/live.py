@@ -90,5 +90,5 @@ def recommend_zone_live(spark: SparkSession, data_dir: str, router: LiveRouter |
     answers.append(read_table(spark, data_dir, "route_log"))
     prepared = read_table(spark, data_dir, "zoned_trips")
     adviser = LiveAdviser(prepared, router or StraightLineRouter(EARTH_RADIUS_KM), answers)
-    runs = (adviser.recommend(ORIGIN, time).ranking.select(time_literal(time).alias("as_of"), "*") for time in RUN_TIMES)
+    runs = (adviser.recommend(ORIGIN, at).ranking.select(time_literal(at).alias("as_of"), "*") for at in RUN_TIMES)
     return reduce(DataFrame.unionByName, runs)

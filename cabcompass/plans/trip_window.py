@@ -57,9 +57,10 @@ class TripWindow:
             staying = {month: uri for month, uri in self._month_folders().items() if month >= start}
             records = self._with_stored(arrivals, staying)
 
-            seqs = records.groupBy("unique_key").agg(F.min("ingest_seq").alias("_seq"), F.max("ingest_seq").alias("_last"))
+            seq = F.col("ingest_seq")
+            seqs = records.groupBy("unique_key").agg(F.min(seq).alias("_seq"), F.max(seq).alias("_last"))
             contested = broadcast_if_small(seqs.where(F.col("_seq") < F.col("_last")).drop("_last"))
-            is_first, month = F.coalesce(F.col("ingest_seq") == F.col("_seq"), F.lit(True)), month_start(F.col(START))
+            is_first, month = F.coalesce(seq == F.col("_seq"), F.lit(True)), month_start(F.col(START))
             changing = records.join(contested, "unique_key", "left").where(~is_first.eqNullSafe(F.col("_first")))
             changed = {row[0] for row in changing.select(month).distinct().collect()}
 
@@ -83,7 +84,8 @@ class TripWindow:
         return zoned.withColumn("_first", F.lit(None).cast("boolean"))
 
     def _records_between(self, start: date, end: date) -> DataFrame:
-        return self._zoned(scan_time_range(self._source, START, *(datetime.combine(day, time()) for day in (start, end))))
+        midnights = (datetime.combine(day, time()) for day in (start, end))
+        return self._zoned(scan_time_range(self._source, START, *midnights))
 
     def _written(self) -> list[tuple[date, str]]:
         steps = [self._folder / step for step in self._ledger.entries()]

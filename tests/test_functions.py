@@ -68,7 +68,8 @@ def test_only_complete_json_has_a_duration(spark):
     damaged += [whole + tail for tail in (",1", f",{whole}", "]}]] <html>", "]", ',"x"]', ",", ',"')]
     damaged += [whole.replace('"OK"', value) for value in ("NaN", "01", '"\\x"', '"\n"', "[1,]")]
     repeated_key = whole.replace('"status"', '"status": 1, "status"')
-    expected = {whole: "5 mins", f"\n {whole}\n": "5 mins", response(""): "", repeated_key: "5 mins", response(None): None}
+    expected = {whole: "5 mins", f"\n {whole}\n": "5 mins", response(""): ""}
+    expected |= {repeated_key: "5 mins", response(None): None}
     check(spark, "string", route_duration_text, expected | dict.fromkeys(damaged))
 
 

@@ -264,7 +264,8 @@ def test_the_named_intervals_use_only_trips_that_took_time(spark, data_dir):
 
 def test_the_named_fault_scores_cover_all_trips_and_catch_wrong_sums(spark, data_dir):
     scored = learning.score_unusual_trips(spark, data_dir)
-    assert_matches_sql(scored.select("unique_key"), shared.statement(shared.CLEAN, "SELECT unique_key FROM clean"), data_dir)
+    clean_keys = shared.statement(shared.CLEAN, "SELECT unique_key FROM clean")
+    assert_matches_sql(scored.select("unique_key"), clean_keys, data_dir)
     wrong_sum = F.abs(F.col("trip_total") - F.col("fare") - F.col("tips") - F.col("extras")) > 1
     shares = dict(scored.groupBy(wrong_sum).agg(F.avg(F.col("is_unusual").cast("int"))).collect())
     assert shares[True] == 1 and shares[False] < 0.1

@@ -31,6 +31,7 @@ from tests.builders import (
 )
 
 START, END, DAY = at("2022-01-01"), at("2022-01-11"), timedelta(days=1)
+CENTROID_SCHEMA = "name string, average_longitude double, average_latitude double"
 
 
 class Stopped(Exception):
@@ -160,8 +161,7 @@ def test_corrections_win_by_update_id_and_refresh_only_their_days(spark, tmp_pat
 
 
 def test_routes_are_retried_stored_and_not_fetched_twice(spark, tmp_path):
-    schema = "name string, average_longitude double, average_latitude double"
-    pairs = all_zone_pairs(frame(spark, schema, [("A", 1, 0), ("B", 2, 0)]))
+    pairs = all_zone_pairs(frame(spark, CENTROID_SCHEMA, [("A", 1, 0), ("B", 2, 0)]))
     responses = [(1, "A", "A", response("1 min")), (2, "A", "B", response("2 mins")), (3, "A", "B", None)]
     saved = frame(spark, RESPONSE_SCHEMA, responses)
     call_log, answer = tmp_path / "calls", response("1 hour")
@@ -187,7 +187,7 @@ def test_routes_are_retried_stored_and_not_fetched_twice(spark, tmp_path):
 
 
 def test_a_reply_over_the_limit_is_retried_and_never_stored(spark, tmp_path):
-    pairs = all_zone_pairs(frame(spark, "name string, average_longitude double, average_latitude double", [("A", 1, 0)]))
+    pairs = all_zone_pairs(frame(spark, CENTROID_SCHEMA, [("A", 1, 0)]))
     saved, policy = frame(spark, RESPONSE_SCHEMA, []), CallPolicy(first_pause_seconds=0)
     # The replies are made up for the test.
     over_limit = json.dumps({"rows": [], "status": "OVER_QUERY_LIMIT"})
@@ -211,7 +211,7 @@ def test_an_update_that_comes_after_a_higher_one_is_applied(spark, tmp_path, mer
     store.initialize(raw_trips(spark, trip("a")))
     store.follow(feed.where("update_id IN (1, 3)"), getattr(store, merge), batches=1)
     store.follow(feed, getattr(store, merge), batches=1)
-    assert rows_of(store.read(), "unique_key", "update_id") == [("a", None), ("b", 1), ("c", winner), ("d", 4), ("e", -1)]
+    assert dict(rows_of(store.read(), "unique_key", "update_id")) == {"a": None, "b": 1, "c": winner, "d": 4, "e": -1}
     assert rows_of(store.quarantine.read(), "update_id") == [(0,)]
 
 
@@ -240,7 +240,8 @@ def test_the_whole_job_takes_any_source_and_notices_changed_inputs(spark, source
 
     def run(source, zones, duration, **live):
         saved = frame(spark, RESPONSE_SCHEMA, [(1, "West", zone, response(duration)) for zone in ("West", "West Side")])
-        ranking = end_to_end.run_all_stages(source, zones, saved, START, END, "West", at("2023-01-20"), str(tmp_path), **live)
+        question = START, END, "West", at("2023-01-20")
+        ranking = end_to_end.run_all_stages(source, zones, saved, *question, str(tmp_path), **live)
         return [(name, round(score / (0.4 * 0.04))) for name, score in rows_of(ranking, "name", "final_potential")]
 
     assert run(source, zones, "10 mins") == [("West", 50)]

@@ -29,7 +29,8 @@ def test_only_the_newest_response_counts_and_the_other_pairs_are_listed(spark, t
 
 def test_live_answers_are_kept_and_renewed_when_they_are_too_old(spark, tmp_path):
     trips = frame(spark, zoned_pickup_schema(TIME), [(zone, at("2022-10-18"), 600, 10, 0, 0) for zone in "AB"])
-    calls = [(1, "11:45", "A", "1 min"), (2, "11:45", "A", "2 mins"), (3, "11:59", "A", ""), (4, "11:44", "B", "4 mins")]
+    calls = [(1, "11:45", "A", "1 min"), (2, "11:45", "A", "2 mins")]
+    calls += [(3, "11:59", "A", ""), (4, "11:44", "B", "4 mins")]
     logged = [(call, at(f"2023-10-18 {clock}"), "A", zone, response(text)) for call, clock, zone, text in calls]
     AnswerStore(spark, str(tmp_path)).append(frame(spark, ROUTE_CALL_SCHEMA, logged * 2))
 
@@ -37,7 +38,7 @@ def test_live_answers_are_kept_and_renewed_when_they_are_too_old(spark, tmp_path
         reply = response(duration)
         adviser = LiveAdviser(trips, lambda *_: reply, AnswerStore(spark, str(tmp_path)), **options)
         ranking = adviser.recommend(origin, at(f"2023-10-18 {clock}")).ranking
-        return [(minutes, f"{time:%H:%M}") for _, minutes, time in rows_of(ranking, "name", "travel_minutes", "called_at")]
+        return [(row.travel_minutes, f"{row.called_at:%H:%M}") for row in ranking.orderBy("name").collect()]
 
     assert run("12:00", "5 mins") == run("12:00", "6 mins") == [(2, "11:45"), (5, "12:00")]
     assert run("12:10", "7 mins") == [(7, "12:10"), (5, "12:00")]

@@ -19,6 +19,8 @@ from tests.builders import PICKUP_SCHEMA, RESPONSE_SCHEMA, at, frame, physical_p
 WEDNESDAY = at("2023-11-08 14:30")
 EARLIER_WEDNESDAY = at("2022-11-09 03:00")
 QUESTION_SCHEMA = "request_id bigint, origin string, as_of timestamp_ntz"
+BLEND_STEPS = ["weighted_paid_rates", "paid_shares_by_cohort", "stacked_ride_rates"]
+BLEND_STEPS += ["paid_blend", "ride_blend", "product_of_blends"]
 
 
 def members(spark, cohort, as_of, starts, options=Scoring()):
@@ -163,10 +165,7 @@ def test_the_archives_time_text_is_filtered_in_one_scan(spark, tiny_data_dir):
         assert plan.count("FileScan") == 1 and "Or(GreaterThanOrEqual(trip_start_timestamp,2023-08-" in plan
 
 
-@pytest.mark.parametrize(
-    "step",
-    ["weighted_paid_rates", "paid_shares_by_cohort", "paid_blend", "ride_blend", "stacked_ride_rates", "product_of_blends"],
-)
+@pytest.mark.parametrize("step", BLEND_STEPS)
 def test_a_blend_scans_the_trips_once(spark, tiny_data_dir, monkeypatch, step):
     plans, checkpoint = [], steps.checkpoint
     monkeypatch.setattr(steps, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df))

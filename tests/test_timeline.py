@@ -4,9 +4,6 @@ import random
 from datetime import timedelta
 from itertools import groupby
 
-import pytest
-from pyspark.sql import functions as F
-
 from cabcompass.operators import timeline
 from tests.builders import at, frame, in_order, rows_of
 
