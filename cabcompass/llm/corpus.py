@@ -16,6 +16,7 @@ from cabcompass.sources.tables import on_all_cores, read_table, table_path
 
 # Array code takes some thirty times its text in memory, so a task sees its rows in chunks of this size.
 CHUNK_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # One Arrow array, NumPy array or list for each column of a schema.
 Columns = tuple
@@ -47,6 +48,13 @@ def valid_text() -> Column:
     return F.make_valid_utf8("text").alias("text")
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Unless the session sets a size itself, Spark sends a chunk at a time; it holds several copies of each batch."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def _chunks(texts: pa.Array) -> list[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
@@ -61,7 +69,7 @@ def map_chunks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str = "text"
 ) -> DataFrame:
     """The rows that `compute` makes of each chunk of the input, without a shuffle."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     as_batch = batch_builder(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +82,7 @@ def map_chunks(
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns that `compute` makes of each chunk of texts, in place of any with the same names."""
-    ship_library(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
     added, as_batch = StructType.fromDDL(schema), batch_builder(schema)
 
     @F.arrow_udf(added)
