@@ -12,7 +12,6 @@ from pyspark.sql.types import NumericType, StructField
 
 from cabcompass.functions.evaluation import evaluated_once
 from cabcompass.functions.missing import all_present, is_present, named, value_or_null
-from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.operators.ordering import with_position
 from cabcompass.operators.quantiles import exact_quantiles, value_distribution
 from cabcompass.scratch import checkpoint_and_measure
@@ -107,18 +106,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of the numeric columns."""
     columns = columns or numeric_columns(df)
     distribution = value_distribution(_long_form(df, columns, "double"), ["position"], F.col("value"))
-    centres = broadcast_if_small(exact_quantiles(distribution, QUARTILES))
-    squares = F.sum(F.col("frequency") * F.pow(F.col("value") - F.col("mean_value"), 2))
-    summary = (
-        distribution.select("group.position", "value", "frequency")
-        .join(centres, "position")
-        .groupBy(centres.columns)
-        .agg(
-            F.sqrt(F.try_divide(squares, F.col("value_count") - 1)).alias("std_dev"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
+    summary = exact_quantiles(distribution, QUARTILES, spread=True)
     described = _for_every_column(summary, columns).na.fill(0, ["value_count"])
     return described.select("column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 

@@ -31,6 +31,12 @@ def test_profiles_leave_missing_values_out(spark):
     assert rows_of(ranked, "rank", "value", "frequency") == [(1, "a", 2), (2, " ", 1), (3, "A", 1)]
 
 
+def test_the_spread_of_large_close_values_keeps_its_digits(spark, as_if_large):
+    values = (1e9 + np.random.default_rng(0).integers(40, size=500) / 8).tolist()
+    [described] = profile.describe(frame(spark, "code double", [(value,) for value in values])).collect()
+    assert described.std_dev == pytest.approx(np.std(values, ddof=1), rel=1e-6)
+
+
 def test_distinct_numbers_are_compared_by_value(spark):
     df = frame(spark, SCHEMA, [*ROWS, (0.0, "a ", None), (-0.0, None, None)])
     expected = [("a.text", 4), ("number", 5), ("unused", 0)]
