@@ -1,6 +1,7 @@
 """Making the library importable by the Python workers of a cluster on which it is not installed."""
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -12,7 +13,6 @@ from cabcompass.files import Folder
 from cabcompass.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).parent
-_ARCHIVE = "cabcompass-shipped.zip"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -27,7 +27,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile((folder / _ARCHIVE).qualified_uri())
+    folder, name = Folder(spark, scratch_folder(spark, "library")), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    folder.write(name, content.getvalue())
+    spark.sparkContext.addPyFile((folder / name).qualified_uri())
     _supplied.add(spark.sparkContext)
