@@ -120,7 +120,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         sketches = workspace.stage(_sketches(docs, similarity))
         by_digest = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-        copies = workspace.stage(sketches.join(by_digest, "digest").select("doc_id", "original", "copies"))
+        # Adaptive execution can split a hot key only if neither side of the join is an aggregation.
+        copies = sketches.join(workspace.stage(by_digest), "digest").select("doc_id", "original", "copies")
+        copies = workspace.stage(copies)
         originals = sketches.join(copies.where(F.col("doc_id") == F.col("original")), "doc_id")
 
         memberships = originals.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
@@ -130,7 +132,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
 
         totals = links.groupBy(F.col("source").alias("original")).agg(F.sum("links").alias("links"))
         components = connected_components(links.select("source", "target").distinct())
-        similar = totals.join(components.withColumnRenamed("node", "original"), "original", "left")
+        similar = workspace.stage(totals.join(components.withColumnRenamed("node", "original"), "original", "left"))
         classes = copies.join(similar, "original", "left").select(
             "doc_id",
             F.coalesce("component", "original").alias("class_id"),

@@ -25,12 +25,12 @@ def shared_buckets(memberships: DataFrame) -> DataFrame:
     return memberships.join(distinct.select("bucket", "leader"), "bucket")
 
 
-def _blocks(members: DataFrame, block_size: int) -> DataFrame:
+def _blocks(members: DataFrame, block_size: int, workspace: Workspace) -> DataFrame:
     """Each document's `block`. Those with the same lowest neighbour share blocks, so a bucket spans few."""
     homes = members.groupBy("doc_id").agg(F.min("leader").alias("home"), F.max("n_words").alias("n_words"))
     needed = F.ceil(F.greatest(F.count("*") / block_size, F.sum("n_words") / _WORDS_PER_BLOCK))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
-    sized = homes.join(homes.groupBy("home").agg(needed.alias("parts")), "home")
+    sized = homes.join(workspace.stage(homes.groupBy("home").agg(needed.alias("parts"))), "home")
     return sized.select("doc_id", F.struct("home", part).alias("block"))
 
 
@@ -39,7 +39,7 @@ def seat_in_tiles(members: DataFrame, block_size: int, workspace: Workspace) ->
 
     `members` is the result of `shared_buckets`, with each document's `n_words`.
     """
-    blocks = workspace.stage(_blocks(members, block_size))
+    blocks = workspace.stage(_blocks(members, block_size, workspace))
     present = members.join(blocks, "doc_id").select("bucket", "block").distinct()
     meetings = present.join(present.withColumnRenamed("block", "other"), "bucket").select("block", "other").distinct()
     block, other = F.col("block"), F.col("other")
