@@ -14,7 +14,9 @@ from cabcompass.llm.memo import WordMemo
 from cabcompass.llm.words import Words
 
 _PROBE = " One, two\tthree's \n\n4.5  six\r\n\x0b\x0cseven "
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 12
+# A rare word that is put between others, so that many can be encoded as one text.
+_DIVIDER = "\x01"
 
 
 class TextEncoder:
@@ -38,7 +40,7 @@ class TextEncoder:
     @cached_property
     def _memo(self) -> WordMemo | None:
         whole, by_word = self._ids(pa.array([_PROBE])), self._ids(pa.array(_PROBE.split()))
-        return WordMemo(self._ids) if whole.flatten() == by_word.flatten() else None
+        return WordMemo(self._word_ids) if whole.flatten() == by_word.flatten() else None
 
     def _ids(self, texts: pa.Array) -> pa.ListArray:
         ids = []
@@ -48,6 +50,20 @@ class TextEncoder:
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
 
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Like `_ids`, but a call costs more than a word, so words are joined wherever the ids can be parted again."""
+        divider, parts = self._ids(pa.array([_DIVIDER])).flatten().to_numpy(), [self._ids(words[:0])]
+        for some in slices(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            text = f" {_DIVIDER} ".join(words[some].to_numpy(zero_copy_only=False))
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            cuts = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
+            if len(cuts) and len(cuts) == len(words[some]) - 1:
+                offsets = np.concatenate([[0], cuts - np.arange(len(cuts)), [len(ids) - len(cuts)]])
+                parts.append(pa.ListArray.from_arrays(offsets, np.delete(ids, cuts)))
+            else:
+                parts.append(self._ids(words[some]))
+        return pa.concat_arrays(parts)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it. A null text has none."""
         if self._memo is None:
