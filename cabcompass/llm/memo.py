@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# New words are added in parts, so that the known ones are not copied each time.
+_MOST_PARTS = 256
+
 
 class WordMemo:
     """Calls `compute` only for words that it has not seen. It starts afresh once it holds `capacity` bytes."""
@@ -13,25 +16,27 @@ class WordMemo:
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 48 << 20):
         self._compute = compute
         self._capacity = capacity
-        self._forget()
+        self._known = self._nothing = self._computed(pa.array([], pa.string()))
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._values = self._compute(self._words)
+    def _computed(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words.cast(pa.string()), "value": self._compute(words)})
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The value of each of some distinct words."""
-        if self._words.nbytes + self._values.nbytes > self._capacity:
-            self._forget()
+        if self._known.nbytes > self._capacity:
+            self._known = self._nothing
+        elif self._known["word"].num_chunks > _MOST_PARTS:
+            self._known = self._known.combine_chunks()
         # Looking the known words up among the asked ones keeps the hash table small.
-        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_at >= 0)
+        asked_at = pc.index_in(self._known["word"], words)
+        found = self._known["value"].filter(asked_at.is_valid()).combine_chunks()
         places = np.full(len(words), -1)
-        places[asked_at[known]] = known
+        places[asked_at.drop_null().to_numpy()] = np.arange(len(found))
 
         unknown = places < 0
-        new = words.filter(unknown).cast(pa.string())
-        places[unknown] = len(self._words) + np.arange(len(new))
-        self._values = pa.concat_arrays([self._values, self._compute(new)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._values.take(places)
+        new = self._computed(words.filter(unknown))
+        places[unknown] = len(found) + np.arange(len(new))
+        self._known = pa.concat_tables([self._known, new])
+        # The known parts lie between freed buffers, which Arrow's pool would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([found, *new["value"].chunks]).take(places)
