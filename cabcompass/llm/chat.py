@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcompass.llm.chat_template import END, TOKENS_AROUND_A_TEXT, escape, opening, parse_turns, unescape
-from cabcompass.operators.ordering import with_prefix_sums
+from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.operators.ordering import with_position
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -34,49 +35,81 @@ def estimated_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
 
 
-def _measured_turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn in its formatted parts, with its `position` and the tokens and characters before it."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turns = conversations.select(
-        "conv_id",
-        "turn",
-        role.alias("role"),
-        F.md5(text).alias("digest"),
-        opening(role).alias("opening"),
-        escape(text).alias("body"),
-        (count_tokens(text) + TOKENS_AROUND_A_TEXT).cast("bigint").alias("tokens"),
-    )
-    characters = F.length("opening") + F.length("body") + len(END)
-    amounts = {"position": F.lit(1), "tokens_before": F.col("tokens"), "characters_before": characters}
-    return with_prefix_sums(turns, "conv_id", [F.asc_nulls_last("turn"), "role", "digest"], amounts)
+def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Give each turn its `segment`. A later one also gets `borrowed` copies of the system turn and of its history.
 
+    Only the conversations with more than one segment are numbered, in sorted ranges that tasks share.
+    """
+    last_segment = F.floor((F.count("*") - 1) / budget.most_turns).alias("last_segment")
+    long = turns.groupBy(F.col("conv_id").alias("long_id")).agg(last_segment).where(F.col("last_segment") > 0)
+    long, is_long = broadcast_if_small(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Bounded arrays of `turns`: the system turn, the last turns of the segment before, and then its own."""
     position = F.col("position")
-    own, served = (F.floor(place / budget.most_turns) for place in (position, position + budget.history_turns))
-    turn = F.struct("position", "role", "opening", "body", "tokens", "tokens_before", "characters_before")
     is_system = (position == 0) & (F.col("role") == SYSTEM)
+    own, served = (F.floor(place / budget.most_turns) for place in (position, position + budget.history_turns))
+    segments = F.sequence(own, F.least("last_segment", F.when(~is_system, served)))
+    shared = with_position(turns.join(long, is_long), ["order"], "position", within=["conv_id"])
+    shared = shared.withColumn("segment", F.explode(segments)).select(
+        *turns.columns, "segment", (own < F.col("segment")).alias("borrowed"), is_system.alias("is_system")
+    )
+    short = turns.join(long, is_long, "left_anti").withColumn("segment", F.lit(0))
+    return shared.unionByName(short, allowMissingColumns=True)
+
+
+def _prefix_sums(amounts: Column) -> Column:
+    """The totals before each amount, and then that of all."""
+    start = F.array(F.lit(0).cast("bigint"))
+    return F.aggregate(amounts, start, lambda sums, amount: F.concat(sums, F.array(F.element_at(sums, -1) + amount)))
+
 
-    copies = turns.withColumn("segment", F.explode(F.sequence(own, served)))
-    segments = copies.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"),
-        F.count_if(own < F.col("segment")).cast("int").alias("borrowed"),
+def _formatted(turn: Column) -> Column:
+    return F.concat(turn["opening"], turn["body"], F.lit(END))
+
+
+def _segments(conversations: DataFrame, budget: Budget, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Bounded arrays of `turns` in their formatted parts, with prefix sums of their tokens and characters."""
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    order = F.struct(F.col("turn").isNull(), "turn", role, F.md5(text)).alias("order")
+    turn = F.struct(
+        "order",
+        "role",
+        opening(F.col("role")).alias("opening"),
+        escape(F.col("text")).alias("body"),
+        (count_tokens(F.col("text")) + TOKENS_AROUND_A_TEXT).alias("tokens"),
+    )
+    turns = F.col("turns")
+    opens_with_system = (F.col("segment") == 0) & (turns[0]["role"] == SYSTEM)
+    return (
+        _in_segments(conversations.select("conv_id", order, role, text), budget)
+        .groupBy("conv_id", "segment")
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.count_if("borrowed").cast("int").alias("borrowed"),
+            F.bool_or("is_system").alias("has_system"),
+        )
+        .withColumns(
+            {
+                "has_system": F.coalesce("has_system", opens_with_system),
+                "tokens_before": _prefix_sums(turns["tokens"]),
+                "characters_before": _prefix_sums(F.transform(turns, lambda turn: F.length(_formatted(turn)))),
+            }
+        )
     )
-    systems = turns.where(is_system).select(F.col("conv_id").alias("system_of"), turn.alias("system"))
-    with_own_turns = segments.where(F.size("turns") > F.col("borrowed"))
-    return with_own_turns.join(systems, F.col("conv_id").eqNullSafe(F.col("system_of")), "left")
 
 
 def _repeats_system(start: Column) -> Column:
     """Whether a window from this turn of the segment lacks the conversation's system turn, and so gets a copy."""
-    return F.col("system").isNotNull() & (F.col("turns")[start]["position"] > 0)
+    return F.col("has_system") & (start > 0)
+
+
+def _size(prefix_sums: str, start: Column, end: Column) -> Column:
+    """The size of a window from one turn of the segment up to another."""
+    before = F.col(prefix_sums)
+    return F.when(_repeats_system(start), before[1]).otherwise(0) + before[end] - before[start]
 
 
 def _tokens(start: Column, last: Column) -> Column:
-    """The size of the window from one turn of the segment through another: a difference of prefix sums."""
-    turns, system = F.col("turns"), F.when(_repeats_system(start), F.col("system.tokens")).otherwise(0)
-    return system + turns[last]["tokens_before"] + turns[last]["tokens"] - turns[start]["tokens_before"]
+    return _size("tokens_before", start, last + 1)
 
 
 def _spans(budget: Budget) -> Column:
@@ -85,7 +118,7 @@ def _spans(budget: Budget) -> Column:
 
     def opened_at(first: Column) -> Column:
         def fits(start: Column) -> Column:
-            history = turns[first]["tokens_before"] - turns[start]["tokens_before"]
+            history = F.col("tokens_before")[first] - F.col("tokens_before")[start]
             return (history <= budget.history_tokens) & (_tokens(start, first) <= budget.tokens)
 
         earliest = F.array_min(F.filter(F.sequence(F.greatest(first - budget.history_turns, F.lit(0)), first), fits))
@@ -93,7 +126,7 @@ def _spans(budget: Budget) -> Column:
 
     def take(windows: Column, place: Column) -> Column:
         current = F.try_element_at(windows, F.lit(-1))
-        follows_system = current.isNotNull() & F.col("system").isNotNull() & (turns[place]["position"] == 1)
+        follows_system = current.isNotNull() & F.col("has_system") & (place == 1)
         joins_current = follows_system | (_tokens(current["start"], place) <= budget.tokens)
         return F.when(joins_current, windows).otherwise(F.concat(windows, F.array(opened_at(place))))
 
@@ -109,26 +142,23 @@ def _spans(budget: Budget) -> Column:
 
 def _rendered(spans: DataFrame, budget: Budget) -> DataFrame:
     turns, start, first, last = map(F.col, ("turns", "start", "first", "last"))
+    system = F.when(_repeats_system(start), _formatted(turns[0]))
 
-    def formatted(turn: Column) -> Column:
-        return F.concat(turn["opening"], turn["body"], F.lit(END))
-
-    system = F.when(_repeats_system(start), formatted(F.col("system"))).otherwise("")
-
-    def loss_span(turn: Column) -> Column:
-        before = F.length(system) + turn["characters_before"] - turns[start]["characters_before"]
-        begin = (before + F.length(turn["opening"])).cast("int")
+    def loss_span(place: Column) -> Column:
+        turn = turns[place]
+        begin = (_size("characters_before", start, place) + F.length(turn["opening"])).cast("int")
         return F.struct(begin.alias("start"), F.length(turn["body"]).alias("length"))
 
-    shown, new = F.slice(turns, start + 1, last - start + 1), F.slice(turns, first + 1, last - first + 1)
+    shown = F.slice(turns, start + 1, last - start + 1)
+    targets = F.filter(F.sequence(first, last), lambda place: turns[place]["role"] == ASSISTANT)
     return spans.select(
         "conv_id",
-        turns[first]["position"].alias("first_turn"),
+        (F.col("segment") * budget.most_turns + first - F.col("borrowed")).alias("first_turn"),
         (first - start + _repeats_system(start).cast("int")).alias("n_repeated"),
         _tokens(start, last).alias("n_tokens"),
         (_tokens(start, last) > budget.tokens).alias("over_budget"),
-        F.concat_ws("", system, F.transform(shown, formatted)).alias("text"),
-        F.transform(F.filter(new, lambda turn: turn["role"] == ASSISTANT), loss_span).alias("loss_spans"),
+        F.concat_ws("", system, F.transform(shown, _formatted)).alias("text"),
+        F.transform(targets, loss_span).alias("loss_spans"),
     )
 
 
@@ -147,8 +177,7 @@ def format_conversations(
     conversation. Rows with the same turn number all count, ordered by role and the MD5 of their text.
     Other columns are ignored.
     """
-    segments = _segments(_measured_turns(conversations, count_tokens), budget)
-    return _rendered(segments.select("conv_id", "turns", "system", F.inline(_spans(budget))), budget)
+    return _rendered(_segments(conversations, budget, count_tokens).select("*", F.inline(_spans(budget))), budget)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
