@@ -29,6 +29,9 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 500
 # The prior odds that a text is in none of the learned languages, but draws all pieces equally often.
 _LOG_ODDS_OF_UNKNOWN = np.log(1e-3)
+# The chance that a word comes from just any language, which keeps a short quotation from outvoting the
+# rest. A longer run of letters, as in scripts without spaces, counts as several words.
+_BORROWED_WORDS, _BYTES_PER_WORD = 0.01, 8
 _LATTICE_CELLS = 1 << 18
 _PREDICTION = "lang_pred string, score double"
 
@@ -64,7 +67,11 @@ class LanguageModel:
         likelihoods = np.empty((len(words), models.shape[1]))
         for some, lattice in self._lattices(words, models.shape[1]):
             likelihoods[some] = lattice.log_likelihoods(models[lattice.pieces])
-        return pa.FixedSizeListArray.from_arrays(likelihoods.ravel(), models.shape[1])
+        spanned = np.maximum(pc.binary_length(words).to_numpy()[:, None] / _BYTES_PER_WORD, 1)
+        in_any = np.logaddexp.reduce(likelihoods, axis=1, keepdims=True) - np.log(models.shape[1])
+        own = likelihoods + np.log1p(-(_BORROWED_WORDS**spanned))
+        mixed = np.logaddexp(own, in_any + spanned * np.log(_BORROWED_WORDS))
+        return pa.FixedSizeListArray.from_arrays(mixed.ravel(), models.shape[1])
 
     def predict(self, texts: pa.Array) -> Columns:
         """Each text's most probable language, and its posterior probability."""

@@ -69,6 +69,11 @@ def test_unseen_texts_are_recognised(spark, model):
     assert np.exp(model.log_probabilities).sum(axis=0) == pytest.approx(1)
 
 
+def test_a_quotation_in_another_script_does_not_outvote_the_text(spark, model):
+    text = f"{speech(random.Random(4), 'one', 30)} {'港жадо ' * 8}"
+    assert rows_of(identify_languages(documents(spark, [text]), model), "lang_pred") == [("one",)]
+
+
 def test_odd_texts_get_defined_answers(spark, model):
     rng = random.Random(3)
     mostly_two = f"{speech(rng, 'one', 20_000)} {speech(rng, 'two', 300_000)}"
@@ -88,5 +93,7 @@ def test_only_wanted_languages_stay_with_their_own_columns(spark, model):
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     docs = documents(spark, ["same"])
     tied = identify_languages(docs, fit(spark, [("b", "same"), ("a", "same")]))
-    assert rows_of(tied, "lang_pred", "score") == [("a", pytest.approx(0.5))]
+    # An unknown language has prior odds of 1 in 1,000, and could only have borrowed the word.
+    odds_of_unknown = 0.001 * (0.01 * 2 / 3) / (0.99 + 0.01 * 2 / 3)
+    assert rows_of(tied, "lang_pred", "score") == [("a", pytest.approx(0.5 / (1 + odds_of_unknown)))]
     assert rows_of(identify_languages(docs, fit(spark, [])), "lang_pred", "score") == [("und", 0.0)]
