@@ -14,7 +14,7 @@ from cabcompass.llm.language_id import fit_language_model, keep_languages
 from cabcompass.llm.packing import pack_documents
 from cabcompass.llm.substrings import remove_repeated_passages
 from cabcompass.llm.vocabularies import END_OF_DOCUMENT, PIECE_VOCABULARY, WORD_TOKENIZER, tokenizer_file
-from cabcompass.scratch import stage
+from cabcompass.scratch import Workspace
 from cabcompass.sources.tables import read_table
 
 
@@ -59,7 +59,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a data folder. Each result is written as Parquet and read again."""
-    docs = read_texts(spark, sf_dir)
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
-    return docs
+    *filters, last = (function for _, function in STAGES)
+    with Workspace(spark, "corpus") as workspace:
+        docs = read_texts(spark, sf_dir)
+        for function in filters:
+            docs = workspace.stage(function(spark, docs, sf_dir))
+        return workspace.keep(last(spark, docs, sf_dir))
