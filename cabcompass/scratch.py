@@ -17,15 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="cabcompass-")
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(TemporaryFolder(Folder(spark, folder), "checkpoints").uri)
-    return folder
+        if not (named or context.master.startswith("local")):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        parent = Folder(spark, named or tempfile.mkdtemp(prefix="cabcompass-"))
+        context.setCheckpointDir(TemporaryFolder(parent, "checkpoints").uri)
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
