@@ -1,6 +1,11 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept. All but the last return their columns.
+Each stage takes the documents that the one before it kept. All but the last return their columns,
+further ones included, whatever those are called. An empty table stays empty, and texts are read whole.
+
+The first stage drops texts that are null or have no letter, and every text if no row has a `lang` to
+learn from. The later filters let such texts pass, and packing gives them just their end token. From the
+second stage on, a row needs a `doc_id`, and rows that share one count once. Null sources share a queue.
 """
 
 from pyspark.sql import DataFrame, SparkSession
