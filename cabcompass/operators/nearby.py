@@ -15,7 +15,6 @@ from cabcompass.functions.geo import EARTH_RADIUS_KM
 from cabcompass.functions.times import slot_number
 from cabcompass.operators.globe_grid import CELL, GlobeGrid
 from cabcompass.operators.joins import broadcast_if_small, salted_join, spread
-from cabcompass.operators.ordering import with_position
 from cabcompass.schemas import PICKUP, START
 from cabcompass.scratch import stage
 
@@ -39,7 +38,8 @@ def _tallies() -> list[Column]:
 def _spots(trips: DataFrame, km: float, span: timedelta) -> DataFrame:
     """The trips, money and taxis of each position, start time and `taxi_word`, under their clump."""
     trips = stage(trips.select(START, *PICKUP, "taxi_id", F.col("trip_total").alias("paid")), "pickups")
-    taxis = with_position(trips.select("taxi_id").distinct(), ["taxi_id"], "taxi_no")
+    # The numbers run without gaps within a task, which packs the words well enough. They are stored before use.
+    taxis = trips.select("taxi_id").distinct().withColumn("taxi_no", F.monotonically_increasing_id())
     pickups = GlobeGrid(km).with_own_cell(trips.join(broadcast_if_small(taxis), "taxi_id", "left"), *PICKUP)
 
     position, clump_width = _unit_vector("", *PICKUP), km / EARTH_RADIUS_KM / _CLUMPS_PER_RANGE
