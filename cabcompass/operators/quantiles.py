@@ -22,40 +22,11 @@ def value_distribution(df: DataFrame, keys: Sequence[str], value: Column, freque
     return stage(ranges, "distribution")
 
 
-def _range_summaries(distribution: DataFrame) -> DataFrame:
-    """Each range's `size` and the values `before` it, with the statistics of its whole group."""
-    value, frequency, whole_group = F.col("value"), F.col("frequency"), Window.partitionBy("group")
-    # Plain sums of squares would cancel out. Covariances give the weighted sums around the range's own centre.
-    offsets, products = (F.count("*") * F.covar_pop(factor, value) for factor in (frequency, frequency * value))
-    ranges = distribution.groupBy("group", "range").agg(
-        F.sum(frequency).alias("size"),
-        F.sum(value * frequency).alias("total"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("centre"),
-        offsets.alias("offsets"),
-        (products - F.avg(value) * offsets).alias("squares"),
-    )
-    count = F.sum("size").over(whole_group)
-    statistics = {
-        "before": F.sum("size").over(whole_group.orderBy("range")) - F.col("size"),
-        "value_count": count,
-        "mean_value": F.sum("total").over(whole_group) / count,
-        "min_value": F.min("min_value").over(whole_group),
-        "max_value": F.max("max_value").over(whole_group),
-    }
-    shift = F.col("centre") - F.col("mean_value")
-    squares = F.sum(F.col("squares") + shift * (2 * F.col("offsets") + shift * F.col("size"))).over(whole_group)
-    std_dev = F.sqrt(F.try_divide(F.abs(squares), F.col("value_count") - 1)).alias("std_dev")
-    return ranges.withColumns(statistics).select("group", "range", "size", *statistics, std_dev)
-
-
-def exact_quantiles(distribution: DataFrame, quantiles: Mapping[str, float], spread: bool = False) -> DataFrame:
+def exact_quantiles(distribution: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Per group of a `value_distribution`: `value_count`, `mean_value` and the named quantiles, interpolated linearly.
 
     Spark's `percentile` gathers all of a group's distinct values in one task. Here the counts per
-    range show which ranges hold the wanted positions, and only those are sorted. With `spread`, the
-    same two passes also give `std_dev`, `min_value` and `max_value`.
+    range show which ranges hold the wanted positions, and only those are sorted.
     """
     value, frequency = F.col("value"), F.col("frequency")
 
@@ -65,9 +36,19 @@ def exact_quantiles(distribution: DataFrame, quantiles: Mapping[str, float], spr
     def holds(wanted: Column, before: Column, size: Column) -> Column:
         return (before <= wanted) & (wanted < before + size)
 
+    whole_group = Window.partitionBy("group")
+    ranges = (
+        distribution.groupBy("group", "range")
+        .agg(F.sum(frequency).alias("size"), F.sum(value * frequency).alias("total"))
+        .withColumns(
+            {
+                "before": F.sum("size").over(whole_group.orderBy("range")) - F.col("size"),
+                "value_count": F.sum("size").over(whole_group),
+                "total": F.sum("total").over(whole_group),
+            }
+        )
+    )
     wanted = F.array([cut(position(share)) for share in quantiles.values() for cut in (F.floor, F.ceil)])
-    statistics = ["value_count", "mean_value", *(["std_dev", "min_value", "max_value"] if spread else [])]
-    ranges = _range_summaries(distribution).select("group", "range", "size", "before", *statistics)
     ranges = ranges.where(F.exists(wanted, lambda at: holds(at, F.col("before"), F.col("size"))))
 
     in_range = Window.partitionBy("group", "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -81,5 +62,11 @@ def exact_quantiles(distribution: DataFrame, quantiles: Mapping[str, float], spr
         )
         return F.when(low == high, low).otherwise(low + (high - low) * (position(share) % 1))
 
-    found = [quantile(share).alias(name) for name, share in quantiles.items()]
-    return placed.groupBy("group", *statistics).agg(*found).select("group.*", *statistics, *quantiles)
+    return (
+        placed.groupBy("group", "value_count")
+        .agg(
+            (F.max("total") / F.col("value_count")).alias("mean_value"),
+            *(quantile(share).alias(name) for name, share in quantiles.items()),
+        )
+        .select("group.*", "value_count", "mean_value", *quantiles)
+    )

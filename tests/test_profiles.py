@@ -34,7 +34,7 @@ def test_profiles_leave_missing_values_out(spark):
 def test_the_spread_of_large_close_values_keeps_its_digits(spark, as_if_large):
     values = (1e9 + np.random.default_rng(0).integers(40, size=500) / 8).tolist()
     [described] = profile.describe(frame(spark, "code double", [(value,) for value in values])).collect()
-    assert described.std_dev == pytest.approx(np.std(values, ddof=1), rel=1e-6)
+    assert described.std_dev == pytest.approx(np.std(values, ddof=1), rel=1e-11)
 
 
 def test_distinct_numbers_are_compared_by_value(spark):
