@@ -39,6 +39,7 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
     """Give each turn its `segment`. A later one also gets `borrowed` copies of the system turn and of its history.
 
     Only the conversations with more than one segment are numbered, in sorted ranges that tasks share.
+    In all others, the new columns are null.
     """
     last_segment = F.floor((F.count("*") - 1) / budget.most_turns).alias("last_segment")
     long = turns.groupBy(F.col("conv_id").alias("long_id")).agg(last_segment).where(F.col("last_segment") > 0)
@@ -52,8 +53,7 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
     shared = shared.withColumn("segment", F.explode(segments)).select(
         *turns.columns, "segment", (own < F.col("segment")).alias("borrowed"), is_system.alias("is_system")
     )
-    short = turns.join(long, is_long, "left_anti").withColumn("segment", F.lit(0))
-    return shared.unionByName(short, allowMissingColumns=True)
+    return shared.unionByName(turns.join(long, is_long, "left_anti"), allowMissingColumns=True)
 
 
 def _prefix_sums(amounts: Column) -> Column:
@@ -78,7 +78,6 @@ def _segments(conversations: DataFrame, budget: Budget, count_tokens: Callable[[
         (count_tokens(F.col("text")) + TOKENS_AROUND_A_TEXT).alias("tokens"),
     )
     turns = F.col("turns")
-    opens_with_system = (F.col("segment") == 0) & (turns[0]["role"] == SYSTEM)
     return (
         _in_segments(conversations.select("conv_id", order, role, text), budget)
         .groupBy("conv_id", "segment")
@@ -89,7 +88,7 @@ def _segments(conversations: DataFrame, budget: Budget, count_tokens: Callable[[
         )
         .withColumns(
             {
-                "has_system": F.coalesce("has_system", opens_with_system),
+                "has_system": F.coalesce("has_system", turns[0]["role"] == SYSTEM),
                 "tokens_before": _prefix_sums(turns["tokens"]),
                 "characters_before": _prefix_sums(F.transform(turns, lambda turn: F.length(_formatted(turn)))),
             }
@@ -153,12 +152,13 @@ def _rendered(spans: DataFrame, budget: Budget) -> DataFrame:
     targets = F.filter(F.sequence(first, last), lambda place: turns[place]["role"] == ASSISTANT)
     return spans.select(
         "conv_id",
-        (F.col("segment") * budget.most_turns + first - F.col("borrowed")).alias("first_turn"),
+        (F.coalesce("segment", F.lit(0)) * budget.most_turns + first - F.col("borrowed")).alias("first_turn"),
         (first - start + _repeats_system(start).cast("int")).alias("n_repeated"),
         _tokens(start, last).alias("n_tokens"),
         (_tokens(start, last) > budget.tokens).alias("over_budget"),
         F.concat_ws("", system, F.transform(shown, _formatted)).alias("text"),
         F.transform(targets, loss_span).alias("loss_spans"),
+        "segment",
     )
 
 
@@ -172,6 +172,9 @@ def format_conversations(
     and as much recent history as the budget allows. `loss_spans` (`start` from 0 and `length`, in
     code points) mark the assistant's texts, but never a repeated one, so each is a target exactly once.
 
+    A last column, `segment`, numbers the stretches of `most_turns` turns of a longer conversation, and
+    is null in any other. Grouping the windows by `conv_id` and `segment` takes no further shuffle.
+
     No turn is cut or dropped: one that is too long gets a window of its own that is `over_budget`.
     A null role or text is empty, null turn numbers come last, and rows without a `conv_id` are one
     conversation. Rows with the same turn number all count, ordered by role and the MD5 of their text.

@@ -78,5 +78,13 @@ def test_odd_rows_are_all_formatted(spark):
     ]
 
 
+def test_windows_are_grouped_by_segment_without_another_shuffle(spark):
+    rows = [(chat, turn, "user", "hi") for chat, length in enumerate([4, 9]) for turn in range(length)]
+    windows = format_conversations(frame(spark, SCHEMA, rows), Budget(10, 0, 0, most_turns=4))
+    segments = windows.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("first_turn")))
+    assert physical_plan(segments).count("Exchange") == physical_plan(windows).count("Exchange")
+    assert rows_of(segments) == [(0, None, [0, 2]), (1, 0, [0, 2]), (1, 1, [4, 6]), (1, 2, [8])]
+
+
 def test_an_empty_table_gives_no_windows(spark):
     assert format_conversations(frame(spark, SCHEMA, [])).isEmpty()
