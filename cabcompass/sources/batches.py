@@ -22,15 +22,20 @@ _SHARE_WORTH_A_SNAPSHOT = 0.25
 
 
 class BatchLog:
-    """A table to which numbered batches are added, each exactly once."""
+    """A table to which batches are added under rising numbers, each exactly once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    Every `compact_after` batches are copied into one part with files of a good size, which `read`
+    then takes in their place. No row is copied twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, compact_after: int = 32):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.compact_after = compact_after
         self._folder = Folder(spark, path)
 
     def last_batch_no(self) -> int | None:
-        return max(self._latest(_SNAPSHOT) + self._latest(_BATCH), default=None)
+        return max(self._latest(_SNAPSHOT) + self._latest(_MERGED) + self._latest(_BATCH), default=None)
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, replacing a half-written attempt. A committed batch is left as it is.
@@ -38,6 +43,7 @@ class BatchLog:
         Columns of the table that `rows` lacks are null.
         """
         self._commit(_BATCH, batch_no, rows)
+        self._compact()
 
     def append(self, rows: DataFrame) -> None:
         """Store a batch under the next free number."""
@@ -49,7 +55,14 @@ class BatchLog:
         return self._scan(_BATCH, list(self._committed(_BATCH, after=batch_no))).drop(_BATCH_NO)
 
     def read(self) -> DataFrame:
-        return self.changes_after(-1)
+        merged = list(self._committed(_MERGED))
+        loose = self.changes_after(max(merged, default=-1))
+        return self._scan(_MERGED, merged).drop(_BATCH_NO).unionByName(loose) if merged else loose
+
+    def _compact(self) -> None:
+        loose = list(self._committed(_BATCH, after=max(self._latest(_MERGED), default=-1)))
+        if len(loose) >= self.compact_after:
+            self._commit(_MERGED, max(loose), self._scan(_BATCH, loose).hint("rebalance"))
 
     def _part(self, kind: str, number: int) -> Folder:
         return self._folder / f"{kind}-{number:010d}"
@@ -97,17 +110,15 @@ class KeyedTable(BatchLog):
         compact_after: int = 32,
         partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
         self.partition_by = list(partition_by)
 
     def initialize(self, rows: DataFrame, batch_no: int = 0) -> None:
         """Store the table's first contents. Batches follow with higher numbers."""
         self._commit(_SNAPSHOT, batch_no, rows, self.partition_by)
 
-    def write(self, batch_no: int, rows: DataFrame) -> None:
-        super().write(batch_no, rows)
+    def _compact(self) -> None:
         live = self._live_parts()
         if len(live[_BATCH]) < self.compact_after:
             return

@@ -1,4 +1,5 @@
 import json
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from cabcompass.plans.prepare import publish_by_month
 from cabcompass.scratch import Workspace, scratch_folder, shared_folder
 from cabcompass.session import temporary_settings
 from cabcompass.sources import csv, csv_lines, geojson
-from cabcompass.sources.batches import KeyedTable
+from cabcompass.sources.batches import BatchLog, KeyedTable
 from cabcompass.sources.parquet import sink_parquet
 from cabcompass.sources.tables import read_table, scan_time_range
 from tests.builders import NAN, at, box, frame, physical_plan, rows_of
@@ -187,6 +188,33 @@ def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path
     assert parts == {"snapshot-0000000000", "merged-0000000004", "batch-0000000005"}
 
 
+def test_a_log_is_read_from_few_parts_and_survives_a_stop_while_compacting(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", compact_after=2)
+    spark.range(99, 100).write.parquet(str(tmp_path / "merged-0000000001"))
+    (tmp_path / "merged-0000000001" / "_SUCCESS").unlink()
+    assert log.read().isEmpty()
+    for batch_no in (0, 1, 1, 2, 3, 4):
+        log.write(batch_no, spark.range(batch_no, batch_no + 2))
+    assert rows_of(log.read()) == sorted((row,) for batch_no in range(5) for row in (batch_no, batch_no + 1))
+    parts = {path.split("/")[-2] for path in log.read().inputFiles()}
+    assert parts == {"merged-0000000001", "merged-0000000003", "batch-0000000004"}
+
+
+@pytest.mark.parametrize(("kind", "keys"), [(BatchLog, ()), (KeyedTable, (["id"],))])
+def test_a_table_goes_on_after_its_merged_batches_have_expired(spark, tmp_path, kind, keys):
+    table = kind(spark, str(tmp_path / "all"), "id bigint", *keys, compact_after=2)
+    (table.initialize if keys else table.append)(spark.range(3, 20_000))
+    for row in range(2):
+        table.append(spark.range(row, row + 1))
+    last_merged = max(path.name for path in (tmp_path / "all").glob("merged-*"))
+    expired = [f"batch-{number:010d}" for number in range(int(last_merged[-1]) + 1)]
+    shutil.copytree(tmp_path / "all", tmp_path / "retained", ignore=shutil.ignore_patterns(*expired))
+
+    retained = kind(spark, str(tmp_path / "retained"), "id bigint", *keys)
+    retained.append(spark.range(2, 3))
+    assert rows_of(retained.read()) == [(row,) for row in range(20_000)]
+
+
 def test_a_workspace_removes_its_steps_but_not_its_result(spark):
     with Workspace(spark, "test") as workspace:
         step = workspace.stage(spark.range(5))
