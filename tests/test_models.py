@@ -269,3 +269,58 @@ def test_the_named_fault_scores_cover_all_trips_and_catch_wrong_sums(spark, data
     wrong_sum = F.abs(F.col("trip_total") - F.col("fare") - F.col("tips") - F.col("extras")) > 1
     shares = dict(scored.groupBy(wrong_sum).agg(F.avg(F.col("is_unusual").cast("int"))).collect())
     assert shares[True] == 1 and shares[False] < 0.1
+
+
+def test_the_named_forecast_counts_every_zone_and_day_and_beats_the_daily_mean(spark, data_dir):
+    expected = shared.statement(
+        shared.PICKUPS,
+        """SELECT name, day::DATE AS forecast_date,
+            count(*) FILTER (began::DATE = day) AS actual_trips,
+            count(*) FILTER (began < '2023-10-01')
+                / (DATE '2023-10-01' - min(min(began::DATE)) OVER ()) AS daily_mean
+        FROM pickups, generate_series(DATE '2023-10-01', DATE '2023-10-31', INTERVAL 1 DAY) AS days(day)
+        GROUP BY name, day HAVING min(began) < '2023-10-01'""",
+    )
+    with connect(data_dir) as connection:
+        wanted = sorted(connection.sql(expected).fetchall())
+    found = rows_of(learning.forecast_zone_pickups(spark, data_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in wanted]
+    model_error, baseline_error = (np.mean([(row[2] - row[3]) ** 2 for row in rows]) for rows in (found, wanted))
+    assert model_error <= 0.9 * baseline_error
+
+
+def test_the_named_waiting_points_count_each_trip_once(spark, data_dir):
+    positions = shared.statement(shared.ARCHIVED_TRIPS, "SELECT pickup_longitude, pickup_latitude FROM archived_trips")
+    with connect(data_dir) as connection:
+        points = np.array(connection.sql(positions).fetchall())
+        [(trips,)] = connection.sql("SELECT count(DISTINCT unique_key) FROM zoned_trips").fetchall()
+    found = np.array(rows_of(learning.cluster_waiting_points(spark, data_dir)))
+    total = ((points[:, None] - found[:, 1:3]) ** 2).sum(axis=2).min(axis=1).sum()
+    assert len(found) == 20 and found[:, 3].sum() == trips and found[:, 4].sum() == pytest.approx(total)
+    assert total <= 0.1 * points.var(axis=0).sum() * trips
+
+
+def test_the_named_weights_are_the_best_for_the_hours_of_the_year(spark, data_dir):
+    readings = "SELECT name, began, trip_total, trip_seconds FROM pickups"
+    zones = defaultdict(lambda: defaultdict(lambda: np.zeros(2)))
+    with connect(data_dir) as connection:
+        for name, start, *amounts in connection.sql(shared.statement(shared.PICKUPS, readings)).fetchall():
+            zones[name][start.replace(minute=0, second=0, microsecond=0)] += amounts
+
+    def rates(hours, now):
+        earlier = [then for then in hours if then.year < now.year and then.month == now.month]
+        recent = [then for then in hours if then.hour == now.hour and 1 <= (now - then).days <= 70]
+        same_weekday = [then for then in earlier if then.weekday() == now.weekday()]
+        cohorts = [[now], recent, same_weekday, [then for then in earlier if then.day == now.day]]
+        sums = (sum((hours[then] for then in cohort), np.zeros(2)) for cohort in cohorts)
+        return [60 * paid / seconds if seconds else 0.0 for paid, seconds in sums]
+
+    known = [rates(hours, now) for hours in zones.values() for now in hours if now.year == 2023 and hours[now][1]]
+    targets, predictors = np.array(known)[:, 0], np.array(known)[:, 1:]
+
+    def error(candidate):
+        return np.mean((predictors @ candidate - targets) ** 2)
+
+    [(count, *weights, fitted, default)] = evaluation.fit_cohort_weights(spark, data_dir).collect()
+    assert count == len(known) and (fitted, default) == pytest.approx((error(weights), error([0.2, 0.4, 0.4])))
+    assert fitted <= min(error(np.array([a, b, 50 - a - b]) / 50) for a in range(51) for b in range(51 - a)) + 1e-9
