@@ -2,6 +2,10 @@
 
 MinHash bands propose candidates, Bayesian pruning drops the implausible ones from their signatures
 alone, and the rest are verified on their whole shingle sets.
+
+A large family of near copies is first compared with one text, its centre. The Jaccard distance obeys
+the triangle inequality, so all texts within half the allowed distance of the centre are linked with
+each other. The pairs within such a *core* need no comparison of their own.
 """
 
 from dataclasses import dataclass
@@ -16,9 +20,10 @@ from cabcompass.llm.arrays import owners_of
 from cabcompass.llm.bayesian_pruning import BayesianPruner, one_byte_each
 from cabcompass.llm.corpus import Columns, map_chunks, one_row_per_id
 from cabcompass.llm.minhash import Banding, signatures
-from cabcompass.llm.tiles import pairs_of_tile, seat_in_tiles, shared_buckets
+from cabcompass.llm.tiles import homes_of, pairs_of_tile, seat_in_tiles, shared_buckets
 from cabcompass.llm.words import Shingles, Words
 from cabcompass.operators.graph import connected_components
+from cabcompass.operators.joins import broadcast_if_small
 from cabcompass.scratch import Workspace
 
 SIGNATURE_SIZE = 256
@@ -114,8 +119,41 @@ def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
     return plausible.groupBy("tile").applyInArrow(verify, "source bigint, target bigint, links bigint")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """`class_id` and `n_links` of the documents that have a link."""
+def _cores(homes: DataFrame, texts: DataFrame, similarity: Similarity, closeness: float, block_size: int) -> DataFrame:
+    """In each `home` that overfills a block, the `doc_id`s whose exact similarity to its text exceeds `closeness`."""
+
+    def close_to_centre(chunk: pa.RecordBatch) -> Columns:
+        centres = chunk["centre"].dictionary_encode()
+        own, central = similarity.shingles(chunk["text"]), similarity.shingles(centres.dictionary)
+        sets = [np.unique(central.of(centre)) for centre in range(len(centres.dictionary))]
+
+        def is_close(text: int, centre: int) -> bool:
+            distinct = np.unique(own.of(text))
+            both = len(np.intersect1d(distinct, sets[centre], assume_unique=True))
+            return both / (len(distinct) + len(sets[centre]) - both) > closeness
+
+        close = pa.array([is_close(*pair) for pair in enumerate(centres.indices.to_pylist())], pa.bool_())
+        return chunk["doc_id"].filter(close), chunk["home"].filter(close)
+
+    crowded = broadcast_if_small(homes.groupBy("home").count().where(F.col("count") > block_size).select("home"))
+    centres = texts.select(F.col("doc_id").alias("home"), F.make_valid_utf8("text").alias("centre"))
+    residents = texts.join(broadcast_if_small(homes.join(crowded, "home").select("doc_id", "home")), "doc_id")
+    compared = residents.join(broadcast_if_small(centres.join(crowded, "home")), "home")
+    return map_chunks(compared, close_to_centre, "doc_id bigint, home bigint")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Rows like those of `_verified_links` for the members of cores, given with their `copies`."""
+    sizes = broadcast_if_small(cores.groupBy("home").agg(F.sum("copies").alias("size")))
+    return cores.join(sizes, "home").selectExpr("doc_id AS source", "home AS target", "size - copies AS links")
+
+
+def _classes(docs: DataFrame, similarity: Similarity, block_size: int, count_links: bool) -> DataFrame:
+    """`class_id` and, with `count_links`, `n_links` of the documents that have a link.
+
+    For the classes alone, a core can take every text that is linked with its centre.
+    """
+    closeness = (1 + similarity.threshold) / 2 if count_links else similarity.threshold
     docs = docs.select("doc_id", "text")
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         sketches = workspace.stage(_sketches(docs, similarity))
@@ -126,9 +164,13 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         originals = sketches.join(copies.where(F.col("doc_id") == F.col("original")), "doc_id")
 
         memberships = originals.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
-        seats = seat_in_tiles(workspace.stage(shared_buckets(memberships)), block_size, workspace)
+        members = workspace.stage(shared_buckets(memberships))
+        homes = workspace.stage(homes_of(members))
+        cores = workspace.stage(_cores(homes, docs, similarity, closeness, block_size).join(copies, "doc_id"))
+        homes = homes.join(cores.select("doc_id", F.lit(True).alias("in_core")), "doc_id", "left").fillna(False)
+        seats = seat_in_tiles(members, homes, block_size, workspace)
         seats = seats.join(originals.select("doc_id", "copies", "signature"), "doc_id")
-        links = workspace.stage(_verified_links(seats, docs, similarity))
+        links = workspace.stage(_verified_links(seats, docs, similarity).unionByName(_links_within(cores)))
 
         totals = links.groupBy(F.col("source").alias("original")).agg(F.sum("links").alias("links"))
         components = connected_components(links.select("source", "target").distinct())
@@ -138,7 +180,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
             F.coalesce("component", "original").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        return workspace.keep(classes.where(F.col("n_links") > 0))
+        classes = classes.where(F.col("n_links") > 0)
+        return workspace.keep(classes if count_links else classes.drop("n_links"))
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128) -> DataFrame:
@@ -151,15 +194,15 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_s
     repeated ids are treated as in `one_row_per_id`; other columns are ignored.
 
     Copies are reduced to one before any comparison. Different texts are compared in tiles of about
-    `block_size` by `block_size`, so a large family of near copies is spread over all tasks.
+    `block_size` by `block_size`, so what a core leaves of a large family is spread over all tasks.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    linked = docs.select("doc_id").join(_classes(docs, similarity, block_size), "doc_id", "left")
+    linked = docs.select("doc_id").join(_classes(docs, similarity, block_size, count_links=True), "doc_id", "left")
     return linked.withColumn("class_id", F.coalesce("class_id", "doc_id")).fillna({"n_links": 0})
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128) -> DataFrame:
     """The document with the lowest id of each class of `jaccard_join`, with all its columns."""
     docs = one_row_per_id(docs)
-    surplus = _classes(docs, similarity, block_size).where(F.col("doc_id") != F.col("class_id"))
+    surplus = _classes(docs, similarity, block_size, count_links=False).where(F.col("doc_id") != F.col("class_id"))
     return docs.join(surplus.select("doc_id"), "doc_id", "left_anti")

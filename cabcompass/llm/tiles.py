@@ -2,6 +2,7 @@
 
 Documents are dealt into *blocks*. A *tile* is two blocks that meet in some bucket, or one block with
 itself. Every pair that shares a bucket then lies in exactly one tile, however many buckets it shares.
+Only the pairs within a *core*, whose outcome is known already, lie in none.
 """
 
 import numpy as np
@@ -25,23 +26,36 @@ def shared_buckets(memberships: DataFrame) -> DataFrame:
     return memberships.join(distinct.select("bucket", "leader"), "bucket")
 
 
-def _blocks(members: DataFrame, block_size: int, workspace: Workspace) -> DataFrame:
-    """Each document's `block`. Those with the same lowest neighbour share blocks, so a bucket spans few."""
-    homes = members.groupBy("doc_id").agg(F.min("leader").alias("home"), F.max("n_words").alias("n_words"))
+def homes_of(members: DataFrame) -> DataFrame:
+    """For each `doc_id` in the result of `shared_buckets`: its `n_words`, and its lowest neighbour as `home`."""
+    return members.groupBy("doc_id").agg(F.min("leader").alias("home"), F.max("n_words").alias("n_words"))
+
+
+def _blocks(homes: DataFrame, block_size: int, workspace: Workspace) -> DataFrame:
+    """Each document's `block`. Those with the same home share blocks, so a bucket spans few."""
+    grouped = homes.withColumn("group", F.struct("home", "in_core"))
     needed = F.ceil(F.greatest(F.count("*") / block_size, F.sum("n_words") / _WORDS_PER_BLOCK))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
-    sized = homes.join(workspace.stage(homes.groupBy("home").agg(needed.alias("parts"))), "home")
-    return sized.select("doc_id", F.struct("home", part).alias("block"))
+    sized = grouped.join(workspace.stage(grouped.groupBy("group").agg(needed.alias("parts"))), "group")
+    return sized.select("doc_id", F.struct("group", part).alias("block"))
+
+
+def _meetings(present: DataFrame) -> DataFrame:
+    """Each `block` and `other` that share a bucket. A core goes by way of groups, so that it never meets itself."""
+    others = present.select("bucket", F.col("block.group").alias("group"), F.col("block").alias("other"))
+    groups, in_core = others.select("bucket", "group").distinct(), F.col("block.group.in_core")
+    foreign = present.where(in_core).join(groups, "bucket").where(F.col("group") != F.col("block.group"))
+    met = present.where(~in_core).join(others, "bucket").unionByName(foreign.join(others, ["bucket", "group"]))
+    return met.select("block", "other").distinct()
 
 
-def seat_in_tiles(members: DataFrame, block_size: int, workspace: Workspace) -> DataFrame:
+def seat_in_tiles(members: DataFrame, homes: DataFrame, block_size: int, workspace: Workspace) -> DataFrame:
     """One row for each `doc_id` and `tile` that it belongs to; `side` is -1 or 1, or 0 in a tile of one block.
 
-    `members` is the result of `shared_buckets`, with each document's `n_words`.
+    `members` is the result of `shared_buckets`, and `homes` that of `homes_of` with a column `in_core`.
     """
-    blocks = workspace.stage(_blocks(members, block_size, workspace))
-    present = members.join(blocks, "doc_id").select("bucket", "block").distinct()
-    meetings = present.join(present.withColumnRenamed("block", "other"), "bucket").select("block", "other").distinct()
+    blocks = workspace.stage(_blocks(homes, block_size, workspace))
+    meetings = _meetings(workspace.stage(members.join(blocks, "doc_id").select("bucket", "block").distinct()))
     block, other = F.col("block"), F.col("other")
     tile = F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
     side = F.when(block < other, -1).when(block > other, 1).otherwise(0)

@@ -4,10 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabcompass.llm.bayesian_pruning import BayesianPruner, posterior
 from cabcompass.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
-from cabcompass.llm.tiles import seat_in_tiles, shared_buckets
+from cabcompass.llm.tiles import homes_of, seat_in_tiles, shared_buckets
 from cabcompass.scratch import Workspace
 from tests.builders import frame, rows_of
 from tests.llm.corpora import DOC_SCHEMA, documents, edited, prose, runs, with_clashing_columns, words_of
@@ -40,6 +41,15 @@ def test_classes_and_links_match_brute_force(spark, as_if_large):
     assert rows_of(jaccard_join(documents(spark, texts), block_size=16)) == by_brute_force(texts)
 
 
+def test_one_of_each_class_stays_in_and_around_large_families(spark):
+    rng = random.Random(4)
+    bases = [prose(rng, 150), prose(rng, 90)]
+    texts = [edited(rng, base, rng.randrange(7)) for base in bases for _ in range(80)]
+    rng.shuffle(texts)
+    kept = drop_near_duplicates(documents(spark, texts), block_size=8)
+    assert rows_of(kept, "doc_id") == [(doc,) for doc, lowest, _ in by_brute_force(texts) if doc == lowest]
+
+
 def test_threshold_and_shingle_size_are_options(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcd", k=12)) for _ in range(60)]
@@ -61,16 +71,19 @@ def test_a_table_without_words_has_no_links(spark, texts):
     assert rows_of(jaccard_join(documents(spark, texts))) == by_brute_force(texts)
 
 
-def test_a_hot_bucket_is_cut_into_tiles_that_hold_each_pair_once(spark):
+@pytest.mark.parametrize("core", [0, 190])
+def test_a_hot_bucket_is_cut_into_tiles_that_hold_each_pair_outside_its_core_once(spark, core):
     rows = [(bucket, doc, 10) for bucket in range(5) for doc in range(bucket, 200)]
     with Workspace(spark, "test") as workspace:
         members = shared_buckets(frame(spark, "bucket bigint, doc_id bigint, n_words bigint", rows))
-        seats = seat_in_tiles(members, 20, workspace).collect()
+        homes = homes_of(members).withColumn("in_core", F.col("doc_id") < core)
+        seats = seat_in_tiles(members, homes, 20, workspace).collect()
     tiles = {tile: [seat for seat in seats if seat.tile == tile] for tile in {seat.tile for seat in seats}}
     met = Counter(
         frozenset((a.doc_id, b.doc_id)) for own in tiles.values() for a, b in combinations(own, 2) if a.side == -b.side
     )
-    assert len(met) == met.total() == 200 * 199 // 2 and max(map(len, tiles.values())) <= 80
+    assert met == Counter(frozenset(pair) for pair in combinations(range(200), 2) if max(pair) >= core)
+    assert max(map(len, tiles.values())) <= 80
 
 
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
