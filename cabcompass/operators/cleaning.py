@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.functions.missing import all_present, is_present
+from cabcompass.functions.missing import all_present, is_present, named
 from cabcompass.operators.dedup import dedup_keep_first, duplicate_keys
-from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.operators.joins import lookup_join
 from cabcompass.operators.spatial import ZoneIndex
 from cabcompass.schemas import AREA_COLUMNS, END, PICKUP, START
 
@@ -54,11 +54,11 @@ def rejected_records(records: DataFrame, zones: DataFrame, order_by: str = "inge
         F.when(~is_complete(records), "incomplete"),
         F.when(F.col("first_seq") < F.col(order_by), "duplicate"),
     )
-    firsts = broadcast_if_small(repeated.drop("copies"))
-    judged = records.join(firsts, "unique_key", "left").withColumn("reason", reason)
+    judged = lookup_join(records, repeated.drop("copies"), ["unique_key"], order_by, "left")
+    judged = judged.withColumn("reason", reason)
     rejected = ZoneIndex(zones.select("geometry")).join(judged, *PICKUP, "left_anti", only=F.col("reason").isNull())
     return rejected.select(
-        *(records[name] for name in records.columns),
+        *map(named, records.columns),
         F.coalesce("reason", F.lit("no_zone")).alias("reason"),
         F.when(F.col("reason") == "duplicate", F.col("first_seq")).alias("first_seq"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcompass.errors import ReconciliationError
 from cabcompass.functions.missing import named
-from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.operators.joins import lookup_join
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -39,11 +39,9 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 def compare_copies(df: DataFrame, key: str, sequence: str) -> DataFrame:
     """For each repeated key: its copies, its distinct versions, and the columns in which they differ."""
     compared = sorted(name for name in df.columns if name not in (key, sequence))
-    repeated = broadcast_if_small(duplicate_keys(df, [key]).select(key))
-    versions = (
-        df.groupBy(key, *map(named, compared))
-        .agg(F.count("*").alias("copies"), F.min(sequence).alias("first_seq"), F.max(sequence).alias("last_seq"))
-        .join(repeated, key, "left_semi")
+    repeated = lookup_join(df, duplicate_keys(df, [key]).select(key), [key], sequence, "left_semi")
+    versions = repeated.groupBy(key, *map(named, compared)).agg(
+        F.count("*").alias("copies"), F.min(sequence).alias("first_seq"), F.max(sequence).alias("last_seq")
     )
     differing = [F.when(F.min(named(name)) != F.max(named(name)), name) for name in compared]
     return versions.groupBy(key).agg(

@@ -1,5 +1,6 @@
 """Choosing how the two sides of a join are distributed."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -15,6 +16,7 @@ from cabcompass.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.cabcompass.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _SLOT_BYTES = 8
+_SHARES_PER_TASK = 8
 
 
 def _size_in_bytes(value: Column, data_type: DataType) -> Column:
@@ -30,6 +32,13 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column:
     return slot + F.coalesce(content, F.lit(0))
 
 
+def _saved_and_is_small(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    row_size = reduce(operator.add, (_size_in_bytes(named(field.name), field.dataType) for field in lookup.schema))
+    saved, measured = checkpoint_and_measure(lookup, size=F.sum(row_size + _SLOT_BYTES))
+    return saved, (measured["size"] or 0) <= limit
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a join side once, measure it, and mark it for broadcast only if it is within the limit.
 
@@ -37,10 +46,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     finds out only after it has shuffled the large side. A lookup over the limit is marked for a
     sort-merge join, in which adaptive execution splits the partitions of hot keys.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_size = reduce(operator.add, (_size_in_bytes(named(field.name), field.dataType) for field in lookup.schema))
-    saved, measured = checkpoint_and_measure(lookup, size=F.sum(row_size + _SLOT_BYTES))
-    return saved.hint("broadcast" if (measured["size"] or 0) <= limit else "merge")
+    saved, is_small = _saved_and_is_small(lookup)
+    return saved.hint("broadcast" if is_small else "merge")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -52,6 +59,51 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
+def _in_shares(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, dealt_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_share`: left rows are dealt into the `_shares` of their key, and right rows go to all.
+
+    A left row with a null key has no partner, so it can go anywhere.
+    """
+    shares, ticket = F.coalesce("_shares", F.lit(1)), F.xxhash64(*map(named, dealt_by))
+    has_null_key = reduce(operator.or_, (named(key).isNull() for key in keys))
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(crowded, list(keys), "left").withColumn("_share", share).drop("_shares")
+
+    dealt = with_share(left, F.when(has_null_key, ticket).otherwise(F.pmod(ticket, shares)))
+    return dealt, with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
+class HotKeys:
+    """Joins that spread the rows of frequent keys over the tasks, without the help of adaptive execution.
+
+    `counts` has the `keys` and their number of `rows`, which add up to `total`. A key is hot if it has
+    over an eighth of a task's fair load, so fewer than eight keys per task are ever broadcast.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], rows: str, total: int):
+        per_share = max(1, math.ceil(total / (shuffle_partitions(counts.sparkSession) * _SHARES_PER_TASK)))
+        shares = F.ceil(F.col(rows) / per_share).alias("_shares")
+        self._keys, self._crowded = keys, F.broadcast(counts.where(F.col(rows) > per_share).select(*keys, shares))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, dealt_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys. The column `dealt_by` should differ among a key's rows."""
+        dealt, copied = _in_shares(rows, lookup, self._keys, self._crowded, [dealt_by])
+        return dealt.join(copied, [*self._keys, "_share"], how).drop("_share")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a lookup that is broadcast if it is within the limit; if not, hot keys are split."""
+    saved, is_small = _saved_and_is_small(lookup)
+    if is_small:
+        return rows.join(F.broadcast(saved), list(keys), how)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts, measured = checkpoint_and_measure(counts, total=F.sum("_rows"))
+    return HotKeys(counts, keys, "_rows", measured["total"] or 0).join(rows, saved, row_id, how)
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_share: int) -> DataFrame:
     """An inner many-to-many join in which a crowded key is shared among tasks.
 
@@ -63,11 +115,5 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_pe
     needed = F.least("_rows", F.ceil(F.col("_rows") / pairs_per_share * F.col("_partners"))).alias("_shares")
     sizes = left.groupBy(*keys).agg(F.count("*").alias("_rows")).join(partners, list(keys)).select(*keys, needed)
     crowded = broadcast_if_small(sizes.where(F.col("_shares") > 1))
-    shares = F.coalesce("_shares", F.lit(1))
-
-    def with_share(side: DataFrame, share: Column) -> DataFrame:
-        return side.join(crowded, list(keys), "left").withColumn("_share", share).drop("_shares")
-
-    dealt = with_share(left, F.pmod(F.xxhash64(*left.columns), shares))
-    copied = with_share(right, F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt, copied = _in_shares(left, right, keys, crowded, left.columns)
     return dealt.hint("merge").join(copied, [*keys, "_share"]).drop("_share")

@@ -1,5 +1,7 @@
 """With a third of all rows on one key and no broadcasts, no task of a join gets that third to itself."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,8 @@ def test_a_hot_key_is_split_among_the_rejected_records(spark, records):
     assert [(row.reason, row.first_seq) for row in rejected] == [("duplicate", 3)] * (HOT_ROWS - 1)
 
 
-def test_a_hot_key_is_split_when_its_copies_are_compared(records):
-    compared = compare_copies(complete_records(records), "unique_key", "ingest_seq")
-    assert run_with_split_partitions(compared) == [("hot", HOT_ROWS, HOT_ROWS, 3, ROWS, "trip_miles")]
+def test_a_hot_key_is_split_when_its_copies_are_compared_even_without_adaptive_skew_joins(spark, records):
+    with temporary_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        compared = compare_copies(complete_records(records), "unique_key", "ingest_seq")
+        assert compared.collect() == [("hot", HOT_ROWS, HOT_ROWS, 3, ROWS, "trip_miles")]
+    assert re.search(r"SortMergeJoin \[unique_key#\d+, _share#", physical_plan(compared))
