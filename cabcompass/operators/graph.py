@@ -6,7 +6,7 @@ Each checkpoints after every pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcompass.operators.joins import broadcast_if_small, spread
+from cabcompass.operators.joins import HotKeys, broadcast_if_small, spread
 from cabcompass.scratch import checkpoint, checkpoint_and_measure
 
 _EDGE = ["source", "target"]
@@ -75,9 +75,9 @@ def steady_state(edges: DataFrame, follow_probability: float, tolerance: float =
     return nodes.select("node", (arrived + measured["restart"]).alias("share"))
 
 
-def _link_to_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+def _link_to_lowest(edges: DataFrame, lowest: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each edge's target at the lowest node known to its source."""
-    return edges.join(lowest, "source").select(F.col("target").alias("source"), F.col("lowest").alias("target"))
+    return hubs.join(edges, lowest, dealt_by="target").selectExpr("target AS source", "lowest AS target")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -85,6 +85,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Edges are undirected. This is the alternating large-star, small-star method of Kiveris and
     others, "Connected Components in MapReduce and Beyond" (2014). Edges always point downwards.
+    The edges of a hub, such as the centre of a large star, are shared among tasks.
     """
     source, target = F.col("source"), F.col("target")
     links = edges.where(source != target).select(F.greatest(*_EDGE).alias("source"), F.least(*_EDGE).alias("target"))
@@ -97,10 +98,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.least(source, F.min(target)).alias("lowest"), F.count("*").alias("degree"))
         )
         unsettled = F.count_if((F.col("lowest") != source) & (F.col("degree") > 1))
-        neighbourhoods, measured = checkpoint_and_measure(neighbourhoods, unsettled=unsettled)
+        neighbourhoods, measured = checkpoint_and_measure(neighbourhoods, unsettled=unsettled, ends=F.sum("degree"))
         if not measured["unsettled"]:
             return links.select(source.alias("node"), target.alias("component"))
-        large_stars = _link_to_lowest(upwards, neighbourhoods)
+        hubs = HotKeys(neighbourhoods, ["source"], "degree", measured["ends"])
+        large_stars = _link_to_lowest(upwards, neighbourhoods, hubs)
         lowest = large_stars.groupBy("source").agg(F.min(target).alias("lowest"))
-        small_stars = _link_to_lowest(large_stars, lowest).unionByName(lowest.withColumnRenamed("lowest", "target"))
+        small_stars = _link_to_lowest(large_stars, lowest, hubs).unionByName(lowest.toDF(*_EDGE))
         links = checkpoint(small_stars.where(source != target).distinct())
