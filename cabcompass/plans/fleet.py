Search only fares near a request in recommendation_uptake

Symptom: recommendation_uptake shuffled 684 MB for 0.09 GB of input.
Evidence: all 837,450 clean fares went through four shuffles (263 MB) for the hour's takings and the next fare, though only 45,271 start near a request of their taxi.
Fix: drop the other fares first, with one sort-merge semi join on taxi and time slot. Nothing new is broadcast, and a busy taxi is spread over its slots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 801 s, shuffle 5.24 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.67 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2751 -> 1858 s, shuffle 28.32 -> 12.75 GB, spill 3.12 -> 3.31 GB, read 8.48 -> 4.07 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 910 -> 940 MB; with hot keys, at 1 GB of input CPU 980 -> 752 s, shuffle 4.72 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.65 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabcompass.functions.times import HOUR, minutes_between, slot_start
+from cabcompass.functions.times import HOUR, minutes_between, slot_number, slot_start
 from cabcompass.operators.cleaning import clean_trips
 from cabcompass.operators.history import ZoneAdviser
 from cabcompass.operators.spatial import ZoneIndex
@@ -65,13 +65,32 @@ def supply_and_demand(trips: DataFrame, zones: DataFrame, longest: timedelta = L
     )
 
 
+def _near_requests(fares: DataFrame, requests: DataFrame, patience: timedelta) -> DataFrame:
+    """The fares that may start within `patience` after a request of their taxi, each once.
+
+    Both sides meet in slots of time, and the requests are merged into one span per taxi and slot.
+    A busy taxi is thus shared among tasks, and its fares are never paired with single requests.
+    """
+    asked, start = F.col("as_of"), F.col(START)
+    slots = F.sequence(slot_number(asked, patience), slot_number(asked + patience, patience))
+    spans = (
+        requests.select("taxi_id", asked, F.explode(slots).alias("_slot"))
+        .groupBy(F.col("taxi_id").alias("_taxi"), "_slot")
+        .agg(F.min(asked).alias("_after"), F.max(asked + patience).alias("_through"))
+    )
+    in_slot = (F.col("taxi_id") == F.col("_taxi")) & (slot_number(start, patience) == F.col("_slot"))
+    in_span = (F.col("_after") < start) & (start <= F.col("_through"))
+    return fares.join(spans.hint("merge"), in_slot & in_span, "left_semi")
+
+
 def uptake(
     requests: DataFrame, adviser: ZoneAdviser, trips: DataFrame, zones: DataFrame, patience: timedelta = HOUR
 ) -> DataFrame:
     """Waits and takings within `patience` after a request, by whether the next pickup lay in the advised zone."""
     advised = adviser.best_zones(requests.select("request_id", "taxi_id", "origin", "as_of").distinct())
     advised = stage(advised.select("request_id", "taxi_id", "as_of", F.col("name").alias("advice")), "advice")
-    fares = stage(trips.select("taxi_id", START, "ingest_seq", "trip_total", *PICKUP), "fares")
+    fares = trips.select("taxi_id", START, "ingest_seq", "trip_total", *PICKUP)
+    fares = stage(_near_requests(fares, advised, patience), "fares")
 
     takings = fares.groupBy("taxi_id", F.col(START).alias("until")).agg(F.sum("trip_total").alias("hour_total"))
     waiting = advised.withColumn("until", F.col("as_of") + patience)
