@@ -49,6 +49,8 @@ class TripStore:
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TRIP_UPDATE_SCHEMA, ["update_id"])
         self._index = KeyedTable(spark, f"{folder}/index", INDEX_SCHEMA, ["unique_key"])
         self._applied = KeyedTable(spark, f"{folder}/applied", "update_id bigint", ["update_id"])
+        # While `follow` has a batch merged: how to get its index rows without a scan of the index.
+        self._tracked: dict[DataFrame, Callable[[], DataFrame]] = {}
         layout = Ledger(spark, f"{folder}/layout")
         if set(layout.entries()) - {period}:
             raise ValueError(f"{folder} has a folder per {layout.entries()[0]}, not per {period}")
@@ -78,16 +80,25 @@ class TripStore:
         self._merge(updates, F.desc("update_id"), wins=newer)
 
     def follow(self, feed: DataFrame, merge: Callable[[DataFrame], None], batches: int = FEED_BATCHES) -> None:
-        """Merge every update that has not been applied, however late, in `update_id` order and about equal batches."""
+        """Merge every update that has not been applied, however late, in `update_id` order and about equal batches.
+
+        The index is scanned once, for the keys of all batches.
+        """
         update_id = F.col("update_id")
         pending = stage(feed.join(self._applied.read(), "update_id", "left_anti"), "pending-updates")
         shares = [(batch + 1) / batches for batch in range(batches)]
         cuts, last = pending.agg(F.percentile_approx(update_id, shares), F.max(update_id)).first()
         if last is None:
             return
+        self._update_index()
+        tracked = self._index.track(complete_records(pending).select("unique_key"))
         for bound in sorted({cut for cut in cuts if cut < last} | {last}):
             batch, pending = pending.where(update_id <= bound), pending.where(update_id > bound)
-            merge(batch)
+            self._tracked[batch] = tracked
+            try:
+                merge(batch)
+            finally:
+                del self._tracked[batch]
             self._applied.append(batch.select(update_id).distinct())
             log.info("applied the outstanding updates through %d", bound)
 
@@ -104,8 +115,8 @@ class TripStore:
 
     def _merge(self, updates: DataFrame, preferred: Column, wins: Column) -> None:
         self._update_index()
-        complete = complete_records(updates)
-        stored = self._index.lookup(complete.select("unique_key"))
+        complete, tracked = complete_records(updates), self._tracked.get(updates)
+        stored = tracked() if tracked else self._index.lookup(complete.select("unique_key"))
         stored = stored.select("unique_key", F.struct("update_id", "outcome", START).alias("stored"))
         winners = dedup_keep_first(complete, ["unique_key"], [preferred]).join(stored, "unique_key", "left").where(wins)
 

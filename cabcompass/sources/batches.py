@@ -5,7 +5,7 @@ Writing a batch therefore costs what it changes, not the size of the table. A ta
 at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cabcompass.files import Folder
 from cabcompass.operators.joins import broadcast_if_small
+from cabcompass.scratch import stage
 
 _BATCH, _MERGED, _SNAPSHOT = "batch", "merged", "snapshot"
 _BATCH_NO = "_batch_no"
@@ -151,7 +152,25 @@ class KeyedTable(BatchLog):
             versions = versions.where(within)
         if any(live.values()):
             versions = versions.join(broadcast_if_small(wanted.distinct()), wanted.columns, "left_semi")
-        return self._newest(versions)
+        return self._newest(versions) if live[_MERGED] or live[_BATCH] else versions.drop(_BATCH_NO)
+
+    def track(self, wanted: DataFrame) -> Callable[[], DataFrame]:
+        """Look `wanted` up once, and return a function that gives those rows with all later batches applied.
+
+        The function reads only the rows found and the later batches, however large the table is. It
+        looks them up anew if the table has been initialized or compacted since.
+        """
+        last = self.last_batch_no()
+        seen = -1 if last is None else last
+        found = stage(self.lookup(wanted), "tracked").withColumn(_BATCH_NO, F.lit(seen))
+
+        def current() -> DataFrame:
+            if any(number > seen for number in self._latest(_SNAPSHOT) + self._latest(_MERGED)):
+                return self.lookup(wanted)
+            later = self._scan(_BATCH, list(self._committed(_BATCH, after=seen)))
+            return self._newest(later.unionByName(found))
+
+        return current
 
     def _live_parts(self) -> dict[str, list[int]]:
         snapshot = self._latest(_SNAPSHOT)

@@ -130,6 +130,51 @@ def test_the_feed_is_followed_from_the_last_applied_batch(spark, tmp_path):
     assert rows_of(store.quarantine.read(), "update_id") == [(1,)]
 
 
+def test_the_stored_index_is_read_once_for_all_batches_of_a_feed(spark, tmp_path):
+    store = TripStore(spark, str(tmp_path))
+    store.initialize(raw_trips(spark, trip("a"), trip("b"), trip("z")))
+
+    def merge_then_damage(batch):
+        store.upsert(batch)
+        # The index's files are damaged for the test, so reading them again would fail it.
+        for file in files_in(tmp_path / "index/snapshot-0000000000", ".parquet"):
+            file.write_text("not Parquet")
+
+    store.follow(updates(spark, update(1, "a"), update(2, "c"), update(3, "b")), merge_then_damage)
+    assert rows_of(store.read(), "unique_key", "update_id", "outcome") == [
+        ("a", 1, "updated"),
+        ("b", 3, "updated"),
+        ("c", 2, "inserted"),
+        ("z", None, "kept"),
+    ]
+
+
+def test_a_batch_sees_the_earlier_ones_among_repeated_and_missing_keys(spark, tmp_path, as_if_large):
+    def moved(update_id, key, month):
+        return update(update_id, key, trip_start_timestamp=at(f"2023-0{month}-01"))
+
+    feed = [moved(1, "a", 2), moved(2, "b", 2), update(3, None), update(4, ""), moved(5, "a", 3), moved(6, "b", 4)]
+    store = TripStore(spark, str(tmp_path))
+    store.initialize(raw_trips(spark, trip("a"), trip("a"), trip(None), trip("")))
+    store.follow(updates(spark), stop)
+    store.follow(updates(spark, *feed, *feed, update(None, "c")), store.upsert)
+    assert rows_of(store.read(), "unique_key", "trip_start_timestamp", "outcome") == [
+        ("a", at("2023-03-01"), "updated"),
+        ("b", at("2023-04-01"), "inserted"),
+    ]
+    assert rows_of(store.quarantine.read(), "update_id") == [(3,), (4,)]
+
+
+def test_a_merge_may_alter_the_keys_of_its_batch_and_a_store_may_begin_empty(spark, tmp_path):
+    store = TripStore(spark, str(tmp_path))
+    store.follow(updates(spark, update(1, "a"), update(2, "a")), store.insert_new)
+    assert rows_of(store.read(), "unique_key", "update_id") == [("a", 1)]
+
+    correction = updates(spark, update(3, "A", trip_start_timestamp=at("2023-02-01")))
+    store.follow(correction, lambda batch: store.upsert(batch.withColumn("unique_key", F.lower("unique_key"))))
+    assert rows_of(store.read(), "unique_key", "update_id") == [("a", 3)]
+
+
 def test_corrections_win_by_update_id_and_refresh_only_their_days(spark, tmp_path):
     first, second, third = (at(f"2023-01-0{day} 10:00") for day in (1, 2, 3))
     store = TripStore(spark, str(tmp_path / "store"))

@@ -178,6 +178,18 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
     assert rows_of(table.lookup(spark.range(2).select(F.lit("a").alias("key")))) == [("a", 6)]
 
 
+def test_tracked_rows_stay_current_through_batches_and_compaction(spark, tmp_path):
+    schema = "key string, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    table.initialize(frame(spark, schema, [("a", 0), ("a", 1), ("b", 0), (None, 0)]))
+    current = table.track(frame(spark, "key string", [("a",), ("a",), ("c",), (None,)]))
+    assert rows_of(current()) == [("a", 0), ("a", 1)]
+    table.append(frame(spark, schema, [("a", 2)]))
+    assert rows_of(current()) == [("a", 2)]
+    table.append(frame(spark, schema, [("c", 3)]))
+    assert rows_of(current()) == [("a", 2), ("c", 3)]
+
+
 def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], compact_after=2)
     table.initialize(spark.range(20_000).withColumn("value", F.xxhash64("id")))
