@@ -3,7 +3,7 @@
 import logging
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcompass.files import Folder, Ledger
@@ -25,6 +25,38 @@ def months_later(first_day: date, months: int) -> date:
     return date(year, month + 1, 1)
 
 
+def _contested(records: DataFrame) -> DataFrame:
+    """The lowest `_seq` of each trip that has several records."""
+    seqs = records.groupBy("unique_key").agg(F.min("ingest_seq").alias("_seq"), F.max("ingest_seq").alias("_last"))
+    return broadcast_if_small(seqs.where(F.col("_seq") < F.col("_last")).drop("_last"))
+
+
+def _contested_and_changed_months(records: DataFrame) -> tuple[DataFrame, set[date]]:
+    """Like `_contested`, and from the same scan the months in which a record gains or loses the `_first` mark.
+
+    Only a trip's marked record and the lowest of its others can do so. Each task drops the rest
+    before the shuffle, so a trip with very many records stays small.
+    """
+    seq, marked, place = F.col("ingest_seq"), F.col("_marked"), F.col("_place")
+    marked_first = Window.partitionBy("unique_key").orderBy(marked.desc(), seq)
+    so_far = marked_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = {
+        "_place": F.dense_rank().over(so_far),
+        "_is_copy": F.row_number().over(so_far) > F.rank().over(so_far),
+        "_leading_seq": F.first(seq).over(so_far),
+        "_months": F.collect_set(month_start(F.col(START))).over(so_far),
+    }
+    ranked = records.withColumn("_marked", F.col("_first").eqNullSafe(True)).withColumns(standing)
+    rivals = ranked.where((place <= 2) & ~marked)
+
+    # A rival takes over if the marked record has expired or is higher. That changes the months of both.
+    takes_over, changed = (place == 1) | (seq < F.col("_leading_seq")), Observation()
+    rivals = rivals.observe(changed, F.flatten(F.collect_set(F.when(takes_over, F.col("_months")))).alias("months"))
+    runners_up = rivals.where((place == 2) & ~F.col("_is_copy"))
+    contested = broadcast_if_small(runners_up.select("unique_key", F.least(seq, "_leading_seq").alias("_seq")))
+    return contested, set(changed.get["months"])
+
+
 class TripWindow:
     """What preparation would give for the source's rows in a window, stored in `folder`.
 
@@ -55,20 +87,17 @@ class TripWindow:
         with Workspace(self._source.sparkSession, "window") as workspace:
             arrivals = workspace.stage(self._records_between(max(start, old_end), end))
             staying = {month: uri for month, uri in self._month_folders().items() if month >= start}
-            records = self._with_stored(arrivals, staying)
-
-            seq = F.col("ingest_seq")
-            seqs = records.groupBy("unique_key").agg(F.min(seq).alias("_seq"), F.max(seq).alias("_last"))
-            contested = broadcast_if_small(seqs.where(F.col("_seq") < F.col("_last")).drop("_last"))
-            is_first, month = F.coalesce(seq == F.col("_seq"), F.lit(True)), month_start(F.col(START))
-            changing = records.join(contested, "unique_key", "left").where(~is_first.eqNullSafe(F.col("_first")))
-            changed = {row[0] for row in changing.select(month).distinct().collect()}
+            if staying:
+                contested, changed = _contested_and_changed_months(self._with_stored(arrivals, staying))
+            else:
+                contested, changed = _contested(arrivals), set()
 
+            is_first, month = F.coalesce(F.col("ingest_seq") == F.col("_seq"), F.lit(True)), month_start(F.col(START))
             rewritten = self._with_stored(arrivals, {key: uri for key, uri in staying.items() if key in changed})
             marked = rewritten.join(contested, "unique_key", "left").withColumns({"_first": is_first, "month": month})
             sink_parquet(marked.drop("_seq"), (self._folder / step).uri, ["month"])
         self._ledger.record(step)
-        log.info("moved the window to %s until %s, writing %d months", start, end, len(changed))
+        log.info("moved the window to %s until %s, rewriting %d months", start, end, len(changed & staying.keys()))
 
     def read(self) -> DataFrame:
         """Each trip's first complete record in the window, once per zone that holds its pickup."""
