Shuffle narrower rows for the running sums of recommendation_uptake

Symptom: recommendation_uptake still shuffled 496 MB for 0.09 GB of input.
Evidence: 228 MB of it fed trailing_sums in the zone scoring, where every row also carried the windows' sort hash and two copies of each summed column.
Fix: partition the plain rows by key and block first, so that those columns are derived after the shuffle. It is still one shuffle, with the same groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 801 s, shuffle 5.24 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.67 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2751 -> 1858 s, shuffle 28.32 -> 12.75 GB, spill 3.12 -> 3.31 GB, read 8.48 -> 4.07 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 910 -> 940 MB; with hot keys, at 1 GB of input CPU 980 -> 752 s, shuffle 4.72 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.65 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -119,6 +119,8 @@ def trailing_sums(
         probes.withColumn("_role", F.lit(probe))
         .unionByName(facts.select(*keys, *sums, F.inline(placements)), allowMissingColumns=True)
         .withColumn("_block", slot_number(at, span))
+        # The windows' own shuffle would also carry their sort hash and two copies of every summed column.
+        .repartition(*keys, "_block")
     )
     forwards = _so_far([*keys, "_block"], time, "_role")
     backwards = _so_far([*keys, "_block"], F.desc(time), F.asc("_role") if open_start else F.desc("_role"))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from itertools import groupby
 
 from cabcompass.operators import timeline
-from tests.builders import at, frame, in_order, rows_of
+from tests.builders import at, frame, in_order, physical_plan, rows_of
 
 QUARTER, HOUR = timedelta(minutes=15), timedelta(hours=1)
 PROBE_SCHEMA = "key string, asked timestamp_ntz, probe int"
@@ -56,6 +56,22 @@ def test_trailing_sums_include_both_ends(spark):
     assert rows_of(summed) == in_order((*probe, total(*probe[:2])) for probe in PROBES)
 
 
+def test_trailing_sums_derive_their_window_columns_after_their_only_shuffle(spark):
+    probes = frame(spark, PROBE_SCHEMA, PROBES).withColumnRenamed("asked", "time")
+    summed = timeline.trailing_sums(probes, frame(spark, FACT_SCHEMA, FACTS), ["key"], "time", HOUR, ["fact"])
+    after_shuffle, before_shuffle = physical_plan(summed).split("Exchange")
+    for derived in ("xxhash64", "CASE WHEN"):
+        assert derived in after_shuffle and derived not in before_shuffle
+
+
+def test_trailing_sums_keep_null_keys_null_times_and_repeated_rows(spark):
+    noon = at("2023-01-01 12:00")
+    probes = frame(spark, "key string, time timestamp_ntz", [(None, noon), ("", noon), ("a", None), *[("a", noon)] * 2])
+    facts = frame(spark, FACT_SCHEMA, [(None, noon, 1), ("a", noon, None), *[("a", noon, 2)] * 2])
+    summed = timeline.trailing_sums(probes, facts, ["key"], "time", HOUR, ["fact"])
+    assert rows_of(summed) == [(None, noon, 1), ("", noon, 0), ("a", None, 0), *[("a", noon, 4)] * 2]
+
+
 def test_a_huge_value_does_not_spoil_later_sums(spark):
     schema = "key string, time timestamp_ntz, paid double"
     facts = frame(spark, schema, [("a", at("2023-01-01 00:10"), 1e300), ("a", at("2023-01-01 00:50"), 0.1)])
